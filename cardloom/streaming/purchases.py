@@ -1,0 +1,111 @@
+"""Stream jobs over purchases: loading, cleaning and running statistics.
+
+None of them sets a watermark, because a purchase counts however late it is.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from cardloom import filesystem
+from cardloom.operators.cleaning import drop_missing
+from cardloom.operators.summaries import Summary
+from cardloom.plans import ingest, purchases, spending
+from cardloom.plans.cards import CARD_SET, both_sets
+from cardloom.plans.incremental import merge_summaries
+from cardloom.schemas import CARD_KEY
+from cardloom.sources.csv_files import number_lines, with_origin
+from cardloom.sources.store import Commit, Store
+from cardloom.streaming.aggregation import running_aggregate
+from cardloom.streaming.connect import PROGRESS_FOLDER, commit_batches, keep_current
+
+PROFILE_TABLE = "card_profile"
+PERIOD_TABLE = "period_stats"
+
+RUNNING_PROFILE_SPEC = {
+    "authorized_flag": ["mean"],
+    "merchant_id": ["nunique"],
+    "city_id": ["nunique"],
+    "purchase_amount": ["sum", "mean", "max", "min", "std"],
+    "purchase_date": ["min", "max"],
+}
+
+_DAILY_TABLE = "daily_approval"
+_DAILY_TOTALS = Summary(
+    ["purchase_day", CARD_SET], dict.fromkeys(["rows", "decided", "approved", "amount"], ["sum"])
+)
+
+
+def ingest_files(text: DataFrame, store: Store) -> DataStreamWriter:
+    """Load raw purchase files from a text stream, each by its own header. See `plans.ingest`."""
+    return commit_batches(
+        with_origin(text),
+        store,
+        lambda blocks, commit: ingest.load_lines(number_lines(blocks), commit),
+    )
+
+
+def clean_transactions(stream: DataFrame, path: str) -> DataStreamWriter:
+    """Append every purchase, cleaned and with its segment, to the Parquet table at `path`."""
+    cleaned = purchases.clean(purchases.with_segment(stream))
+    progress = filesystem.join(path, PROGRESS_FOLDER)
+    return cleaned.writeStream.format("parquet").options(path=path, checkpointLocation=progress)
+
+
+def card_profile(stream: DataFrame, store: Store) -> DataStreamWriter:
+    """Keep a running profile of every card, exact distinct counts included, in `PROFILE_TABLE`."""
+    profile = running_aggregate(
+        purchases.clean(stream), [CARD_KEY], RUNNING_PROFILE_SPEC, spending.ROW_COUNT
+    )
+    return keep_current(profile, store, PROFILE_TABLE, [CARD_KEY])
+
+
+def period_stats(stream: DataFrame, store: Store) -> DataStreamWriter:
+    """Keep each card's monthly statistics in `PERIOD_TABLE`, revising months as late rows come."""
+    stats = spending.monthly_stats(stream)
+    return keep_current(stats, store, PERIOD_TABLE, [CARD_KEY, "month_lag"])
+
+
+def daily_approval(
+    stream: DataFrame, train: DataFrame, test: DataFrame, store: Store
+) -> DataStreamWriter:
+    """Keep daily totals for train, test and unlisted cards; `read_daily_approval` returns them.
+
+    A stream-static join would send all purchases of a busy card to one task. So each batch is
+    first reduced to a row per card and day, and only then are the cards looked up.
+    """
+    listed = (
+        both_sets(train, test)
+        .groupBy(CARD_KEY)
+        .agg(F.bool_or(F.col(CARD_SET) == "train").alias("in_train"))
+    )
+    in_train, flag = F.col("in_train"), F.col("authorized_flag")
+    card_set = F.when(in_train, "train").when(~in_train, "test").otherwise("unlisted")
+
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        card_days = batch.groupBy(CARD_KEY, "purchase_day").agg(
+            F.count("*").alias("rows"),
+            F.count(flag).alias("decided"),
+            F.sum(flag).alias("approved"),
+            F.sum(F.when(flag == 1, F.col("purchase_amount"))).alias("amount"),
+        )
+        by_set = card_days.join(listed, CARD_KEY, "left").withColumn(CARD_SET, card_set)
+        merge_summaries(commit, _DAILY_TABLE, _DAILY_TOTALS, _DAILY_TOTALS.of(by_set))
+
+    dated = drop_missing(purchases.clean(stream), ["purchase_date"]).select(
+        CARD_KEY,
+        F.col("purchase_date").cast("date").alias("purchase_day"),
+        "authorized_flag",
+        "purchase_amount",
+    )
+    return commit_batches(dated, store, apply)
+
+
+def read_daily_approval(store: Store) -> DataFrame:
+    """Per day and card set: purchases, their approval rate and the approved amount."""
+    return store.read(_DAILY_TABLE).select(
+        *_DAILY_TOTALS.keys,
+        F.col("rows_sum").alias(spending.ROW_COUNT),
+        F.try_divide("approved_sum", "decided_sum").alias("authorized_flag_mean"),
+        F.col("amount_sum").alias("approved_amount_sum"),
+    )

@@ -14,7 +14,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column with exactly this name; a dot in it is no field access."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def clashing(names: Iterable[str]) -> list[str]:

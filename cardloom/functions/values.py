@@ -22,7 +22,7 @@ def indicator(condition: Column) -> Column:
 def indicator_std(ones: Column, count: Column) -> Column:
     """Sample standard deviation of `count` zeros and ones, from the number of ones alone."""
     size = count.cast("double")
-    return F.when(count > 1, F.sqrt(ones * (size - ones) / (size * (size - 1))))
+    return F.sqrt(F.try_divide(ones * (size - ones), size * (size - 1)))
 
 
 def plain_decimal(number: Column) -> Column:

@@ -5,21 +5,21 @@ whatever needs the distinct values is first grouped by key *and* value. A key th
 the table is therefore spread over the cluster like any other data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from cardloom.functions.names import clashing, column, quoted
 from cardloom.functions.values import indicator_std
-from cardloom.operators.cleaning import drop_missing, nans_to_nulls, select_named
+from cardloom.operators.cleaning import drop_missing, nans_to_nulls
+from cardloom.operators.distinct_counts import count_others, count_usual
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.ranking import running_total
-from cardloom.operators.stacking import stack_rows
 from cardloom.operators.statistics import (
     TIME_SPAN,
+    DerivedStatistic,
     DistinctCount,
     Feature,
     FrequencyStatistic,
@@ -32,6 +32,9 @@ from cardloom.workspace import checkpoint
 
 MOMENTS = ("count", "sum", "mean", "min", "max", "std", "var")
 
+# The working column that holds each aggregated feature until the output is named.
+Slots = Mapping[Feature, str]
+
 
 def aggregate_by_spec(
     table: DataFrame, keys: Sequence[str], spec: Spec, size_as: str | None = None
@@ -43,24 +46,14 @@ def aggregate_by_spec(
     """
     features = features_of(spec)
     names = output_names(keys, features, size_as)
-    rows = grouped_rows(table, keys, list(spec))
-
-    def of_kind(*kinds: type) -> list[Feature]:
-        return [feature for feature in features if isinstance(feature.statistic, kinds)]
-
-    parts = []
-    sizes = [F.count("*").alias(size_as)] if size_as else []
-    if direct := sizes + direct_aggregates(of_kind(Statistic)):
-        parts.append(rows.groupBy(*map(quoted, keys)).agg(*direct))
-    if distinct := of_kind(DistinctCount):
-        parts.append(_distinct_counts(rows, keys, distinct))
-    counted = of_kind(FrequencyStatistic, OrderStatistic)
-    for field in dict.fromkeys(feature.field for feature in counted):
-        parts.append(_from_frequencies(rows, keys, [f for f in counted if f.field == field]))
+    needed = dict.fromkeys(part for feature in features for part in feature.ingredients())
+    slots = {feature: f"_figure_{index}" for index, feature in enumerate(needed)}
 
-    # Every part has every key and is already partitioned by it, so the joins shuffle nothing.
-    joined = reduce(lambda left, right: left.join(right, list(keys), "left"), parts)
-    return select_named(joined, names)
+    # Every pass ends partitioned by the keys, so the joins shuffle nothing.
+    passes = _passes(grouped_rows(table, keys, list(spec)), keys, slots)
+    joined = reduce(lambda left, right: left.join(right, list(keys), "left"), passes)
+    leading = [*map(quoted, keys), *(["_size"] if size_as else [])]
+    return joined.select(*leading, *(_finished(f, slots) for f in features)).toDF(*names)
 
 
 def output_names(
@@ -80,10 +73,9 @@ def grouped_rows(table: DataFrame, keys: Sequence[str], fields: Sequence[str]) -
     return drop_missing(nans_to_nulls(table, {*keys, *fields}), keys)
 
 
-def direct_aggregates(features: Sequence[Feature]) -> list[Column]:
-    """The named aggregate expressions of features that need a single pass."""
-    values = {field: column(field) for field in {feature.field for feature in features}}
-    return [f.statistic.aggregate(values[f.field]).alias(f.name) for f in features]
+def direct_aggregates(features: Iterable[Feature]) -> list[Column]:
+    """The aggregate expressions of features whose statistic is a plain `Statistic`."""
+    return [feature.statistic.aggregate(column(feature.field)) for feature in features]
 
 
 def group_size(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -129,52 +121,48 @@ def category_shares(table: DataFrame, key: str, category: str, size_as: str) ->
     )
 
 
-def _distinct_counts(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[Feature]
-) -> DataFrame:
-    """All exact distinct counts in one narrow pass.
+def _passes(rows: DataFrame, keys: Sequence[str], slots: Slots) -> list[DataFrame]:
+    """The aggregates that fill the slots. The first has every key."""
 
-    This is kept apart from the moments, because `count_distinct` beside them would shuffle all
-    their buffers once per distinct value. Whole numbers travel as bits, 64 neighbouring values
-    to a row; other values take a row each.
-    """
-    entries = []
-    for index, feature in enumerate(features):
-        value = quoted(feature.field)
-        if isinstance(rows.schema[feature.field].dataType, IntegralType):
-            cells = {"_block": f"bigint({value}) >> 6", "_bits": f"1L << int({value} & 63)"}
-        else:
-            cells = {f"_value_{index}": value, "_bits": f"bigint({value} IS NOT NULL)"}
-        entries.append({"_field": str(index), **cells})
-
-    stacked = rows.select(*map(quoted, keys), stack_rows(entries))
-    counts = [
-        F.expr(f"sum(if(_field = {index}, _found, 0)) AS {quoted(feature.name)}")
-        for index, feature in enumerate(features)
+    def of_kind(*kinds: type) -> Slots:
+        return {f: slot for f, slot in slots.items() if isinstance(f.statistic, kinds)}
+
+    direct, distinct = of_kind(Statistic), of_kind(DistinctCount)
+    passes = [
+        rows.groupBy(*map(quoted, keys))
+        .agg(F.count("*"), *direct_aggregates(direct), *(count_usual(rows, f) for f in distinct))
+        .toDF(*keys, "_size", *direct.values(), *(f"{slot}_usual" for slot in distinct.values()))
     ]
-    return (
-        stacked.groupBy(*(quoted(name) for name in stacked.columns if name != "_bits"))
-        .agg(F.zeroifnull(F.bit_count(F.bit_or("_bits"))).alias("_found"))
-        .groupBy(*map(quoted, keys))
-        .agg(*counts)
-    )
+    if distinct:
+        passes.append(count_others(rows, keys, distinct))
+    counted = of_kind(FrequencyStatistic, OrderStatistic)
+    for field in dict.fromkeys(feature.field for feature in counted):
+        own = {feature: slot for feature, slot in counted.items() if feature.field == field}
+        passes.append(_from_frequencies(rows, keys, field, own))
+    return passes
 
 
-def _from_frequencies(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[Feature]
-) -> DataFrame:
+def _from_frequencies(rows: DataFrame, keys: Sequence[str], field: str, slots: Slots) -> DataFrame:
     """The frequency and order statistics of one field, from its counts per key and value."""
-    field = column(features[0].field)
-    # A key's missing values stay as one row of count 0, which keeps the key in the result.
-    counts = rows.groupBy(*map(quoted, keys), field.alias("_value")).agg(
-        F.count(field).alias("_count")
-    )
     value, count = F.col("_value"), F.col("_count")
+    counts = (
+        drop_missing(rows, [field])
+        .groupBy(*map(quoted, keys), column(field).alias("_value"))
+        .agg(F.count("*").alias("_count"))
+    )
     arguments = {FrequencyStatistic: (value, count)}
-    if any(isinstance(feature.statistic, OrderStatistic) for feature in features):
+    if any(isinstance(feature.statistic, OrderStatistic) for feature in slots):
         counts = running_total(counts, [value], count, within=keys)
         first = F.col("weight_before")
         arguments[OrderStatistic] = (value, first, first + count - 1, F.col("weight_total"))
-    return counts.groupBy(*map(quoted, keys)).agg(
-        *(f.statistic.aggregate(*arguments[type(f.statistic)]).alias(f.name) for f in features)
-    )
+    figures = (f.statistic.aggregate(*arguments[type(f.statistic)]) for f in slots)
+    return counts.groupBy(*map(quoted, keys)).agg(*figures).toDF(*keys, *slots.values())
+
+
+def _finished(feature: Feature, slots: Slots) -> Column:
+    statistic = feature.statistic
+    if isinstance(statistic, DerivedStatistic):
+        return statistic.combine(*(_finished(part, slots) for part in feature.ingredients()))
+    if isinstance(statistic, DistinctCount):
+        return F.expr(f"coalesce({slots[feature]}, 0) + {slots[feature]}_usual")
+    return column(slots[feature])

@@ -2,13 +2,11 @@
 
 import re
 from collections.abc import Callable, Collection, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.names import clashing, column
-from cardloom.operators.cleaning import select_named
+from cardloom.functions.names import clashing, column, quoted
 from cardloom.operators.sketches import frequent_values
 from cardloom.workspace import checkpoint
 
@@ -30,8 +28,13 @@ def merge_features(entities: DataFrame, tables: Collection[DataFrame], key: str)
     names = entities.columns + [name for table in tables for name in table.columns if name != key]
     if clashes := clashing(names):
         raise ValueError(f"feature names clash: {', '.join(clashes)}")
-    merged = reduce(lambda left, table: left.join(table, key, "left"), tables, entities)
-    return select_named(merged, names)
+    # Each table travels as one struct, so a join does not unpack what earlier joins attached.
+    merged = entities
+    for index, table in enumerate(tables):
+        packed = table.selectExpr(quoted(key), f"struct(* EXCEPT ({quoted(key)})) AS _table_{index}")
+        merged = merged.join(packed, key, "left")
+    unpacked = (f"_table_{index}.*" for index in range(len(tables)))
+    return merged.selectExpr(*map(quoted, entities.columns), *unpacked)
 
 
 def left_join(entities: DataFrame, features: DataFrame, key: str) -> DataFrame:
@@ -45,16 +48,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return choose_join(stored)(rows, stored, keys)
 
 
+def choose_join(lookup: DataFrame) -> LeftJoin:
+    """Measure a stored lookup: broadcast it within the session's limit, and salt beyond it."""
+    return _broadcast_join if _fits_broadcast(lookup) else salted_join
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in `listed`, a stored table with one row per key."""
     marks = listed.select(key, F.lit(True).alias("_listed"))
     return choose_join(marks)(rows, marks, [key]).where("_listed").drop("_listed")
 
 
-def choose_join(lookup: DataFrame) -> LeftJoin:
-    """Measure a stored lookup: broadcast it within the session's limit, and salt beyond it."""
-    fits = _size_in_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
-    return _broadcast_join if fits else salted_join
+def prefiltered(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table that is about to be joined with the stored `keys`, thinned out if that pays.
+
+    If the keys can be broadcast, rows with other keys are dropped at the scan and never shuffled.
+    If they cannot, filtering would cost a shuffle of its own, and the table stays whole.
+    """
+    if not _fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,6 +92,10 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     return rows.join(F.broadcast(lookup), list(keys), "left")
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    return _size_in_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(_FIXED_FIELD_BYTES * len(table.columns))
     for name, kind in table.dtypes:

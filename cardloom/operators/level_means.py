@@ -90,7 +90,7 @@ def leave_one_out_rates(
     `labels` has one row per key. A key's own label is subtracted from its group's totals, so the
     members of a group are never paired with each other.
     """
-    pairs = drop_missing(links.select(key, group), [key, group]).distinct()
+    pairs = checkpoint(drop_missing(links.select(key, group), [key, group]).distinct())
     labelled = checkpoint(lookup_join(pairs, labels.select(key, label), [key]))
     own = column(label)
     totals = labelled.groupBy(group).agg(F.sum(own).alias("_sum"), F.count(own).alias("_count"))

@@ -30,10 +30,7 @@ class Statistic:
 
 @dataclass(frozen=True)
 class FrequencyStatistic:
-    """An aggregate of a group's distinct values and their counts: `aggregate(value, count)`.
-
-    Missing values appear as one null value with a count of 0.
-    """
+    """An aggregate of a group's distinct values and their counts: `aggregate(value, count)`."""
 
     name: str
     aggregate: Callable[[Column, Column], Column]
@@ -50,14 +47,28 @@ class OrderStatistic:
     aggregate: Callable[[Column, Column, Column, Column], Column]
 
 
+@dataclass(frozen=True)
+class DerivedStatistic:
+    """A formula over other statistics of the same field: `combine(*of)`, once per group."""
+
+    name: str
+    of: tuple[str, ...]
+    combine: Callable[..., Column]
+
+
 @dataclass(frozen=True)
 class DistinctCount:
-    """The exact number of distinct values."""
+    """The exact number of distinct values.
+
+    For whole-number codes, `usual` may name a short range in which most of them lie. Those are
+    then counted as bits, without a shuffled row each. The count is exact either way.
+    """
 
     name: str = "nunique"
+    usual: range = range(0)
 
 
-AnyStatistic = Statistic | FrequencyStatistic | OrderStatistic | DistinctCount
+AnyStatistic = Statistic | DerivedStatistic | FrequencyStatistic | OrderStatistic | DistinctCount
 Spec = Mapping[str, Sequence[str | AnyStatistic | Callable[[Column], Column]]]
 
 
@@ -98,8 +109,8 @@ BUILT_IN = {
 }
 
 # For 0/1 fields. Both follow from a sum and a count, so two numbers are shuffled instead of five.
-FLAG_MEAN = Statistic("mean", lambda flag: F.try_divide(F.sum(flag), F.count(flag)))
-FLAG_STD = Statistic("std", lambda flag: indicator_std(F.sum(flag), F.count(flag)))
+FLAG_MEAN = DerivedStatistic("mean", ("sum", "count"), F.try_divide)
+FLAG_STD = DerivedStatistic("std", ("sum", "count"), indicator_std)
 
 # For timestamps, as epoch seconds. Only each group's extremes are converted, not every row.
 TIME_SPAN = (
@@ -130,6 +141,12 @@ class Feature:
     def name(self) -> str:
         return f"{self.field}_{self.statistic.name}"
 
+    def ingredients(self) -> list["Feature"]:
+        """The features that have to be aggregated for this one."""
+        if isinstance(self.statistic, DerivedStatistic):
+            return features_of({self.field: self.statistic.of})
+        return [self]
+
 
 def features_of(spec: Spec) -> list[Feature]:
     """The output columns of a specification, in its order."""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators import profiling
-from cardloom.operators.aggregation import group_nunique
+from cardloom.operators.aggregation import aggregate_by_spec
 from cardloom.operators.cleaning import drop_missing
 from cardloom.operators.joins import left_join
 from cardloom.operators.ranking import preview
 from cardloom.operators.stacking import union_labelled
 from cardloom.plans.presets import CARD_ATTRIBUTES
+from cardloom.plans.purchases import distinct_counts
 from cardloom.schemas import CARD_KEY, LABEL
 from cardloom.workspace import checkpoint
 
@@ -75,7 +76,8 @@ def card_key_audit(
 
 def train_test_shift(train: DataFrame, test: DataFrame, history: DataFrame) -> DataFrame:
     """How differently train and test cards are spread over their attributes and active months."""
-    months = group_nunique(history, [CARD_KEY], ["month_lag"]).toDF(CARD_KEY, "active_months")
+    lags = aggregate_by_spec(history, [CARD_KEY], distinct_counts("month_lag"))
+    months = lags.toDF(CARD_KEY, "active_months")
     tables = {
         name: left_join(cards, months, CARD_KEY).fillna({"active_months": 0})
         for name, cards in {"train": train, "test": test}.items()

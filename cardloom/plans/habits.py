@@ -25,7 +25,7 @@ LOG_PREFIXES = {"history": "hist_", "new": "new_hist_"}
 # The fields and statistics of the calendar profile, in the order of its columns.
 CALENDAR_SPEC = {
     **dict.fromkeys(("month", "hour", "weekofyear", "dayofweek"), [SMALL_NUNIQUE]),
-    **dict.fromkeys(("year", "subsector_id", "merchant_id", "merchant_category_id"), ["nunique"]),
+    **purchases.distinct_counts("year", "subsector_id", "merchant_id", "merchant_category_id"),
     "purchase_amount": ["sum", "max", "min", "mean", "var"],
     "installments": ["sum", "max", "min", "mean", "var"],
     "purchase_date": ["max", "min"],

@@ -18,6 +18,7 @@ from cardloom.plans.purchases import approved, imputed
 from cardloom.plans.spending import ROW_COUNT
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.store import Commit, Store
+from cardloom.workspace import checkpoint
 
 HISTORY_LABEL = "history"
 
@@ -25,7 +26,8 @@ HISTORY_LABEL = "history"
 def merge_summaries(commit: Commit, name: str, summary: Summary, fresh: DataFrame) -> None:
     """Merge fresh summaries into a stored table, writing only the keys that they touch."""
     if commit.has_table(name):
-        fresh = summary.merge(commit.read(name), fresh)
+        fresh = checkpoint(fresh)
+        fresh = summary.merge(commit.read(name, needed=fresh.select(*summary.keys)), fresh)
     commit.upsert(name, fresh, summary.keys)
 
 
@@ -94,13 +96,14 @@ class CardFeatureTable:
 
     def _take_in(self, log: DataFrame, label: str) -> None:
         rows = drop_missing(imputed(approved(log)), [CARD_KEY])
-        visits = rows.select(CARD_KEY, "merchant_id").distinct()
-        if self.store.has_table("merchants"):
-            visits = visits.join(self.store.read("merchants"), visits.columns, "left_anti")
+        fresh, visits = self._SUMMARY.of(rows), rows.select(CARD_KEY, "merchant_id").distinct()
         with self.store.commit(label) as commit:
-            first_visits = group_size(commit.append("merchants", visits), [CARD_KEY], "merchants_size")
-            fresh = self._SUMMARY.of(rows).join(first_visits, CARD_KEY, "left")
-            fresh = fresh.fillna({"merchants_size": 0})
+            if commit.has_table("merchants"):
+                visits = checkpoint(visits)
+                seen = commit.read("merchants", needed=visits)
+                visits = visits.join(seen, visits.columns, "left_anti")
+            firsts = group_size(commit.append("merchants", visits), [CARD_KEY], "merchants_size")
+            fresh = fresh.join(firsts, CARD_KEY, "left").fillna({"merchants_size": 0})
             merge_summaries(commit, "cards", self._STORED, fresh)
 
 

@@ -14,6 +14,17 @@ DEFAULTS = {"category_2": 1.0, "category_3": "A", "merchant_id": "M_ID_00a6ca8a8
 # The levels that get an indicator column. All logs share them, so all get the same columns.
 CATEGORY_LEVELS = {"category_2": (1.0, 2.0, 3.0, 4.0, 5.0), "category_3": ("A", "B", "C")}
 
+# Where the codes of these columns usually lie. This only speeds up distinct counts: a code
+# outside its range is counted all the same.
+USUAL_CODES = {
+    "merchant_category_id": range(-1, 319),
+    "state_id": range(-1, 63),
+    "city_id": range(-1, 319),
+    "subsector_id": range(-1, 63),
+    "month_lag": range(-48, 16),
+    "year": range(2000, 2064),
+}
+
 # Purchase columns that are summarized per month.
 MONTHLY_MEASURES = ("purchase_amount", "installments")
 

@@ -9,7 +9,8 @@ from cardloom.functions import temporal
 from cardloom.operators.cleaning import binarize, fill_defaults, nans_to_nulls
 from cardloom.operators.encoding import one_hot
 from cardloom.operators.stacking import union_labelled
-from cardloom.plans.presets import AS_OF, CATEGORY_LEVELS, DEFAULTS, FLAGS
+from cardloom.operators.statistics import DistinctCount, Spec
+from cardloom.plans.presets import AS_OF, CATEGORY_LEVELS, DEFAULTS, FLAGS, USUAL_CODES
 
 LOG_NAME = "log_name"
 
@@ -82,3 +83,8 @@ def with_calendar(log: DataFrame) -> DataFrame:
     """Add the purchase's `year`, `month`, `weekofyear`, `dayofweek`, `hour` and `weekend`."""
     time = F.col("purchase_date")
     return log.withColumns({**temporal.calendar_parts(time), "weekend": temporal.is_weekend(time)})
+
+
+def distinct_counts(*fields: str) -> Spec:
+    """The part of a specification that counts the distinct values of purchase fields."""
+    return {field: [DistinctCount(usual=USUAL_CODES.get(field, range(0)))] for field in fields}

@@ -23,7 +23,7 @@ PLACES = ("merchant_id", "merchant_category_id", "state_id", "city_id", "subsect
 PROFILE_SPEC = {
     "category_1": ["sum", FLAG_MEAN, FLAG_STD],
     **dict.fromkeys(INDICATORS, [FLAG_MEAN, FLAG_STD]),
-    **dict.fromkeys(PLACES, ["nunique"]),
+    **purchases.distinct_counts(*PLACES),
     "purchase_amount": ["sum", "mean", "max", "min", "std"],
     "installments": ["sum", "mean", "max", "min", "std"],
     "purchase_month": ["mean", "max", "min", "std"],

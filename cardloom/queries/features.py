@@ -136,7 +136,7 @@ def merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per merchant, over both logs."""
     rows = cleaning.binarize(union_all(InputFolder(spark, data_dir).logs().values()), FLAGS)
     spec = {
-        **dict.fromkeys([CARD_KEY, "city_id", "merchant_category_id"], ["nunique"]),
+        **purchases.distinct_counts(CARD_KEY, "city_id", "merchant_category_id"),
         **dict.fromkeys(FLAGS, ["mean"]),
         "purchase_amount": ["sum", "mean", "max", "min", "std"],
         "installments": ["mean", "max"],

@@ -103,17 +103,17 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The reason is `field_count`, or else the name of the leftmost column whose field is not of its
     type. Empty fields, absent columns and NaN in a double column are null, and no fault.
     """
-    positions = [F.array_position("header", name).cast("int") for name in schema.names]
-    texts, values, faults = {}, {}, []
-    for index, (field, position) in enumerate(zip(schema, positions, strict=True)):
-        text, value = F.col(f"_text_{index}"), F.col(f"_value_{index}")
-        texts[f"_text_{index}"] = F.get("_fields", position - 1)
-        values[f"_value_{index}"] = parsing.parse_as(F.when(text != "", text), field.dataType)
+    positions, texts, values, faults = {}, {}, {}, []
+    for index, field in enumerate(schema):
+        position, text, value = (f"_{step}_{index}" for step in ("position", "text", "value"))
+        positions[position] = F.array_position("header", field.name).cast("int") - 1
+        texts[text] = F.nullif(F.get("_fields", position), F.lit(""))
+        values[value] = parsing.parse_as(F.col(text), field.dataType)
         if field.dataType != StringType():
-            blanks = ["", NOT_A_NUMBER] if field.dataType == DoubleType() else [""]
-            faults.append(F.when(value.isNull() & ~text.isin(blanks), position))
+            blank = NOT_A_NUMBER if field.dataType == DoubleType() else ""
+            faults.append(F.when(F.isnull(value) & (F.col(text) != blank), F.col(position)))
 
-    leftmost_fault = F.get("header", F.array_min(F.array(*faults).cast("array<int>")) - 1)
+    leftmost_fault = F.get("header", F.array_min(F.array(*faults).cast("array<int>")))
     reason = F.when(~_fits_header(), WRONG_FIELD_COUNT).otherwise(leftmost_fault)
     status = (
         F.when(F.col("line_no") == 1, HEADER)
@@ -122,15 +122,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     record = F.struct(*(F.col(v).alias(name) for v, name in zip(values, schema.names, strict=True)))
-    verdict = F.struct(
-        status.alias("status"), F.col("_reason").alias("reason"), record.alias("record")
-    )
     return (
-        lines.withColumn("_fields", parsing.csv_fields(F.col("line_text")))
+        lines.withColumns({"_fields": parsing.csv_fields(F.col("line_text")), **positions})
         .withColumns(texts)
         .withColumns(values)
         .withColumn("_reason", reason)
-        .select(*lines.drop("header").columns, _evaluated_once(verdict))
+        .select(
+            *lines.drop("header").columns,
+            _evaluated_once(status.alias("status"), F.col("_reason").alias("reason")),
+            record.alias("record"),
+        )
     )
 
 
@@ -141,7 +142,7 @@ def infer_csv_schema(lines: DataFrame, table_key: Sequence[str] = ()) -> DataFra
     missing; a column without other fields is a double.
     """
     is_data = F.col("line_no") > 1
-    fields = F.struct(parsing.csv_fields(F.col("line_text")).alias("_fields"))
+    fields = parsing.csv_fields(F.col("line_text")).alias("_fields")
     text = F.col("_text")
     missing = is_data & text.isin("", NOT_A_NUMBER)
     width = F.when(
@@ -207,9 +208,9 @@ def _fits_header() -> Column:
     return F.size("_fields") == F.size("header")
 
 
-def _evaluated_once(struct: Column) -> Column:
-    """The fields of a struct as columns, behind a generator that filters are not pushed through.
+def _evaluated_once(*columns: Column) -> Column:
+    """The same columns, behind a generator that filters are not pushed through.
 
     Otherwise a later filter would be rewritten to split the line again for every field it reads.
     """
-    return F.inline(F.array(struct))
+    return F.inline(F.array(F.struct(*columns)))

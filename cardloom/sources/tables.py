@@ -31,8 +31,9 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet or CSV into a declared schema, matching columns by name.
 
-    An absent column or a malformed CSV value is an error. Files that may hold faulty lines, or
-    whose headers differ from each other, are loaded with `plans.ingest` instead.
+    An absent column or a malformed CSV value is an error. So is a record that spans lines, since
+    a file of such records could not be shared out among tasks. Files that may hold faulty lines,
+    or whose headers differ from each other, are loaded with `plans.ingest` instead.
     """
     if holds_parquet(spark, path):
         return conform(spark.read.parquet(path), schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.names import quoted
 from cardloom.operators.aggregation import direct_aggregates, grouped_rows, output_names
+from cardloom.operators.cleaning import select_named
 from cardloom.operators.stacking import stack_rows, union_all
 from cardloom.operators.statistics import (
     BUILT_IN,
@@ -40,11 +41,11 @@ def running_aggregate(
     if distinct:
         marked = union_all([marked, _first_sightings(rows, keys, distinct)])
     marker = F.col("_field")
-    counts = [F.count_if(marker == n).alias(f.name) for n, f in enumerate(distinct)]
+    counts = {feature.name: F.count_if(marker == n) for n, feature in enumerate(distinct)}
     if size_as:
-        counts.append(F.count_if(marker.isNull()).alias(size_as))
-    totals = marked.groupBy(*map(quoted, keys)).agg(*counts, *direct_aggregates(direct))
-    return totals.select(*map(quoted, names))
+        counts[size_as] = F.count_if(marker.isNull())
+    totals = marked.groupBy(*map(quoted, keys)).agg(*counts.values(), *direct_aggregates(direct))
+    return select_named(totals.toDF(*keys, *counts, *(f.name for f in direct)), names)
 
 
 def _first_sightings(rows: DataFrame, keys: Sequence[str], features: list[Feature]) -> DataFrame:

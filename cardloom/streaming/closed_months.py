@@ -50,8 +50,8 @@ def publish_closed_months(
         merge_summaries(commit, OPEN_TABLE, _MONTH, _MONTH.of(on_time))
 
         clock = F.max("purchase_date") - grace
-        horizon = on_time.agg(month_start(clock)).first()[0]
-        if horizon and horizon > closed_before:
+        horizon = on_time.agg(month_start(clock)).first()[0] or closed_before
+        if horizon > closed_before or not commit.has_table(PUBLISHED_TABLE):
             _close_months(commit, horizon)
 
     return commit_batches(with_month(stream), store, apply)
@@ -61,11 +61,10 @@ def month_report(store: Store) -> DataFrame:
     """Where every purchase went: per `status` (published, open, set_aside), card and month."""
     set_aside = store.read(SET_ASIDE_TABLE).groupBy(*_MONTH.keys)
     parts = {
+        PUBLISHED_TABLE: store.read(PUBLISHED_TABLE),
         OPEN_TABLE: _statistics(store.read(OPEN_TABLE)),
         SET_ASIDE_TABLE: set_aside.agg(F.count("*").alias(ROW_COUNT)),
     }
-    if store.has_table(PUBLISHED_TABLE):
-        parts[PUBLISHED_TABLE] = store.read(PUBLISHED_TABLE)
     return union_labelled(parts, "status")
 
 

@@ -3,6 +3,7 @@
 Whatever is kept there outlives any executor, so a lost machine never loses a result.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import filesystem
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return filesystem.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    folder = filesystem.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    logger.info("working in %s", folder)
+    return folder
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -4,11 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These are fixed when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression costs seconds on tables of 200 columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or `spark-submit` sets.
+SQL_DEFAULTS = {
+    # The JVM never compiles longer methods, so such generated code would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Running distinct counts hold a row per card and merchant: too many for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,5 +25,10 @@ DEFAULT_SETTINGS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shared folder are left to `spark-submit`."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -18,7 +18,7 @@ DAYS_PER_MONTH = 30
 
 def instant(moment: date) -> Column:
     """A zoneless timestamp literal; a plain date means its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def calendar_parts(time: Column) -> dict[str, Column]:

@@ -19,12 +19,6 @@ def indicator(condition: Column) -> Column:
     return condition.eqNullSafe(True).cast("bigint")
 
 
-def indicator_std(ones: Column, count: Column) -> Column:
-    """Sample standard deviation of `count` zeros and ones, from the number of ones alone."""
-    size = count.cast("double")
-    return F.sqrt(F.try_divide(ones * (size - ones), size * (size - 1)))
-
-
 def plain_decimal(number: Column) -> Column:
     """A floating-point number as text without an exponent, and without a fraction if whole."""
     text = number.cast("string")

@@ -89,7 +89,9 @@ class InputLayout:
         return {"ml_attr": {"attrs": filled, "num_attrs": len(self.names)}}
 
 
-def feature_matrix(table: DataFrame, layout: InputLayout, keep: Sequence[Column | str]) -> DataFrame:
+def feature_matrix(
+    table: DataFrame, layout: InputLayout, keep: Sequence[Column | str]
+) -> DataFrame:
     """The columns `keep`, which are no inputs, and all inputs as one `features` vector."""
     if absent := [name for name in layout.names if name not in table.columns]:
         raise ValueError(f"the table lacks these model inputs: {', '.join(absent)}")
@@ -122,7 +124,8 @@ class TrainingSet:
             math.ceil(rows * len(layout.names) / _MAX_CELLS_PER_TASK),
         )
         matrix = feature_matrix(train, layout, [key, *keep, column(label).alias("label")])
-        return cls(checkpoint(matrix.repartition(tasks, key).sortWithinPartitions(key)), layout, rows)
+        placed = matrix.repartition(tasks, key).sortWithinPartitions(key)
+        return cls(checkpoint(placed), layout, rows)
 
 
 def _number(name: str) -> str:

@@ -5,19 +5,20 @@ whatever needs the distinct values is first grouped by key *and* value. A key th
 the table is therefore spread over the cluster like any other data.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.names import clashing, column, quoted
-from cardloom.functions.values import indicator_std
 from cardloom.operators.cleaning import drop_missing, nans_to_nulls
 from cardloom.operators.distinct_counts import count_others, count_usual
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.ranking import running_total
 from cardloom.operators.statistics import (
+    FLAG_MEAN,
+    FLAG_STD,
     TIME_SPAN,
     DerivedStatistic,
     DistinctCount,
@@ -53,7 +54,8 @@ def aggregate_by_spec(
     passes = _passes(grouped_rows(table, keys, list(spec)), keys, slots)
     joined = reduce(lambda left, right: left.join(right, list(keys), "left"), passes)
     leading = [*map(quoted, keys), *(["_size"] if size_as else [])]
-    return joined.select(*leading, *(_finished(f, slots) for f in features)).toDF(*names)
+    values = [*leading, *(_finished(feature, slots) for feature in features)]
+    return joined.selectExpr(*(f"{v} AS {quoted(n)}" for v, n in zip(values, names, strict=True)))
 
 
 def output_names(
@@ -73,9 +75,10 @@ def grouped_rows(table: DataFrame, keys: Sequence[str], fields: Sequence[str]) -
     return drop_missing(nans_to_nulls(table, {*keys, *fields}), keys)
 
 
-def direct_aggregates(features: Iterable[Feature]) -> list[Column]:
+def direct_aggregates(features: Collection[Feature]) -> list[Column]:
     """The aggregate expressions of features whose statistic is a plain `Statistic`."""
-    return [feature.statistic.aggregate(column(feature.field)) for feature in features]
+    values = {field: column(field) for field in {feature.field for feature in features}}
+    return [feature.statistic.aggregate(values[feature.field]) for feature in features]
 
 
 def group_size(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -115,10 +118,9 @@ def category_shares(table: DataFrame, key: str, category: str, size_as: str) ->
         .agg(F.count("*").alias("level_count"))
     )
     sizes = counts.groupBy(key).agg(F.sum("level_count").alias(size_as))
-    ones, size = F.col("level_count"), column(size_as)
-    return lookup_join(drop_missing(counts, [category]), sizes, [key]).withColumns(
-        {"share_mean": ones / size, "share_std": indicator_std(ones, size)}
-    )
+    totals = {"sum": "level_count", "count": quoted(size_as)}
+    shares = {f"share_{s.name}": F.expr(s.formula.format(**totals)) for s in (FLAG_MEAN, FLAG_STD)}
+    return lookup_join(drop_missing(counts, [category]), sizes, [key]).withColumns(shares)
 
 
 def _passes(rows: DataFrame, keys: Sequence[str], slots: Slots) -> list[DataFrame]:
@@ -159,10 +161,13 @@ def _from_frequencies(rows: DataFrame, keys: Sequence[str], field: str, slots: S
     return counts.groupBy(*map(quoted, keys)).agg(*figures).toDF(*keys, *slots.values())
 
 
-def _finished(feature: Feature, slots: Slots) -> Column:
+def _finished(feature: Feature, slots: Slots) -> str:
+    """SQL for a feature's value, from the slots."""
     statistic = feature.statistic
     if isinstance(statistic, DerivedStatistic):
-        return statistic.combine(*(_finished(part, slots) for part in feature.ingredients()))
+        parts = features_of({feature.field: statistic.placeholders})
+        values = {part.statistic.name: f"({_finished(part, slots)})" for part in parts}
+        return statistic.formula.format(**values)
     if isinstance(statistic, DistinctCount):
-        return F.expr(f"coalesce({slots[feature]}, 0) + {slots[feature]}_usual")
-    return column(slots[feature])
+        return f"coalesce({slots[feature]}, 0) + {slots[feature]}_usual"
+    return slots[feature]

@@ -40,12 +40,13 @@ def count_others(rows: DataFrame, keys: Sequence[str], names: Mapping[Feature, s
         counts = f"NOT ({_within(value, usual)})" if usual else f"{value} IS NOT NULL"
         slot = f"_value_{slots.index(types[feature.field])}"
         entries.append({"_field": f"if({counts}, {index}, NULL)", slot: value})
+    totals = [f"count_if(_field = {index}) AS {name}" for index, name in enumerate(names.values())]
     return (
         rows.select(*map(quoted, keys), stack_rows(entries))
         .where("_field IS NOT NULL")
         .distinct()
         .groupBy(*map(quoted, keys))
-        .agg(*(F.expr(f"count_if(_field = {n}) AS {name}") for n, name in enumerate(names.values())))
+        .agg(*map(F.expr, totals))
     )
 
 

@@ -31,8 +31,8 @@ def merge_features(entities: DataFrame, tables: Collection[DataFrame], key: str)
     # Each table travels as one struct, so a join does not unpack what earlier joins attached.
     merged = entities
     for index, table in enumerate(tables):
-        packed = table.selectExpr(quoted(key), f"struct(* EXCEPT ({quoted(key)})) AS _table_{index}")
-        merged = merged.join(packed, key, "left")
+        packed = f"struct(* EXCEPT ({quoted(key)})) AS _table_{index}"
+        merged = merged.join(table.selectExpr(quoted(key), packed), key, "left")
     unpacked = (f"_table_{index}.*" for index in range(len(tables)))
     return merged.selectExpr(*map(quoted, entities.columns), *unpacked)
 
@@ -50,7 +50,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
 def choose_join(lookup: DataFrame) -> LeftJoin:
     """Measure a stored lookup: broadcast it within the session's limit, and salt beyond it."""
-    return _broadcast_join if _fits_broadcast(lookup) else salted_join
+    fits = _size_in_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
+    return _broadcast_join if fits else salted_join
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
@@ -59,17 +60,6 @@ def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return choose_join(marks)(rows, marks, [key]).where("_listed").drop("_listed")
 
 
-def prefiltered(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A large table that is about to be joined with the stored `keys`, thinned out if that pays.
-
-    If the keys can be broadcast, rows with other keys are dropped at the scan and never shuffled.
-    If they cannot, filtering would cost a shuffle of its own, and the table stays whole.
-    """
-    if not _fits_broadcast(keys):
-        return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffled left join that spreads the rows of each hot key over all partitions.
 
@@ -92,10 +82,6 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     return rows.join(F.broadcast(lookup), list(keys), "left")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    return _size_in_bytes(table) <= _broadcast_limit(table.sparkSession)
-
-
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(_FIXED_FIELD_BYTES * len(table.columns))
     for name, kind in table.dtypes:

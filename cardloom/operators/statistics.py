@@ -11,12 +11,12 @@ and the others are null.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardloom.functions.temporal import epoch_seconds
-from cardloom.functions.values import indicator_std
 from cardloom.operators.sketches import distinct_estimate, distinct_sketch
 
 
@@ -49,11 +49,15 @@ class OrderStatistic:
 
 @dataclass(frozen=True)
 class DerivedStatistic:
-    """A formula over other statistics of the same field: `combine(*of)`, once per group."""
+    """A SQL `formula` over built-in statistics of the same field, such as `{max} - {min}`."""
 
     name: str
-    of: tuple[str, ...]
-    combine: Callable[..., Column]
+    formula: str
+
+    @property
+    def placeholders(self) -> list[str]:
+        """The built-in statistics that the formula names."""
+        return [name for _, name, _, _ in Formatter().parse(self.formula) if name]
 
 
 @dataclass(frozen=True)
@@ -71,27 +75,6 @@ class DistinctCount:
 AnyStatistic = Statistic | DerivedStatistic | FrequencyStatistic | OrderStatistic | DistinctCount
 Spec = Mapping[str, Sequence[str | AnyStatistic | Callable[[Column], Column]]]
 
-
-def quantile(share: float, name: str) -> OrderStatistic:
-    """An exact quantile, interpolated between the two nearest values."""
-
-    def interpolate(value: Column, first: Column, last: Column, total: Column) -> Column:
-        place = (total - 1) * share
-        below = F.max(F.when(first <= F.floor(place), value))
-        above = F.min(F.when(last >= F.ceil(place), value))
-        fraction = F.max(place - F.floor(place))
-        return below * (1 - fraction) + above * fraction
-
-    if not 0 <= share <= 1:
-        raise ValueError(f"a quantile lies between 0 and 1, not at {share}")
-    return OrderStatistic(name, interpolate)
-
-
-def most_frequent(name: str) -> FrequencyStatistic:
-    """The most frequent value; ties go to the smallest."""
-    return FrequencyStatistic(name, lambda value, count: F.min_by(value, F.struct(-count, value)))
-
-
 BUILT_IN = {
     statistic.name: statistic
     for statistic in (
@@ -101,16 +84,18 @@ BUILT_IN = {
         Statistic("mean", F.avg),
         Statistic("min", F.min),
         Statistic("max", F.max),
-        Statistic("ptp", lambda value: F.max(value) - F.min(value)),
         Statistic("std", F.stddev_samp),
         Statistic("var", F.var_samp),
+        DerivedStatistic("ptp", "{max} - {min}"),
         DistinctCount(),
     )
 }
 
 # For 0/1 fields. Both follow from a sum and a count, so two numbers are shuffled instead of five.
-FLAG_MEAN = DerivedStatistic("mean", ("sum", "count"), F.try_divide)
-FLAG_STD = DerivedStatistic("std", ("sum", "count"), indicator_std)
+FLAG_MEAN = DerivedStatistic("mean", "try_divide({sum}, {count})")
+FLAG_STD = DerivedStatistic(
+    "std", "sqrt(try_divide({sum} * (double({count}) - {sum}), {count} * ({count} - 1D)))"
+)
 
 # For timestamps, as epoch seconds. Only each group's extremes are converted, not every row.
 TIME_SPAN = (
@@ -130,6 +115,26 @@ SMALL_NUNIQUE = Statistic(
 APPROX_NUNIQUE = Statistic("nunique", lambda value: distinct_estimate(distinct_sketch(value)))
 
 
+def quantile(share: float, name: str) -> OrderStatistic:
+    """An exact quantile, interpolated between the two nearest values."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"a quantile lies between 0 and 1, not at {share}")
+
+    def interpolate(value: Column, first: Column, last: Column, total: Column) -> Column:
+        place = (total - 1) * share
+        below = F.max(F.when(first <= F.floor(place), value))
+        above = F.min(F.when(last >= F.ceil(place), value))
+        fraction = F.max(place - F.floor(place))
+        return below * (1 - fraction) + above * fraction
+
+    return OrderStatistic(name, interpolate)
+
+
+def most_frequent(name: str) -> FrequencyStatistic:
+    """The most frequent value; ties go to the smallest."""
+    return FrequencyStatistic(name, lambda value, count: F.min_by(value, F.struct(-count, value)))
+
+
 @dataclass(frozen=True)
 class Feature:
     """One output column of a specification."""
@@ -139,13 +144,15 @@ class Feature:
 
     @property
     def name(self) -> str:
+        """The name of the column."""
         return f"{self.field}_{self.statistic.name}"
 
     def ingredients(self) -> list["Feature"]:
         """The features that have to be aggregated for this one."""
-        if isinstance(self.statistic, DerivedStatistic):
-            return features_of({self.field: self.statistic.of})
-        return [self]
+        if not isinstance(self.statistic, DerivedStatistic):
+            return [self]
+        parts = features_of({self.field: self.statistic.placeholders})
+        return [ingredient for part in parts for ingredient in part.ingredients()]
 
 
 def features_of(spec: Spec) -> list[Feature]:

@@ -18,7 +18,6 @@ from cardloom.plans.purchases import approved, imputed
 from cardloom.plans.spending import ROW_COUNT
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.store import Commit, Store
-from cardloom.workspace import checkpoint
 
 HISTORY_LABEL = "history"
 
@@ -26,8 +25,7 @@ HISTORY_LABEL = "history"
 def merge_summaries(commit: Commit, name: str, summary: Summary, fresh: DataFrame) -> None:
     """Merge fresh summaries into a stored table, writing only the keys that they touch."""
     if commit.has_table(name):
-        fresh = checkpoint(fresh)
-        fresh = summary.merge(commit.read(name, needed=fresh.select(*summary.keys)), fresh)
+        fresh = summary.merge(commit.read(name, only=fresh.select(*summary.keys)), fresh)
     commit.upsert(name, fresh, summary.keys)
 
 
@@ -99,8 +97,7 @@ class CardFeatureTable:
         fresh, visits = self._SUMMARY.of(rows), rows.select(CARD_KEY, "merchant_id").distinct()
         with self.store.commit(label) as commit:
             if commit.has_table("merchants"):
-                visits = checkpoint(visits)
-                seen = commit.read("merchants", needed=visits)
+                seen = commit.read("merchants", only=visits)
                 visits = visits.join(seen, visits.columns, "left_anti")
             firsts = group_size(commit.append("merchants", visits), [CARD_KEY], "merchants_size")
             fresh = fresh.join(firsts, CARD_KEY, "left").fillna({"merchants_size": 0})

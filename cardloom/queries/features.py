@@ -219,7 +219,8 @@ def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card with its approval rate, its monthly profile and its new-purchase features."""
-    tables = [query(spark, data_dir) for query in (approval_rate, period_profile, successive_bundle)]
+    queries = (approval_rate, period_profile, successive_bundle)
+    tables = [query(spark, data_dir) for query in queries]
     return joins.merge_features(_card_keys(InputFolder(spark, data_dir)), tables, CARD_KEY)
 
 

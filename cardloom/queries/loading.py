@@ -1,13 +1,12 @@
 """Getting data in and out: raw CSV files, card tables, feature folders and predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardloom.concurrency import run_each
 from cardloom.operators.profiling import non_null_counts
 from cardloom.operators.stacking import union_labelled
 from cardloom.plans import cards, ingest, spending, training
-from cardloom.schemas import CARD_KEY, LABEL, PREDICTIONS
+from cardloom.schemas import CARD_KEY, PREDICTIONS
 from cardloom.sources import csv_files, feature_folder
 from cardloom.sources.store import Store
 from cardloom.sources.tables import InputFolder, read_table, write_table

@@ -125,7 +125,8 @@ def scan_feature_dir(
     names = [_table_name(entry) for entry in entries]
     if len(set(names)) < len(names):
         raise ValueError(f"a table is stored twice in {folder}: {', '.join(entries)}")
-    tables = run_each(spark, lambda name: _read(spark, filesystem.join(folder, name), types), entries)
+    paths = [filesystem.join(folder, entry) for entry in entries]
+    tables = run_each(spark, lambda path: _read(spark, path, types), paths)
     return dict(zip(names, tables, strict=True))
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardloom import filesystem
-from cardloom.operators.joins import prefiltered
 from cardloom.operators.stacking import union_all
 
 # The changes of a keyed table are folded together once it has more folders than this.
@@ -34,21 +33,21 @@ class _Table:
     keys: list[str]
     folders: list[str]
 
-    def read(self, spark: SparkSession, root: str, needed: DataFrame | None = None) -> DataFrame:
-        def thinned(rows: DataFrame) -> DataFrame:
-            return rows if needed is None else prefiltered(rows, needed)
+    def read(self, spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
 
         reader = spark.read.schema(StructType.fromJson(self.schema))
         paths = [filesystem.join(root, folder) for folder in self.folders]
         if not self.keys or len(paths) == 1:
-            return thinned(reader.parquet(*paths))
+            return wanted(reader.parquet(*paths))
         versions = union_all(
             reader.parquet(path).withColumn("_version", F.lit(version))
             for version, path in enumerate(paths)
         )
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return (
-            thinned(versions)
+            wanted(versions)
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_version", "_age")
@@ -146,12 +145,12 @@ class Commit:
         """Whether the table exists, counting the changes so far."""
         return name in self._state.tables
 
-    def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
-        """The rows of a table, with the changes so far.
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """The rows of a table with the changes so far: all, or those with the keys in `only`.
 
-        Given the stored keys that are `needed`, rows with other keys may be left out.
+        Where those keys are few, other rows are dropped at the scan and never shuffled.
         """
-        return self._state.tables[name].read(self._spark, self._root, needed)
+        return self._state.tables[name].read(self._spark, self._root, only)
 
     def note(self, name: str, value: str) -> None:
         """Keep a small value along with the tables."""

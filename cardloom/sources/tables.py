@@ -87,11 +87,11 @@ class InputFolder:
 
     def path(self, *names: str) -> str:
         """The path of the first of the named tables that exists."""
-        present = filesystem.list_names(self.spark, self.folder)
         for name in names:
             for entry in (f"{name}.parquet", f"{name}.csv", name):
-                if entry in present:
-                    return filesystem.join(self.folder, entry)
+                path = filesystem.join(self.folder, entry)
+                if filesystem.exists(self.spark, path):
+                    return path
         raise FileNotFoundError(f"no table {' or '.join(names)} in {self.folder}")
 
     def parquet(self, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ DELIVERY = "delivery"
 
 
 def replay_table(rows: DataFrame, job: Job, landings: int) -> None:
-    """Stream rows through `job` in order of their `delivery` column, in at most `landings` steps."""
+    """Stream rows through `job` by the name of their `delivery`, in at most `landings` steps."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, "replay")
     waiting = filesystem.join(folder, "waiting")

@@ -50,7 +50,7 @@ def rescore_cards(
     def apply(batch: DataFrame, commit: Commit) -> None:
         arrivals = group_size(commit.append(_LATE_TABLE, batch), [CARD_KEY], "arrived")
         touched = checkpoint(
-            commit.read(PREDICTIONS_TABLE)
+            commit.read(PREDICTIONS_TABLE, only=arrivals.select(CARD_KEY))
             .join(arrivals, CARD_KEY)
             .withColumn("late_rows", F.col("late_rows") + F.col("arrived"))
             .select(*_KEPT)

@@ -49,7 +49,7 @@ def test_the_caller_names_custom_statistics(spark):
     def refunds(amount):
         return F.count_if(amount < 0)
 
-    per_value = DerivedStatistic("per_value", ("count", "nunique"), F.try_divide)
+    per_value = DerivedStatistic("per_value", "{ptp} / {nunique}")
     rows = table(spark, "`the key` int, `net.amount` int", (1, -1), (1, -1), (1, 4), (1, None))
     result = aggregate_by_spec(rows, ["the key"], {"net.amount": [refunds, "size", per_value]}, "n")
     assert result.first().asDict() == {
@@ -57,7 +57,7 @@ def test_the_caller_names_custom_statistics(spark):
         "n": 4,
         "net.amount_refunds": 2,
         "net.amount_size": 4,
-        "net.amount_per_value": 1.5,
+        "net.amount_per_value": 2.5,
     }
 
 
@@ -78,7 +78,12 @@ def test_statistics_of_a_dominant_key_equal_brute_force(spark):
     rows = [(k, draw.choice(codes), draw.randrange(64), draw.choice([0, 1, None])) for k in keys]
     spec = {
         "code": [DistinctCount(usual=range(-1, 100)), DistinctCount("plain")],
-        "small": [SMALL_NUNIQUE, quantile(0.5, "median"), quantile(1, "top"), most_frequent("mode")],
+        "small": [
+            SMALL_NUNIQUE,
+            quantile(0.5, "median"),
+            quantile(1, "top"),
+            most_frequent("mode"),
+        ],
         "flag": [FLAG_STD],
     }
     given = table(spark, "key int, code bigint, small int, flag bigint", *rows)
@@ -96,10 +101,10 @@ def test_statistics_of_a_dominant_key_equal_brute_force(spark):
 
 
 def test_each_period_counts_once_in_the_profile(spark):
-    rows = table(spark, "key int, lag int, x double", *[(1, -2, 1.0)] * 3, (1, 0, 5.0), (1, None, 9))
-    profile = two_level.period_profile(two_level.period_stats(rows, "key", "lag", ["x"]), "key")
-    found = profile.first()
-    assert (found.lag_mean, found.x_mean_mean, found.x_std_mean, found.x_std_std) == (-1, 3, 0, None)
+    rows = table(spark, "k int, lag int, x double", *[(1, -2, 1.0)] * 3, (1, 0, 5.0), (1, None, 9))
+    found = two_level.period_profile(two_level.period_stats(rows, "k", "lag", ["x"]), "k").first()
+    assert (found.lag_mean, found.x_mean_mean) == (-1, 3)
+    assert (found.x_std_mean, found.x_std_std) == (0, None)
 
 
 def test_group_means_are_unweighted(spark):

@@ -11,7 +11,8 @@ NAN = float("nan")
 def test_missing_and_unseen_levels_give_all_zeros(spark):
     fitted = table(spark, "id int, c double", (1, 2.0), (2, 1.0), (3, NAN), (4, None))
     levels = encoding.fit_levels(fitted, ["c"])
-    encoded = encoding.one_hot(table(spark, "id int, c double", (1, 2.0), (2, 7), (3, None)), levels)
+    others = table(spark, "id int, c double", (1, 2.0), (2, 7.0), (3, None))
+    encoded = encoding.one_hot(others, levels)
     assert encoded.columns == ["id", "c_1", "c_2"]
     assert rows_of(encoded) == [(1, 0, 1), (2, 0, 0), (3, 0, 0)]
 

@@ -29,7 +29,8 @@ def close_to(count):
 
 def test_distinct_counts_per_card(spark, large_dir):
     found = by_key(profiling.approx_card_nunique(spark, large_dir), "card_id")
-    cards = [row for row in exact("transaction_profile", large_dir) if row["segment"] == "authorized"]
+    profiles = exact("transaction_profile", large_dir)
+    cards = [row for row in profiles if row["segment"] == "authorized"]
     assert len(found) == len(cards)
     for card in cards:
         estimates = found[card["card_id"]]
@@ -63,7 +64,8 @@ def test_column_cardinality(spark, large_dir):
 
 
 @pytest.mark.parametrize(
-    ("key", "statement"), [("card_id", "card_value_counts"), ("merchant_id", "merchant_value_counts")]
+    ("key", "statement"),
+    [("card_id", "card_value_counts"), ("merchant_id", "merchant_value_counts")],
 )
 def test_frequent_keys(spark, large_dir, key, statement):
     counts = {row[key]: row["row_count"] for row in exact(statement, large_dir) if row[key]}
@@ -85,7 +87,8 @@ def test_a_frequent_value_survives_a_flood_of_later_rare_ones(spark):
 
 
 def test_subsector_reach(spark, large_dir):
-    found = by_key(profiling.approx_subsector_reach(spark, large_dir), "subsector_id", "month_start")
+    reach = profiling.approx_subsector_reach(spark, large_dir)
+    found = by_key(reach, "subsector_id", "month_start")
     months = exact("subsector_reach", large_dir)
     assert len(found) == len(months)
     for month in months:

@@ -126,7 +126,8 @@ def test_a_saved_model_scores_as_before(spark, rows, training, validation, tmp_p
     model = validation.models[1]
     model.save(spark, str(tmp_path))
     loaded = BoostedModel.load(spark, str(tmp_path))
-    reordered = feature_matrix(rows.select("`x.1`", "gap", "constant", "colour", "id"), loaded.layout, ["id"])
+    columns = ["`x.1`", "gap", "constant", "colour", "id"]
+    reordered = feature_matrix(rows.select(*columns), loaded.layout, ["id"])
     assert rows_of(loaded.predict(reordered).select("id", "prediction")) == rows_of(
         model.predict(training.matrix).select("id", "prediction")
     )

@@ -105,7 +105,8 @@ def test_the_learning_curve_ends_by_its_rule(spark, medium_dir):
 
 
 def test_saved_folds_give_different_scores_and_their_mean(spark, medium_dir, test_ids):
-    ids, *scores, mean = zip(*modelling.fold_average_predict(spark, medium_dir).collect(), strict=True)
+    rows = modelling.fold_average_predict(spark, medium_dir).collect()
+    ids, *scores, mean = zip(*rows, strict=True)
     assert sorted(ids) == test_ids
     assert len(set(scores)) == 5
     assert all(len(set(column)) > 1 for column in scores)

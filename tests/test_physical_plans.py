@@ -76,7 +76,7 @@ def test_few_touched_keys_are_picked_before_a_stored_table_is_shuffled(spark, st
         with store.commit() as commit:
             commit.upsert("t", spark.range(100), ["id"])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}), store.commit() as commit:
-        touched = commit.read("t", needed=table(spark, "id bigint", (7,)))
+        touched = commit.read("t", only=table(spark, "id bigint", (7,)))
         plan = explained(touched, "simple")
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
     assert touched.count() == 1

@@ -153,7 +153,11 @@ def test_a_feature_folder_may_mix_formats(spark, tmp_path, caplog):
 
     assert list(scan_feature_dir(spark, folder)) == ["limits", "ratios", "visits"]
     merged = cards.merge_feature_folder(table(spark, "card_id string", ("C_1",), ("C_2",)), folder)
-    assert rows_of(merged) == [("C_1", None, None, 1), ("C_1", None, None, 2), ("C_2", 0.5, 0.5, None)]
+    assert rows_of(merged) == [
+        ("C_1", None, None, 1),
+        ("C_1", None, None, 2),
+        ("C_2", 0.5, 0.5, None),
+    ]
     assert "visits lists 1 cards more than once, such as C_1" in caplog.text
 
 

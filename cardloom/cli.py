@@ -8,8 +8,10 @@ from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardloom import schemas
+from cardloom.model.boosting import BoostedModel
 from cardloom.model.settings import QUICK, TreeSettings
 from cardloom.plans import audits, cards, incremental, ingest, spending, training
 from cardloom.plans.presets import AS_OF
@@ -18,7 +20,7 @@ from cardloom.session import build_session
 from cardloom.sources.csv_files import read_lines
 from cardloom.sources.store import Store
 from cardloom.sources.tables import InputFolder, read_table
-from cardloom.streaming import closed_months, purchases
+from cardloom.streaming import closed_months, jobs, scoring
 from cardloom.streaming.connect import catch_up, read_deliveries
 
 SHOWN_ROWS = 50
@@ -28,6 +30,7 @@ Options = argparse.Namespace
 _PATHS = {
     "data": "folder of input tables, as Parquet or CSV",
     "features": "feature folder",
+    "model": "folder of one saved model",
     "models": "folder of stored fold models",
     "results": "folder for predictions and reports",
     "cards": "table or CSV file of labelled cards",
@@ -37,9 +40,9 @@ _PATHS = {
 }
 _LATE_TABLES = {"cards": incremental.CardFeatureTable, "months": incremental.MonthlyStatsTable}
 _PURCHASE_STREAMS = {
-    "clean": lambda stream, store: purchases.clean_transactions(stream, store.folder),
-    "card-profile": purchases.card_profile,
-    "period-stats": purchases.period_stats,
+    "clean": lambda stream, store: jobs.clean_transactions(stream, store.folder),
+    "card-profile": jobs.card_profile,
+    "period-stats": jobs.period_stats,
     "closed-months": closed_months.publish_closed_months,
 }
 
@@ -72,6 +75,14 @@ def train(spark: SparkSession, options: Options) -> None:
     )
 
 
+def fit(spark: SparkSession, options: Options) -> None:
+    """Fit one model on all labelled cards from stored features, and save it."""
+    labelled = cards.labelled(InputFolder(spark, options.data).train())
+    tables = training.stored_features(spark, options.features)
+    table = training.model_table(labelled, tables, options.as_of)
+    training.fit_model(table, _tree_settings(options)).save(spark, options.model)
+
+
 def score(spark: SparkSession, options: Options) -> None:
     """Score the test cards with stored fold models and stored features."""
     tables = training.stored_features(spark, options.features)
@@ -122,14 +133,32 @@ def stream(spark: SparkSession, options: Options) -> None:
     """Process what lands in a folder: CSV files for `ingest`, Parquet for the other jobs."""
     store = Store(spark, options.store)
     if options.job == "ingest":
-        job = purchases.ingest_files(spark.readStream.text(options.landing), store)
+        job = jobs.ingest_files(spark.readStream.text(options.landing), store)
     else:
         deliveries = read_deliveries(spark, options.landing, schemas.TRANSACTIONS)
         job = _PURCHASE_STREAMS[options.job](deliveries, store)
-    if options.every:
-        job.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        catch_up(job)
+    _run_stream(job, options)
+
+
+def stream_approval(spark: SparkSession, options: Options) -> DataFrame:
+    """Keep the daily approval rates of train, test and unlisted cards from landing purchases."""
+    inputs, store = InputFolder(spark, options.data), Store(spark, options.store)
+    deliveries = read_deliveries(spark, options.landing, schemas.TRANSACTIONS)
+    _run_stream(jobs.daily_approval(deliveries, inputs.train(), inputs.test(), store), options)
+    return jobs.read_daily_approval(store)
+
+
+def stream_scores(spark: SparkSession, options: Options) -> DataFrame:
+    """Keep the test cards' scores from a saved model current as their late purchases land."""
+    inputs, store = InputFolder(spark, options.data), Store(spark, options.store)
+    model = BoostedModel.load(spark, options.model)
+    tables = training.stored_features(spark, options.features)
+    followed = training.with_features(inputs.test(), tables, options.as_of)
+    scoring.follow_cards(followed, inputs.history(), model, store)
+    deliveries = read_deliveries(spark, options.landing, schemas.TRANSACTIONS)
+    recipe = replace(spending.FULL, as_of=options.as_of)
+    _run_stream(scoring.rescore_cards(deliveries, model, store, recipe), options)
+    return store.read(scoring.PREDICTIONS_TABLE)
 
 
 def read_store(spark: SparkSession, options: Options) -> DataFrame:
@@ -143,13 +172,12 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the form `(spark, data_dir)` in `cardloom.queries`."""
+    """The public functions of the query modules, by name."""
     return {
         name: function
         for module in (features, loading, modelling, preparation, profiling, updates)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
@@ -172,27 +200,34 @@ def build_parser() -> argparse.ArgumentParser:
     building.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     building.add_argument("--resume", action="store_true", help="keep finished tables")
 
-    fitting = command(train, "data", "features", "results")
-    fitting.add_argument("--models", help="store the folds here, and resume from those stored")
-    scoring = command(score, "data", "features", "models", "results")
-    from_raw = command(predict_from_raw, "data", "results")
-    for own in (fitting, from_raw):
+    validating = command(train, "data", "features", "results")
+    validating.add_argument("--models", help="store the folds here, and resume from those stored")
+    fitting = [
+        validating,
+        command(fit, "data", "features", "model"),
+        command(predict_from_raw, "data", "results"),
+    ]
+    for own in fitting:
         _add_tree_options(own)
+    predicting = command(score, "data", "features", "models", "results")
 
     command(report, "cards")
     checking = command(load_cards, "data")
     checking.add_argument("--strict", action="store_true", help="stop at an unreadable date")
-    for own in (building, fitting, scoring, from_raw, checking):
-        own.add_argument(
-            "--as-of", type=date.fromisoformat, default=AS_OF, help="day on which ages are measured"
-        )
-
     command(validate, "files")
     command(ingest_files, "files", "store")
     command(apply_late, "data", "store").add_argument("table", choices=_LATE_TABLES)
+
     streaming = command(stream, "landing", "store")
     streaming.add_argument("job", choices=["ingest", *_PURCHASE_STREAMS])
-    streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    rescoring = command(stream_scores, "data", "features", "model", "landing", "store")
+    for own in (streaming, rescoring, command(stream_approval, "data", "landing", "store")):
+        own.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    for own in (building, *fitting, predicting, checking, rescoring):
+        own.add_argument(
+            "--as-of", type=date.fromisoformat, default=AS_OF, help="day on which ages are measured"
+        )
+
     command(read_store, "store").add_argument("table")
     command(query, "data").add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     return parser
@@ -212,6 +247,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=60)
 
 
+def _run_stream(job: DataStreamWriter, options: Options) -> None:
+    if options.every:
+        job.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(job)
+
+
 def _add_tree_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("tree settings")
     group.add_argument("--quick", action="store_true", help="start from few, shallow trees")

@@ -85,20 +85,18 @@ def screen_features(table: DataFrame, features: Sequence[str], label: str) -> Da
         F.least(spread, label_spread) >= NEGLIGIBLE_SPREAD,
         F.covar_samp(value, label) / (spread * label_spread),
     )
-    return (
-        stacked.groupBy("_index")
-        .agg(
-            F.get(F.lit(list(features)), "_index").alias("feature"),
-            F.count(value).alias("non_null_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-            spread.alias("std_value"),
-            correlation.alias(f"{label}_correlation"),
-        )
-        .drop("_index")
+    figures = stacked.groupBy("_index").agg(
+        F.count(value).alias("non_null_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.avg(value).alias("mean_value"),
+        spread.alias("std_value"),
+        correlation.alias(f"{label}_correlation"),
     )
+    names = literal_table(rows.sparkSession, [*enumerate(features)], "_index int, feature string")
+    screened = names.join(figures, "_index", "left").drop("_index")
+    return screened.fillna(0, ["non_null_count", "null_count"])
 
 
 def peer_mean_predictions(table: DataFrame, attributes: Sequence[str], label: str) -> DataFrame:

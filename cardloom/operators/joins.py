@@ -66,7 +66,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     Only the lookup rows of hot keys are repeated. The salt is the row's input partition: it
     separates even identical rows, and a retried task arrives at the same salt again.
     """
-    key_hash = F.xxhash64(*map(column, keys))
+    # Equal keys must hash alike on both sides, even if one side stores them in a narrower type.
+    key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_keys = frequent_values(
         rows.select(key_hash.alias("key")), ["key"], HOT_KEY_SHARE, HOT_KEY_SHARE / 2
     )

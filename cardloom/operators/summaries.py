@@ -8,7 +8,7 @@ values are large and close together (Chan, Golub and LeVeque, 1979).
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.functions.names import column
@@ -60,22 +60,13 @@ class Summary:
         so_far = Window.partitionBy(*others).orderBy(period)
         running = {}
         for field, part in self._parts():
-            own = column(f"{field}_{part}")
+            name = f"{field}_{part}"
             if part == "m2":
-                # Distances are taken from the first period's mean, which is close to the data.
-                count = column(f"{field}_count")
-                offset = _mean(field) - F.first(_mean(field), ignorenulls=True).over(so_far)
-                summaries = summaries.withColumn(f"_{field}_offset", F.zeroifnull(offset))
-                shift = column(f"_{field}_offset")
-                squares = F.sum(own + count * shift * shift).over(so_far)
-                drift = F.try_divide(
-                    F.sum(count * shift).over(so_far) ** 2, F.sum(count).over(so_far)
-                )
-                running[f"{field}_m2"] = F.greatest(squares - drift, F.lit(0.0))
+                summaries = _with_running_m2(summaries, field, so_far)
             else:
                 combine = {"min": F.min, "max": F.max}.get(part, F.sum)
-                running[f"{field}_{part}"] = combine(own).over(so_far)
-        return summaries.withColumns(running).drop(*(f"_{field}_offset" for field in self.spec))
+                running[name] = combine(column(name)).over(so_far)
+        return summaries.withColumns(running)
 
     def finished(self) -> list[Column]:
         """The statistics of `spec`, as columns over a table of summaries."""
@@ -112,6 +103,19 @@ def _merged(field: str, part: str) -> Column:
     return total + F.zeroifnull(between)
 
 
+def _with_running_m2(summaries: DataFrame, field: str, so_far: WindowSpec) -> DataFrame:
+    """Squares are summed around the first period's mean, then moved to the running mean."""
+    count, offset = column(f"{field}_count"), F.col("_offset")
+    first_mean = F.first(_mean(field), ignorenulls=True).over(so_far)
+    squares = F.sum(column(f"{field}_m2") + count * offset**2).over(so_far)
+    excess = F.try_divide(F.sum(count * offset).over(so_far) ** 2, F.sum(count).over(so_far))
+    return (
+        summaries.withColumn("_offset", F.zeroifnull(_mean(field) - first_mean))
+        .withColumn(f"{field}_m2", F.greatest(squares - excess, F.lit(0.0)))
+        .drop("_offset")
+    )
+
+
 def _finished(field: str, statistic: str) -> Column:
     if statistic == "mean":
         return _mean(field)

@@ -22,6 +22,9 @@ ACTIVATION = "first_active_month"
 CARD_SET = "card_set"
 OUTLIERS = "outliers"
 
+# In CSV feature tables, card ids are text even where they look like numbers.
+KEY_TYPE = {CARD_KEY: "string"}
+
 
 def load_entities(cards: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Parse the activation date and add `elapsed_time`, the card's age in days at `as_of`.
@@ -94,7 +97,7 @@ def merge_feature_folder(
     cards: DataFrame, folder: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Attach every table of a feature folder. A card listed twice gets two rows, and is logged."""
-    tables = scan_feature_dir(cards.sparkSession, folder, types)
+    tables = scan_feature_dir(cards.sparkSession, folder, {**KEY_TYPE, **(types or {})})
     repeats = repeated_keys(tables, CARD_KEY).groupBy("feature_table")
     for table, count, example in repeats.agg(F.count("*"), F.min(CARD_KEY)).collect():
         logger.warning("%s lists %d cards more than once, such as %s", table, count, example)

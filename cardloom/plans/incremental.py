@@ -21,6 +21,10 @@ from cardloom.sources.store import Commit, Store
 
 HISTORY_LABEL = "history"
 
+CARDS_TABLE = "cards"
+MERCHANTS_TABLE = "merchants"
+MONTHS_TABLE = "months"
+
 
 def merge_summaries(commit: Commit, name: str, summary: Summary, fresh: DataFrame) -> None:
     """Merge fresh summaries into a stored table, writing only the keys that they touch."""
@@ -58,6 +62,7 @@ class CardFeatureTable:
             "received_at": ["max"],
         },
     )
+    # The stored table also has `merchants_size`, the first visits, which add up like any size.
     _STORED = Summary([CARD_KEY], {**_SUMMARY.spec, "merchants": ["size"]})
 
     def __init__(self, store: Store) -> None:
@@ -77,7 +82,7 @@ class CardFeatureTable:
     def read(self) -> DataFrame:
         """The features as of the last complete delivery."""
         return (
-            self.store.read("cards")
+            self.store.read(CARDS_TABLE)
             .select(CARD_KEY, *self._STORED.finished())
             .select(
                 CARD_KEY,
@@ -94,14 +99,18 @@ class CardFeatureTable:
 
     def _take_in(self, log: DataFrame, label: str) -> None:
         rows = drop_missing(imputed(approved(log)), [CARD_KEY])
-        fresh, visits = self._SUMMARY.of(rows), rows.select(CARD_KEY, "merchant_id").distinct()
+        visits = rows.select(CARD_KEY, "merchant_id").distinct()
         with self.store.commit(label) as commit:
-            if commit.has_table("merchants"):
-                seen = commit.read("merchants", only=visits)
+            if commit.has_table(MERCHANTS_TABLE):
+                seen = commit.read(MERCHANTS_TABLE, only=visits)
                 visits = visits.join(seen, visits.columns, "left_anti")
-            firsts = group_size(commit.append("merchants", visits), [CARD_KEY], "merchants_size")
-            fresh = fresh.join(firsts, CARD_KEY, "left").fillna({"merchants_size": 0})
-            merge_summaries(commit, "cards", self._STORED, fresh)
+            first_visits = commit.append(MERCHANTS_TABLE, visits)
+            fresh = (
+                self._SUMMARY.of(rows)
+                .join(group_size(first_visits, [CARD_KEY], "merchants_size"), CARD_KEY, "left")
+                .fillna({"merchants_size": 0})
+            )
+            merge_summaries(commit, CARDS_TABLE, self._STORED, fresh)
 
 
 class MonthlyStatsTable:
@@ -124,7 +133,7 @@ class MonthlyStatsTable:
 
     def read(self) -> DataFrame:
         """The statistics of each card and month."""
-        return self.store.read("months").select(*self._SUMMARY.keys, *self._SUMMARY.finished())
+        return self.store.read(MONTHS_TABLE).select(*self._SUMMARY.keys, *self._SUMMARY.finished())
 
     def profile(self) -> DataFrame:
         """Each card's mean and deviation of its monthly statistics."""
@@ -133,4 +142,4 @@ class MonthlyStatsTable:
     def _take_in(self, log: DataFrame, labels: Sequence[str]) -> None:
         with self.store.commit(*labels) as commit:
             fresh = self._SUMMARY.of(approved(log))
-            merge_summaries(commit, "months", self._SUMMARY, fresh)
+            merge_summaries(commit, MONTHS_TABLE, self._SUMMARY, fresh)

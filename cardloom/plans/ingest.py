@@ -33,6 +33,8 @@ def ingest_files(lines: DataFrame, store: Store) -> None:
         loaded = ledger(store).select("file_name", F.lit(True).alias("_loaded"))
         marked = lookup_join(lines, loaded, ["file_name"])
         lines = marked.where(F.col("_loaded").isNull()).drop("_loaded")
+        if lines.isEmpty():
+            return
     with store.commit() as commit:
         load_lines(lines, commit)
 

@@ -11,6 +11,7 @@ from cardloom.operators.encoding import one_hot
 from cardloom.operators.stacking import union_labelled
 from cardloom.operators.statistics import DistinctCount, Spec
 from cardloom.plans.presets import AS_OF, CATEGORY_LEVELS, DEFAULTS, FLAGS, USUAL_CODES
+from cardloom.sources.tables import write_partitioned
 
 LOG_NAME = "log_name"
 
@@ -69,9 +70,7 @@ def segmented(
 
 def store_segments(history: DataFrame, new: DataFrame, path: str, as_of: date = AS_OF) -> DataFrame:
     """Write the segments as a new table with a folder for each, and return it as stored."""
-    rows = segmented(history, new, as_of)
-    rows.write.partitionBy("segment").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return write_partitioned(segmented(history, new, as_of), path, "segment")
 
 
 def with_month(log: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Feature set 1: how each card spends, in six tables of 187 features (157 in the light form)."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -124,7 +124,7 @@ def build_feature_folder(
     resume: bool = False,
 ) -> FeatureBuild:
     """Write the six tables into a feature folder, or with `resume` those still unfinished."""
-    tables = feature_set_1(history, new, Recipe(PROFILE_SPEC, impute=True, as_of=as_of))
+    tables = feature_set_1(history, new, replace(FULL, as_of=as_of))
     return write_feature_tables(tables, folder, file_format, {"as_of": str(as_of)}, resume)
 
 

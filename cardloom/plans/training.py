@@ -15,6 +15,7 @@ from cardloom.model.fold_folder import FoldFolder
 from cardloom.model.inputs import InputLayout, TrainingSet, feature_matrix
 from cardloom.model.settings import TreeSettings
 from cardloom.operators.cleaning import select_features
+from cardloom.operators.encoding import fit_levels
 from cardloom.operators.folds import FOLD
 from cardloom.operators.joins import merge_features
 from cardloom.operators.stacking import literal_table
@@ -22,6 +23,7 @@ from cardloom.plans import spending
 from cardloom.plans.cards import (
     ACTIVATION,
     CARD_SET,
+    KEY_TYPE,
     OUTLIERS,
     both_sets,
     labelled,
@@ -32,7 +34,7 @@ from cardloom.plans.cards import (
 from cardloom.plans.presets import AS_OF, CARD_ATTRIBUTES, CATEGORICAL_ATTRIBUTES, FOLDS
 from cardloom.schemas import CARD_KEY, LABEL
 from cardloom.sources.feature_folder import repeated_keys, scan_feature_dir
-from cardloom.sources.tables import write_predictions, write_table
+from cardloom.sources.tables import write_partitioned, write_predictions, write_table
 from cardloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -65,6 +67,28 @@ def training_set(train: DataFrame, layout: InputLayout | None = None) -> Trainin
     return TrainingSet.of(train, layout or input_layout(train), CARD_KEY, LABEL, keep)
 
 
+def write_matrices(
+    train: DataFrame, test: DataFrame, tables: FeatureTables, path: str
+) -> DataFrame:
+    """Write the `features` vectors of raw cards to a new table, with a folder per card set.
+
+    Beside its vector, each row has its label, its count of missing inputs and its category codes.
+    """
+    table = with_features(both_sets(train, test), tables)
+    layout = InputLayout(
+        select_features(table, NEVER_INPUTS), fit_levels(train, CATEGORICAL_ATTRIBUTES)
+    )
+    description = [
+        CARD_SET,
+        CARD_KEY,
+        F.col(LABEL).alias("label"),
+        F.lit(len(layout.names)).cast("bigint").alias("input_count"),
+        layout.missing_count().alias("missing_count"),
+        *(layout.code(name).alias(f"{name}_code") for name in layout.levels),
+    ]
+    return write_partitioned(feature_matrix(table, layout, description), path, CARD_SET)
+
+
 def fit_model(train: DataFrame, settings: TreeSettings) -> BoostedModel:
     """Fit one model on a model table of labelled cards, without folds or early stopping."""
     training = training_set(train)
@@ -78,7 +102,7 @@ def score_cards(model: BoostedModel, table: DataFrame, keep: Sequence[str]) -> D
 
 def stored_features(spark: SparkSession, feature_folder: str) -> FeatureTables:
     """All tables of a feature folder. A table that lists a card twice is refused."""
-    tables = scan_feature_dir(spark, feature_folder)
+    tables = scan_feature_dir(spark, feature_folder, KEY_TYPE)
     if repeated := repeated_keys(tables, CARD_KEY).first():
         raise ValueError(f"{repeated.feature_table} lists {repeated[CARD_KEY]} more than once")
     return tables
@@ -164,7 +188,7 @@ def _validate_and_publish(
         "importances": reports.fold_importance(spark, validation.models),
     }
     for name, report in summary.items():
-        write_table(report.coalesce(1), results_folder, name + suffix, "csv")
+        write_table(report.coalesce(1), results_folder, name + suffix, "csv", replace=True)
     path = write_predictions(test, CARD_KEY, results_folder, "predictions" + suffix)
     logger.info("predictions are in %s", path)
 

@@ -12,6 +12,7 @@ from cardloom.plans.cards import CARD_SET
 from cardloom.plans.presets import AS_OF, FLAGS, MONTHLY_MEASURES
 from cardloom.plans.purchases import LOG_NAME
 from cardloom.plans.spending import ROW_COUNT
+from cardloom.queries.shared import stacked_logs
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.tables import InputFolder
 
@@ -176,33 +177,36 @@ def aggregate_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchase_amount": ["sum", "mean", "var"],
         "installments": ["max", "ptp"],
     }
-    return aggregation.aggregate_by_spec(_logs(spark, data_dir), ["city_id", "subsector_id"], spec)
+    rows = stacked_logs(spark, data_dir)
+    return aggregation.aggregate_by_spec(rows, ["city_id", "subsector_id"], spec)
 
 
 def group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each card in each log."""
-    return aggregation.group_size(_logs(spark, data_dir), PER_LOG_AND_CARD, ROW_COUNT)
+    return aggregation.group_size(stacked_logs(spark, data_dir), PER_LOG_AND_CARD, ROW_COUNT)
 
 
 def group_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct merchants, trades and places of each card in each log."""
-    return aggregation.group_nunique(_logs(spark, data_dir), PER_LOG_AND_CARD, spending.PLACES)
+    rows = stacked_logs(spark, data_dir)
+    return aggregation.group_nunique(rows, PER_LOG_AND_CARD, spending.PLACES)
 
 
 def group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments of amounts and installments of each card in each log."""
-    return aggregation.group_moments(_logs(spark, data_dir), PER_LOG_AND_CARD, MONTHLY_MEASURES)
+    rows = stacked_logs(spark, data_dir)
+    return aggregation.group_moments(rows, PER_LOG_AND_CARD, MONTHLY_MEASURES)
 
 
 def flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approval rate of each card in each log."""
-    rows = cleaning.binarize(_logs(spark, data_dir), FLAGS)
+    rows = cleaning.binarize(stacked_logs(spark, data_dir), FLAGS)
     return aggregation.flag_rate(rows, PER_LOG_AND_CARD, "authorized_flag")
 
 
 def time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last purchase of each card in each log and their gap, in epoch seconds."""
-    return aggregation.time_span(_logs(spark, data_dir), PER_LOG_AND_CARD, "purchase_date")
+    return aggregation.time_span(stacked_logs(spark, data_dir), PER_LOG_AND_CARD, "purchase_date")
 
 
 def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,10 +228,6 @@ def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.merge_features(_card_keys(InputFolder(spark, data_dir)), tables, CARD_KEY)
 
 
-def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return purchases.both_logs(**InputFolder(spark, data_dir).logs())
-
-
 def _card_keys(inputs: InputFolder) -> DataFrame:
     return cards.both_sets(inputs.train(), inputs.test()).select(CARD_SET, CARD_KEY)
 

@@ -16,7 +16,6 @@ FEATURE_FILE_KEY = ["feature_table", "file_name"]
 
 # The columns of the feature tables that other teams supply, with the types they are read in.
 SUPPLIED_TYPES = {
-    CARD_KEY: "string",
     "app_logins": "bigint",
     "app_minutes": "double",
     "limit_cents": "bigint",
@@ -71,7 +70,7 @@ def merge_feature_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     keys = cards.both_sets(inputs.train(), inputs.test()).select(cards.CARD_SET, CARD_KEY)
     merged = cards.merge_feature_folder(keys, _supplied_folder(inputs), SUPPLIED_TYPES)
-    return merged.select(cards.CARD_SET, *SUPPLIED_TYPES)
+    return merged.select(*keys.columns, *SUPPLIED_TYPES)
 
 
 def scan_feature_dir(spark: SparkSession, data_dir: str) -> DataFrame:

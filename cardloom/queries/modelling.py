@@ -7,9 +7,9 @@ These queries fit with the `QUICK` settings, to finish in seconds. A full run ta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.model import cross_validation, inputs, reports
-from cardloom.model.boosting import BoostedModel
+from cardloom.model import cross_validation, reports
 from cardloom.model.fold_folder import FoldFolder
+from cardloom.model.inputs import TrainingSet
 from cardloom.model.settings import QUICK
 from cardloom.operators import cleaning
 from cardloom.operators.folds import FOLD
@@ -17,9 +17,10 @@ from cardloom.operators.joins import merge_features
 from cardloom.operators.stacking import literal_table
 from cardloom.plans import cards, experiments, spending, training
 from cardloom.plans.cards import CARD_SET, OUTLIERS
-from cardloom.plans.presets import CATEGORICAL_ATTRIBUTES, FOLDS
+from cardloom.plans.presets import FOLDS
+from cardloom.queries.shared import all_cards_table, feature_tables, saved_model
 from cardloom.schemas import CARD_KEY, LABEL
-from cardloom.sources.tables import InputFolder, write_table
+from cardloom.sources.tables import InputFolder
 from cardloom.workspace import checkpoint, new_work_folder
 
 TUNED_DEPTHS = (3, 9)
@@ -40,45 +41,33 @@ def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled cards with their label and the 191 model inputs, and nothing else."""
-    folder = InputFolder(spark, data_dir)
-    table = training.with_features(cards.labelled(folder.train()), _feature_tables(folder))
+    inputs = InputFolder(spark, data_dir)
+    table = training.with_features(cards.labelled(inputs.train()), feature_tables(inputs))
     return table.select(CARD_KEY, LABEL, *cleaning.select_features(table, training.NEVER_INPUTS))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the train and test matrices, and describe each card's row in them."""
-    folder = InputFolder(spark, data_dir)
-    train = folder.train()
-    table = training.with_features(cards.both_sets(train, folder.test()), _feature_tables(folder))
-    layout = inputs.InputLayout(
-        cleaning.select_features(table, training.NEVER_INPUTS), training.input_layout(train).levels
+    inputs = InputFolder(spark, data_dir)
+    matrices = training.write_matrices(
+        inputs.train(), inputs.test(), feature_tables(inputs), new_work_folder(spark, "matrices")
     )
-    description = [
-        CARD_SET,
-        CARD_KEY,
-        F.col(LABEL).alias("label"),
-        F.lit(len(layout.names)).cast("bigint").alias("input_count"),
-        layout.missing_count().alias("missing_count"),
-        *(layout.code(name).alias(f"{name}_code") for name in CATEGORICAL_ATTRIBUTES),
-    ]
-    matrix = inputs.feature_matrix(table, layout, description)
-    path = write_table(matrix, new_work_folder(spark, "matrices"), "cards")
-    return spark.read.parquet(path).drop("features")
+    return matrices.drop("features")
 
 
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, range, spread and label correlation of the 187 spending features."""
-    folder = InputFolder(spark, data_dir)
-    labels = cards.labelled(folder.train()).select(CARD_KEY, LABEL)
-    table = merge_features(labels, _feature_tables(folder).values(), CARD_KEY)
+    inputs = InputFolder(spark, data_dir)
+    labels = cards.labelled(inputs.train()).select(CARD_KEY, LABEL)
+    table = merge_features(labels, feature_tables(inputs).values(), CARD_KEY)
     return reports.screen_features(table, cleaning.select_features(table, labels.columns), LABEL)
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card scored by the mean label of cards like it: what a model has to beat."""
-    folder = InputFolder(spark, data_dir)
+    inputs = InputFolder(spark, data_dir)
     results = new_work_folder(spark, "results")
-    return training.baseline_predictions(folder.train(), folder.test(), results)
+    return training.baseline_predictions(inputs.train(), inputs.test(), results)
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,24 +93,24 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature folder, then cross-validate from it and predict the test cards."""
-    folder = InputFolder(spark, data_dir)
+    inputs = InputFolder(spark, data_dir)
     features, results = new_work_folder(spark, "features"), new_work_folder(spark, "results")
-    spending.build_feature_folder(folder.history(), folder.new(), features)
-    return training.cv_train_score(folder.train(), folder.test(), features, results, QUICK)
+    spending.build_feature_folder(inputs.history(), inputs.new(), features)
+    return training.cv_train_score(inputs.train(), inputs.test(), features, results, QUICK)
 
 
 def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the four raw inputs to test predictions in one run, with the light features."""
-    folder = InputFolder(spark, data_dir)
-    raw = folder.train(), folder.test(), folder.history(), folder.new()
+    inputs = InputFolder(spark, data_dir)
+    raw = inputs.train(), inputs.test(), inputs.history(), inputs.new()
     return training.raw_to_predictions(*raw, new_work_folder(spark, "results"), QUICK)
 
 
 def fold_average_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test cards scored by five saved fold models, and the average of those scores."""
-    folder = InputFolder(spark, data_dir)
-    train = cards.with_folds(cards.labelled(folder.train()))
-    table = training.model_table(cards.both_sets(train, folder.test()), _feature_tables(folder))
+    inputs = InputFolder(spark, data_dir)
+    train = cards.with_folds(cards.labelled(inputs.train()))
+    table = training.model_table(cards.both_sets(train, inputs.test()), feature_tables(inputs))
     models, results = new_work_folder(spark, "folds"), new_work_folder(spark, "results")
     labelled = training.training_set(cards.only_set(table, "train"))
     FoldFolder(spark, models).fit(labelled, FOLDS, QUICK)
@@ -182,8 +171,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features pay: card attributes alone, either feature set, or both."""
-    folder = InputFolder(spark, data_dir)
-    return experiments.compare_feature_sets(folder.train(), folder.history(), folder.new(), QUICK)
+    inputs = InputFolder(spark, data_dir)
+    return experiments.compare_feature_sets(inputs.train(), inputs.history(), inputs.new(), QUICK)
 
 
 def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,29 +186,11 @@ def tune_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.tune_parameters(table, QUICK, TUNED_DEPTHS, TUNED_LEAF_SIZES)
 
 
-def all_cards_table(folder: InputFolder) -> DataFrame:
-    """The model table of the labelled cards and the test cards."""
-    both = cards.both_sets(cards.labelled(folder.train()), folder.test())
-    return training.model_table(both, _feature_tables(folder))
-
-
-def saved_model(train: DataFrame) -> BoostedModel:
-    """One model of all cards in a labelled model table, as loaded back from storage."""
-    spark = train.sparkSession
-    path = new_work_folder(spark, "model")
-    training.fit_model(train, QUICK).save(spark, path)
-    return BoostedModel.load(spark, path)
-
-
-def _feature_tables(folder: InputFolder) -> training.FeatureTables:
-    return spending.feature_set_1(folder.history(), folder.new())
-
-
 def _folded_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = InputFolder(spark, data_dir)
-    train = cards.with_folds(cards.labelled(folder.train()))
-    return training.model_table(train, _feature_tables(folder))
+    inputs = InputFolder(spark, data_dir)
+    train = cards.with_folds(cards.labelled(inputs.train()))
+    return training.model_table(train, feature_tables(inputs))
 
 
-def _training_set(spark: SparkSession, data_dir: str) -> inputs.TrainingSet:
+def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return training.training_set(_folded_table(spark, data_dir))

@@ -12,6 +12,7 @@ from cardloom.plans import cards, encodings, purchases
 from cardloom.plans.cards import ACTIVATION, CARD_SET, OUTLIERS
 from cardloom.plans.presets import AS_OF, CARD_ATTRIBUTES, CATEGORY_LEVELS, DEFAULTS, FLAGS
 from cardloom.plans.purchases import LOG_NAME
+from cardloom.queries.shared import stacked_logs
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.tables import InputFolder, write_table
 from cardloom.workspace import new_work_folder
@@ -29,17 +30,17 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs with their Y/N flags as 1 and 0."""
-    return cleaning.binarize(_logs(spark, data_dir), FLAGS)
+    return cleaning.binarize(stacked_logs(spark, data_dir), FLAGS)
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs with missing categories and merchants filled in."""
-    return cleaning.fill_defaults(_logs(spark, data_dir), DEFAULTS)
+    return cleaning.fill_defaults(stacked_logs(spark, data_dir), DEFAULTS)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs with an indicator for each declared category level."""
-    return encoding.one_hot(_logs(spark, data_dir), CATEGORY_LEVELS)
+    return encoding.one_hot(stacked_logs(spark, data_dir), CATEGORY_LEVELS)
 
 
 def split_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def parse_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar fields and the age of every purchase in both logs."""
-    rows = _logs(spark, data_dir).select(LOG_NAME, CARD_KEY, "purchase_date", "month_lag")
+    rows = stacked_logs(spark, data_dir).select(LOG_NAME, CARD_KEY, "purchase_date", "month_lag")
     time = F.col("purchase_date")
     return purchases.with_calendar(rows).withColumns(
         {
@@ -96,7 +97,7 @@ def month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of every purchase in seconds since 1970."""
     epoch = temporal.epoch_seconds(F.col("purchase_date")).alias("purchase_epoch")
-    return _logs(spark, data_dir).select(LOG_NAME, CARD_KEY, "purchase_date", epoch)
+    return stacked_logs(spark, data_dir).select(LOG_NAME, CARD_KEY, "purchase_date", epoch)
 
 
 def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_mean_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with the mean amount of its category levels in its own log."""
     categories = list(CATEGORY_LEVELS)
-    rows = _logs(spark, data_dir).select(
+    rows = stacked_logs(spark, data_dir).select(
         LOG_NAME, CARD_KEY, "purchase_date", *categories, "purchase_amount"
     )
     return level_means.group_mean_transform(rows, categories, "purchase_amount", [LOG_NAME])
@@ -162,10 +163,6 @@ def merchant_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encodings.merchant_rates(inputs.train(), inputs.test(), inputs.history())
 
 
-def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return purchases.both_logs(**InputFolder(spark, data_dir).logs())
-
-
 def _calendar_fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     rows = calendar_transactions(spark, data_dir)
     return rows.select(LOG_NAME, CARD_KEY, "purchase_date", *fields)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cardloom.plans import incremental, ingest
 from cardloom.plans.cards import only_set
-from cardloom.queries.modelling import all_cards_table, saved_model
+from cardloom.queries.shared import all_cards_table, saved_model
 from cardloom.sources.store import Store
 from cardloom.sources.tables import InputFolder
-from cardloom.streaming import closed_months, purchases, replay, scoring
+from cardloom.streaming import closed_months, jobs, replay, scoring
 from cardloom.streaming.replay import DELIVERY
 from cardloom.workspace import new_work_folder
 
@@ -41,7 +41,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of accepted, rejected and empty lines, after the raw files have landed."""
     store = _new_store(spark)
     lines = InputFolder(spark, data_dir).parquet("transaction_csv_lines")
-    replay.replay_files(lines, lambda text: purchases.ingest_files(text, store), LANDINGS)
+    replay.replay_files(lines, lambda text: jobs.ingest_files(text, store), LANDINGS)
     return ingest.ledger(store)
 
 
@@ -49,7 +49,7 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late purchases, cleaned and appended to a table as they are delivered."""
     path = new_work_folder(spark, "cleaned")
     late = _as_delivered(InputFolder(spark, data_dir).late())
-    replay.replay_table(late, lambda stream: purchases.clean_transactions(stream, path), LANDINGS)
+    replay.replay_table(late, lambda stream: jobs.clean_transactions(stream, path), LANDINGS)
     return spark.read.parquet(path)
 
 
@@ -57,8 +57,8 @@ def stream_card_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running profile of every card, after all of history has streamed in."""
     store = _new_store(spark)
     history = replay.scattered(InputFolder(spark, data_dir).history(), LANDINGS)
-    replay.replay_table(history, lambda stream: purchases.card_profile(stream, store), LANDINGS)
-    return store.read(purchases.PROFILE_TABLE)
+    replay.replay_table(history, lambda stream: jobs.card_profile(stream, store), LANDINGS)
+    return store.read(jobs.PROFILE_TABLE)
 
 
 def stream_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def stream_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = InputFolder(spark, data_dir), _new_store(spark)
     late = _as_delivered(inputs.late()).drop("received_at")
     rows = inputs.history().withColumn(DELIVERY, F.lit("0")).unionByName(late)
-    replay.replay_table(rows, lambda stream: purchases.period_stats(stream, store), LANDINGS)
-    return store.read(purchases.PERIOD_TABLE)
+    replay.replay_table(rows, lambda stream: jobs.period_stats(stream, store), LANDINGS)
+    return store.read(jobs.PERIOD_TABLE)
 
 
 def stream_daily_approval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +76,10 @@ def stream_daily_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = inputs.train(), inputs.test()
     replay.replay_table(
         replay.scattered(inputs.history(), LANDINGS),
-        lambda stream: purchases.daily_approval(stream, train, test, store),
+        lambda stream: jobs.daily_approval(stream, train, test, store),
         LANDINGS,
     )
-    return purchases.read_daily_approval(store)
+    return jobs.read_daily_approval(store)
 
 
 def stream_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +97,11 @@ def stream_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test cards' scores from one saved model, before and after the late purchases."""
     inputs, store = InputFolder(spark, data_dir), _new_store(spark)
-    table, history = all_cards_table(inputs), inputs.history()
+    table = all_cards_table(inputs)
     model = saved_model(only_set(table, "train"))
-    scoring.write_initial_predictions(only_set(table, "test"), model, store)
-    replay.replay_table(
-        _as_delivered(inputs.late()),
-        lambda stream: scoring.rescore_cards(stream, history, model, store),
-        LANDINGS,
-    )
+    scoring.follow_cards(only_set(table, "test"), inputs.history(), model, store)
+    late = _as_delivered(inputs.late())
+    replay.replay_table(late, lambda stream: scoring.rescore_cards(stream, model, store), LANDINGS)
     return store.read(scoring.PREDICTIONS_TABLE)
 
 

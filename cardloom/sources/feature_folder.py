@@ -4,6 +4,7 @@ Tables built by this library are recorded as they finish, so an interrupted buil
 and is never mistaken for a whole one. Tables that others put into the folder need no record.
 """
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from cardloom.sources.tables import holds_parquet, write_table
 
 _RUNS = "_runs"
 _FINISHED = "_finished.json"
+_TABLE_FILE = re.compile(r"\.(csv|csv\.gz|parquet)$")
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class FeatureBuild:
 
     def write(self, name: str, table: DataFrame, file_format: str = "parquet") -> None:
         """Write one table, and only then mark it as finished."""
-        path = write_table(table, self.folder, name, file_format)
+        path = write_table(table, self.folder, name, file_format, replace=True)
         mark = {"build_id": self.build_id, "run_no": self.run_no}
         filesystem.write_json(self.spark, filesystem.join(path, _FINISHED), mark)
 
@@ -119,7 +121,11 @@ def scan_feature_dir(
     build = FeatureBuild.latest(spark, folder)
     if build and (unfinished := build.unfinished()):
         raise ValueError(f"unfinished feature tables in {folder}: {', '.join(unfinished)}")
-    entries = filesystem.list_names(spark, folder)
+    entries = [
+        entry
+        for entry in filesystem.list_names(spark, folder)
+        if _TABLE_FILE.search(entry) or filesystem.list_names(spark, filesystem.join(folder, entry))
+    ]
     if not entries:
         raise FileNotFoundError(f"no feature tables in {folder}")
     names = [_table_name(entry) for entry in entries]
@@ -142,4 +148,4 @@ def _read(spark: SparkSession, path: str, types: Mapping[str, str] | None = None
 
 def _table_name(entry: str) -> str:
     """`NAME` for `NAME`, `NAME.csv`, `NAME.parquet` and a partition folder `column=NAME`."""
-    return unquote(entry.rpartition("=")[2]).removesuffix(".csv").removesuffix(".parquet")
+    return _TABLE_FILE.sub("", unquote(entry.rpartition("=")[2]))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from cardloom import filesystem, schemas
 from cardloom.functions.names import column, quoted
+from cardloom.operators.cleaning import select_named
 
 # CSV as in RFC 4180: quotes are doubled, and spaces belong to the value.
 _CSV_DIALECT = {
@@ -17,6 +18,9 @@ _CSV_DIALECT = {
 }
 _CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Lists the tables of an output folder that `write_table` made.
+_OWN_TABLES = "_tables"
+
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a file, or the first file in a folder at any depth, is named as Parquet."""
@@ -57,25 +61,40 @@ def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.TRANSACTIONS)
 
 
-def write_table(table: DataFrame, folder: str, name: str, file_format: str = "parquet") -> str:
-    """Write the table `name` inside `folder`, in place of its earlier version, and give its path.
+def write_table(
+    table: DataFrame, folder: str, name: str, file_format: str = "parquet", replace: bool = False
+) -> str:
+    """Write the table `name` inside `folder`, a file per task, and give its path.
 
-    The rest of the folder is left alone. Every task writes a file of its own.
+    With `replace` it takes the place of an earlier version that this function wrote. Anything
+    else of that name is never written over, so a mistaken folder cannot cost anyone their data.
     """
     if not name or "/" in name or name.startswith((".", "_")):
         raise ValueError(f"{name!r} is not a table name")
-    path = filesystem.join(folder, name)
-    writer = table.write.mode("overwrite").format(file_format)
+    spark, path = table.sparkSession, filesystem.join(folder, name)
+    claim = filesystem.join(folder, _OWN_TABLES, f"{name}.json")
+    is_own = filesystem.exists(spark, claim)
+    if filesystem.exists(spark, path) and not (replace and is_own):
+        raise FileExistsError(f"{path} exists and is not this job's to replace")
+    if not is_own:
+        filesystem.write_json(spark, claim, {"table": name})
+    writer = table.write.mode("overwrite" if replace else "error").format(file_format)
     if file_format == "csv":
         writer = writer.options(**_CSV_DIALECT, timestampNTZFormat=_CSV_TIMESTAMP)
     writer.save(path)
     return path
 
 
+def write_partitioned(table: DataFrame, path: str, by: str) -> DataFrame:
+    """Write a new Parquet table with a folder per value of `by`, and return it as stored."""
+    table.write.partitionBy(by).parquet(path)
+    return select_named(table.sparkSession.read.schema(table.schema).parquet(path), table.columns)
+
+
 def write_predictions(scored: DataFrame, key: str, folder: str, name: str = "predictions") -> str:
     """Write each key's `prediction` as CSV with the header `<key>,target`, and give its path."""
     predictions = scored.select(column(key), column("prediction").alias(schemas.LABEL))
-    return write_table(predictions, folder, name, "csv")
+    return write_table(predictions, folder, name, "csv", replace=True)
 
 
 @dataclass(frozen=True)

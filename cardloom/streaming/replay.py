@@ -25,26 +25,27 @@ DELIVERY = "delivery"
 
 def replay_table(rows: DataFrame, job: Job, landings: int) -> None:
     """Stream rows through `job` by the name of their `delivery`, in at most `landings` steps."""
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, "replay")
-    waiting = filesystem.join(folder, "waiting")
+    spark, content = rows.sparkSession, rows.drop(DELIVERY)
+    waiting = new_work_folder(spark, "deliveries")
     rows.write.partitionBy(DELIVERY).parquet(waiting)
-    content = rows.drop(DELIVERY)
+    # Even without rows there is one delivery, so that the job makes its tables.
     if not filesystem.list_names(spark, waiting):
         content.write.parquet(filesystem.join(waiting, f"{DELIVERY}=0"))
-    _land(spark, folder, landings, lambda path: job(read_deliveries(spark, path, content.schema)))
+    _land(spark, waiting, landings, lambda path: job(read_deliveries(spark, path, content.schema)))
 
 
 def replay_files(lines: DataFrame, job: Job, landings: int) -> None:
     """Turn a table of numbered lines back into CSV files, and stream their text through `job`."""
     spark = lines.sparkSession
-    folder = new_work_folder(spark, "replay")
+    waiting = new_work_folder(spark, "deliveries")
     # Many more deliveries than landings, so that even a few files land in several steps.
     delivery = F.pmod(F.xxhash64("file_name"), F.lit(64 * landings))
-    files = lines.withColumn(DELIVERY, delivery)
-    lay_out_files(files, filesystem.join(folder, "waiting"), [DELIVERY, "file_name"])
+    lay_out_files(lines.withColumn(DELIVERY, delivery), waiting, [DELIVERY, "file_name"])
+    if not filesystem.list_names(spark, waiting):
+        nameless = filesystem.join(waiting, f"{DELIVERY}=0", "file_name=none", "piece=0")
+        lines.select("line_text").write.text(nameless)
     schema = f"value string, {DELIVERY} bigint, file_name string, piece bigint"
-    _land(spark, folder, landings, lambda path: job(spark.readStream.schema(schema).text(path)))
+    _land(spark, waiting, landings, lambda path: job(spark.readStream.schema(schema).text(path)))
 
 
 def scattered(rows: DataFrame, deliveries: int) -> DataFrame:
@@ -65,9 +66,10 @@ def in_stored_order(scan: DataFrame, deliveries: int) -> DataFrame:
 
 
 def _land(
-    spark: SparkSession, folder: str, landings: int, job_on: Callable[[str], DataStreamWriter]
+    spark: SparkSession, waiting: str, landings: int, job_on: Callable[[str], DataStreamWriter]
 ) -> None:
-    waiting, landed = filesystem.join(folder, "waiting"), filesystem.join(folder, "landed")
+    """Move the waiting deliveries into a landing folder, and run the job after each landing."""
+    landed = new_work_folder(spark, "landing")
     deliveries = filesystem.list_names(spark, waiting)
     step = max(math.ceil(len(deliveries) / landings), 1)
     for start in range(0, len(deliveries), step):

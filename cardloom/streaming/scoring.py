@@ -18,48 +18,45 @@ PREDICTIONS_TABLE = "predictions"
 
 _INITIAL_LABEL = "initial"
 _INPUTS_TABLE = "inputs"
-_LATE_TABLE = "late_purchases"
+_HISTORY_TABLE = "history"
 _KEPT = [CARD_KEY, "late_rows", "initial_prediction"]
 
 
-def write_initial_predictions(table: DataFrame, model: BoostedModel, store: Store) -> None:
-    """Store the model table of the cards to follow and their first scores, unless that is done."""
+def follow_cards(table: DataFrame, history: DataFrame, model: BoostedModel, store: Store) -> None:
+    """Store the model table of some cards, their part of history and their first scores, once."""
     if _INITIAL_LABEL in store.labels():
         return
     with store.commit(_INITIAL_LABEL) as commit:
-        commit.append(_INPUTS_TABLE, table)
-        scores = score_cards(model, table, [CARD_KEY]).withColumns(
+        followed = commit.append(_INPUTS_TABLE, table)
+        commit.append(_HISTORY_TABLE, keep_listed(history, followed, CARD_KEY))
+        scores = score_cards(model, followed, [CARD_KEY]).withColumns(
             {"late_rows": F.lit(0).cast("bigint"), "initial_prediction": F.col("prediction")}
         )
         commit.upsert(PREDICTIONS_TABLE, scores.select(*_KEPT, "prediction"), [CARD_KEY])
 
 
 def rescore_cards(
-    late: DataFrame,
-    history: DataFrame,
-    model: BoostedModel,
-    store: Store,
-    recipe: spending.Recipe = spending.FULL,
+    late: DataFrame, model: BoostedModel, store: Store, recipe: spending.Recipe = spending.FULL
 ) -> DataStreamWriter:
     """After each batch of late history rows, score the followed cards that it touches anew.
 
-    Their history features are rebuilt from history and all late rows so far, so a score never
-    depends on how the rows were batched. Other inputs and other cards stay as they are stored.
+    Their history features are rebuilt from all their rows so far, so a score never depends on
+    how the rows were batched. Other inputs and other cards stay as they are stored.
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        arrivals = group_size(commit.append(_LATE_TABLE, batch), [CARD_KEY], "arrived")
+        arrivals = group_size(batch, [CARD_KEY], "arrived")
         touched = checkpoint(
             commit.read(PREDICTIONS_TABLE, only=arrivals.select(CARD_KEY))
             .join(arrivals, CARD_KEY)
             .withColumn("late_rows", F.col("late_rows") + F.col("arrived"))
             .select(*_KEPT)
         )
-        purchases = history.unionByName(commit.read(_LATE_TABLE))
-        own_purchases = checkpoint(keep_listed(purchases, touched, CARD_KEY))
-        rebuilt = spending.history_tables(own_purchases, recipe).values()
+        commit.append(_HISTORY_TABLE, keep_listed(batch, touched, CARD_KEY))
+        purchases = checkpoint(keep_listed(commit.read(_HISTORY_TABLE), touched, CARD_KEY))
+        rebuilt = spending.history_tables(purchases, recipe).values()
         stale = {name for table in rebuilt for name in table.columns} - {CARD_KEY}
-        unchanged = commit.read(_INPUTS_TABLE).drop(*stale)
+        unchanged = commit.read(_INPUTS_TABLE, only=touched.select(CARD_KEY)).drop(*stale)
         table = merge_features(touched, [unchanged, *rebuilt], CARD_KEY)
         commit.upsert(PREDICTIONS_TABLE, score_cards(model, table, _KEPT), [CARD_KEY])
 

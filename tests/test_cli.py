@@ -38,7 +38,7 @@ def test_build_train_and_score_from_csv(spark, data_root, tmp_path, caplog):
         "history": 48,
         "new": 48,
     }
-    importances, predictions, score = sorted((tmp_path / "trained").iterdir())
+    importances, predictions, score = sorted((tmp_path / "trained").glob("*_2*Z"))
     assert csv_headers(importances) == {"feature,fold,importance,fold_splits"}
     assert csv_headers(predictions) == {"card_id,target"}
     assert csv_headers(score) == {"cv_rmse"}

@@ -50,8 +50,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_salting_spreads_hot_keys_and_keeps_every_row(spark, skewed):
-    lookup = spark.range(ROWS // 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+@pytest.mark.parametrize("key_type", ["bigint", "smallint"])
+def test_salting_spreads_hot_keys_and_keeps_every_row(spark, skewed, key_type):
+    lookup = spark.range(ROWS // 2).selectExpr(f"{key_type}(id) AS key", "-id AS found")
     joined = joins.lookup_join(skewed, lookup, ["key"])
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
     assert largest_task(joined) < ROWS / 3

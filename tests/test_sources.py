@@ -79,6 +79,13 @@ def test_predictions_replace_earlier_ones_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.csv").exists()
 
 
+def test_data_that_others_wrote_is_never_replaced(spark, tmp_path):
+    write_files(tmp_path / "history", precious="keep me")
+    with pytest.raises(FileExistsError):
+        write_feature_tables({"history": spark.range(1)}, str(tmp_path))
+    assert (tmp_path / "history" / "precious.csv").exists()
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b"])
 def test_a_table_name_cannot_reach_outside_its_own_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not a table name"):
@@ -147,6 +154,7 @@ def test_files_are_loaded_once_with_a_quarantine(spark, store, tmp_path):
 
 def test_a_feature_folder_may_mix_formats(spark, tmp_path, caplog):
     folder = write_files(tmp_path, visits="visits,card_id\n1,C_1\n2,C_1\n3,\n")
+    (tmp_path / "README.txt").write_text("Not a table.")
     limits = table(spark, "card_id string, limit double", ("C_2", 0.5))
     write_feature_tables({"limits": limits}, folder)
     tables.write_table(limits.toDF("card_id", "ratio"), folder, "ratios", "csv")
@@ -161,6 +169,12 @@ def test_a_feature_folder_may_mix_formats(spark, tmp_path, caplog):
     assert "visits lists 1 cards more than once, such as C_1" in caplog.text
 
 
+def test_card_ids_that_look_like_numbers_stay_text(spark, tmp_path):
+    folder = write_files(tmp_path, visits="card_id,visits\n007,1\n7,2\n", empty="card_id,calls\n")
+    merged = cards.merge_feature_folder(table(spark, "card_id string", ("007",), ("C_1",)), folder)
+    assert rows_of(merged) == [("007", None, 1), ("C_1", None, None)]
+
+
 def test_a_failed_build_is_not_trusted_and_can_be_resumed(spark, tmp_path):
     folder, good = str(tmp_path), spark.range(5)
     failing = good.where(F.assert_true(F.col("id") < 4).isNull())

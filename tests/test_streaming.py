@@ -13,7 +13,7 @@ from cardloom.plans import cards, ingest, spending, training
 from cardloom.queries import updates
 from cardloom.schemas import TRANSACTIONS
 from cardloom.sources.store import Store
-from cardloom.streaming import closed_months, purchases, replay, scoring
+from cardloom.streaming import closed_months, jobs, replay, scoring
 from cardloom.streaming.aggregation import running_aggregate
 from cardloom.streaming.connect import catch_up, read_deliveries
 from tests.support import by_key, log, rows_of
@@ -38,13 +38,13 @@ def test_a_crash_after_the_commit_counts_no_row_twice(spark, store, deliver, mon
     stream = deliver({"merchant_id": "M_1"}, {"merchant_id": "M_2"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, "_remove_own_folders", crash)
-        catch_up(purchases.card_profile(stream, store))
+        catch_up(jobs.card_profile(stream, store))
     assert store.labels() == ["batch-0"]
 
     stream = deliver({"merchant_id": "M_2"}, {"merchant_id": None, "city_id": None})
     for _ in range(2):
-        catch_up(purchases.card_profile(stream, Store(spark, store.folder)))
-    (card,) = store.read(purchases.PROFILE_TABLE).collect()
+        catch_up(jobs.card_profile(stream, Store(spark, store.folder)))
+    (card,) = store.read(jobs.PROFILE_TABLE).collect()
     assert (card.transactions_count, card.merchant_id_nunique, card.city_id_nunique) == (4, 3, 1)
 
 
@@ -61,7 +61,7 @@ def test_raw_files_are_loaded_as_they_land(spark, store, tmp_path):
     files = {"a.csv": "card_id,month_lag\nC_1,-1\nC_1,x\n", "b.csv": "month_lag,card_id\n-2,C_2\n"}
     for name, text in files.items():
         Path(landing, name).write_text(text)
-        catch_up(purchases.ingest_files(spark.readStream.text(str(landing)), store))
+        catch_up(jobs.ingest_files(spark.readStream.text(str(landing)), store))
     loaded = store.read(ingest.ACCEPTED_TABLE).select("file_name", "card_id", "month_lag")
     assert rows_of(loaded) == [("a.csv", "C_1", -1), ("b.csv", "C_2", -2)]
     assert rows_of(store.read(ingest.QUARANTINE_TABLE)) == [("a.csv", 3, "month_lag", "C_1,x")]
@@ -100,8 +100,8 @@ def test_closing_months_accounts_for_every_purchase(spark, awkward_dir, inputs):
 
 def test_an_empty_table_can_be_replayed(store, inputs):
     nothing = replay.scattered(inputs.history().limit(0), 2)
-    replay.replay_table(nothing, lambda stream: purchases.period_stats(stream, store), 2)
-    assert store.read(purchases.PERIOD_TABLE).count() == 0
+    replay.replay_table(nothing, lambda stream: jobs.period_stats(stream, store), 2)
+    assert store.read(jobs.PERIOD_TABLE).count() == 0
 
 
 def test_rescored_cards_equal_a_rebuild_from_all_rows(store, inputs):
@@ -118,10 +118,9 @@ def test_rescored_cards_equal_a_rebuild_from_all_rows(store, inputs):
     before = model_table(history)
     settings = TreeSettings(max_depth=4, min_leaf_rows=3, learning_rate=0.3, max_rounds=5)
     model = training.fit_model(cards.only_set(before, "train"), settings)
-    scoring.write_initial_predictions(cards.only_set(before, "test"), model, store)
-    replay.replay_table(
-        replay.scattered(late, 2), lambda s: scoring.rescore_cards(s, history, model, store), 2
-    )
+    scoring.follow_cards(cards.only_set(before, "test"), history, model, store)
+    deliveries = replay.scattered(late, 2)
+    replay.replay_table(deliveries, lambda stream: scoring.rescore_cards(stream, model, store), 2)
 
     initial = scores(before)
     rebuilt = scores(model_table(history.unionByName(late.drop("received_at"))))

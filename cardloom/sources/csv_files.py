@@ -103,35 +103,27 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The reason is `field_count`, or else the name of the leftmost column whose field is not of its
     type. Empty fields, absent columns and NaN in a double column are null, and no fault.
     """
-    positions, texts, values, faults = {}, {}, {}, []
+    values, faults = [], []
     for index, field in enumerate(schema):
-        position, text, value = (f"_{step}_{index}" for step in ("position", "text", "value"))
-        positions[position] = F.array_position("header", field.name).cast("int") - 1
-        texts[text] = F.nullif(F.get("_fields", position), F.lit(""))
-        values[value] = parsing.parse_as(F.col(text), field.dataType)
+        position, text, value = map(F.col, _step_names(index))
+        values.append(value.alias(field.name))
         if field.dataType != StringType():
             blank = NOT_A_NUMBER if field.dataType == DoubleType() else ""
-            faults.append(F.when(F.isnull(value) & (F.col(text) != blank), F.col(position)))
+            faults.append(F.when(value.isNull() & (text != blank), position))
 
     leftmost_fault = F.get("header", F.array_min(F.array(*faults).cast("array<int>")))
     reason = F.when(~_fits_header(), WRONG_FIELD_COUNT).otherwise(leftmost_fault)
     status = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", EMPTY)
-        .when(F.col("_reason").isNotNull(), REJECTED)
+        .when(F.col("reason").isNotNull(), REJECTED)
         .otherwise(ACCEPTED)
     )
-    record = F.struct(*(F.col(v).alias(name) for v, name in zip(values, schema.names, strict=True)))
+    record = F.struct(*values).alias("record")
     return (
-        lines.withColumns({"_fields": parsing.csv_fields(F.col("line_text")), **positions})
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("_reason", reason)
-        .select(
-            *lines.drop("header").columns,
-            _evaluated_once(status.alias("status"), F.col("_reason").alias("reason")),
-            record.alias("record"),
-        )
+        _with_values(lines, schema)
+        .withColumn("reason", _evaluated_once(reason))
+        .select(*lines.drop("header").columns, status.alias("status"), "reason", record)
     )
 
 
@@ -142,7 +134,7 @@ def infer_csv_schema(lines: DataFrame, table_key: Sequence[str] = ()) -> DataFra
     missing; a column without other fields is a double.
     """
     is_data = F.col("line_no") > 1
-    fields = parsing.csv_fields(F.col("line_text")).alias("_fields")
+    fields = _evaluated_once(parsing.csv_fields(F.col("line_text")))
     text = F.col("_text")
     missing = is_data & text.isin("", NOT_A_NUMBER)
     width = F.when(
@@ -155,7 +147,7 @@ def infer_csv_schema(lines: DataFrame, table_key: Sequence[str] = ()) -> DataFra
     # Header lines take part without being counted, which lists the columns of empty tables.
     return (
         lines.where(F.col("line_text") != "")
-        .select(*table_key, "line_no", "header", _evaluated_once(fields))
+        .select(*table_key, "line_no", "header", fields.alias("_fields"))
         .where(_fits_header())
         .select(*table_key, "line_no", "header", F.posexplode("_fields").alias("_index", "_text"))
         .groupBy(*table_key, F.get("header", "_index").alias("column_name"))
@@ -174,9 +166,9 @@ def typed_rows(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     Lines with the wrong field count are skipped; a value that is not of its type is null.
     """
     schema = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
-    is_row = F.col("status").isin(ACCEPTED, REJECTED)
-    whole = ~F.col("reason").eqNullSafe(WRONG_FIELD_COUNT)
-    return parse_lines(lines, schema).where(is_row & whole).select("record.*")
+    data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    values = [_step_names(index)[-1] for index in range(len(schema))]
+    return _with_values(data, schema).where(_fits_header()).select(*values).toDF(*schema.names)
 
 
 def typed_tables(lines: DataFrame, inferred: DataFrame, table_key: str) -> dict[str, DataFrame]:
@@ -200,6 +192,23 @@ def _in_column_order(inferred: DataFrame) -> list[Row]:
     return sorted(inferred.collect(), key=lambda found: (found.column_position, found.column_name))
 
 
+def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add a line's `_fields`, and per column its position in the header, its text and its value."""
+    positions, texts, values = {}, {}, {}
+    for index, field in enumerate(schema):
+        position, text, value = _step_names(index)
+        positions[position] = F.array_position("header", field.name).cast("int") - 1
+        texts[text] = F.nullif(F.get("_fields", position), F.lit(""))
+        values[value] = parsing.parse_as(F.col(text), field.dataType)
+    fields = parsing.csv_fields(F.col("line_text"))
+    located = lines.withColumns({"_fields": fields, **positions})
+    return located.withColumns(texts).withColumns(values)
+
+
+def _step_names(index: int) -> tuple[str, str, str]:
+    return f"_position_{index}", f"_text_{index}", f"_value_{index}"
+
+
 def _header(line: Column) -> Column:
     return parsing.csv_fields(line).alias("header")
 
@@ -208,9 +217,10 @@ def _fits_header() -> Column:
     return F.size("_fields") == F.size("header")
 
 
-def _evaluated_once(*columns: Column) -> Column:
-    """The same columns, behind a generator that filters are not pushed through.
+def _evaluated_once(value: Column) -> Column:
+    """The same value, behind a generator that the optimizer does not look into.
 
-    Otherwise a later filter would be rewritten to split the line again for every field it reads.
+    Otherwise it would rewrite a later filter to split the line again for every field, and derive
+    a constraint for every subset of the fields, which never ends on a wide table.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    return F.explode(F.array(value))

@@ -169,6 +169,18 @@ def test_a_feature_folder_may_mix_formats(spark, tmp_path, caplog):
     assert "visits lists 1 cards more than once, such as C_1" in caplog.text
 
 
+def test_wide_csv_tables_can_be_merged_and_checked(spark, tmp_path):
+    numbers = range(60)
+    header, row = ",".join(f"f{n}" for n in numbers), ",".join(map(str, numbers))
+    folder = write_files(tmp_path, wide=f"card_id,{header}\nC_1,{row}\n")
+    keys = table(spark, "card_id string", ("C_1",))
+    merged = cards.merge_feature_folder(keys, folder)
+    assert rows_of(merged) == [("C_1", *numbers)]
+    parsed = csv_files.parse_lines(csv_files.read_lines(spark, folder), merged.schema)
+    accepted = parsed.where(F.col("status") == csv_files.ACCEPTED).select("record.*")
+    assert rows_of(keys.join(accepted, "card_id")) == [("C_1", *numbers)]
+
+
 def test_card_ids_that_look_like_numbers_stay_text(spark, tmp_path):
     folder = write_files(tmp_path, visits="card_id,visits\n007,1\n7,2\n", empty="card_id,calls\n")
     merged = cards.merge_feature_folder(table(spark, "card_id string", ("007",), ("C_1",)), folder)

@@ -7,7 +7,11 @@ from pyspark.ml.regression import GBTRegressor
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are grown and when boosting stops. The defaults are for a long, full run."""
+    """How trees are grown and when boosting stops. The defaults are for a long, full run.
+
+    Each tree sees `row_share` of the rows, and each split `feature_share` of the inputs, cut into
+    at most `max_bins` bins. Boosting stops after `patience` rounds without a validation gain.
+    """
 
     max_depth: int = 9
     max_leaves: int | None = 111

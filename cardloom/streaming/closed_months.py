@@ -2,7 +2,8 @@
 
 A month closes when the stream has seen a purchase that lies a grace period after its end. Its
 statistics are then published and dropped from the open table, which therefore stays bounded.
-Purchases that come later still are set aside with a reason, as are those without card or date.
+Purchases that come later still are set aside with a reason. So are those without card or date,
+and those dated in the future, one of which could otherwise close every month at once.
 
 Spark's watermarks do not fit here: their windows have a fixed length, unlike months, and they
 discard late rows without a trace. So the closing date is kept in the store, and each batch
@@ -44,7 +45,8 @@ def publish_closed_months(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         closed_before = date.fromisoformat(store.note(_CLOSED_BEFORE) or str(date.min))
-        rows = batch.withColumn("reason", _reason_to_set_aside(closed_before))
+        too_late = F.when(F.col("purchase_date") < instant(closed_before), "month_closed")
+        rows = batch.withColumn("reason", F.coalesce("reason", too_late))
         commit.append(SET_ASIDE_TABLE, rows.where(F.col("reason").isNotNull()))
         on_time = rows.where(F.col("reason").isNull())
         merge_summaries(commit, OPEN_TABLE, _MONTH, _MONTH.of(on_time))
@@ -54,7 +56,7 @@ def publish_closed_months(
         if horizon > closed_before or not commit.has_table(PUBLISHED_TABLE):
             _close_months(commit, horizon)
 
-    return commit_batches(with_month(stream), store, apply)
+    return commit_batches(with_month(stream).withColumn("reason", _defect()), store, apply)
 
 
 def month_report(store: Store) -> DataFrame:
@@ -68,11 +70,14 @@ def month_report(store: Store) -> DataFrame:
     return union_labelled(parts, "status")
 
 
-def _reason_to_set_aside(closed_before: date) -> Column:
+def _defect() -> Column:
+    """Why a purchase belongs to no month. A stream's clock is recorded per batch, for retries."""
+    # The extra days cover any difference between the purchases' zone and the session's.
+    latest = F.localtimestamp() + timedelta(days=2)
     return (
         F.when(F.col(CARD_KEY).isNull(), "no_card")
         .when(F.col("purchase_date").isNull(), "no_date")
-        .when(F.col("purchase_date") < instant(closed_before), "month_closed")
+        .when(F.col("purchase_date") > latest, "future_date")
     )
 
 

@@ -80,12 +80,13 @@ def test_a_month_is_published_once_and_then_forgotten(store, deliver):
     assert months(closed_months.PUBLISHED_TABLE) == []
     run((1, 31), (2, 4))
     assert months(closed_months.PUBLISHED_TABLE) == [(date(2017, 1, 1), 2.0)]
-    run((1, 20), (2, 1), others=[{"card_id": None}, {"purchase_date": None}])
+    mistyped = {"purchase_date": datetime(2917, 2, 1)}
+    run((1, 20), (2, 1), others=[{"card_id": None}, {"purchase_date": None}, mistyped])
 
     assert months(closed_months.PUBLISHED_TABLE) == [(date(2017, 1, 1), 2.0)]
     assert months(closed_months.OPEN_TABLE) == [(date(2017, 2, 1), 3.0)]
     reasons = store.read(closed_months.SET_ASIDE_TABLE).select("reason")
-    assert rows_of(reasons) == [("month_closed",), ("no_card",), ("no_date",)]
+    assert rows_of(reasons) == [("future_date",), ("month_closed",), ("no_card",), ("no_date",)]
 
 
 def test_closing_months_accounts_for_every_purchase(spark, awkward_dir, inputs):

@@ -75,3 +75,25 @@ def test_queries_are_run_by_name(awkward_dir, capsys):
     assert "max_value" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run(f"query saved_model --data {awkward_dir}")
+
+
+def test_predictions_from_raw_inputs_have_fixed_names(spark, inputs, tmp_path):
+    run(f"predict-from-raw --data {inputs.folder} --results {tmp_path} {SMALL_TREES}")
+    assert csv_headers(tmp_path / "importances") == {"feature,fold,importance,fold_splits"}
+    predictions = read_table(spark, str(tmp_path / "predictions"), schemas.PREDICTIONS)
+    assert rows_of(predictions.select("card_id")) == rows_of(inputs.test().select("card_id"))
+
+
+def test_cards_are_reported_and_checked(inputs, capsys):
+    run(f"report --cards {inputs.path('train_cards')}")
+    assert "cardinality" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="unreadable"):
+        run(f"load-cards --data {inputs.folder} --strict")
+
+
+def test_a_card_in_both_tables_is_watched_as_a_train_card(spark, inputs, tmp_path):
+    log(spark, {"card_id": "C_in_both"}, {"card_id": None}).write.parquet(f"{tmp_path}/landing")
+    paths = f"--data {inputs.folder} --landing {tmp_path}/landing --store {tmp_path}/store"
+    run(f"stream-approval {paths} --out {tmp_path}/out")
+    days = spark.read.parquet(f"{tmp_path}/out")
+    assert rows_of(days.select("card_set", "transactions_count")) == [("train", 1), ("unlisted", 1)]

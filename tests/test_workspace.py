@@ -1,4 +1,4 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and that nothing depends on what an executor holds."""
 
 from types import SimpleNamespace
 
@@ -6,6 +6,8 @@ import pytest
 
 from cardloom import workspace
 from cardloom.concurrency import run_each
+from cardloom.queries import features, preparation
+from tests.sql_comparison import assert_same_rows
 from tests.support import files_in
 
 
@@ -18,6 +20,16 @@ def test_work_and_checkpoints_go_to_the_folder_of_the_session(spark):
     assert workspace.new_work_folder(spark, "trial").startswith(f"{shared}/trial-")
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [features.custom_aggregate, preparation.merchant_target_encode])
+def test_results_are_recomputed_alike_when_shuffle_output_is_lost(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.toArrow(), before)
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

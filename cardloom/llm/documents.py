@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from cardloom.workspace import new_work_folder
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Spark's patterns know.
+WORD = r"\S+"
 
 # Rows that agree in these columns are one document; texts that share an id stay apart.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -41,6 +41,11 @@ def text_hash() -> Column:
     return F.hash(text()).alias("text_hash")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, evaluating `value` once however often lambdas inside the body refer to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def packed(docs: DataFrame, *columns: Column) -> DataFrame:
     """`columns`, and the caller's own columns inside the struct `row`, where no name can clash."""
     return docs.select(F.struct("*").alias("row"), *columns)

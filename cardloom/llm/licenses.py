@@ -6,7 +6,7 @@ paragraphs, lines and sentences. Two exact bounds spare nearly all comparisons:
 - Sets of `a` and `b` bigrams reach a coefficient `t` only if `a / b` lies between `t / (2 - t)`
   and its inverse. Segments are joined to templates by bands of size, and then held to that bound.
 - A match shares at least `b * t / (2 - t)` of a template's bigrams, so it cannot avoid all of any
-  slightly larger remainder. A text without a word of those bigrams is not segmented at all.
+  slightly larger remainder. A text without any of these telling bigrams is not segmented at all.
 """
 
 import math
@@ -19,8 +19,8 @@ from cardloom.operators.joins import lookup_join
 
 MIN_DICE = 0.85
 
-# Beyond this many telling words, texts are segmented without looking for them first.
-_MAX_TELLING_WORDS = 5000
+# Beyond this many telling bigrams, texts are segmented without looking for them first.
+_MAX_TELLING_BIGRAMS = 20_000
 _SLACK = 1e-9
 
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -43,7 +43,7 @@ def match_licenses(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_
     size_ratio = min_dice / (2 - min_dice)
     known = _template_bigrams(templates, size_ratio)
     bands = known.withColumn("band", F.explode(F.sequence(_band("fewest"), _band("most"))))
-    segments = documents.stored(_segments(docs, _telling_words(known)), "license-segments")
+    segments = documents.stored(_segments(docs, _telling_bigrams(known)), "license-segments")
 
     size = F.size("bigrams")
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + F.size("template"))
@@ -109,36 +109,40 @@ def _template_bigrams(templates: DataFrame, size_ratio: float) -> DataFrame:
     return documents.stored(known, "license-templates")
 
 
-def _telling_words(known: DataFrame) -> list[str] | None:
-    """Words of which every match has one, or `None` if there are too many to be worth a look.
+def _telling_bigrams(known: DataFrame) -> list[str] | None:
+    """Bigrams of which every match has one, or `None` if there are too many to be worth a look.
 
-    Long words are rare, so each template offers the longer word of its bigrams, longest first.
+    Any choice is exact. Each template offers its longest bigrams, which tend to be the rarest.
     """
-
-    def longer_word(bigram: Column) -> Column:
-        words = F.split(bigram, " ")
-        return F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))
-
-    offered = F.sort_array(F.transform("template", longer_word), asc=False).word
-    unavoidable = F.slice(offered, 1, (F.size("template") - F.col("fewest") + 1).cast("int"))
-    words = known.select(F.explode(unavoidable)).distinct().limit(_MAX_TELLING_WORDS + 1).collect()
-    return sorted(row[0] for row in words) if len(words) <= _MAX_TELLING_WORDS else None
+    by_length = F.transform("template", lambda pair: F.struct(F.length(pair), pair.alias("pair")))
+    needed = (F.size("template") - F.col("fewest") + 1).cast("int")
+    offered = F.explode(F.slice(F.sort_array(by_length, asc=False).pair, 1, needed))
+    rows = known.select(offered).distinct().limit(_MAX_TELLING_BIGRAMS + 1).collect()
+    return sorted(row[0] for row in rows) if len(rows) <= _MAX_TELLING_BIGRAMS else None
 
 
 def _segments(docs: DataFrame, telling: list[str] | None) -> DataFrame:
-    """The `wording` and `bigrams` of each segment that has a telling word."""
+    """The `wording` and `bigrams` of each segment that has a telling bigram."""
 
     def may_match(words: Column) -> Column:
-        return F.lit(True) if telling is None else F.exists(words, lambda word: word.isin(telling))
+        if telling is None:
+            return F.size(words) > 1
+        first_words = sorted({pair.split()[0] for pair in telling})
+
+        def tells(word: Column, place: Column) -> Column:
+            pair = F.concat_ws(" ", word, F.get(words, place + 1))
+            return word.isin(first_words) & pair.isin(telling)
+
+        return F.size(F.filter(words, tells)) > 0
 
     text = F.col("text")
     cuts = (F.split(text, pattern) for pattern in (_PARAGRAPH_BREAK, "\n", _SENTENCE_BREAK))
     segments = F.transform(F.array_distinct(F.concat(F.array(text), *cuts)), normal_words)
-    candidates = F.filter(segments, lambda words: (F.size(words) > 1) & may_match(words))
+    candidates = F.filter(segments, may_match)
     words = F.col("words")
     return (
         docs.select(documents.doc_id(), documents.text())
-        .where(may_match(normal_words(text)))
+        .where(documents.let(normal_words(text), may_match))
         .select("doc_id", F.explode(candidates).alias("words"))
         .select("doc_id", F.concat_ws(" ", words).alias("wording"), _bigrams(words).alias("bigrams"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import documents
+from cardloom.llm.documents import let
 
 REPEAT_WORDS = 5
 SYMBOL = r"[#*$%&|<>]"
@@ -124,12 +125,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
 
     words = F.regexp_extract_all(text, F.lit(documents.WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return _let(words, lambda words: _let(lines, lambda lines: counts(words, lines)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, evaluating `value` once however often lambdas inside the body refer to it."""
-    return F.transform(F.array(value), body)[0]
+    return let(words, lambda words: let(lines, lambda lines: counts(words, lines)))
 
 
 def _count(items: Column, condition: Callable[..., Column]) -> Column:
@@ -144,10 +140,14 @@ def _spellings(words: Collection[str]) -> list[str]:
 def _repeated_words(words: Column) -> Column:
     """Sorting the phrases brings repeats together. Texts whose phrase hashes all differ skip it."""
     phrase_count = F.size(words) - REPEAT_WORDS + 1
-    places = F.sequence(F.lit(1), phrase_count)
+    places = F.sequence(F.lit(0), phrase_count - 1)
 
-    def phrase(place: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, place, REPEAT_WORDS))
+    def phrase(place: Column) -> list[Column]:
+        # `slice` would copy all the words for every place.
+        return [F.get(words, place + offset) for offset in range(REPEAT_WORDS)]
+
+    def entry_at(place: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *phrase(place)).alias("phrase"), place.alias("place"))
 
     def repeated_places(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -163,12 +163,10 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    hashes = F.transform(places, lambda place: F.xxhash64(phrase(place)))
-    entries = F.transform(
-        places, lambda place: F.struct(phrase(place).alias("phrase"), place.alias("place"))
-    )
+    hashes = F.transform(places, lambda place: F.xxhash64(*phrase(place)))
+    entries = F.transform(places, entry_at)
     return (
         F.when(phrase_count < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == phrase_count, 0)
-        .otherwise(_let(_let(F.sort_array(entries), repeated_places), covered_words))
+        .otherwise(let(let(F.sort_array(entries), repeated_places), covered_words))
     )

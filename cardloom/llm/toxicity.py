@@ -5,15 +5,19 @@ combines the scores, `1 - product(1 - score)`, and only that is compared with th
 The fitted model nevertheless scores single sentences, and so points at the offending ones.
 
 Weights are sparse and never negative: a word can be evidence of toxicity, but padding a sentence
-with harmless words cannot excuse it.
+with harmless words cannot excuse it. One insult explains a label as well as three, so the loss
+alone would leave most insults without a weight. Weights are therefore drawn towards a prior, which
+grows with how clearly a feature goes with toxic documents.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -26,27 +30,42 @@ from cardloom.llm.learning import (
     shuffled_batches,
     sigmoid,
 )
-from cardloom.llm.words import ALPHANUMERIC, Words, mix, ranges
+from cardloom.llm.words import ALPHANUMERIC, Words, mix, ranges, window_hashes
 
-SLOTS = 1 << 22
 STEM_BYTES = (4, 6)
 SENTENCE_ENDS = b".!?\n"
 # Text without punctuation is cut into sentences of this many words.
 LONGEST_SENTENCE = 64
+# The chance that a text is labelled toxic though no sentence explains it. Without it, fitting would
+# blame every sentence a little, and long harmless texts would add up to toxic.
+LEAK = 0.002
+
+# A feature has a prior weight if toxic texts hold it this many times more often than expected,
+# even with `_CAUTION` standard deviations taken off their count.
+_LEAST_LIFT = 1.5
+_CAUTION = 1
+_PRIOR_SCALE = 3
+_FIRST_BIAS = -14.0
 
 _FEATURES_PER_WORD = 1 + len(STEM_BYTES)
+_NO_FEATURES = np.zeros(0, np.int32)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(SENTENCE_ENDS))
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the model is fitted. `sparsity` is the L1 penalty, beside a loss summed over texts."""
+    """How the model is fitted.
+
+    Beside the loss, which is summed over texts, `sparsity` is an L1 penalty on the weights and
+    `shrinkage` an L2 penalty on their distance from the prior.
+    """
 
     sample: SampleBounds = SampleBounds()
     steps: int = 400
     batch_size: int = 256
-    learning_rate: float = 0.3
-    sparsity: float = 0.3
+    learning_rate: float = 0.2
+    sparsity: float = 0.15
+    shrinkage: float = 0.3
     seed: int = 0
 
 
@@ -55,9 +74,9 @@ def fit_toxicity(
 ) -> Parameters:
     """Learn sentence scores from `labels` (`doc_id`, `label`) of whole documents.
 
-    The model is a `bias` and `SLOTS` `weights`, which `numpy.savez` can store. It is fitted on a
-    sample within `settings.sample`; see `encoded_sample` for null and repeated labels. Without
-    toxic examples it finds nothing toxic.
+    The model is a `bias` and the `weights` of some `features`, which `numpy.savez` can store. It is
+    fitted on a sample within `settings.sample`; see `encoded_sample` for null and repeated labels.
+    Without toxic examples it finds nothing toxic.
     """
     results = "features array<int>, sentence_sizes array<int>"
     sample = encoded_sample(docs, labels, settings.sample, _encode, results)
@@ -83,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: Parameters, threshold: float = 0.5) -
 def noisy_or_gradient(logits: np.ndarray, bag_of: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The derivative of the bags' summed log loss by the logit of each instance."""
     hazards = np.bincount(bag_of, np.logaddexp(0, logits), len(labels))
-    chances = np.maximum(-np.expm1(-hazards), np.finfo(float).tiny)
+    chances = 1 - (1 - LEAK) * np.exp(-hazards)
     return sigmoid(logits) * (1 - labels / chances)[bag_of]
 
 
@@ -96,9 +115,21 @@ def _sentence_starts(words: Words) -> np.ndarray:
 
 
 def _features(words: Words) -> np.ndarray:
-    """For each word, the slots of the word itself and of its stems."""
+    """For each word, 32-bit hashes of the word itself and of its stems."""
     hashes = [words.hashes(), *(mix(words.hashes(size) + np.uint64(size)) for size in STEM_BYTES)]
-    return np.column_stack([(column % SLOTS).astype(np.int32) for column in hashes])
+    return np.column_stack([column.astype(np.int32) for column in hashes])
+
+
+def _positions(features: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each feature stands among the `known` ones, or -1."""
+    return pc.index_in(features, pa.array(known, pa.int32())).fill_null(-1).to_numpy()
+
+
+def _present(columns: np.ndarray, sentence_sizes: np.ndarray) -> np.ndarray:
+    """Two rows that pair each sentence with its known features. Repeating a word adds nothing."""
+    sentences = np.repeat(np.arange(len(sentence_sizes)), sentence_sizes)
+    pairs = np.unique((sentences << 32 | columns)[columns >= 0])
+    return np.array(np.divmod(pairs, 1 << 32), np.int32)
 
 
 def _encode(texts: list[bytes]) -> dict[str, pa.Array]:
@@ -115,66 +146,85 @@ def _encode(texts: list[bytes]) -> dict[str, pa.Array]:
 class _Bags:
     """The sample as bags of sentences, reduced to the features that could earn a weight.
 
-    Those are the `slots` that occur in a greater share of the toxic texts than of the others.
+    Those are the `features` that occur in a greater share of the toxic texts than of the others.
+    Near copies count once, or every word of a much-copied toxic text would look toxic.
     """
 
     def __init__(self, sample: pa.Table):
-        self.labels = sample["label"].to_numpy()
-        texts = [features.values.to_numpy() for features in sample["features"]]
-        toxic, harmless = np.zeros((2, SLOTS), np.float32)
-        for features, label in zip(texts, self.labels):
-            toxic[features] += label
-            harmless[features] += 1 - label
-        prior_odds = (self.labels.sum() + 1) / ((1 - self.labels).sum() + 1)
-        self.slots = np.flatnonzero(toxic > np.maximum(harmless * prior_odds, 1))
-        self.lift = toxic[self.slots] / (harmless[self.slots] * prior_odds + 1)
-
-        column_of = np.full(SLOTS, -1, np.int32)
-        column_of[self.slots] = np.arange(len(self.slots))
-        self.columns, self.sentences, self.sizes = [], [], []
-        for features, sizes in zip(texts, sample["sentence_sizes"]):
-            columns = column_of[features]
-            sentences = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes.values.to_numpy())
-            self.columns.append(columns[columns >= 0])
-            self.sentences.append(sentences[columns >= 0])
-            self.sizes.append(len(sizes))
+        unlike = {}
+        for label, features, sizes in zip(*sample.select(["label", "features", "sentence_sizes"])):
+            text = label.as_py(), features.values.to_numpy(), sizes.values.to_numpy()
+            unlike.setdefault((label.as_py(), _least_phrase(text[1])), text)
+        self.labels = np.array([label for label, _, _ in unlike.values()])
+        _, texts, sentence_sizes = zip(*unlike.values()) if unlike else ((), (), ())
+        self.sizes = np.array([len(sizes) for sizes in sentence_sizes])
+        self.features, self.prior = _prior_weights(texts, self.labels)
+
+        everywhere = _positions(np.concatenate([_NO_FEATURES, *texts]), self.features)
+        by_text = np.split(everywhere, np.cumsum([len(text) for text in texts], dtype=int))
+        self.present = list(map(_present, by_text, sentence_sizes))
 
     def gradients(self, model: Parameters, batch: np.ndarray) -> Parameters:
         """The gradient of the loss summed over all bags, as estimated from those in `batch`."""
-        sizes = np.array([self.sizes[bag] for bag in batch])
+        sizes = self.sizes[batch]
         firsts = np.cumsum(sizes) - sizes
-        columns = np.concatenate([self.columns[bag] for bag in batch])
-        sentences = np.concatenate([self.sentences[bag] + first for bag, first in zip(batch, firsts)])
+        sentences, columns = np.hstack(
+            [self.present[bag] + [[first], [0]] for bag, first in zip(batch, firsts)]
+        )
         logits = model["bias"] + np.bincount(sentences, model["weights"][columns], sizes.sum())
         bag_of = np.repeat(np.arange(len(batch)), sizes)
         slopes = noisy_or_gradient(logits, bag_of, self.labels[batch])
         slopes *= len(self.labels) / len(batch)
         return {
-            "weights": np.bincount(columns, slopes[sentences], len(self.slots)),
+            "weights": np.bincount(columns, slopes[sentences], len(self.features)),
             "bias": slopes.sum(keepdims=True),
         }
 
 
+def _prior_weights(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that several toxic texts hold more often than expected, with their priors."""
+
+    def texts_per_feature(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct = (pc.unique(texts[number]).to_numpy() for number in np.flatnonzero(chosen))
+        return np.unique(np.concatenate([_NO_FEATURES, *distinct]), return_counts=True)
+
+    is_toxic = labels >= 0.5
+    features, seen = texts_per_feature(is_toxic)
+    harmless, harmless_counts = texts_per_feature(~is_toxic)
+    odds = (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
+    expected = odds * np.append(harmless_counts, 0)[_positions(features, harmless)]
+    cautious_lift = (seen - _CAUTION * np.sqrt(seen)) / (expected + 1)
+    priors = _PRIOR_SCALE * np.log(np.maximum(cautious_lift / _LEAST_LIFT, 1))
+    telling = seen > np.maximum(expected, 1)
+    return features[telling], priors[telling]
+
+
+def _least_phrase(features: np.ndarray) -> int:
+    """A hash that near copies are likely to share: the least among those of their phrases."""
+    words = features[::_FEATURES_PER_WORD].astype(np.uint64)
+    return int(window_hashes(words, min(len(words), 5)).min(initial=np.iinfo(np.uint64).max))
+
+
 def _fit(bags: _Bags, settings: ToxicitySettings) -> Parameters:
-    # Starting from each feature's lift spares the search for a few sentences among many.
-    base_rate = (bags.labels.sum() + 1e-6) / (sum(bags.sizes) + 1000)
-    model = {"weights": np.log(np.maximum(bags.lift / 2, 1), dtype=float), "bias": np.log([base_rate])}
+    model = {"weights": bags.prior.copy(), "bias": np.array([_FIRST_BIAS])}
     optimizer = Adam(model, settings.learning_rate, settings.steps)
     batches = shuffled_batches(len(bags.labels), settings.batch_size, settings.steps, settings.seed)
     for batch in batches:
         gradients = bags.gradients(model, batch)
-        optimizer.step(gradients | {"weights": gradients["weights"] + settings.sparsity})
+        penalty = settings.sparsity + settings.shrinkage * (model["weights"] - bags.prior)
+        optimizer.step(gradients | {"weights": gradients["weights"] + penalty})
         np.maximum(model["weights"], 0, out=model["weights"])
-    weights = np.zeros(SLOTS, np.float32)
-    weights[bags.slots] = model["weights"]
-    return {"weights": weights, "bias": model["bias"]}
+    used = model["weights"] > 0
+    return model | {"features": bags.features[used], "weights": model["weights"][used]}
 
 
 def _score(model: Broadcast, threshold: float, texts: list[bytes]) -> dict[str, Any]:
     words = Words(texts, ALPHANUMERIC)
     starts = _sentence_starts(words)
-    evidence = model.value["weights"][_features(words).ravel()].astype(float)
-    logits = model.value["bias"] + np.add.reduceat(evidence, _FEATURES_PER_WORD * starts)
+    columns = _positions(_features(words).ravel(), model.value["features"])
+    sentences, columns = _present(columns, _FEATURES_PER_WORD * np.diff(starts, append=len(words)))
+    evidence = np.bincount(sentences, model.value["weights"][columns], len(starts))
+    logits = model.value["bias"] + evidence
     hazards = np.bincount(words.text_of[starts], np.logaddexp(0, logits), len(texts))
     scores, sentence_scores = 0.0 - np.expm1(-hazards), sigmoid(logits)
 

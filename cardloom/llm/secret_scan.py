@@ -7,6 +7,7 @@ nothing in the dictionary or the surroundings accounts for it, and it is reporte
 """
 
 import re
+import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Any
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm import documents
 
-MIN_NOVELTY = 1.0
+MIN_NOVELTY = 0.9
 LEARNED_IDENTIFIERS = 2048
 PLACEHOLDER = "[REDACTED]"
 
@@ -44,7 +45,7 @@ _SENSITIVE = (
 )
 _CANDIDATE = r"(?<![A-Za-z0-9+/_~-])[A-Za-z0-9+/_~-]{16,}(?:\.[A-Za-z0-9+/_~-]{8,})*={0,2}"
 _REACH_CHARS = 40
-_SURROUNDING_CHARS = 512
+_SURROUNDING_CHARS = 1024
 
 # Common parts of names in code and settings, and of placeholders for secrets.
 COMMON_IDENTIFIERS = tuple(
@@ -62,6 +63,14 @@ COMMON_IDENTIFIERS = tuple(
     """.split()
 )
 
+# Read before any surroundings. Zstandard stores a short input raw, and charges extra for the first
+# use of a character, either of which would make any string look novel. It runs backwards so that
+# it matches nothing.
+_WARM_UP = f"{' ' * 64}{' '.join(COMMON_IDENTIFIERS[::2])}{string.ascii_letters}0123456789+/_-"[::-1]
+
+# What a character can hold: in hexadecimal, in one case with digits, and otherwise.
+_BITS_PER_CHAR = {"[0-9a-fA-F-]+": 4, r"(?=.*\d)([0-9a-z]+|[0-9A-Z]+)": 5, ".*": 6}
+
 Span = tuple[str, int, int]
 
 
@@ -140,10 +149,10 @@ def primed_compressor(identifiers: Sequence[str] = ()) -> zstandard.ZstdCompress
 
 def novelty(compressor: zstandard.ZstdCompressor, candidate: str, surroundings: str) -> float:
     """The bits that `candidate` adds to its compressed surroundings, per bit that it can hold."""
-    known = surroundings.encode(errors="surrogateescape") + b"\n"
+    known = f"{_WARM_UP}{surroundings}\n".encode(errors="surrogateescape")
     added = len(compressor.compress(known + candidate.encode())) - len(compressor.compress(known))
-    bits_per_char = 4 if re.fullmatch("[0-9a-fA-F-]+", candidate) else 6
-    return 8 * added / (bits_per_char * len(candidate))
+    bits = next(bits for kind, bits in _BITS_PER_CHAR.items() if re.fullmatch(kind, candidate))
+    return 8 * added / (bits * len(candidate))
 
 
 def _scan(texts: list[bytes], identifiers: Sequence[str], min_novelty: float) -> list[list[Span]]:

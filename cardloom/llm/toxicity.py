@@ -40,11 +40,11 @@ LONGEST_SENTENCE = 64
 # blame every sentence a little, and long harmless texts would add up to toxic.
 LEAK = 0.002
 
-# A feature has a prior weight if toxic texts hold it this many times more often than expected,
-# even with `_CAUTION` standard deviations taken off their count.
-_LEAST_LIFT = 1.5
-_CAUTION = 1
-_PRIOR_SCALE = 3
+# The prior supposes that few features offend, and that texts with one are nearly always toxic.
+# One that surely offends has the weight to make a sentence toxic by itself.
+_OFFENDING_SHARE = 1e-5
+_TOXIC_IF_OFFENDING = 0.98
+_OFFENDING_WEIGHT = 20.0
 _FIRST_BIAS = -14.0
 
 _FEATURES_PER_WORD = 1 + len(STEM_BYTES)
@@ -191,12 +191,15 @@ def _prior_weights(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.
     is_toxic = labels >= 0.5
     features, seen = texts_per_feature(is_toxic)
     harmless, harmless_counts = texts_per_feature(~is_toxic)
-    odds = (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
-    expected = odds * np.append(harmless_counts, 0)[_positions(features, harmless)]
-    cautious_lift = (seen - _CAUTION * np.sqrt(seen)) / (expected + 1)
-    priors = _PRIOR_SCALE * np.log(np.maximum(cautious_lift / _LEAST_LIFT, 1))
-    telling = seen > np.maximum(expected, 1)
-    return features[telling], priors[telling]
+    innocent = np.append(harmless_counts, 0)[_positions(features, harmless)]
+    base_rate = (is_toxic.sum() + 1) / (len(labels) + 2)
+    log_odds = (
+        np.log(_OFFENDING_SHARE)
+        + seen * np.log(_TOXIC_IF_OFFENDING / base_rate)
+        + innocent * np.log((1 - _TOXIC_IF_OFFENDING) / (1 - base_rate))
+    )
+    telling = (seen > 1) & (seen > base_rate * (seen + innocent))
+    return features[telling], _OFFENDING_WEIGHT * sigmoid(log_odds[telling])
 
 
 def _least_phrase(features: np.ndarray) -> int:

@@ -1,52 +1,69 @@
-"""Fitting, stopping, saving and applying one boosted-tree model."""
+"""Fitting, stopping, saving and applying one boosted-tree model.
+
+Each round fits one MLlib tree to the residuals of the rounds before, so progress is known as it is
+made and nothing is fitted twice. The model depends on the rows and the settings alone, never on
+the cluster: rows are drawn by a hash of their key, and residuals are whole numbers on a fine grid,
+whose sums are exact in any order.
+"""
 
 import logging
 import math
-import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count, islice
+from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom import filesystem
-from cardloom.model.inputs import InputLayout
+from cardloom.model import trees
+from cardloom.model.inputs import InputLayout, TrainingSet
 from cardloom.model.settings import TreeSettings
+from cardloom.model.trees import ROOT, Node, Tree
+from cardloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# The first fit gets this many times the patience in rounds.
-_FIRST_BUDGET = 4
-_PROGRESS_LINES = 100
+# The residuals are stored anew once the trees since the last time have this many nodes.
+_NODES_PER_CHECKPOINT = 250
+# MLlib looks for split points in `maxBins` squared rows, and that must fit 32 bits.
+_MOST_BINS = 46_340
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, with everything that is needed to prepare their inputs."""
+    """Fitted trees that add to a `base` score, with what is needed to prepare their inputs."""
 
     layout: InputLayout
-    trees: GBTRegressionModel
+    base: float
+    trees: list[Tree]
 
     def predict(self, matrix: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the model's score of each row's `features`."""
-        return self.trees.transform(matrix, {self.trees.predictionCol: name})
+        score = self.base + trees.sum_of_trees(self.trees, F.col("features"))
+        return matrix.withColumn(name, score)
 
     def split_counts(self) -> dict[str, int]:
-        """How often the trees split on each input. MLlib's own importances measure gain instead."""
-        slots = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.trees.toDebugString)))
+        """How often the trees split on each input."""
+        slots = Counter(node.slot for tree in self.trees for node in tree.values())
         return {name: slots[index] for index, name in enumerate(self.layout.names)}
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder. The layout goes last, so half a model cannot load."""
-        self.trees.save(filesystem.join(folder, "trees"))
-        filesystem.write_json(spark, filesystem.join(folder, "inputs.json"), asdict(self.layout))
+        nodes = trees.node_table(spark, self.trees)
+        nodes.coalesce(1).write.parquet(filesystem.join(folder, "nodes"))
+        description = {"base": self.base, "inputs": asdict(self.layout)}
+        filesystem.write_json(spark, filesystem.join(folder, "model.json"), description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
         """Read a saved model."""
-        layout = InputLayout(**filesystem.read_json(spark, filesystem.join(folder, "inputs.json")))
-        return cls(layout, GBTRegressionModel.load(filesystem.join(folder, "trees")))
+        description = filesystem.read_json(spark, filesystem.join(folder, "model.json"))
+        nodes = spark.read.parquet(filesystem.join(folder, "nodes"))
+        return cls(InputLayout(**description["inputs"]), description["base"], trees.trees_of(nodes))
 
 
 @dataclass(frozen=True)
@@ -78,56 +95,118 @@ def stopping_round(errors: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def train_gbt(
-    matrix: DataFrame, layout: InputLayout, settings: TreeSettings, rounds: int | None = None
-) -> BoostedModel:
-    """Fit `rounds` trees, by default the settings' maximum. Each tree level is a Spark job."""
-    bins = max([settings.max_bins, *map(layout.code_count, layout.levels)])
-    estimator = settings.estimator(rounds or settings.max_rounds).setMaxBins(bins)
-    return BoostedModel(layout, estimator.fit(matrix))
+def train_gbt(training: TrainingSet, settings: TreeSettings) -> BoostedModel:
+    """Fit the settings' maximum of rounds on all rows."""
+    booster, fitted = _Booster(training, "false", settings), []
+    for number, outcome in enumerate(islice(booster.rounds(), settings.max_rounds), start=1):
+        logger.info("round %d, train RMSE %.5f", number, outcome.train_rmse)
+        fitted.append(outcome.tree)
+    return BoostedModel(training.layout, booster.base, fitted)
 
 
 def early_stopping(
-    train: DataFrame,
-    valid: DataFrame,
-    layout: InputLayout,
-    settings: TreeSettings,
-    name: str = "model",
+    training: TrainingSet, held_out: str, settings: TreeSettings, name: str = "model"
 ) -> tuple[BoostedModel, LearningCurve]:
     """Boost until validation has not improved for `patience` rounds, and keep the best round.
 
-    MLlib's own validation stops at the first round without a gain, and it cannot continue a
-    fit. So trees are fitted to a budget, which is doubled until the patience runs out within it.
+    The rows for which the SQL condition `held_out` is true are validated on, and not fitted.
     """
-    budget, logged = min(_FIRST_BUDGET * settings.patience, settings.max_rounds), 0
-    while True:
-        trees = train_gbt(train, layout, settings, budget).trees
-        valid_rmse = _rmse_by_round(trees, valid)
-        stop = stopping_round(valid_rmse, settings.patience)
-        curve = LearningCurve(_rmse_by_round(trees, train)[:stop], valid_rmse[:stop])
-        _log_progress(name, curve.rows()[logged:], settings)
-        if stop or budget == settings.max_rounds:
-            logger.info("%s: best round is %d", name, curve.best_round)
-            best = _first_trees(train.sparkSession, trees, curve.best_round)
-            return BoostedModel(layout, best), curve
-        budget, logged = min(2 * budget, settings.max_rounds), budget
-
-
-def _rmse_by_round(trees: GBTRegressionModel, matrix: DataFrame) -> list[float]:
-    return [math.sqrt(error) for error in trees.evaluateEachIteration(matrix, "squared")]
-
-
-def _log_progress(name: str, rows: Sequence[tuple], settings: TreeSettings) -> None:
-    every = math.ceil(settings.max_rounds / _PROGRESS_LINES)
-    for row in rows:
-        if row[0] % every == 0 or row is rows[-1]:
-            logger.info("%s: round %d, train RMSE %.5f, validation RMSE %.5f", name, *row)
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model of the first `count` trees. Only the JVM class can be built from given trees."""
-    whole = model._java_obj
-    shortened = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()
-    )
-    return GBTRegressionModel(shortened)
+    booster, fitted, curve = _Booster(training, held_out, settings), [], LearningCurve([], [])
+    for tree, *errors in islice(booster.rounds(), settings.max_rounds):
+        fitted.append(tree)
+        curve.train_rmse.append(errors[0])
+        curve.valid_rmse.append(errors[1])
+        progress = "%s: round %d, train RMSE %.5f, validation RMSE %.5f"
+        logger.info(progress, name, len(fitted), *errors)
+        if stopping_round(curve.valid_rmse, settings.patience):
+            break
+    logger.info("%s: best round is %d", name, curve.best_round)
+    return BoostedModel(training.layout, booster.base, fitted[: curve.best_round]), curve
+
+
+class _Round(NamedTuple):
+    tree: Tree
+    train_rmse: float
+    valid_rmse: float | None
+
+
+class _Booster:
+    """The residuals of one fit, which each round lowers."""
+
+    def __init__(self, training: TrainingSet, held_out: str, settings: TreeSettings) -> None:
+        self._training, self._settings = training, settings
+        fitted = training.rows.where(f"NOT ({held_out})")
+        # Decimal sums do not depend on the order of the rows.
+        (mean,) = fitted.selectExpr("avg(try_cast(label AS decimal(34, 12)))").first()
+        self.base = float(mean or 0)
+        self._rows = training.rows.selectExpr(
+            "draw", "bins", f"{held_out} AS held_out", f"label - {self.base!r}D AS residual"
+        )
+
+    def rounds(self) -> Iterator[_Round]:
+        """Fit a tree each time that one is asked for."""
+        figures, unstored_nodes = self._measure(next_round=1), 0
+        for number in count(1):
+            tree = trees.scaled(self._grow(number, figures), self._settings.learning_rate)
+            values = {leaf: f"{value!r}D" for leaf, value in trees.leaves(tree).items()}
+            lowered = f"residual - {trees.leaf_sql(tree, 'bins', values)} AS residual"
+            self._rows = self._rows.selectExpr("draw", "bins", "held_out", lowered)
+            unstored_nodes += len(tree)
+            if unstored_nodes >= _NODES_PER_CHECKPOINT:
+                self._rows, unstored_nodes = checkpoint(self._rows), 0
+            figures = self._measure(number + 1)
+            errors = map(_steady_root, (figures.train_error, figures.valid_error))
+            yield _Round(trees.on_values(tree, self._training.edges), *errors)
+
+    def _is_drawn(self, number: int) -> str:
+        limit = round(self._settings.row_share * 2**32)
+        ticket = f"pmod(xxhash64(draw, {self._settings.seed}, {number}), {2**32})"
+        return f"NOT held_out AND {ticket} < {limit}"
+
+    def _measure(self, next_round: int) -> Row:
+        """The mean squared errors so far, and what the next round has to know of its rows."""
+        drawn = self._is_drawn(next_round)
+        return self._rows.selectExpr(
+            "avg(residual * residual) FILTER (WHERE NOT held_out) AS train_error",
+            "avg(residual * residual) FILTER (WHERE held_out) AS valid_error",
+            f"max(abs(residual)) FILTER (WHERE {drawn}) AS largest",
+            f"count_if({drawn}) AS drawn",
+        ).collect()[0]
+
+    def _grow(self, number: int, figures: Row) -> Tree:
+        """A tree on bin numbers, whose leaves hold the mean residuals of this round's rows."""
+        settings, layout = self._settings, self._training.layout
+        if not figures.largest:
+            return {ROOT: Node(0.0)}
+        # With no more bits than this, even the sum of all squares is exact in a double.
+        bits = (52 - figures.drawn.bit_length()) // 2
+        unit = math.ldexp(1, math.frexp(figures.largest)[1] - bits)
+        sample = self._rows.where(self._is_drawn(number)).select(
+            "bins", F.expr(f"rint(residual / {unit!r}D) AS label"), self._training.bin_vector
+        )
+        most_codes = max([2, *map(layout.code_count, layout.levels)])
+        if figures.drawn < max(2 * settings.min_leaf_rows, most_codes):
+            return {ROOT: Node(sample.agg(F.avg("label")).first()[0] * unit)}
+
+        # Allowing this many bins makes MLlib look at every row, and so find even the rarest bin.
+        bins = max(math.isqrt(figures.drawn), *map(len, self._training.edges)) + 1
+        learner = RandomForestRegressor(
+            numTrees=1,
+            bootstrap=False,
+            maxDepth=settings.max_depth,
+            maxBins=max(min(bins, _MOST_BINS), most_codes),
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            seed=settings.seed * 1_000_003 + number,
+        )
+        tree = trees.read_tree(learner.fit(sample).trees[0])
+        if len(numbers := trees.leaves(tree)) > settings.max_leaves:
+            leaf = F.expr(trees.leaf_sql(tree, "bins", {n: str(n) for n in numbers}))
+            leaf_rows = dict(sample.groupBy(leaf).count().collect())
+            tree = trees.best_leaves(tree, leaf_rows, settings.max_leaves)
+        return trees.scaled(tree, unit)
+
+
+def _steady_root(mean_square: float | None) -> float | None:
+    """The root to twelve digits, so that the order of a sum cannot pass for a gain."""
+    return None if mean_square is None else float(f"{math.sqrt(mean_square):.12g}")

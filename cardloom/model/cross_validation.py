@@ -46,9 +46,7 @@ def fit_fold(
     """Fit on all other folds, stopping early on this one."""
     if training.row_count < max(fold, 2):
         raise ValueError(f"{training.row_count} labelled rows are too few to hold out fold {fold}")
-    held_out = F.col(FOLD) == fold
-    train, valid = training.matrix.where(~held_out), training.matrix.where(held_out)
-    return early_stopping(train, valid, training.layout, settings, f"fold {fold}")
+    return early_stopping(training, f"{FOLD} = {fold}", settings, f"fold {fold}")
 
 
 def fit_folds(training: TrainingSet, folds: int, settings: TreeSettings) -> FoldModels:

@@ -4,13 +4,12 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom import filesystem
 from cardloom.concurrency import run_each
-from cardloom.model.boosting import BoostedModel
+from cardloom.model.boosting import BoostedModel, LearningCurve
 from cardloom.model.cross_validation import FoldModels, fit_fold, oof_predict
 from cardloom.model.inputs import TrainingSet
 from cardloom.model.settings import TreeSettings
@@ -49,14 +48,15 @@ class FoldFolder:
         )
 
         def fit_and_store(fold: int) -> None:
-            model, _ = fit_fold(training, fold, settings)
+            model, curve = fit_fold(training, fold, settings)
             attempt = f"fold-{fold}-{uuid.uuid4().hex}"
             model.save(self.spark, self._path(attempt, "model"))
             scores = oof_predict({fold: model}, training.matrix.where(F.col(FOLD) == fold))
             scores.withColumn("fitted_in_run", F.lit(run_no).cast("bigint")).write.parquet(
                 self._path(attempt, "scores")
             )
-            filesystem.write_json(self.spark, self._mark(fold), {"attempt": attempt})
+            mark = {"attempt": attempt, "curve": asdict(curve)}
+            filesystem.write_json(self.spark, self._mark(fold), mark)
 
         wanted = [fold for fold in self.unfinished() if only is None or fold in only]
         run_each(self.spark, fit_and_store, wanted)
@@ -71,6 +71,14 @@ class FoldFolder:
         models = run_each(self.spark, lambda path: BoostedModel.load(self.spark, path), paths)
         return dict(enumerate(models, start=1))
 
+    def input_names(self) -> list[str]:
+        """The inputs that the folds are fitted on."""
+        return self._plan()["inputs"]["names"]
+
+    def curves(self) -> dict[int, LearningCurve]:
+        """The errors of every round that each fold has fitted."""
+        return {k: LearningCurve(**mark["curve"]) for k, mark in enumerate(self._marks(), start=1)}
+
     def out_of_fold(self) -> DataFrame:
         """The stored scores of all folds, each row with the run that it was `fitted_in_run`."""
         return self.spark.read.parquet(*self._finished("scores"))
@@ -94,10 +102,12 @@ class FoldFolder:
         return range(1, self._plan()["folds"] + 1)
 
     def _finished(self, part: str) -> list[str]:
+        return [self._path(mark["attempt"], part) for mark in self._marks()]
+
+    def _marks(self) -> list[dict]:
         if unfinished := self.unfinished():
             raise ValueError(f"folds {unfinished} in {self.folder} are not finished")
-        marks = (filesystem.read_json(self.spark, self._mark(fold)) for fold in self._folds())
-        return [self._path(mark["attempt"], part) for mark in marks]
+        return [filesystem.read_json(self.spark, self._mark(fold)) for fold in self._folds()]
 
     def _mark(self, fold: int) -> str:
         return self._path(f"fold-{fold}.json")
@@ -107,6 +117,6 @@ class FoldFolder:
 
 
 def _fingerprint(training: TrainingSet) -> list[int]:
-    """Row count and a checksum of all keys, folds, labels and inputs, in any order."""
-    rows = training.matrix.withColumn("features", vector_to_array("features"))
+    """Row count and a checksum of all keys, folds, labels and binned inputs, in any order."""
+    rows = training.rows.drop("values")
     return [training.row_count, rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]]

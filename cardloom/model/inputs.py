@@ -1,9 +1,12 @@
 """Turning a wide table into the feature vectors that MLlib's trees read."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +15,21 @@ from cardloom.functions.names import column, quoted
 from cardloom.operators.encoding import Level, fit_levels
 from cardloom.workspace import checkpoint
 
-# MLlib refuses missing inputs. This stands in for them, far below any real value, so that one
-# split sets them apart.
+# Stands in for a missing input, far below any real value. It always gets a bin of its own.
 MISSING = -1e300
 
-# Inputs are rounded to nine decimals. Sums differ in their last bits from run to run, and a tree
-# must not learn to split on that.
-_ROUNDING = 1e9
+# Trees split the real values of an input between at most this many bins. Their edges are found on
+# so many rows, chosen by a hash of the key.
+BINS = 32
+EDGE_SAMPLE_ROWS = 10_000
 
+# Values that differ by less than this share of an input's usual size are never set apart. Sums
+# differ in their last bits from run to run, and a tree must not learn to split on that.
+_RESOLUTION = 2.0**-30
+# A share that no simple fraction or root comes near, so that such noise cannot cross a boundary.
+_OFF_CENTRE = 0.4342944819
+
+# These only spread the work. No result depends on them.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_CELLS_PER_TASK = 20_000_000
 
@@ -66,14 +76,19 @@ class InputLayout:
         )
         return F.expr(f"bigint(size(array_remove(array({flags}), false)))")
 
-    def vector(self) -> Column:
-        """All inputs of a row as one `features` vector."""
-        cells = (self.code(n) if n in self.levels else F.expr(_number(n)) for n in self.names)
-        values = F.transform(
-            F.array(*cells),
-            # Adding zero turns -0.0 into 0.0, which MLlib would otherwise tell apart.
-            lambda value: F.coalesce(F.rint(value * _ROUNDING) / _ROUNDING + 0.0, F.lit(MISSING)),
-        )
+    def values(self) -> Column:
+        """All inputs of a row as an array of doubles."""
+        return F.array(
+            *(
+                self.code(name)
+                if name in self.levels
+                else F.expr(f"coalesce({_number(name)}, {MISSING!r}D)")
+                for name in self.names
+            )
+        ).cast("array<double>")
+
+    def vector(self, values: Column) -> Column:
+        """An array with a number for each input as a `features` vector."""
         return array_to_vector(values).alias("features", metadata=self._metadata())
 
     def _metadata(self) -> dict:
@@ -95,37 +110,98 @@ def feature_matrix(
     """The columns `keep`, which are no inputs, and all inputs as one `features` vector."""
     if absent := [name for name in layout.names if name not in table.columns]:
         raise ValueError(f"the table lacks these model inputs: {', '.join(absent)}")
-    return table.select(*keep, layout.vector())
+    return table.select(*keep, layout.vector(layout.values()))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A stored `matrix` of keys, `label` and `features`, with the layout of those features."""
+    """Labelled rows, binned once and stored for repeated passes.
+
+    Beside their keys and `label`, the `rows` have their inputs as `values` and as `bins`, and a
+    hash of the key to `draw` them by. A value's bin is the number of its input's `edges` below it.
+    """
 
-    matrix: DataFrame
+    rows: DataFrame
     layout: InputLayout
+    edges: list[list[float]]
     row_count: int
 
     @classmethod
     def of(
-        cls, train: DataFrame, layout: InputLayout, key: str, label: str, keep: Sequence[str] = ()
+        cls,
+        train: DataFrame,
+        layout: InputLayout,
+        key: str,
+        label: str,
+        keep: Sequence[str] = (),
+        bins: int = BINS,
     ) -> "TrainingSet":
-        """Lay labelled rows out for repeated passes.
-
-        Row sampling depends on where rows lie. Placing them by key makes a fit repeatable, and
-        lets a lost task draw the same sample again.
-        """
-        rows = train.count()
-        if not rows:
+        """Prepare the rows of a wide table, which all have a label."""
+        row_count = train.count()
+        if not row_count:
             raise ValueError("there are no labelled rows to learn from")
         cores = train.sparkSession.sparkContext.defaultParallelism
         tasks = max(
-            min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)),
-            math.ceil(rows * len(layout.names) / _MAX_CELLS_PER_TASK),
+            min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)),
+            math.ceil(row_count * len(layout.names) / _MAX_CELLS_PER_TASK),
+        )
+        rows = train.select(
+            key,
+            *keep,
+            column(label).alias("label"),
+            F.xxhash64(key).alias("draw"),
+            layout.values().alias("values"),
         )
-        matrix = feature_matrix(train, layout, [key, *keep, column(label).alias("label")])
-        placed = matrix.repartition(tasks, key).sortWithinPartitions(key)
-        return cls(checkpoint(placed), layout, rows)
+        # The filter spares each task sending its own best rows to the one that picks the sample.
+        lowest_draws = F.col("draw") / 2.0**64 + 0.5 <= 2 * EDGE_SAMPLE_ROWS / row_count
+        sample = rows.where(lowest_draws).orderBy("draw").limit(EDGE_SAMPLE_ROWS).select("values")
+        cells = sample.toArrow()["values"].combine_chunks().flatten().to_numpy()
+        edges = [
+            [code + 0.5 for code in range(len(layout.levels[name]))]
+            if name in layout.levels
+            else bin_edges(cells[slot :: len(layout.names)], bins)
+            for slot, name in enumerate(layout.names)
+        ]
+        binned = rows.repartition(tasks, "draw").withColumn("bins", _bin_numbers(edges))
+        return cls(checkpoint(binned), layout, edges, row_count)
+
+    @property
+    def matrix(self) -> DataFrame:
+        """The keys and the `label` of each row, with its `features` vector."""
+        kept = self.rows.drop("draw", "values", "bins").columns
+        return self.rows.select(*map(quoted, kept), self.layout.vector(F.col("values")))
+
+    @cached_property
+    def bin_vector(self) -> Column:
+        """A row's `bins` as a `features` vector."""
+        return self.layout.vector(F.col("bins"))
+
+
+def bin_edges(sample: np.ndarray, bins: int) -> list[float]:
+    """Edges that set missing values apart, and cut the others into `bins` of about equal size."""
+    real = sample[(sample != MISSING) & np.isfinite(sample)]
+    if not real.any():
+        return [MISSING / 2]
+    usual = np.quantile(np.abs(real[real != 0]), 0.9, method="higher")
+    step = _RESOLUTION * 2.0 ** math.floor(math.log2(usual) + _OFF_CENTRE)
+    distinct, counts = np.unique(np.floor(real / step + _OFF_CENTRE), return_counts=True)
+    below = np.arange(len(distinct) - 1)
+    if len(distinct) > bins:
+        quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(real) / bins)
+        below = np.unique(np.minimum(quantiles, below[-1]))
+    midway = (distinct[below] + distinct[below + 1] + 1) // 2
+    return [MISSING / 2, *((midway - _OFF_CENTRE) * step).tolist()]
+
+
+def _bin_numbers(edges: list[list[float]]) -> Column:
+    def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            values = rows.flatten().to_numpy().reshape(-1, len(edges))
+            found = np.array(list(map(np.searchsorted, edges, values.T)), np.int32).T
+            yield pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(edges), found.ravel())
+
+    kind = "smallint" if max(map(len, edges)) < 2**15 else "int"
+    return F.arrow_udf(numbers, "array<int>")("values").cast(f"array<{kind}>")
 
 
 def _number(name: str) -> str:

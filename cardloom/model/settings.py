@@ -1,54 +1,29 @@
-"""Settings of the boosted trees, and their translation for MLlib."""
+"""Settings of the boosted trees."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressor
-
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How trees are grown and when boosting stops. The defaults are for a long, full run.
 
-    Each tree sees `row_share` of the rows, and each split `feature_share` of the inputs, cut into
-    at most `max_bins` bins. Boosting stops after `patience` rounds without a validation gain.
+    Each tree sees `row_share` of the rows, and each split `feature_share` of the inputs. Boosting
+    stops after `patience` rounds without a validation gain.
     """
 
     max_depth: int = 9
-    max_leaves: int | None = 111
+    max_leaves: int = 111
     min_leaf_rows: int = 149
     learning_rate: float = 0.005
     row_share: float = 0.7083
     feature_share: float = 0.7522
     max_rounds: int = 10_000
     patience: int = 200
-    max_bins: int = 32
     seed: int = 133
 
     def __post_init__(self) -> None:
-        if self.max_rounds < 1 or self.patience < 1:
-            raise ValueError("max_rounds and patience must be at least 1")
-
-    @property
-    def depth(self) -> int:
-        """The depth that keeps both limits. MLlib grows whole levels and cannot count leaves."""
-        if self.max_leaves is None:
-            return self.max_depth
-        return min(self.max_depth, self.max_leaves.bit_length() - 1)
-
-    def estimator(self, rounds: int) -> GBTRegressor:
-        """An MLlib estimator that fits `rounds` trees."""
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=rounds,
-            maxDepth=self.depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            # MLlib fits each tree to twice the residual, so half the step gives this rate.
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-        )
+        if min(self.max_rounds, self.patience, self.max_leaves) < 1:
+            raise ValueError("max_rounds, patience and max_leaves must be at least 1")
 
 
 # Few, shallow trees at a high rate: for trials and comparisons that should finish in seconds.

@@ -4,10 +4,11 @@ import logging
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardloom.model import boosting, cross_validation, reports
+from cardloom.model import boosting, cross_validation, inputs, reports, trees
 from cardloom.model.boosting import BoostedModel, LearningCurve
 from cardloom.model.fold_folder import FoldFolder
 from cardloom.model.inputs import MISSING, InputLayout, TrainingSet, feature_matrix
@@ -53,19 +54,74 @@ def test_missing_and_unseen_inputs_differ_from_all_real_ones(spark, training):
     found = feature_matrix(odd, training.layout, ["id", training.layout.missing_count()])
     assert [(row[1], list(row.features)) for row in found.orderBy("id").collect()] == [
         (1, [-1e12, 2, MISSING, 1]),
-        (1, [0, 0, MISSING, 1]),
+        (1, [1e-17, 0, MISSING, 1]),
     ]
 
 
 def test_a_categorical_input_may_be_entirely_missing(rows):
     blank = training_set(rows.withColumn("colour", F.lit(None).cast("string")))
-    model = boosting.train_gbt(blank.matrix, blank.layout, SETTINGS, rounds=1)
+    model = boosting.train_gbt(blank, replace(SETTINGS, max_rounds=1))
     assert model.split_counts()["colour"] == 0
 
 
-def test_the_leaf_limit_caps_the_depth():
-    assert TreeSettings().depth == 6
-    assert TreeSettings(max_leaves=None).depth == 9
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    """The label follows two numbers, of which one is tiny, and whether `rare` is missing."""
+    return spark.range(30_000).selectExpr(
+        "id",
+        "1 AS fold",
+        "pmod(xxhash64(id, 1), 1000) / 100 AS wide",
+        "pmod(xxhash64(id, 2), 1000) * 1e-15 AS tiny",
+        "if(id % 200 = 0, NULL, pmod(xxhash64(id, 3), 1000)) AS rare",
+        "sin(wide) + tiny * 3e12 + if(rare IS NULL, 100, 0) AS y",
+    )
+
+
+def fit_on(rows, settings):
+    return boosting.train_gbt(training_set(rows, ["wide", "tiny", "rare"]), settings)
+
+
+def test_the_model_does_not_depend_on_how_rows_are_spread(many_rows, monkeypatch):
+    settings, models = replace(SETTINGS, max_rounds=3), []
+    for rows_per_task, partitions in [(1_000_000, 1), (1000, 7)]:
+        monkeypatch.setattr(inputs, "_MIN_ROWS_PER_TASK", rows_per_task)
+        monkeypatch.setattr(boosting, "_NODES_PER_CHECKPOINT", rows_per_task // 50)
+        models.append(fit_on(many_rows.repartition(partitions), settings))
+    assert models[0] == models[1]
+
+
+def test_default_trees_go_deep_within_the_leaf_limit_and_at_the_rate(many_rows):
+    settings = TreeSettings(max_rounds=1, min_leaf_rows=40)
+    model = fit_on(many_rows.where("rare IS NOT NULL"), settings)
+    (leaves,) = map(trees.leaves, model.trees)
+    assert len(leaves) == 111
+    assert 6 < max(leaves).bit_length() - 1 <= 9
+    assert 1 < max(map(abs, leaves.values())) / 0.005 < 2.6
+    assert model.split_counts()["tiny"] > 0
+
+
+def test_rare_missing_values_get_a_split_of_their_own(many_rows):
+    settings = replace(SETTINGS, max_depth=1, max_rounds=1, learning_rate=1, feature_share=1)
+    model = fit_on(many_rows, settings)
+    scored = model.predict(feature_matrix(many_rows, model.layout, ["rare"]))
+    found = rows_of(scored.selectExpr("rare IS NULL", "round(prediction, -1)").distinct())
+    assert found == [(False, 0), (True, 100)]
+
+
+def test_pruning_keeps_the_splits_that_gain_most():
+    split = trees.Node(slot=0, threshold=0.5)
+    leaves = {number: trees.Node(value) for number, value in enumerate([0, 1, 5, 9], start=4)}
+    tree = {1: split, 2: split, 3: split} | leaves
+    pruned = trees.best_leaves(tree, {4: 30, 5: 10, 6: 10, 7: 10}, limit=3)
+    assert trees.leaves(pruned) == {2: 0.25, 6: 5, 7: 9}
+
+
+def test_rounding_noise_gets_no_bin():
+    exact = np.array([0, 0, 0.3, 0.3, 1, MISSING])
+    noisy = np.array([0, 1e-17, 0.3, 0.1 + 0.2, 1 - 1e-16, MISSING])
+    edges = inputs.bin_edges(exact, 32)
+    assert inputs.bin_edges(noisy, 32) == edges
+    assert np.searchsorted(edges, noisy).tolist() == [1, 1, 2, 2, 3, 0]
 
 
 def test_a_tie_is_no_gain():
@@ -75,13 +131,20 @@ def test_a_tie_is_no_gain():
     assert LearningCurve(errors[:4], errors[:4]).best_round == 2
 
 
-def test_early_stopping_extends_its_budget_and_keeps_the_best_round(training, caplog):
+def test_each_round_is_reported_before_the_next_and_fitted_once(training, caplog, monkeypatch):
+    def read_and_count(fitted):
+        reported_before.append(caplog.text.count("validation RMSE"))
+        return read_tree(fitted)
+
+    read_tree, reported_before = trees.read_tree, []
+    monkeypatch.setattr(trees, "read_tree", read_and_count)
     caplog.set_level(logging.INFO, "cardloom")
     settings = replace(SETTINGS, max_depth=1, learning_rate=0.9, patience=1, max_rounds=64)
     model, curve = cross_validation.fit_fold(training, 1, settings)
 
     assert 4 < len(curve.valid_rmse) == curve.best_round + 1 < 64
-    assert model.trees.getNumTrees == curve.best_round
+    assert reported_before == list(range(len(curve.valid_rmse)))
+    assert len(model.trees) == curve.best_round
     held_out = model.predict(training.matrix.where("fold = 1"))
     assert held_out.agg(reports.rmse()).first()[0] == pytest.approx(min(curve.valid_rmse))
     assert caplog.text.count("validation RMSE") == len(curve.valid_rmse)
@@ -117,7 +180,7 @@ def test_fold_scores_are_averaged_and_need_every_input(rows, validation):
 def test_importance_counts_every_inner_node(spark, validation):
     found = by_key(reports.fold_importance(spark, validation.models), "fold", "feature")
     for fold, model in validation.models.items():
-        inner_nodes = (model.trees.totalNumNodes - model.trees.getNumTrees) // 2
+        inner_nodes = sum(len(tree) // 2 for tree in model.trees)
         assert sum(found[fold, name].importance for name in INPUTS) == inner_nodes
         assert found[fold, "constant"][2:] == (0, inner_nodes)
 

@@ -50,7 +50,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
 def choose_join(lookup: DataFrame) -> LeftJoin:
     """Measure a stored lookup: broadcast it within the session's limit, and salt beyond it."""
-    fits = _size_in_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
+    fits = size_in_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
     return _broadcast_join if fits else salted_join
 
 
@@ -79,11 +79,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return salted.join(repeated.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 
-def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(lookup), list(keys), "left")
-
-
-def _size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of a stored table take."""
     row_bytes = F.lit(_FIXED_FIELD_BYTES * len(table.columns))
     for name, kind in table.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
@@ -91,6 +88,10 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.join(F.broadcast(lookup), list(keys), "left")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

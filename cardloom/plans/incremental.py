@@ -1,10 +1,12 @@
 """Stored features that take in late deliveries without reading history again.
 
-A delivery is the late rows that share a `received_at`. Each is committed under a label of its
-own, so applying it again changes nothing and a stopped job goes on where it was.
+A delivery is the late rows that share a `received_at`. The store lists it in the commit that
+takes it in, so applying it again changes nothing and a stopped job goes on where it was.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +14,19 @@ from pyspark.sql import functions as F
 from cardloom.operators import two_level
 from cardloom.operators.aggregation import group_size
 from cardloom.operators.cleaning import drop_missing
+from cardloom.operators.joins import size_in_bytes
+from cardloom.operators.stacking import literal_table, union_all
 from cardloom.operators.summaries import Summary
-from cardloom.plans.presets import MONTHLY_MEASURES
+from cardloom.plans.presets import MONTHLY_MEASURES, ROW_COUNT
 from cardloom.plans.purchases import approved, imputed
-from cardloom.plans.spending import ROW_COUNT
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.store import Commit, Store
+from cardloom.workspace import checkpoint
 
-HISTORY_LABEL = "history"
+# A delivery's distinct rows are looked up in pieces of about this size, each of them broadcast.
+PROBE_BYTES = 64 << 20
 
+DELIVERIES_TABLE = "deliveries"
 CARDS_TABLE = "cards"
 MERCHANTS_TABLE = "merchants"
 MONTHS_TABLE = "months"
@@ -33,13 +39,48 @@ def merge_summaries(commit: Commit, name: str, summary: Summary, fresh: DataFram
     commit.upsert(name, fresh, summary.keys)
 
 
+def append_unseen(commit: Commit, name: str, rows: DataFrame) -> DataFrame:
+    """Add those of the distinct `rows` that a stored table does not have yet, and return them."""
+    if commit.has_table(name):
+        rows = checkpoint(rows)
+        # Each piece is stored before the next begins, so only one broadcast is alive at a time.
+        seen = union_all(map(checkpoint, stored_matches(commit.read(name), rows)))
+        rows = rows.subtract(seen)
+    return commit.append(name, rows)
+
+
+def stored_matches(stored: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    """The rows of a large `stored` table that are among `rows`, found without shuffling it.
+
+    `rows` is measured and cut by hash into pieces of `PROBE_BYTES`. Each costs one scan.
+    """
+    pieces = max(math.ceil(size_in_bytes(rows) / PROBE_BYTES), 1)
+    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces))
+    # Inside a struct, null is a join key like any other.
+    whole = F.struct(*rows.columns).alias("row")
+    return [
+        stored.where(piece == number)
+        .select(whole)
+        .join(F.broadcast(rows.where(piece == number).select(whole)), "row", "left_semi")
+        .select("row.*")
+        for number in range(pieces)
+    ]
+
+
 def pending_deliveries(late: DataFrame, store: Store) -> list[str]:
     """The labels of the deliveries that the store has not taken in yet, oldest first."""
-    applied = store.labels()
-    if HISTORY_LABEL not in applied:
+    if not store.has_table(DELIVERIES_TABLE):
         raise ValueError(f"history has not been loaded into {store.folder}")
     delivered = late.select("received_at").distinct().select(F.col("received_at").cast("string"))
-    return sorted({row[0] for row in delivered.collect()}.difference(applied))
+    return sorted(row[0] for row in delivered.subtract(store.read(DELIVERIES_TABLE)).collect())
+
+
+@contextmanager
+def _taking_in(store: Store, labels: Sequence[str]) -> Iterator[Commit]:
+    with store.commit() as commit:
+        listed = literal_table(store.spark, list(zip(labels)), "received_at string")
+        commit.append(DELIVERIES_TABLE, listed.coalesce(1))
+        yield commit
 
 
 def _delivered_in(labels: Sequence[str]) -> Column:
@@ -70,14 +111,14 @@ class CardFeatureTable:
 
     def load_history(self, history: DataFrame) -> None:
         """Write the table from history, unless that has been done."""
-        if HISTORY_LABEL not in self.store.labels():
+        if not self.store.has_table(DELIVERIES_TABLE):
             undelivered = history.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-            self._take_in(undelivered, HISTORY_LABEL)
+            self._take_in(undelivered, [])
 
     def apply_deliveries(self, late: DataFrame) -> None:
         """Update the cards that each new delivery touches and insert unseen ones, oldest first."""
         for label in pending_deliveries(late, self.store):
-            self._take_in(late.where(_delivered_in([label])), label)
+            self._take_in(late.where(_delivered_in([label])), [label])
 
     def read(self) -> DataFrame:
         """The features as of the last complete delivery."""
@@ -97,14 +138,11 @@ class CardFeatureTable:
             )
         )
 
-    def _take_in(self, log: DataFrame, label: str) -> None:
+    def _take_in(self, log: DataFrame, labels: Sequence[str]) -> None:
         rows = drop_missing(imputed(approved(log)), [CARD_KEY])
         visits = rows.select(CARD_KEY, "merchant_id").distinct()
-        with self.store.commit(label) as commit:
-            if commit.has_table(MERCHANTS_TABLE):
-                seen = commit.read(MERCHANTS_TABLE, only=visits)
-                visits = visits.join(seen, visits.columns, "left_anti")
-            first_visits = commit.append(MERCHANTS_TABLE, visits)
+        with _taking_in(self.store, labels) as commit:
+            first_visits = append_unseen(commit, MERCHANTS_TABLE, visits)
             fresh = (
                 self._SUMMARY.of(rows)
                 .join(group_size(first_visits, [CARD_KEY], "merchants_size"), CARD_KEY, "left")
@@ -123,8 +161,8 @@ class MonthlyStatsTable:
 
     def load_history(self, history: DataFrame) -> None:
         """Write the table from history, unless that has been done."""
-        if HISTORY_LABEL not in self.store.labels():
-            self._take_in(history, [HISTORY_LABEL])
+        if not self.store.has_table(DELIVERIES_TABLE):
+            self._take_in(history, [])
 
     def apply_deliveries(self, late: DataFrame) -> None:
         """Merge all new deliveries at once, revising the months that they touch."""
@@ -140,6 +178,6 @@ class MonthlyStatsTable:
         return two_level.period_profile(self.read(), CARD_KEY)
 
     def _take_in(self, log: DataFrame, labels: Sequence[str]) -> None:
-        with self.store.commit(*labels) as commit:
+        with _taking_in(self.store, labels) as commit:
             fresh = self._SUMMARY.of(approved(log))
             merge_summaries(commit, MONTHS_TABLE, self._SUMMARY, fresh)

@@ -25,6 +25,9 @@ USUAL_CODES = {
     "year": range(2000, 2064),
 }
 
+# The column that counts the purchases of a group.
+ROW_COUNT = "transactions_count"
+
 # Purchase columns that are summarized per month.
 MONTHLY_MEASURES = ("purchase_amount", "installments")
 

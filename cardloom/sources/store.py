@@ -1,14 +1,15 @@
-"""Parquet tables that change together, all or nothing, and at most once per label.
+"""Parquet tables that change together, all or nothing.
 
 Incremental jobs need this much and plain Parquet folders lack it. Each commit writes its rows
 into new folders and then publishes a small JSON file that lists the current folders of every
 table. Readers trust only that file, so a stopped job leaves the last complete state readable.
-A store has one writer at a time.
+Small folders are merged as they pile up, which keeps that file short. A store has one writer at a
+time.
 """
 
 import copy
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -19,8 +20,8 @@ from pyspark.sql.types import StructType
 from cardloom import filesystem
 from cardloom.operators.stacking import union_all
 
-# The changes of a keyed table are folded together once it has more folders than this.
-MAX_KEYED_FOLDERS = 8
+# The newest folders of a table are merged once it has more than this.
+MAX_FOLDERS = 8
 
 _COMMITS = "_commits"
 
@@ -59,7 +60,6 @@ class _State:
     """The content of one commit file."""
 
     number: int = 0
-    labels: list[str] = field(default_factory=list)
     tables: dict[str, _Table] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
 
@@ -76,10 +76,6 @@ class Store:
         self._last_seen = len(filesystem.list_names(spark, filesystem.join(folder, _COMMITS)))
         self._written_here: set[str] = set()
 
-    def labels(self) -> list[str]:
-        """The labels of all commits, oldest first."""
-        return self._state().labels
-
     def has_table(self, name: str) -> bool:
         """Whether any commit has written the table."""
         return name in self._state().tables
@@ -96,17 +92,11 @@ class Store:
         return tables[name].read(self.spark, self.folder)
 
     @contextmanager
-    def commit(self, *labels: str) -> Iterator["Commit"]:
-        """Collect changes, and publish them together if the block ends without an error.
-
-        The labels name the inputs that the changes come from. None may be committed twice.
-        """
+    def commit(self) -> Iterator["Commit"]:
+        """Collect changes, and publish them together if the block ends without an error."""
         before = self._state()
-        if repeated := sorted(set(labels) & set(before.labels)):
-            raise ValueError(f"already committed in {self.folder}: {', '.join(repeated)}")
         after = copy.deepcopy(before)
         after.number += 1
-        after.labels += labels
         commit = Commit(self.spark, self.folder, after)
         yield commit
         filesystem.write_json(self.spark, self._commit_path(after.number), asdict(after))
@@ -137,6 +127,7 @@ class Commit:
 
     def __init__(self, spark: SparkSession, root: str, state: _State) -> None:
         self.written: set[str] = set()
+        self._added: dict[str, _Table] = {}
         self._spark = spark
         self._root = root
         self._state = state
@@ -158,7 +149,27 @@ class Commit:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        return self._add(name, rows, keys=[])
+        self._add(name, _Table(rows.schema.jsonValue(), [], [self._write(name, rows)]))
+        return self.added(name)
+
+    def append_each(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Add each row to the table that its column `by` names, in one pass over the rows.
+
+        `columns` lists the tables, and the columns that each of them has.
+        """
+        parent = f"_parts/{uuid.uuid4().hex}"
+        rows.write.partitionBy(by).parquet(filesystem.join(self._root, parent))
+        for name, own in columns.items():
+            folder, table = f"{parent}/{by}={name}", rows.select(*own)
+            if filesystem.exists(self._spark, filesystem.join(self._root, folder)):
+                self.written.add(folder)
+            else:
+                folder = self._write(name, table.limit(0))
+            self._add(name, _Table(table.schema.jsonValue(), [], [folder]))
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that were last written to a table in this commit."""
+        return self._added[name].read(self._spark, self._root)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
@@ -167,25 +178,29 @@ class Commit:
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Update or insert one row per key. Only these rows are written, not the whole table."""
-        stored = self._add(name, rows, list(keys))
-        if len(self._state.tables[name].folders) > MAX_KEYED_FOLDERS:
-            self._fold_changes(name)
-        return stored
+        self._add(name, _Table(rows.schema.jsonValue(), list(keys), [self._write(name, rows)]))
+        return self.added(name)
 
-    def _add(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        added = _Table(rows.schema.jsonValue(), keys, [self._write(name, rows)])
+    def _add(self, name: str, added: _Table) -> None:
         earlier = self._state.tables[name].folders if name in self._state.tables else []
+        self._added[name] = added
         self._state.tables[name] = replace(added, folders=earlier + added.folders)
-        return added.read(self._spark, self._root)
+        if len(earlier) >= MAX_FOLDERS:
+            self._merge_newest(name)
+
+    def _merge_newest(self, name: str) -> None:
+        """Merge a table's folders, sparing old ones that are larger than all that follow them.
 
-    def _fold_changes(self, name: str) -> None:
-        """Merge a table's folders, sparing the oldest while it is larger than all its changes."""
+        A row is thus rewritten only about as often as the table doubles.
+        """
         table = self._state.tables[name]
-        oldest, *changes = (
+        sizes = [
             filesystem.size_in_bytes(self._spark, filesystem.join(self._root, folder))
             for folder in table.folders
-        )
-        spared = 1 if oldest > sum(changes) else 0
+        ]
+        spared = 0
+        while spared < len(sizes) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
         rows = replace(table, folders=table.folders[spared:]).read(self._spark, self._root)
         table.folders[spared:] = [self._write(name, rows)]
 

@@ -15,6 +15,8 @@ from cardloom.sources.store import Commit, Store
 # A stream's progress lies inside its output folder, so that neither is used without the other.
 PROGRESS_FOLDER = "_progress"
 
+LAST_BATCH = "last_batch"
+
 
 def read_deliveries(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
@@ -27,12 +29,12 @@ def commit_batches(
     """Make one commit of each batch. A batch that Spark runs again after a crash adds nothing."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if label in store.labels():
+        if batch_id <= int(store.note(LAST_BATCH) or -1):
             # The rows are stored, but Spark's own state only advances if they are computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as commit:
+        with store.commit() as commit:
+            commit.note(LAST_BATCH, str(batch_id))
             apply(batch, commit)
 
     progress = filesystem.join(store.folder, PROGRESS_FOLDER)

@@ -36,6 +36,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as compressed Parquet: for large tables, or those read in parts."""
+    spark = table.sparkSession
+    path = new_work_folder(spark, purpose)
+    table.write.parquet(path, compression="zstd")
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute `table` once, into the shared folder, and cut its lineage."""
     shared_folder(table.sparkSession)

@@ -1,6 +1,8 @@
 """Helpers for building small tables and reading results."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -57,6 +59,18 @@ def by_key(result, *keys):
     return found
 
 
+def explained(result, mode="formatted"):
+    """The plan of a result, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
+def nodes(result, name):
+    """How many nodes of a kind the plan of a result has."""
+    return len(re.findall(rf"^\(\d+\) {name}\b", explained(result), re.MULTILINE))
+
+
 def files_in(folder):
     """Every file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -70,11 +84,14 @@ def csv_headers(folder):
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

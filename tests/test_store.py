@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from cardloom.operators.stacking import union_all
+from cardloom.plans import incremental
 from cardloom.plans.incremental import CardFeatureTable, MonthlyStatsTable
 from cardloom.sources import store as stores
 from cardloom.sources.store import Commit, Store
-from tests.support import by_key, files_in, log, rows_of, table
+from tests.support import by_key, files_in, log, nodes, rows_of, table
 
 FIRST, SECOND = datetime(2018, 3, 11, 2, 30), datetime(2018, 3, 18, 6, 0, 0, 500)
 
@@ -18,10 +20,10 @@ def pairs(spark, *rows):
 
 
 def test_a_failed_commit_leaves_no_trace(spark, store):
-    with store.commit("first") as commit:
+    with store.commit() as commit:
         commit.append("a", pairs(spark, (1, "old")))
         commit.note("mood", "calm")
-    with pytest.raises(InterruptedError), store.commit("second") as commit:
+    with pytest.raises(InterruptedError), store.commit() as commit:
         commit.replace("a", pairs(spark, (2, "new")))
         commit.append("b", pairs(spark, (2, "new")))
         commit.note("mood", "rushed")
@@ -30,18 +32,30 @@ def test_a_failed_commit_leaves_no_trace(spark, store):
     reopened = Store(spark, store.folder)
     assert rows_of(reopened.read("a")) == [(1, "old")]
     assert not reopened.has_table("b")
-    assert (reopened.labels(), reopened.note("mood")) == (["first"], "calm")
+    assert reopened.note("mood") == "calm"
 
 
-def test_a_label_is_committed_once(store):
-    with store.commit("a", "b"):
-        pass
-    with pytest.raises(ValueError, match="already committed .*: b"), store.commit("b", "c"):
-        pass
+def test_the_commit_file_stays_small(spark, store):
+    for batch in range(100):
+        with store.commit() as commit:
+            commit.append("t", spark.range(batch, batch + 1, numPartitions=1))
+    assert rows_of(store.read("t")) == list(zip(range(100)))
+    assert max(path.stat().st_size for path in Path(store.folder).rglob("*.json")) < 1000
+    assert len(list(Path(store.folder, "t").iterdir())) <= 2 * stores.MAX_FOLDERS
+
+
+def test_a_delivery_of_any_size_shuffles_no_stored_pair(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(incremental, "PROBE_BYTES", 1000)
+    known = pairs(spark, (None, "a"), *((key, "a") for key in range(0, 1000, 2)))
+    delivered = pairs(spark, (None, "a"), (0, "b"), *((key, "a") for key in range(90)))
+    pieces = incremental.stored_matches(known, delivered)
+    assert len(pieces) > 2
+    assert not any(nodes(piece, "Exchange") for piece in pieces)
+    assert rows_of(union_all(pieces)) == [*((key, "a") for key in range(0, 90, 2)), (None, "a")]
 
 
 def test_upserts_are_folded_without_rewriting_a_large_table(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_KEYED_FOLDERS", 2)
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 2)
     with Store(spark, store.folder).commit() as commit:
         commit.upsert("t", pairs(spark, *((key, f"old {key}") for key in range(3000))), ["key"])
     first_run = files_in(Path(store.folder, "t"))

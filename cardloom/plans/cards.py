@@ -13,13 +13,12 @@ from cardloom.operators.folds import stratified_kfold
 from cardloom.operators.joins import merge_features
 from cardloom.operators.stacking import union_labelled
 from cardloom.plans.presets import AS_OF, FOLD_SEED, FOLDS, OUTLIER_BELOW
-from cardloom.schemas import CARD_KEY, LABEL
+from cardloom.schemas import CARD_KEY, CARD_SET, LABEL
 from cardloom.sources.feature_folder import repeated_keys, scan_feature_dir
 
 logger = logging.getLogger(__name__)
 
 ACTIVATION = "first_active_month"
-CARD_SET = "card_set"
 OUTLIERS = "outliers"
 
 # In CSV feature tables, card ids are text even where they look like numbers.
@@ -62,6 +61,11 @@ def both_sets(train: DataFrame, test: DataFrame) -> DataFrame:
     return union_labelled({"train": train, "test": test}, CARD_SET)
 
 
+def as_set(cards: DataFrame, name: str) -> DataFrame:
+    """The `train` or the `test` cards alone, with their `card_set`."""
+    return union_labelled({name: cards}, CARD_SET)
+
+
 def only_set(cards: DataFrame, name: str) -> DataFrame:
     """The `train` or the `test` part of a table of both sets."""
     return cards.where(F.col(CARD_SET) == name)
@@ -96,8 +100,12 @@ def load_cards(
 def merge_feature_folder(
     cards: DataFrame, folder: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Attach every table of a feature folder. A card listed twice gets two rows, and is logged."""
-    tables = scan_feature_dir(cards.sparkSession, folder, {**KEY_TYPE, **(types or {})})
+    """Attach every table of a feature folder.
+
+    Faulty CSV records are skipped, and a card that is listed twice gets two rows. Both are logged.
+    """
+    declared = {**KEY_TYPE, **(types or {})}
+    tables = scan_feature_dir(cards.sparkSession, folder, declared, skip_faulty=True)
     repeats = repeated_keys(tables, CARD_KEY).groupBy("feature_table")
     for table, count, example in repeats.agg(F.count("*"), F.min(CARD_KEY)).collect():
         logger.warning("%s lists %d cards more than once, such as %s", table, count, example)

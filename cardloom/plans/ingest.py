@@ -2,22 +2,37 @@
 
 `transactions` holds the accepted rows, `quarantine` the rejected lines with their reasons, and
 `ledger` the counts of each file. All three change in one commit, so a file is either loaded
-wholly or not at all.
+wholly or not at all. For files from a folder, a fourth table lists their paths, sizes and times.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup_join
+from cardloom.operators.stacking import union_all, union_labelled
 from cardloom.schemas import TRANSACTIONS
-from cardloom.sources.csv_files import ACCEPTED, EMPTY, REJECTED, parse_lines
+from cardloom.sources.csv_files import (
+    ACCEPTED,
+    EMPTY,
+    REJECTED,
+    list_files,
+    parse_lines,
+    read_lines,
+)
 from cardloom.sources.store import Commit, Store
 from cardloom.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 ACCEPTED_TABLE = "transactions"
 QUARANTINE_TABLE = "quarantine"
 LEDGER_TABLE = "ledger"
+FILES_TABLE = "files"
 
+_NO_RECORD_TABLE = "headers_and_empty_lines"
+_FAULT = ("line_no", "reason", "line_text")
 _COUNTED = (ACCEPTED, REJECTED, EMPTY)
 
 
@@ -27,8 +42,25 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == REJECTED).drop("status", "record")
 
 
+def ingest_folder(path: str, store: Store) -> None:
+    """Load the files at or below `path` that the store does not have. The others are not opened.
+
+    A file is known by its full path, size and time of modification.
+    """
+    found = checkpoint(list_files(store.spark, path))
+    new = found
+    if store.has_table(FILES_TABLE):
+        new = checkpoint(found.subtract(store.read(FILES_TABLE)))
+    paths = [row.file_path for row in new.select("file_path").collect()]
+    logger.info("loading %d files; %d are loaded already", len(paths), found.count() - len(paths))
+    if paths or not store.has_table(LEDGER_TABLE):
+        with store.commit() as commit:
+            commit.append(FILES_TABLE, new)
+            load_lines(read_lines(store.spark, path, paths), commit)
+
+
 def ingest_files(lines: DataFrame, store: Store) -> None:
-    """Load the headed lines of all files whose names are not in the store's ledger yet."""
+    """Load a table of headed lines, in which a name identifies a file, but for the files loaded."""
     if store.has_table(LEDGER_TABLE):
         loaded = ledger(store).select("file_name", F.lit(True).alias("_loaded"))
         marked = lookup_join(lines, loaded, ["file_name"])
@@ -40,23 +72,34 @@ def ingest_files(lines: DataFrame, store: Store) -> None:
 
 
 def load_lines(lines: DataFrame, commit: Commit) -> None:
-    """Parse headed lines once, and append the outcome to the three tables."""
+    """Parse headed lines and write them once, each to its table. Then count what was written."""
     status = F.col("status")
-    parsed = checkpoint(
-        parse_lines(lines, TRANSACTIONS).select(
-            "file_name",
-            "status",
-            F.when(status == ACCEPTED, F.col("record")).alias("record"),
-            F.when(status == REJECTED, F.struct("line_no", "reason", "line_text")).alias("fault"),
-        )
+    tables = {
+        ACCEPTED_TABLE: ["file_name", *TRANSACTIONS.names],
+        QUARANTINE_TABLE: ["file_name", *_FAULT],
+        _NO_RECORD_TABLE: ["file_name", "status"],
+    }
+    destination = (
+        F.when(status == ACCEPTED, ACCEPTED_TABLE)
+        .when(status == REJECTED, QUARANTINE_TABLE)
+        .otherwise(_NO_RECORD_TABLE)
     )
-    counts = parsed.groupBy("file_name").agg(
+    parsed = parse_lines(lines, TRANSACTIONS).select(
+        destination.alias("table"),
+        "file_name",
+        "status",
+        "record.*",
+        *(F.when(status == REJECTED, F.col(name)).alias(name) for name in _FAULT),
+    )
+    commit.append_each(parsed, "table", tables)
+
+    records = {ACCEPTED: commit.added(ACCEPTED_TABLE), REJECTED: commit.added(QUARANTINE_TABLE)}
+    written = union_all([union_labelled(records, "status"), commit.added(_NO_RECORD_TABLE)])
+    counts = written.groupBy("file_name").agg(
         *(F.count_if(status == kind).alias(f"{kind}_count") for kind in _COUNTED),
-        F.min("record.purchase_date").alias("purchase_date_min"),
-        F.max("record.purchase_date").alias("purchase_date_max"),
+        F.min("purchase_date").alias("purchase_date_min"),
+        F.max("purchase_date").alias("purchase_date_max"),
     )
-    commit.append(ACCEPTED_TABLE, parsed.where(status == ACCEPTED).select("file_name", "record.*"))
-    commit.append(QUARANTINE_TABLE, parsed.where(status == REJECTED).select("file_name", "fault.*"))
     commit.append(LEDGER_TABLE, counts)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardloom.concurrency import run_each
 from cardloom.operators.profiling import non_null_counts
 from cardloom.operators.stacking import union_labelled
-from cardloom.plans import cards, ingest, spending, training
+from cardloom.plans import cards, csv_import, ingest, spending, training
 from cardloom.schemas import CARD_KEY, PREDICTIONS
 from cardloom.sources import csv_files, feature_folder
 from cardloom.sources.store import Store
@@ -54,6 +54,16 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred
 
 
+def import_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the purchase and feature files without a schema, and account for their records."""
+    inputs = InputFolder(spark, data_dir)
+    tables = {name: inputs.parquet(name) for name in ("transaction_csv_lines", "feature_csv_lines")}
+    lines = csv_files.attach_headers(union_labelled(tables, "source"), ["source", "file_name"])
+    report = csv_import.import_records(lines, new_work_folder(spark, "imported"))
+    counts = report.drop("header", "first_faulty_line", "table")
+    return counts.withColumnRenamed("source", "source_table")
+
+
 def load_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test cards with activation dates, ages and the outlier flag."""
     inputs = InputFolder(spark, data_dir)
@@ -75,7 +85,8 @@ def merge_feature_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_feature_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and columns found in the folder of supplied features, and how filled they are."""
-    tables = feature_folder.scan_feature_dir(spark, _supplied_folder(InputFolder(spark, data_dir)))
+    folder = _supplied_folder(InputFolder(spark, data_dir))
+    tables = feature_folder.scan_feature_dir(spark, folder, skip_faulty=True)
     counts = {name: non_null_counts(table) for name, table in tables.items()}
     return union_labelled(counts, "feature_table")
 

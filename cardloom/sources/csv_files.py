@@ -2,10 +2,11 @@
 
 Spark's CSV reader applies one column order to all files, and cannot say which line failed or
 why. Here files become *headed lines*, rows of `file_name`, `line_no`, `line_text` and `header`,
-whether they come from a folder or from a table of lines. A large file is read by many tasks, so
-no record may span lines.
+whether they come from a folder or from a table of lines. A large file is read by many tasks.
+Records that span lines are put together afterwards, by `join_quoted_breaks`.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -16,42 +17,57 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from cardloom.functions import parsing
 from cardloom.functions.names import quoted
 from cardloom.operators.joins import lookup_join
+from cardloom.operators.ranking import with_position
+from cardloom.workspace import checkpoint, stored
+
+logger = logging.getLogger(__name__)
 
 HEADER, EMPTY, REJECTED, ACCEPTED = "header", "empty", "rejected", "accepted"
 WRONG_FIELD_COUNT = "field_count"
 NOT_A_NUMBER = "NaN"
 
+# A quote that stays open for more lines than this counts as never closed.
+MAX_RECORD_LINES = 10_000
+
 # From narrow to wide: a column takes the widest type that any of its values needs.
 INFERRED_TYPES = ["bigint", "double", "string"]
 
 
 def attach_headers(lines: DataFrame, file_key: Sequence[str] = ("file_name",)) -> DataFrame:
-    """Turn a table of numbered lines into headed lines. `file_key` identifies a file."""
+    """Turn a table of numbered lines into headed lines. `file_key` identifies a file.
+
+    A file without a line 1 is an error.
+    """
     headers = lines.where(F.col("line_no") == 1).select(*file_key, _header(F.col("line_text")))
-    return lookup_join(lines, headers, file_key)
+    problem = F.raise_error(F.concat_ws(" ", F.lit("there is no header line in"), *file_key))
+    return lookup_join(lines, headers, file_key).withColumn("header", F.coalesce("header", problem))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """The lines of a text scan or stream, with the file and block that each was read from.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path`, `file_size` and `modified_at` of the files at or below `path`, unopened."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
 
-    Pieces in a folder `file_name=NAME`, as `lay_out_files` writes them, keep that name.
-    """
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of a text scan or stream, with the file and block that each was read from."""
     return text.select(
-        "file_name" if "file_name" in text.columns else own_name.alias("file_name"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.col("value").alias("line_text"),
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
     )
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
-    """Turn the output of `with_origin` into headed lines, without shuffling the text.
+    """Turn the output of `with_origin` into headed lines that also have their `file_path`.
 
-    The lines of a block get consecutive ids, so one offset per block gives their numbers.
+    The lines of a block get consecutive ids, so one offset per block gives their numbers, and the
+    text is not shuffled. Spark cuts files into blocks anew for each scan, by the cores that it has
+    just then. So there is only one scan, which is stored.
     """
     block = ["file_path", "file_block_start"]
-    rows = blocks.withColumn("_id", F.monotonically_increasing_id())
+    rows = stored(blocks.withColumn("_id", F.monotonically_increasing_id()), "lines")
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
     offsets = (
@@ -59,16 +75,64 @@ def number_lines(blocks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min(F.struct("_id", "line_text")).alias("top"))
         .withColumn("header_text", F.first("top.line_text").over(so_far))
         .withColumn("_offset", lines_before + 1 - F.col("top._id"))
-        .select(*block, "_offset", _header(F.col("header_text")))
+        .select(*block, "_offset", _file_name(), _header(F.col("header_text")))
     )
+    line_no = (F.col("_id") + F.col("_offset")).alias("line_no")
     return lookup_join(rows, offsets, block).select(
-        "file_name", (F.col("_id") + F.col("_offset")).alias("line_no"), "line_text", "header"
+        "file_name", line_no, "line_text", "header", "file_path"
+    )
+
+
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The headed lines of a CSV file, or of all files below a folder.
+
+    With `only`, some paths of `list_files`, no other file is opened.
+    """
+    text = spark.read.text(path, recursiveFileLookup=True)
+    if only is not None:
+        text = text.where(F.col("_metadata.file_path").isin(*only))
+    return number_lines(with_origin(text))
+
+
+def has_open_quote() -> Column:
+    """Whether a line or record ends inside double quotes."""
+    line = F.col("line_text")
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Turn the result of `read_lines` into records, each numbered by its first line.
+
+    A line break inside quotes stays in its field, as a line feed. In a file, the lines with an odd
+    number of quotes take turns at opening and closing. One that is not closed stays as it is, and
+    `has_open_quote`.
+    """
+    odd = checkpoint(lines.where(has_open_quote()).select("file_path", "line_no"))
+    if odd.isEmpty():
+        return lines
+    first, last = F.col("_first"), F.col("_last")
+    continued = (
+        with_position(odd, ["line_no"], "_turn", within=["file_path"])
+        .groupBy("file_path", F.ceil(F.col("_turn") / 2))
+        .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+        .where((first < last) & (last - first < MAX_RECORD_LINES))
+        .select("file_path", "_first", F.explode(F.sequence(first, last)).alias("line_no"))
     )
+    marked = lines.drop("header").join(checkpoint(continued), ["file_path", "line_no"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    joined = (
+        marked.where(first.isNotNull())
+        .groupBy("file_name", "file_path", "_first")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+        .withColumnRenamed("_first", "line_no")
+    )
+    records = marked.where(first.isNull()).drop("_first").unionByName(joined)
+    return attach_headers(stored(records, "records"), ["file_path"]).select(lines.columns)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The headed lines of a CSV file, or of all files in a folder."""
-    return number_lines(with_origin(spark.read.text(path)))
+def field_count() -> Column:
+    """The number of fields in a line or record."""
+    return F.size(parsing.csv_fields(F.col("line_text")))
 
 
 def lay_out_files(
@@ -127,6 +191,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def padded(records: DataFrame) -> DataFrame:
+    """Headed lines with empty fields added to those that are shorter than their header."""
+    line, lacking = F.col("line_text"), F.size("header") - field_count()
+    whole = F.when(line != "", F.concat(line, F.repeat(F.lit(","), lacking))).otherwise(line)
+    return records.withColumn("line_text", _evaluated_once(whole))
+
+
 def infer_csv_schema(lines: DataFrame, table_key: Sequence[str] = ()) -> DataFrame:
     """Per table and column of headed lines: position, `inferred_type`, rows and missing fields.
 
@@ -160,15 +231,17 @@ def infer_csv_schema(lines: DataFrame, table_key: Sequence[str] = ()) -> DataFra
     )
 
 
-def typed_rows(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The rows of one table's headed lines, with the columns and types of `types`.
+def typed_rows(
+    lines: DataFrame, types: Mapping[str, str], keep: Sequence[Column] = ()
+) -> DataFrame:
+    """The rows of one table's headed lines: the columns `keep`, and those of `types`.
 
     Lines with the wrong field count are skipped; a value that is not of its type is null.
     """
     schema = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    values = [_step_names(index)[-1] for index in range(len(schema))]
-    return _with_values(data, schema).where(_fits_header()).select(*values).toDF(*schema.names)
+    values = [F.col(_step_names(index)[-1]).alias(name) for index, name in enumerate(types)]
+    return _with_values(data, schema).where(_fits_header()).select(*keep, *values)
 
 
 def typed_tables(lines: DataFrame, inferred: DataFrame, table_key: str) -> dict[str, DataFrame]:
@@ -179,12 +252,44 @@ def typed_tables(lines: DataFrame, inferred: DataFrame, table_key: str) -> dict[
     return {name: typed_rows(lines.where(F.col(table_key) == name), types[name]) for name in types}
 
 
-def scan_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read CSV that comes without a schema. Columns not named in `types` have theirs inferred."""
-    lines, declared = read_lines(spark, path), types or {}
-    columns = _in_column_order(infer_csv_schema(lines))
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    skip_faulty: bool = False,
+) -> DataFrame:
+    """Read CSV that comes without a schema. Columns not named in `types` have theirs inferred.
+
+    Short records are padded with missing values. One with too many fields, or with an unclosed
+    quote, is an error. With `skip_faulty`, all three kinds are left out instead, and counted in a
+    warning.
+    """
+    records, declared = join_quoted_breaks(read_lines(spark, path)), types or {}
+    surplus = field_count() - F.size("header")
+    misfits = (F.col("line_text") != "") & (surplus != 0 if skip_faulty else surplus > 0)
+    first = F.min(F.struct("file_path", "line_no"))
+    count, place = records.where(misfits | has_open_quote()).agg(F.count("*"), first).first()
+    if count:
+        problem = f"{count} faulty records, the first at line {place.line_no} of {place.file_path}"
+        if not skip_faulty:
+            raise ValueError(problem)
+        logger.warning("skipping %s", problem)
+    records = records.where(~has_open_quote()) if skip_faulty else padded(records)
+    columns = _in_column_order(infer_csv_schema(records))
     return typed_rows(
-        lines, {c.column_name: declared.get(c.column_name, c.inferred_type) for c in columns}
+        records, {c.column_name: declared.get(c.column_name, c.inferred_type) for c in columns}
+    )
+
+
+def _file_name() -> Column:
+    """The last part of `file_path`, or for pieces in a folder `file_name=NAME` that name."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    folder = F.nullif(F.regexp_extract("file_path", "/file_name=([^/]+)/", 1), F.lit(""))
+    return decoded(F.coalesce(decoded(folder), F.substring_index("file_path", "/", -1))).alias(
+        "file_name"
     )
 
 

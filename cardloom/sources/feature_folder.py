@@ -17,6 +17,7 @@ from cardloom import filesystem
 from cardloom.concurrency import run_each
 from cardloom.operators.aggregation import group_size
 from cardloom.operators.stacking import literal_table, union_labelled
+from cardloom.schemas import CARD_SET
 from cardloom.sources.csv_files import scan_csv
 from cardloom.sources.tables import holds_parquet, write_table
 
@@ -92,7 +93,7 @@ class FeatureBuild:
         rows = []
         for name, run_no in self.finished().items():
             table = _read(self.spark, filesystem.join(self.folder, name))
-            rows.append((name, run_no, len(table.columns) - 1, table.count()))
+            rows.append((name, run_no, len(table.drop(CARD_SET).columns) - 1, table.count()))
         schema = "table_name string, built_in_run bigint, feature_count bigint, row_count bigint"
         return literal_table(self.spark, rows, schema)
 
@@ -115,9 +116,12 @@ def write_feature_tables(
 
 
 def scan_feature_dir(
-    spark: SparkSession, folder: str, types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    types: Mapping[str, str] | None = None,
+    skip_faulty: bool = False,
 ) -> dict[str, DataFrame]:
-    """Every table in a feature folder, in order of name. `types` fixes types of CSV columns."""
+    """Every table in a feature folder, in order of name. The options are those of `scan_csv`."""
     build = FeatureBuild.latest(spark, folder)
     if build and (unfinished := build.unfinished()):
         raise ValueError(f"unfinished feature tables in {folder}: {', '.join(unfinished)}")
@@ -132,7 +136,7 @@ def scan_feature_dir(
     if len(set(names)) < len(names):
         raise ValueError(f"a table is stored twice in {folder}: {', '.join(entries)}")
     paths = [filesystem.join(folder, entry) for entry in entries]
-    tables = run_each(spark, lambda path: _read(spark, path, types), paths)
+    tables = run_each(spark, lambda path: _read(spark, path, types, skip_faulty), paths)
     return dict(zip(names, tables, strict=True))
 
 
@@ -142,8 +146,15 @@ def repeated_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return group_size(keys, keys.columns, "row_count").where(F.col("row_count") > 1)
 
 
-def _read(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    return spark.read.parquet(path) if holds_parquet(spark, path) else scan_csv(spark, path, types)
+def _read(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    skip_faulty: bool = False,
+) -> DataFrame:
+    if holds_parquet(spark, path):
+        return spark.read.parquet(path)
+    return scan_csv(spark, path, types, skip_faulty)
 
 
 def _table_name(entry: str) -> str:

@@ -1,6 +1,7 @@
 """Reading and writing files. All CSV content here is made up, some of it corrupted on purpose."""
 
 import logging
+import os
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardloom import schemas
 from cardloom.operators.cleaning import nans_to_nulls
-from cardloom.plans import audits, cards, ingest
+from cardloom.plans import audits, cards, csv_import, ingest
 from cardloom.sources import csv_files, tables
 from cardloom.sources.feature_folder import FeatureBuild, scan_feature_dir, write_feature_tables
 from tests.support import csv_headers, files_in, rows_of, settings, table
@@ -92,14 +93,15 @@ def test_a_table_name_cannot_reach_outside_its_own_folder(spark, tmp_path, name)
         tables.write_table(spark.range(1), str(tmp_path / "inner" / "tables"), name)
 
 
-def test_one_value_in_any_file_decides_a_type(spark, tmp_path):
+def test_one_value_in_any_file_decides_a_type(spark, tmp_path, caplog):
     header = "whole,late.fraction,huge,word,blank\n"
     folder = write_files(
         tmp_path,
         first=header + "1,1,1,1,\nNaN,2,2,NaN,NaN\n\ntoo,short\n",
         second=header + '-3,2.5,9223372036854775808," 4",\n',
     )
-    found = csv_files.scan_csv(spark, folder)
+    found = csv_files.scan_csv(spark, folder, skip_faulty=True)
+    assert "skipping 1 faulty records, the first at line 5" in caplog.text
     assert [kind for _, kind in found.dtypes] == ["bigint", "double", "double", "string", "double"]
     assert rows_of(found) == [
         (-3, 2.5, 2.0**63, " 4", None),
@@ -112,13 +114,90 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     texts = {name: [f"{name},{n}" for n in range(1, 501)] for name in ("a b+%", "c")}
     folder = write_files(tmp_path, **{name: "\n".join(lines) for name, lines in texts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        assert rows_of(csv_files.read_lines(spark, folder)) == [
+        assert rows_of(csv_files.read_lines(spark, folder).drop("file_path")) == [
             (f"{name}.csv", number, text, [name, "1"])
             for name, lines in texts.items()
             for number, text in enumerate(lines, start=1)
         ]
 
 
+def test_no_row_is_lost_when_the_cluster_changes_between_call_and_action(spark, store, tmp_path):
+    expected = [(f"C_{number:05}", number) for number in range(5000)]
+    text = "card_id,city_id\n" + "".join(f"{card},{city}\n" for card, city in expected)
+    folder = write_files(tmp_path / "raw", cities=text)
+    keys = table(spark, "card_id string", *expected)
+
+    def cores(count):
+        splits = {"minPartitionNum": str(count), "openCostInBytes": "100"}
+        return settings(spark, {f"spark.sql.files.{name}": value for name, value in splits.items()})
+
+    with cores(2):
+        lines = csv_files.read_lines(spark, folder)
+        results = [csv_files.scan_csv(spark, folder), cards.merge_feature_folder(keys, folder)]
+    with cores(5):
+        ingest.ingest_files(lines, store)
+        results.append(store.read(ingest.ACCEPTED_TABLE).select("card_id", "city_id"))
+        assert list(map(rows_of, results)) == [expected] * 3
+
+
+def test_a_line_without_a_header_is_an_error(spark):
+    lines = table(spark, "file_name string, line_no bigint, line_text string", ("f", 2, "1"))
+    with pytest.raises(Exception, match="no header line in f"):
+        csv_files.attach_headers(lines).collect()
+
+
+def test_short_records_are_padded_and_quoted_breaks_are_kept(spark, tmp_path):
+    folder = write_files(tmp_path, notes='id,"the\nnote"\n1,"two\n\n""lines"""\n2\n\n3,"a,b"\n')
+    found = csv_files.scan_csv(spark, folder)
+    assert found.dtypes == [("id", "bigint"), ("the\nnote", "string")]
+    assert rows_of(found) == [(1, 'two\n\n"lines"'), (2, None), (3, "a,b")]
+
+
+@pytest.mark.parametrize("record", ["1,2,3", '1,"never closed'])
+def test_a_record_that_cannot_be_read_is_an_error(spark, tmp_path, record):
+    with pytest.raises(ValueError, match="1 faulty records, the first at line 3 of .*bad.csv"):
+        csv_files.scan_csv(spark, write_files(tmp_path, bad=f"a,b\n0,0\n{record}\n4,5\n"))
+
+
+def test_files_are_imported_whole_or_not_at_all(spark, tmp_path, caplog):
+    raw = write_files(
+        tmp_path / "raw",
+        bare="a,b\n",
+        good='n,note\n1,"two\nlines"\n2\nNaN,x\n',
+        long="a,b\n1,2\n1,2,3\n",
+        unclosed='a,b\n1,"2\n3,4\n',
+    )
+    with pytest.raises(ValueError, match="long.csv .* refused for line 3"):
+        csv_import.import_folder(spark, raw, str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
+
+    report = csv_import.import_folder(spark, raw, str(tmp_path / "out"))
+    assert rows_of(report.select("file_name", "status", "first_faulty_line", "stored_rows")) == [
+        ("bare.csv", "loaded", None, 0),
+        ("good.csv", "loaded", None, 3),
+        ("long.csv", "refused", 3, 0),
+        ("unclosed.csv", "refused", 2, 0),
+    ]
+    assert "unclosed.csv" in caplog.text
+    good = csv_import.read_imported(spark, str(tmp_path / "out"), report.first().source, "good.csv")
+    assert rows_of(good) == [(1, "two\nlines"), (2, None), (None, "x")]
+
+
+def test_files_of_one_name_both_load_and_are_not_opened_again(spark, store, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for day in ("d1", "d2", "d2"):
+        if not (raw / day).exists():
+            write_files(raw / day, purchases=f"card_id\nC_{day}\n")
+        ingest.ingest_folder(str(raw), store)
+        # The content changes behind the same size and time, which only opening it would show.
+        first = raw / "d1" / "purchases.csv"
+        loaded_at = first.stat().st_mtime_ns
+        first.write_text("card_id\nC_xx\n")
+        os.utime(first, ns=(loaded_at, loaded_at))
+    assert rows_of(store.read(ingest.ACCEPTED_TABLE).select("card_id")) == [("C_d1",), ("C_d2",)]
+
+
 def test_long_files_are_laid_out_in_pieces_with_a_header_each(spark, tmp_path):
     rows = [("f", 1, "n"), *(("f", n, str(n)) for n in range(9, 1, -1))]
     lines = table(spark, "file_name string, line_no bigint, line_text string", *rows)
@@ -132,7 +211,7 @@ def test_files_are_loaded_once_with_a_quarantine(spark, store, tmp_path):
     second = "purchase_date,card_id\n2017-05-01 10:00:00,C_3\nC_4\n"
     for files in ({"first": first}, {}, {"second": second, "bare": "card_id\n"}):
         folder = write_files(tmp_path / "raw", **files)
-        ingest.ingest_files(csv_files.read_lines(spark, folder), store)
+        ingest.ingest_folder(folder, store)
 
     when = datetime(2017, 5, 1, 10)
     accepted = store.read(ingest.ACCEPTED_TABLE)

@@ -6,7 +6,7 @@ Codes in a field's usual range are bits in a few fixed words of the ordinary agg
 values go through one narrow pass that groups by key and value.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,35 +19,40 @@ from cardloom.operators.statistics import Feature
 _WORD_BITS = 64
 
 
-def count_usual(rows: DataFrame, feature: Feature) -> Column:
-    """An aggregate that counts the distinct codes within the feature's usual range."""
-    code, usual = quoted(feature.field), _usual_range(rows, feature)
-    words = [
-        f"bit_or(if({_within(code, range(low, min(low + _WORD_BITS, usual.stop)))}, "
-        f"1L << int({code} & {_WORD_BITS - 1}), 0L))"
+def usual_words(field: str, usual: range) -> list[str]:
+    """SQL for the words in which a code of the usual range sets its bit."""
+    code = quoted(field)
+    return [
+        f"if({_within(code, range(low, min(low + _WORD_BITS, usual.stop)))}, "
+        f"1L << int({code} & {_WORD_BITS - 1}), 0L)"
         for low in range(usual.start, usual.stop, _WORD_BITS)
     ]
-    return F.expr(" + ".join(f"bit_count({word})" for word in words) or "0")
 
 
-def count_others(rows: DataFrame, keys: Sequence[str], names: Mapping[Feature, str]) -> DataFrame:
-    """Per key that has any, the distinct values outside each feature's usual range."""
+def count_usual(rows: DataFrame, feature: Feature) -> Column:
+    """An aggregate that counts the distinct codes within the feature's usual range."""
+    words = usual_words(feature.field, _usual_range(rows, feature))
+    return F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words) or "0")
+
+
+def other_values(rows: DataFrame, keys: Sequence[str], features: Collection[Feature]) -> DataFrame:
+    """Each key's distinct values outside the usual ranges. `_field` is their feature's index."""
     types = dict(rows.dtypes)
-    slots = list(dict.fromkeys(types[feature.field] for feature in names))
+    slots = list(dict.fromkeys(types[feature.field] for feature in features))
     entries = []
-    for index, feature in enumerate(names):
+    for index, feature in enumerate(features):
         value, usual = quoted(feature.field), _usual_range(rows, feature)
         counts = f"NOT ({_within(value, usual)})" if usual else f"{value} IS NOT NULL"
         slot = f"_value_{slots.index(types[feature.field])}"
         entries.append({"_field": f"if({counts}, {index}, NULL)", slot: value})
+    stacked = rows.select(*map(quoted, keys), stack_rows(entries))
+    return stacked.where("_field IS NOT NULL").distinct()
+
+
+def count_others(rows: DataFrame, keys: Sequence[str], names: Mapping[Feature, str]) -> DataFrame:
+    """Per key that has any, the number of each feature's `other_values`."""
     totals = [f"count_if(_field = {index}) AS {name}" for index, name in enumerate(names.values())]
-    return (
-        rows.select(*map(quoted, keys), stack_rows(entries))
-        .where("_field IS NOT NULL")
-        .distinct()
-        .groupBy(*map(quoted, keys))
-        .agg(*map(F.expr, totals))
-    )
+    return other_values(rows, keys, names).groupBy(*map(quoted, keys)).agg(*map(F.expr, totals))
 
 
 def _usual_range(rows: DataFrame, feature: Feature) -> range:

@@ -2,7 +2,8 @@
 
 A field's summary has up to five parts: count, sum, min, max and `m2`, the sum of squared
 distances from the mean. Merging `m2` rather than raw squares keeps deviations accurate when
-values are large and close together (Chan, Golub and LeVeque, 1979).
+values are large and close together (Chan, Golub and LeVeque, 1979). A field of bit flags has the
+part `bits`, their union.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardloom.functions.names import column
+from cardloom.functions.names import column, quoted
 from cardloom.operators.aggregation import aggregate_by_spec
 from cardloom.operators.statistics import Statistic
 
@@ -22,11 +23,17 @@ _PARTS = {
     "sum": ("sum",),
     "min": ("min",),
     "max": ("max",),
+    "bits": ("bits",),
     "mean": ("count", "sum"),
     "var": ("count", "sum", "m2"),
     "std": ("count", "sum", "m2"),
 }
-_M2 = Statistic("m2", lambda value: F.zeroifnull(F.var_pop(value) * F.count(value)))
+_OWN_PARTS = {
+    "m2": Statistic("m2", lambda value: F.zeroifnull(F.var_pop(value) * F.count(value))),
+    "bits": Statistic("bits", F.bit_or),
+}
+# How the parts of several summaries combine, unless they just add up.
+_COMBINED_BY = {"min": "min", "max": "max", "bits": "bit_or"}
 
 
 @dataclass(frozen=True)
@@ -45,14 +52,28 @@ class Summary:
         """Summarize rows: one row per key, with a column `<field>_<part>` per part."""
         spec = {field: [] for field in self.spec}
         for field, part in self._parts():
-            spec[field].append(_M2 if part == "m2" else part)
+            spec[field].append(_OWN_PARTS.get(part, part))
         return aggregate_by_spec(rows, self.keys, spec)
 
     def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """The keys of `fresh`, each merged with its stored summary if it has one."""
         old = stored.toDF(*(c if c in self.keys else f"old_{c}" for c in stored.columns))
-        merged = [_merged(field, part).alias(f"{field}_{part}") for field, part in self._parts()]
-        return fresh.join(old, list(self.keys), "left").select(*self.keys, *merged)
+        merged = [f"{_merged(*part)} AS {_part(*part)}" for part in self._parts()]
+        return fresh.join(old, list(self.keys), "left").selectExpr(*map(quoted, self.keys), *merged)
+
+    def roll_up(self, summaries: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+        """Merge the few summaries that agree in `keys`, and take further aggregates of them."""
+        group = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
+        recentred, totals = {}, []
+        for field, part in self._parts():
+            name, count, total = (quoted(f"{field}_{own}") for own in (part, "count", "sum"))
+            if part == "m2":
+                overall = f"try_divide(sum({total}) {group}, sum({count}) {group})"
+                shift = f"zeroifnull(try_divide({total}, {count}) - {overall})"
+                recentred[f"{field}_recentred"] = F.expr(f"{name} + {count} * pow({shift}, 2)")
+            combined = _combined(field, "recentred" if part == "m2" else part)
+            totals.append(F.expr(f"{combined} AS {name}"))
+        return summaries.withColumns(recentred).groupBy(*map(quoted, keys)).agg(*totals, *others)
 
     def accumulate(self, summaries: DataFrame, period: str) -> DataFrame:
         """Merge into each row all earlier rows along `period`, a key with few values."""
@@ -64,17 +85,16 @@ class Summary:
             if part == "m2":
                 summaries = _with_running_m2(summaries, field, so_far)
             else:
-                combine = {"min": F.min, "max": F.max}.get(part, F.sum)
-                running[name] = combine(column(name)).over(so_far)
+                running[name] = F.expr(_combined(field, part)).over(so_far)
         return summaries.withColumns(running)
 
     def finished(self) -> list[Column]:
         """The statistics of `spec`, as columns over a table of summaries."""
-        return [
-            _finished(field, name).alias(f"{field}_{name}")
-            for field, names in self.spec.items()
-            for name in names
-        ]
+        return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in self.finished_sql().items()]
+
+    def finished_sql(self) -> dict[str, str]:
+        """The same by name, as SQL. Hundreds of columns are far quicker to build that way."""
+        return {f"{f}_{name}": _finished(f, name) for f in self.spec for name in self.spec[f]}
 
     def _parts(self) -> list[tuple[str, str]]:
         return [
@@ -84,44 +104,48 @@ class Summary:
         ]
 
 
-def _mean(field: str) -> Column:
-    return F.try_divide(column(f"{field}_sum"), column(f"{field}_count"))
+def _part(field: str, part: str) -> str:
+    return quoted(f"{field}_{part}")
+
+
+def _combined(field: str, part: str) -> str:
+    return f"{_COMBINED_BY.get(part, 'sum')}({_part(field, part)})"
 
 
-def _merged(field: str, part: str) -> Column:
-    fresh, old = column(f"{field}_{part}"), column(f"old_{field}_{part}")
-    if part == "min":
-        return F.least(fresh, old)
-    if part == "max":
-        return F.greatest(fresh, old)
-    total = fresh + F.zeroifnull(old)
+def _merged(field: str, part: str) -> str:
+    earlier = f"old_{field}"
+    fresh, old = _part(field, part), _part(earlier, part)
+    if part in ("min", "max"):
+        return f"{'least' if part == 'min' else 'greatest'}({fresh}, {old})"
+    total = f"{fresh} {'|' if part == 'bits' else '+'} zeroifnull({old})"
     if part != "m2":
         return total
-    fresh_count, old_count = column(f"{field}_count"), column(f"old_{field}_count")
-    gap = _mean(field) - _mean(f"old_{field}")
-    between = F.try_divide(gap * gap * fresh_count * old_count, fresh_count + old_count)
-    return total + F.zeroifnull(between)
+    fresh_count, old_count = _part(field, "count"), _part(earlier, "count")
+    gap = f"pow({_finished(field, 'mean')} - {_finished(earlier, 'mean')}, 2)"
+    between = f"try_divide({gap} * {fresh_count} * {old_count}, {fresh_count} + {old_count})"
+    return f"{total} + zeroifnull({between})"
 
 
 def _with_running_m2(summaries: DataFrame, field: str, so_far: WindowSpec) -> DataFrame:
     """Squares are summed around the first period's mean, then moved to the running mean."""
     count, offset = column(f"{field}_count"), F.col("_offset")
-    first_mean = F.first(_mean(field), ignorenulls=True).over(so_far)
+    mean = F.expr(_finished(field, "mean"))
+    first_mean = F.first(mean, ignorenulls=True).over(so_far)
     squares = F.sum(column(f"{field}_m2") + count * offset**2).over(so_far)
     excess = F.try_divide(F.sum(count * offset).over(so_far) ** 2, F.sum(count).over(so_far))
     return (
-        summaries.withColumn("_offset", F.zeroifnull(_mean(field) - first_mean))
+        summaries.withColumn("_offset", F.zeroifnull(mean - first_mean))
         .withColumn(f"{field}_m2", F.greatest(squares - excess, F.lit(0.0)))
         .drop("_offset")
     )
 
 
-def _finished(field: str, statistic: str) -> Column:
+def _finished(field: str, statistic: str) -> str:
+    count = _part(field, "count")
     if statistic == "mean":
-        return _mean(field)
+        return f"try_divide({_part(field, 'sum')}, {count})"
     if statistic == "std":
-        return F.sqrt(_finished(field, "var"))
+        return f"sqrt({_finished(field, 'var')})"
     if statistic == "var":
-        count = column(f"{field}_count")
-        return F.when(count > 1, column(f"{field}_m2") / (count - 1))
-    return column(f"{field}_{statistic}")
+        return f"if({count} > 1, {_part(field, 'm2')} / ({count} - 1), NULL)"
+    return _part(field, statistic)

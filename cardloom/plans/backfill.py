@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.temporal import elapsed_days
 from cardloom.operators.backfill import aggregate_as_of
 from cardloom.operators.cleaning import binarize
-from cardloom.plans.presets import FLAGS
-from cardloom.plans.spending import ROW_COUNT
+from cardloom.plans.presets import FLAGS, ROW_COUNT
 from cardloom.schemas import CARD_KEY
 
 BACKFILL_SPEC = {

@@ -6,16 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cardloom.operators import two_level
-from cardloom.operators.aggregation import aggregate_by_spec, flag_rate
-from cardloom.operators.cleaning import binarize, prefix_columns, split_by_flag
+from cardloom.operators.aggregation import aggregate_by_spec
+from cardloom.operators.cleaning import binarize, drop_missing, prefix_columns
 from cardloom.operators.encoding import indicators_for
 from cardloom.operators.statistics import FLAG_MEAN, FLAG_STD, TIME_SPAN, Spec
 from cardloom.plans import purchases
-from cardloom.plans.presets import AS_OF, CATEGORY_LEVELS, FLAGS, MONTHLY_MEASURES
+from cardloom.plans.history_summary import APPROVAL_RATE, HistorySummary
+from cardloom.plans.presets import AS_OF, CATEGORY_LEVELS, FLAGS, MONTHLY_MEASURES, ROW_COUNT
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.feature_folder import FeatureBuild, write_feature_tables
+from cardloom.workspace import checkpoint
 
-ROW_COUNT = "transactions_count"
 INDICATORS = [indicator.name for indicator in indicators_for(CATEGORY_LEVELS)]
 PLACES = ("merchant_id", "merchant_category_id", "state_id", "city_id", "subsector_id")
 
@@ -88,26 +89,39 @@ def new_purchase_bundle(new: DataFrame) -> DataFrame:
     return two_level.successive_bundle(binarize(new, FLAGS), CARD_KEY, SUCCESSIVE_PAIRS)
 
 
+def history_features(history: DataFrame, recipe: Recipe = FULL) -> DataFrame:
+    """All features that come from history, in two scans. Here `hist_` means declined purchases."""
+    summary, rows = HistorySummary(recipe.spec), recipe.prepare(history)
+    return summary.features(summary.months_of(rows), summary.count_visits(summary.visits_of(rows)))
+
+
 def history_tables(history: DataFrame, recipe: Recipe = FULL) -> dict[str, DataFrame]:
-    """The four feature tables that come from history. Here `hist_` means declined purchases."""
-    rows = recipe.prepare(history)
-    authorized, declined = split_by_flag(rows, "authorized_flag")
-    return {
-        "history": _profile(declined, recipe, "hist_"),
-        "authorized": _profile(authorized, recipe, "auth_"),
-        "final_group": two_level.period_profile(monthly_stats(history), CARD_KEY),
-        "auth_mean": flag_rate(rows, [CARD_KEY], "authorized_flag"),
-    }
+    """`history_features`, computed once and cut into four tables of the cards that have them."""
+    features = checkpoint(history_features(history, recipe))
+    tables = {}
+    for name, columns in HistorySummary(recipe.spec).table_columns().items():
+        required = [] if columns == [APPROVAL_RATE] else columns[:1]
+        tables[name] = drop_missing(features, required).select(CARD_KEY, *columns)
+    return tables
 
 
 def new_tables(new: DataFrame, recipe: Recipe = FULL) -> dict[str, DataFrame]:
     """The two feature tables that come from new purchases."""
+    profile = aggregate_by_spec(recipe.prepare(new), [CARD_KEY], recipe.spec, ROW_COUNT)
     return {
-        "new": _profile(recipe.prepare(new), recipe, "new_"),
+        "new": prefix_columns(profile, "new_", [CARD_KEY]),
         "additional_fields": new_purchase_bundle(new),
     }
 
 
+def feature_parts(
+    history: DataFrame, new: DataFrame, recipe: Recipe = FULL
+) -> dict[str, DataFrame]:
+    """The features of `feature_set_1` in the same order, in three tables that are quick to join."""
+    from_history = {"from_history": history_features(history, recipe)}
+    return dict(sorted({**from_history, **new_tables(new, recipe)}.items()))
+
+
 def feature_set_1(
     history: DataFrame, new: DataFrame, recipe: Recipe = FULL
 ) -> dict[str, DataFrame]:
@@ -126,8 +140,3 @@ def build_feature_folder(
     """Write the six tables into a feature folder, or with `resume` those still unfinished."""
     tables = feature_set_1(history, new, replace(FULL, as_of=as_of))
     return write_feature_tables(tables, folder, file_format, {"as_of": str(as_of)}, resume)
-
-
-def _profile(rows: DataFrame, recipe: Recipe, prefix: str) -> DataFrame:
-    profile = aggregate_by_spec(rows, [CARD_KEY], recipe.spec, ROW_COUNT)
-    return prefix_columns(profile, prefix, [CARD_KEY])

@@ -9,9 +9,8 @@ from cardloom.operators.stacking import union_all
 from cardloom.operators.statistics import Statistic
 from cardloom.plans import backfill, cards, habits, purchases, spending
 from cardloom.plans.cards import CARD_SET
-from cardloom.plans.presets import AS_OF, FLAGS, MONTHLY_MEASURES
+from cardloom.plans.presets import AS_OF, FLAGS, MONTHLY_MEASURES, ROW_COUNT
 from cardloom.plans.purchases import LOG_NAME
-from cardloom.plans.spending import ROW_COUNT
 from cardloom.queries.shared import stacked_logs
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.tables import InputFolder
@@ -66,7 +65,7 @@ def approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_set_1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test card with the 187 spending features."""
     inputs = InputFolder(spark, data_dir)
-    tables = spending.feature_set_1(inputs.history(), inputs.new())
+    tables = spending.feature_parts(inputs.history(), inputs.new())
     return joins.merge_features(_card_keys(inputs), tables.values(), CARD_KEY)
 
 

@@ -9,8 +9,9 @@ from cardloom.operators.cleaning import nans_to_nulls
 from cardloom.operators.stacking import union_labelled
 from cardloom.operators.statistics import APPROX_NUNIQUE
 from cardloom.plans import audits, purchases
+from cardloom.plans.presets import ROW_COUNT
 from cardloom.plans.purchases import LOG_NAME
-from cardloom.plans.spending import PLACES, ROW_COUNT
+from cardloom.plans.spending import PLACES
 from cardloom.schemas import CARD_KEY, LABEL
 from cardloom.sources.tables import InputFolder, write_table
 from cardloom.workspace import new_work_folder

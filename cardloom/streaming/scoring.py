@@ -8,27 +8,36 @@ from cardloom.model.boosting import BoostedModel
 from cardloom.operators.aggregation import group_size
 from cardloom.operators.joins import keep_listed, merge_features
 from cardloom.plans import spending
+from cardloom.plans.history_summary import HistorySummary
+from cardloom.plans.incremental import append_unseen, merge_summaries
 from cardloom.plans.training import score_cards
 from cardloom.schemas import CARD_KEY, TRANSACTIONS
 from cardloom.sources.store import Commit, Store
 from cardloom.streaming.connect import commit_batches
-from cardloom.workspace import checkpoint
+from cardloom.workspace import checkpoint, stored
 
 PREDICTIONS_TABLE = "predictions"
 
-_INITIAL_LABEL = "initial"
 _INPUTS_TABLE = "inputs"
-_HISTORY_TABLE = "history"
+_MONTHS_TABLE = "months"
+_VISITS_TABLE = "visits"
+_VISIT_COUNTS_TABLE = "visit_counts"
 _KEPT = [CARD_KEY, "late_rows", "initial_prediction"]
 
 
-def follow_cards(table: DataFrame, history: DataFrame, model: BoostedModel, store: Store) -> None:
-    """Store the model table of some cards, their part of history and their first scores, once."""
-    if _INITIAL_LABEL in store.labels():
+def follow_cards(
+    table: DataFrame,
+    history: DataFrame,
+    model: BoostedModel,
+    store: Store,
+    recipe: spending.Recipe = spending.FULL,
+) -> None:
+    """Store the model table of some cards, a summary of their history and their scores, once."""
+    if store.has_table(PREDICTIONS_TABLE):
         return
-    with store.commit(_INITIAL_LABEL) as commit:
+    with store.commit() as commit:
         followed = commit.append(_INPUTS_TABLE, table)
-        commit.append(_HISTORY_TABLE, keep_listed(history, followed, CARD_KEY))
+        _take_in(commit, keep_listed(history, followed, CARD_KEY), recipe)
         scores = score_cards(model, followed, [CARD_KEY]).withColumns(
             {"late_rows": F.lit(0).cast("bigint"), "initial_prediction": F.col("prediction")}
         )
@@ -40,24 +49,36 @@ def rescore_cards(
 ) -> DataStreamWriter:
     """After each batch of late history rows, score the followed cards that it touches anew.
 
-    Their history features are rebuilt from all their rows so far, so a score never depends on
-    how the rows were batched. Other inputs and other cards stay as they are stored.
+    The batch is merged into the stored summaries, so no earlier purchase is read again, and a late
+    row of a busy card costs no more than any other. Other inputs and other cards stay as they are.
     """
+    summary = HistorySummary(recipe.spec)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        arrivals = group_size(batch, [CARD_KEY], "arrived")
-        touched = checkpoint(
+        arrivals = checkpoint(group_size(batch, [CARD_KEY], "arrived"))
+        touched = stored(
             commit.read(PREDICTIONS_TABLE, only=arrivals.select(CARD_KEY))
             .join(arrivals, CARD_KEY)
             .withColumn("late_rows", F.col("late_rows") + F.col("arrived"))
-            .select(*_KEPT)
+            .select(*_KEPT),
+            "touched-cards",
         )
-        commit.append(_HISTORY_TABLE, keep_listed(batch, touched, CARD_KEY))
-        purchases = checkpoint(keep_listed(commit.read(_HISTORY_TABLE), touched, CARD_KEY))
-        rebuilt = spending.history_tables(purchases, recipe).values()
-        stale = {name for table in rebuilt for name in table.columns} - {CARD_KEY}
-        unchanged = commit.read(_INPUTS_TABLE, only=touched.select(CARD_KEY)).drop(*stale)
-        table = merge_features(touched, [unchanged, *rebuilt], CARD_KEY)
+        _take_in(commit, keep_listed(batch, touched, CARD_KEY), recipe)
+        months, visit_counts, inputs = (
+            commit.read(name, only=touched.select(CARD_KEY))
+            for name in (_MONTHS_TABLE, _VISIT_COUNTS_TABLE, _INPUTS_TABLE)
+        )
+        updated = summary.features(months, visit_counts)
+        unchanged = inputs.drop(*updated.drop(CARD_KEY).columns)
+        table = merge_features(touched, [unchanged, updated], CARD_KEY)
         commit.upsert(PREDICTIONS_TABLE, score_cards(model, table, _KEPT), [CARD_KEY])
 
     return commit_batches(late.select(*TRANSACTIONS.names), store, apply)
+
+
+def _take_in(commit: Commit, log: DataFrame, recipe: spending.Recipe) -> None:
+    summary, rows = HistorySummary(recipe.spec), recipe.prepare(log)
+    merge_summaries(commit, _MONTHS_TABLE, summary.months, summary.months_of(rows))
+    first_visits = append_unseen(commit, _VISITS_TABLE, summary.visits_of(rows))
+    counts = summary.count_visits(first_visits)
+    merge_summaries(commit, _VISIT_COUNTS_TABLE, summary.visit_counts, counts)

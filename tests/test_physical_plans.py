@@ -1,13 +1,11 @@
 """What the main jobs' plans must look like to hold up on large tables."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from cardloom.queries import features, loading, modelling, preparation
-from tests.support import settings, table
+from tests.support import explained, nodes, settings, table
 
 # The JVM does not compile methods of more bytes than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -15,16 +13,6 @@ LONGEST_COMPILED_METHOD = 8000
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def explained(result, mode="formatted"):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
-
-
-def nodes(result, name):
-    return len(re.findall(rf"^\(\d+\) {name}\b", explained(result), re.MULTILINE))
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -40,6 +28,15 @@ def test_no_shuffle_is_wasted(spark, awkward_dir, query, shuffles):
     assert nodes(query(spark, awkward_dir), "Exchange") == shuffles
 
 
+def test_the_spending_features_scan_history_twice(spark, awkward_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = explained(features.feature_set_1(spark, awkward_dir))
+    assert len(re.findall("Location: .*historical_transactions", plan)) == 2
+    # No purchase is shuffled by its card alone: the first shuffles are by month and by value.
+    assert re.search(r"hashpartitioning\(card_id#\d+, flag#\w+, has_lag", plan)
+    assert re.search(r"hashpartitioning\((?=.*authorized_flag#)(?=.*_value_0#)", plan)
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     plan = explained(features.period_stats(spark, awkward_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(authorized_flag,Y\).*IsNotNull\(card_id\)", plan)

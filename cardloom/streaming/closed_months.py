@@ -1,9 +1,12 @@
 """Publishing each card's calendar month once, on a stream that never ends.
 
-A month closes when the stream has seen a purchase that lies a grace period after its end. Its
-statistics are then published and dropped from the open table, which therefore stays bounded.
-Purchases that come later still are set aside with a reason. So are those without card or date,
-and those dated in the future, one of which could otherwise close every month at once.
+A month closes when the stream has moved on to a grace period after its end. Its statistics are then
+published and dropped from the open table, which therefore stays bounded. Purchases that come later
+still are set aside with a reason, and so are those without card or date.
+
+The stream's only clock is the dates of its purchases, and some terminals' clocks are wrong. So the
+stream counts as having reached a month only when that month has a fair share of purchases, both in
+the batch and against the busiest month so far. Purchases dated further ahead just stay open.
 
 Spark's watermarks do not fit here: their windows have a fixed length, unlike months, and they
 discard late rows without a trace. So the closing date is kept in the store, and each batch
@@ -20,17 +23,22 @@ from cardloom.functions.temporal import instant, month_start
 from cardloom.operators.stacking import union_labelled
 from cardloom.operators.summaries import Summary
 from cardloom.plans.incremental import merge_summaries
+from cardloom.plans.presets import ROW_COUNT
 from cardloom.plans.purchases import with_month
-from cardloom.plans.spending import ROW_COUNT
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.store import Commit, Store
 from cardloom.streaming.connect import commit_batches
+from cardloom.workspace import checkpoint
 
 OPEN_TABLE = "open"
 PUBLISHED_TABLE = "published"
 SET_ASIDE_TABLE = "set_aside"
 GRACE = timedelta(days=3)
+SUPPORT_ROWS = 10
+SUPPORT_SHARE = 0.05
 
+_PACE_TABLE = "pace"
+_PACE = Summary(["month_start"], {CARD_KEY: ["size"]})
 _CLOSED_BEFORE = "closed_before"
 _MONTH = Summary(
     [CARD_KEY, "month_start"],
@@ -39,9 +47,17 @@ _MONTH = Summary(
 
 
 def publish_closed_months(
-    stream: DataFrame, store: Store, grace: timedelta = GRACE
+    stream: DataFrame,
+    store: Store,
+    grace: timedelta = GRACE,
+    support_rows: int = SUPPORT_ROWS,
+    support_share: float = SUPPORT_SHARE,
 ) -> DataStreamWriter:
-    """Keep the open, published and set-aside tables of a purchase stream."""
+    """Keep the open, published and set-aside tables of a purchase stream.
+
+    With all dates moved back by `grace`, a month is reached once it has `support_rows` purchases
+    and `support_share` of those of the busiest month, in all and in one batch.
+    """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         closed_before = date.fromisoformat(store.note(_CLOSED_BEFORE) or str(date.min))
@@ -51,8 +67,9 @@ def publish_closed_months(
         on_time = rows.where(F.col("reason").isNull())
         merge_summaries(commit, OPEN_TABLE, _MONTH, _MONTH.of(on_time))
 
-        clock = F.max("purchase_date") - grace
-        horizon = on_time.agg(month_start(clock)).first()[0] or closed_before
+        graced = on_time.withColumn("month_start", month_start(F.col("purchase_date") - grace))
+        reached = _month_reached(commit, _PACE.of(graced), support_rows, support_share)
+        horizon = max(closed_before, reached or closed_before)
         if horizon > closed_before or not commit.has_table(PUBLISHED_TABLE):
             _close_months(commit, horizon)
 
@@ -71,16 +88,25 @@ def month_report(store: Store) -> DataFrame:
 
 
 def _defect() -> Column:
-    """Why a purchase belongs to no month. A stream's clock is recorded per batch, for retries."""
-    # The extra days cover any difference between the purchases' zone and the session's.
-    latest = F.localtimestamp() + timedelta(days=2)
-    return (
-        F.when(F.col(CARD_KEY).isNull(), "no_card")
-        .when(F.col("purchase_date").isNull(), "no_date")
-        .when(F.col("purchase_date") > latest, "future_date")
+    """Why a purchase belongs to no month."""
+    return F.when(F.col(CARD_KEY).isNull(), "no_card").when(
+        F.col("purchase_date").isNull(), "no_date"
     )
 
 
+def _month_reached(commit: Commit, batch: DataFrame, least_rows: int, share: float) -> date | None:
+    """Add a batch's purchases per month to those so far, and find the last month with support."""
+    batch, size = checkpoint(batch), F.col("card_id_size")
+    merge_summaries(commit, _PACE_TABLE, _PACE, batch)
+
+    def busy(months: DataFrame) -> DataFrame:
+        return months.where(size >= share * months.agg(F.max(size)).scalar())
+
+    supported = busy(commit.read(_PACE_TABLE)).where(size >= least_rows)
+    reached = supported.join(busy(batch), "month_start", "left_semi")
+    return reached.agg(F.max("month_start")).first()[0]
+
+
 def _close_months(commit: Commit, before: date) -> None:
     months = commit.read(OPEN_TABLE)
     closes = F.col("month_start") < instant(before).cast("date")

@@ -1,6 +1,7 @@
 """Stream jobs across restarts and crashes."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,9 @@ from cardloom.plans import cards, ingest, spending, training
 from cardloom.queries import updates
 from cardloom.schemas import TRANSACTIONS
 from cardloom.sources.store import Store
-from cardloom.streaming import closed_months, jobs, replay, scoring
+from cardloom.streaming import closed_months, jobs, replay
 from cardloom.streaming.aggregation import running_aggregate
-from cardloom.streaming.connect import catch_up, read_deliveries
+from cardloom.streaming.connect import LAST_BATCH, catch_up, read_deliveries
 from tests.support import by_key, log, rows_of
 
 
@@ -39,7 +40,7 @@ def test_a_crash_after_the_commit_counts_no_row_twice(spark, store, deliver, mon
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, "_remove_own_folders", crash)
         catch_up(jobs.card_profile(stream, store))
-    assert store.labels() == ["batch-0"]
+    assert store.note(LAST_BATCH) == "0"
 
     stream = deliver({"merchant_id": "M_2"}, {"merchant_id": None, "city_id": None})
     for _ in range(2):
@@ -71,22 +72,37 @@ def test_a_month_is_published_once_and_then_forgotten(store, deliver):
     def run(*days, others=()):
         dated = [{"purchase_date": datetime(2017, *day), "purchase_amount": 1.0} for day in days]
         stream = deliver(*dated, *others)
-        catch_up(closed_months.publish_closed_months(stream, store, grace=timedelta(days=3)))
+        catch_up(closed_months.publish_closed_months(stream, store, timedelta(days=3), 2))
 
     def months(name):
         return rows_of(store.read(name).select("month_start", "purchase_amount_sum"))
 
-    run((1, 5), (2, 3, 23))
+    run((1, 5), (2, 3, 23), others=[{"purchase_date": datetime(2021, 2, 9)}])
     assert months(closed_months.PUBLISHED_TABLE) == []
-    run((1, 31), (2, 4))
+    run((1, 31), (2, 4), (2, 5))
     assert months(closed_months.PUBLISHED_TABLE) == [(date(2017, 1, 1), 2.0)]
     mistyped = {"purchase_date": datetime(2917, 2, 1)}
     run((1, 20), (2, 1), others=[{"card_id": None}, {"purchase_date": None}, mistyped])
 
     assert months(closed_months.PUBLISHED_TABLE) == [(date(2017, 1, 1), 2.0)]
-    assert months(closed_months.OPEN_TABLE) == [(date(2017, 2, 1), 3.0)]
+    assert months(closed_months.OPEN_TABLE) == [
+        (date(2017, 2, 1), 4.0),
+        (date(2021, 2, 1), -0.5),
+        (date(2917, 2, 1), -0.5),
+    ]
     reasons = store.read(closed_months.SET_ASIDE_TABLE).select("reason")
-    assert rows_of(reasons) == [("future_date",), ("month_closed",), ("no_card",), ("no_date",)]
+    assert rows_of(reasons) == [("month_closed",), ("no_card",), ("no_date",)]
+
+
+def test_wrong_clocks_on_a_live_feed_close_no_month_early(spark, medium_dir, store):
+    feed = spark.read.parquet(f"{medium_dir}/purchase_feed.parquet")
+    by_arrival = feed.withColumn(replay.DELIVERY, F.date_format("received_at", "yyyyMM"))
+    replay.replay_table(by_arrival, partial(closed_months.publish_closed_months, store=store), 3)
+    last_published = store.read(closed_months.PUBLISHED_TABLE).agg(F.max("month_start")).first()[0]
+    assert feed.where("year(purchase_date) > 2018").count() > 0
+    assert last_published == date(2018, 1, 1)
+    too_late = store.read(closed_months.SET_ASIDE_TABLE).where("reason = 'month_closed'")
+    assert 0 < too_late.count() < 0.02 * feed.count()
 
 
 def test_closing_months_accounts_for_every_purchase(spark, awkward_dir, inputs):
@@ -105,7 +121,7 @@ def test_an_empty_table_can_be_replayed(store, inputs):
     assert store.read(jobs.PERIOD_TABLE).count() == 0
 
 
-def test_rescored_cards_equal_a_rebuild_from_all_rows(store, inputs):
+def test_rescored_cards_equal_a_rebuild_from_all_rows(spark, inputs):
     history, late = inputs.history(), inputs.late()
 
     def model_table(purchased):
@@ -119,14 +135,13 @@ def test_rescored_cards_equal_a_rebuild_from_all_rows(store, inputs):
     before = model_table(history)
     settings = TreeSettings(max_depth=4, min_leaf_rows=3, learning_rate=0.3, max_rounds=5)
     model = training.fit_model(cards.only_set(before, "train"), settings)
-    scoring.follow_cards(cards.only_set(before, "test"), history, model, store)
-    deliveries = replay.scattered(late, 2)
-    replay.replay_table(deliveries, lambda stream: scoring.rescore_cards(stream, model, store), 2)
+    streamed = updates.stream_score_cards(spark, inputs.folder, settings)
 
     initial = scores(before)
     rebuilt = scores(model_table(history.unionByName(late.drop("received_at"))))
     late_rows = dict(late.groupBy("card_id").count().collect())
     assert rebuilt != initial
-    assert rows_of(store.read(scoring.PREDICTIONS_TABLE)) == [
+    assert all(rebuilt[card] == initial[card] for card in initial.keys() - late_rows.keys())
+    assert rows_of(streamed) == [
         (card, late_rows.get(card, 0), initial[card], rebuilt[card]) for card in sorted(initial)
     ]

@@ -13,7 +13,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardloom import schemas
 from cardloom.model.boosting import BoostedModel
 from cardloom.model.settings import QUICK, TreeSettings
-from cardloom.plans import audits, cards, incremental, ingest, spending, training
+from cardloom.plans import (
+    audits,
+    cards,
+    csv_import,
+    incremental,
+    ingest,
+    prepared_logs,
+    spending,
+    training,
+)
 from cardloom.plans.presets import AS_OF
 from cardloom.queries import features, loading, modelling, preparation, profiling, updates
 from cardloom.session import build_session
@@ -34,9 +43,11 @@ _PATHS = {
     "models": "folder of stored fold models",
     "results": "folder for predictions and reports",
     "cards": "table or CSV file of labelled cards",
-    "files": "folder of raw purchase CSV files",
+    "files": "folder of raw CSV files",
+    "purchases": "table or CSV file of purchases",
     "landing": "folder in which deliveries land",
     "store": "folder of the tables that the job keeps",
+    "to": "folder in which the tables are written",
 }
 _LATE_TABLES = {"cards": incremental.CardFeatureTable, "months": incremental.MonthlyStatsTable}
 _PURCHASE_STREAMS = {
@@ -48,17 +59,38 @@ _PURCHASE_STREAMS = {
 
 
 def build_features(spark: SparkSession, options: Options) -> DataFrame:
-    """Write the six spending tables into a feature folder."""
+    """Write the six spending tables, and on request the table of habits, into a feature folder."""
     inputs = InputFolder(spark, options.data)
-    build = spending.build_feature_folder(
-        inputs.history(),
-        inputs.new(),
-        options.features,
-        options.as_of,
-        options.format,
-        options.resume,
-    )
-    return build.summary()
+    logs = inputs.history(), inputs.new()
+    how = options.features, options.as_of, options.format, options.resume
+    if options.habits:
+        return training.store_both_sets(inputs.train(), inputs.test(), *logs, *how).summary()
+    return spending.build_feature_folder(*logs, *how).summary()
+
+
+def prepare_logs(spark: SparkSession, options: Options) -> DataFrame:
+    """Write both logs imputed, encoded and narrow, with the levels that later purchases get too."""
+    logs = InputFolder(spark, options.data).logs()
+    prepared_logs.prepare_logs(**logs, folder=options.to)
+    return prepared_logs.describe_prepared(spark, options.to, list(logs))
+
+
+def prepare_later(spark: SparkSession, options: Options) -> DataFrame:
+    """Add a table of later purchases to a folder of prepared logs."""
+    later = read_table(spark, options.purchases, schemas.TRANSACTIONS)
+    prepared_logs.prepare_later(later, options.to, options.name)
+    return prepared_logs.describe_prepared(spark, options.to, [options.name])
+
+
+def encode_logs(spark: SparkSession, options: Options) -> DataFrame:
+    """Write both logs with indicators for the levels of history, imputing nothing."""
+    encode = prepared_logs.encode_logs_sparsely if options.sparse else prepared_logs.encode_logs
+    return encode(InputFolder(spark, options.data).logs(), options.columns, options.to)
+
+
+def narrow_logs(spark: SparkSession, options: Options) -> DataFrame:
+    """Write both logs in the narrowest numeric types."""
+    return prepared_logs.narrow_logs(InputFolder(spark, options.data).logs(), options.to)
 
 
 def train(spark: SparkSession, options: Options) -> None:
@@ -77,7 +109,7 @@ def train(spark: SparkSession, options: Options) -> None:
 
 def fit(spark: SparkSession, options: Options) -> None:
     """Fit one model on all labelled cards from stored features, and save it."""
-    labelled = cards.labelled(InputFolder(spark, options.data).train())
+    labelled = cards.as_set(cards.labelled(InputFolder(spark, options.data).train()), "train")
     tables = training.stored_features(spark, options.features)
     table = training.model_table(labelled, tables, options.as_of)
     training.fit_model(table, _tree_settings(options)).save(spark, options.model)
@@ -86,7 +118,8 @@ def fit(spark: SparkSession, options: Options) -> None:
 def score(spark: SparkSession, options: Options) -> None:
     """Score the test cards with stored fold models and stored features."""
     tables = training.stored_features(spark, options.features)
-    table = training.with_features(InputFolder(spark, options.data).test(), tables, options.as_of)
+    test = cards.as_set(InputFolder(spark, options.data).test(), "test")
+    table = training.with_features(test, tables, options.as_of)
     training.score_with_saved_folds(table, options.models, options.results)
 
 
@@ -110,13 +143,19 @@ def load_cards(spark: SparkSession, options: Options) -> DataFrame:
 
 def validate(spark: SparkSession, options: Options) -> DataFrame:
     """List the faulty lines of raw purchase files."""
-    return ingest.faulty_lines(read_lines(spark, options.files))
+    faulty = ingest.faulty_lines(read_lines(spark, options.files))
+    return faulty.select("file_name", "line_no", "line_text", "reason", "file_path")
+
+
+def import_csv(spark: SparkSession, options: Options) -> DataFrame:
+    """Import CSV files that come without a schema, each whole or not at all."""
+    return csv_import.import_folder(spark, options.files, options.to, options.strict)
 
 
 def ingest_files(spark: SparkSession, options: Options) -> DataFrame:
     """Load the raw purchase files that the store does not have yet."""
     store = Store(spark, options.store)
-    ingest.ingest_files(read_lines(spark, options.files), store)
+    ingest.ingest_folder(options.files, store)
     return ingest.ledger(store)
 
 
@@ -153,10 +192,10 @@ def stream_scores(spark: SparkSession, options: Options) -> DataFrame:
     inputs, store = InputFolder(spark, options.data), Store(spark, options.store)
     model = BoostedModel.load(spark, options.model)
     tables = training.stored_features(spark, options.features)
-    followed = training.with_features(inputs.test(), tables, options.as_of)
-    scoring.follow_cards(followed, inputs.history(), model, store)
-    deliveries = read_deliveries(spark, options.landing, schemas.TRANSACTIONS)
+    followed = training.with_features(cards.as_set(inputs.test(), "test"), tables, options.as_of)
     recipe = replace(spending.FULL, as_of=options.as_of)
+    scoring.follow_cards(followed, inputs.history(), model, store, recipe)
+    deliveries = read_deliveries(spark, options.landing, schemas.TRANSACTIONS)
     _run_stream(scoring.rescore_cards(deliveries, model, store, recipe), options)
     return store.read(scoring.PREDICTIONS_TABLE)
 
@@ -199,6 +238,14 @@ def build_parser() -> argparse.ArgumentParser:
     building = command(build_features, "data", "features")
     building.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     building.add_argument("--resume", action="store_true", help="keep finished tables")
+    building.add_argument("--habits", action="store_true", help="store feature set 2 as well")
+
+    command(prepare_logs, "data", "to")
+    command(prepare_later, "purchases", "to").add_argument("name", help="name of the new table")
+    command(narrow_logs, "data", "to")
+    encoding = command(encode_logs, "data", "to")
+    encoding.add_argument("--columns", nargs="+", default=preparation.FITTED_CATEGORIES)
+    encoding.add_argument("--sparse", action="store_true", help="store positions, not indicators")
 
     validating = command(train, "data", "features", "results")
     validating.add_argument("--models", help="store the folds here, and resume from those stored")
@@ -215,6 +262,8 @@ def build_parser() -> argparse.ArgumentParser:
     checking = command(load_cards, "data")
     checking.add_argument("--strict", action="store_true", help="stop at an unreadable date")
     command(validate, "files")
+    importing = command(import_csv, "files", "to")
+    importing.add_argument("--strict", action="store_true", help="stop at a refused file")
     command(ingest_files, "files", "store")
     command(apply_late, "data", "store").add_argument("table", choices=_LATE_TABLES)
 

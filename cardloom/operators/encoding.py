@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.names import column, quoted
 from cardloom.operators.cleaning import nans_to_nulls
+from cardloom.operators.joins import lookup_join
+from cardloom.operators.ranking import with_position
 
 Level = int | float | str
 Levels = Mapping[str, Sequence[Level]]
 
-MAX_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class Indicator:
@@ -32,12 +32,10 @@ class Indicator:
         return level_text(self.level)
 
 
-def fit_levels(
-    table: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
-) -> dict[str, list[Level]]:
+def fit_levels(table: DataFrame, columns: Sequence[str]) -> dict[str, list[Level]]:
     """The sorted distinct values of each column, found in one scan. Missing is no level.
 
-    Levels become part of a schema or model, so more than `max_levels` in all is an error.
+    These levels become part of a schema or model. For more than would suit one, see `level_table`.
     """
     if not columns:
         return {}
@@ -46,14 +44,29 @@ def fit_levels(
         nans_to_nulls(table, columns)
         .groupingSets([[name] for name in names], *names)
         .agg(F.count("*"))
-        .dropna(how="all", subset=names)
-        .take(max_levels + 1)
+        .collect()
     )
-    if len(found) > max_levels:
-        raise ValueError(f"more than {max_levels} levels in {', '.join(columns)}")
     return {name: sorted(row[name] for row in found if row[name] is not None) for name in columns}
 
 
+def level_table(table: DataFrame, name: str) -> DataFrame:
+    """Each `level` of a column with its `level_position`, from 1, however many there are."""
+    values = nans_to_nulls(table.select(column(name).alias("level")))
+    return with_position(values.dropna().distinct(), ["level"], "level_position")
+
+
+def sparse_one_hot(table: DataFrame, levels: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace each column by the position of its one indicator that is 1, or by 0 if none is.
+
+    `levels` has a `level_table` for each column. Missing and unlisted values give 0.
+    """
+    for name, known in levels.items():
+        lookup = known.select("level", "level_position").toDF(name, "_position")
+        joined = lookup_join(table, lookup, [name]).withColumn(name, F.zeroifnull("_position"))
+        table = joined.select(*map(quoted, table.columns))
+    return table
+
+
 def level_text(level: Level) -> str:
     """Text unchanged; numbers in plain decimal, whole ones without a fraction."""
     if isinstance(level, float):
@@ -92,6 +105,7 @@ def one_hot(table: DataFrame, levels: Levels) -> DataFrame:
 def count_ones(encoded: DataFrame, indicators: Sequence[Indicator]) -> dict[str, int]:
     """How many rows of an encoded table each indicator marks."""
     names = [indicator.name for indicator in indicators]
-    sums = ", ".join(f"count_if({quoted(name)} = 1)" for name in names)
-    _, ones = encoded.selectExpr("count(*)", f"array({sums})").first()
-    return dict(zip(names, ones, strict=True))
+    # One array instead of an aggregate per indicator keeps the plan small for thousands of them.
+    cells = f"posexplode(CAST(array({', '.join(map(quoted, names))}) AS array<bigint>))"
+    ones = dict(encoded.selectExpr(cells).where("col = 1").groupBy("pos").count().collect())
+    return {name: ones.get(index, 0) for index, name in enumerate(names)}

@@ -13,12 +13,23 @@ from cardloom.operators.joins import merge_features
 from cardloom.operators.level_means import group_mean_transform, target_encode
 from cardloom.operators.statistics import FLAG_MEAN, SMALL_NUNIQUE
 from cardloom.plans import purchases
-from cardloom.plans.cards import ACTIVATION, OUTLIERS, with_outliers
+from cardloom.plans.cards import (
+    ACTIVATION,
+    CARD_SET,
+    OUTLIERS,
+    both_sets,
+    load_entities,
+    with_outliers,
+)
 from cardloom.plans.presets import AS_OF, CARD_ATTRIBUTES, CATEGORY_LEVELS
 from cardloom.plans.purchases import LOG_NAME
-from cardloom.schemas import CARD_KEY
+from cardloom.schemas import CARD_KEY, LABEL
 from cardloom.workspace import checkpoint
 
+# The table in a feature folder. It needs a prefix, as set 1 has the same names for other things.
+TABLE_NAME = "habits"
+TABLE_PREFIX = "set_2_"
+
 # Unlike in feature set 1, `hist_` covers all of history here, approved or not.
 LOG_PREFIXES = {"history": "hist_", "new": "new_hist_"}
 
@@ -124,3 +135,15 @@ def feature_set_2(
             **{name: epoch_seconds(F.col(name)) for name in times},
         }
     )
+
+
+def feature_table(
+    train: DataFrame, test: DataFrame, history: DataFrame, new: DataFrame, as_of: date = AS_OF
+) -> DataFrame:
+    """`feature_set_2` of raw cards, fit for a feature folder: prefixed, and without the label.
+
+    The features depend on a card's own row, so the table's key is `card_set` and `card_id`.
+    """
+    cards = load_entities(both_sets(train, test), as_of)
+    features = feature_set_2(cards, train, history, new, as_of).drop(ACTIVATION, LABEL)
+    return prefix_columns(features, TABLE_PREFIX, [CARD_SET, CARD_KEY])

@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.functions.names import clashing
 from cardloom.model import reports
 from cardloom.model.boosting import BoostedModel, train_gbt
 from cardloom.model.cross_validation import CrossValidation, cross_validate, fold_average_predict
@@ -19,7 +20,7 @@ from cardloom.operators.encoding import fit_levels
 from cardloom.operators.folds import FOLD
 from cardloom.operators.joins import merge_features
 from cardloom.operators.stacking import literal_table
-from cardloom.plans import spending
+from cardloom.plans import habits, spending
 from cardloom.plans.cards import (
     ACTIVATION,
     CARD_SET,
@@ -33,7 +34,12 @@ from cardloom.plans.cards import (
 )
 from cardloom.plans.presets import AS_OF, CARD_ATTRIBUTES, CATEGORICAL_ATTRIBUTES, FOLDS
 from cardloom.schemas import CARD_KEY, LABEL
-from cardloom.sources.feature_folder import repeated_keys, scan_feature_dir
+from cardloom.sources.feature_folder import (
+    FeatureBuild,
+    repeated_keys,
+    scan_feature_dir,
+    write_feature_tables,
+)
 from cardloom.sources.tables import write_partitioned, write_predictions, write_table
 from cardloom.workspace import checkpoint
 
@@ -42,11 +48,39 @@ logger = logging.getLogger(__name__)
 FeatureTables = Mapping[str, DataFrame]
 
 NEVER_INPUTS = (CARD_SET, CARD_KEY, ACTIVATION, LABEL, OUTLIERS, FOLD)
+OWN_INPUTS = (*CARD_ATTRIBUTES, "elapsed_time")
 
 
 def with_features(cards: DataFrame, tables: FeatureTables, as_of: date = AS_OF) -> DataFrame:
-    """Raw cards with their age and the features of all tables."""
-    return merge_features(load_entities(cards, as_of), tables.values(), CARD_KEY)
+    """Raw cards with their age and the features of all tables.
+
+    The table of feature set 2 is matched by `card_set` too. It holds each card's age and encoded
+    attributes, which take the place of the card's own.
+    """
+    by_card = [table for name, table in tables.items() if name != habits.TABLE_NAME]
+    merged = merge_features(load_entities(cards, as_of), by_card, CARD_KEY)
+    if habits.TABLE_NAME not in tables:
+        return merged
+    merged = merged.drop(*OWN_INPUTS).join(tables[habits.TABLE_NAME], [CARD_SET, CARD_KEY], "left")
+    if clashes := clashing(merged.columns):
+        raise ValueError(f"feature names clash: {', '.join(clashes)}")
+    return merged
+
+
+def store_both_sets(
+    train: DataFrame,
+    test: DataFrame,
+    history: DataFrame,
+    new: DataFrame,
+    folder: str,
+    as_of: date = AS_OF,
+    file_format: str = "parquet",
+    resume: bool = False,
+) -> FeatureBuild:
+    """Write the six spending tables and the table of feature set 2 into one feature folder."""
+    tables = spending.feature_set_1(history, new, replace(spending.FULL, as_of=as_of))
+    tables[habits.TABLE_NAME] = habits.feature_table(train, test, history, new, as_of)
+    return write_feature_tables(tables, folder, file_format, {"as_of": str(as_of)}, resume)
 
 
 def model_table(cards: DataFrame, tables: FeatureTables, as_of: date = AS_OF) -> DataFrame:
@@ -91,8 +125,7 @@ def write_matrices(
 
 def fit_model(train: DataFrame, settings: TreeSettings) -> BoostedModel:
     """Fit one model on a model table of labelled cards, without folds or early stopping."""
-    training = training_set(train)
-    return train_gbt(training.matrix, training.layout, settings)
+    return train_gbt(training_set(train), settings)
 
 
 def score_cards(model: BoostedModel, table: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -103,7 +136,9 @@ def score_cards(model: BoostedModel, table: DataFrame, keep: Sequence[str]) -> D
 def stored_features(spark: SparkSession, feature_folder: str) -> FeatureTables:
     """All tables of a feature folder. A table that lists a card twice is refused."""
     tables = scan_feature_dir(spark, feature_folder, KEY_TYPE)
-    if repeated := repeated_keys(tables, CARD_KEY).first():
+    within_set = F.concat_ws(" in ", CARD_KEY, CARD_SET).alias(CARD_KEY)
+    keys = {n: t.select(within_set) if n == habits.TABLE_NAME else t for n, t in tables.items()}
+    if repeated := repeated_keys(keys, CARD_KEY).first():
         raise ValueError(f"{repeated.feature_table} lists {repeated[CARD_KEY]} more than once")
     return tables
 
@@ -138,7 +173,7 @@ def raw_to_predictions(
 ) -> DataFrame:
     """Cross-validate on plain folds from the light features, and replace the last results."""
     cards = both_sets(with_folds(labelled(train), stratified=False), test)
-    tables = spending.feature_set_1(history, new, replace(spending.LITE, as_of=as_of))
+    tables = spending.feature_parts(history, new, replace(spending.LITE, as_of=as_of))
     return _validate_and_publish(model_table(cards, tables, as_of), settings, results_folder)
 
 

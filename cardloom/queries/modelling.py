@@ -1,7 +1,7 @@
 """Folds, model inputs, training, scoring and comparisons.
 
-These queries fit with the `QUICK` settings, to finish in seconds. A full run takes
-`TreeSettings()` to the functions in `plans.training`, or uses the command line.
+Queries that fit trees take their `settings`. The default, `QUICK`, ends after eight shallow trees,
+so as to finish in seconds. Pass `TreeSettings()` for a full run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardloom.model import cross_validation, reports
 from cardloom.model.fold_folder import FoldFolder
 from cardloom.model.inputs import TrainingSet
-from cardloom.model.settings import QUICK
+from cardloom.model.settings import QUICK, TreeSettings
 from cardloom.operators import cleaning
 from cardloom.operators.folds import FOLD
 from cardloom.operators.joins import merge_features
@@ -70,19 +70,19 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.baseline_predictions(inputs.train(), inputs.test(), results)
 
 
-def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_gbt(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Every card scored by one model that was fitted on all labelled cards, saved and loaded."""
     table = all_cards_table(InputFolder(spark, data_dir))
-    model = saved_model(cards.only_set(table, "train"))
+    model = saved_model(cards.only_set(table, "train"), settings)
     scored = checkpoint(training.score_cards(model, table, [CARD_SET, CARD_KEY, LABEL]))
     return scored.withColumn("train_rmse", scored.agg(reports.rmse(LABEL)).scalar())
 
 
-def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """The learning curve of the model that holds out fold 1, up to where it stops."""
-    model, curve = cross_validation.fit_fold(_training_set(spark, data_dir), 1, QUICK)
+    model, curve = cross_validation.fit_fold(_training_set(spark, data_dir), 1, settings)
     model.save(spark, new_work_folder(spark, "model"))
-    best, limits = curve.best_round, (QUICK.patience, QUICK.max_rounds)
+    best, limits = curve.best_round, (settings.patience, settings.max_rounds)
     return literal_table(
         spark,
         [(number, *errors, number == best, *limits) for number, *errors in curve.rows()],
@@ -91,38 +91,69 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cv_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_train_score(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Build the feature folder, then cross-validate from it and predict the test cards."""
     inputs = InputFolder(spark, data_dir)
     features, results = new_work_folder(spark, "features"), new_work_folder(spark, "results")
     spending.build_feature_folder(inputs.history(), inputs.new(), features)
-    return training.cv_train_score(inputs.train(), inputs.test(), features, results, QUICK)
+    return training.cv_train_score(inputs.train(), inputs.test(), features, results, settings)
 
 
-def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_train_score(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
+    """Store both feature sets, then cross-validate from that folder alone and score all cards."""
+    inputs = InputFolder(spark, data_dir)
+    train, test = inputs.train(), inputs.test()
+    features, results = new_work_folder(spark, "features"), new_work_folder(spark, "results")
+    models = new_work_folder(spark, "folds")
+    training.store_both_sets(train, test, inputs.history(), inputs.new(), features)
+    scored = training.cv_train_score(train, test, features, results, settings, models)
+
+    folds = FoldFolder(spark, models)
+    rounds = [(fold, c.best_round, len(c.valid_rmse)) for fold, c in folds.curves().items()]
+    by_fold = literal_table(spark, rounds, "fold bigint, best_round bigint, rounds_fitted bigint")
+    return scored.join(F.broadcast(by_fold), FOLD, "left").selectExpr(
+        *scored.drop("cv_rmse").columns,
+        f"{len(folds.input_names())}L AS input_count",
+        "best_round",
+        "rounds_fitted",
+        f"{settings.patience}L AS patience",
+        f"{settings.max_rounds}L AS max_rounds",
+        "cv_rmse",
+    )
+
+
+def raw_to_predictions(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """From the four raw inputs to test predictions in one run, with the light features."""
     inputs = InputFolder(spark, data_dir)
     raw = inputs.train(), inputs.test(), inputs.history(), inputs.new()
-    return training.raw_to_predictions(*raw, new_work_folder(spark, "results"), QUICK)
+    return training.raw_to_predictions(*raw, new_work_folder(spark, "results"), settings)
 
 
-def fold_average_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_average_predict(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """The test cards scored by five saved fold models, and the average of those scores."""
     inputs = InputFolder(spark, data_dir)
     train = cards.with_folds(cards.labelled(inputs.train()))
     table = training.model_table(cards.both_sets(train, inputs.test()), feature_tables(inputs))
     models, results = new_work_folder(spark, "folds"), new_work_folder(spark, "results")
     labelled = training.training_set(cards.only_set(table, "train"))
-    FoldFolder(spark, models).fit(labelled, FOLDS, QUICK)
+    FoldFolder(spark, models).fit(labelled, FOLDS, settings)
     return training.score_with_saved_folds(cards.only_set(table, "test"), models, results)
 
 
-def resume_cv_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_cv_training(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """Out-of-fold scores of a training that stops after two folds and is then resumed."""
     labelled, models = _training_set(spark, data_dir), new_work_folder(spark, "folds")
-    FoldFolder(spark, models).fit(labelled, FOLDS, QUICK, only=[1, 2])
+    FoldFolder(spark, models).fit(labelled, FOLDS, settings, only=[1, 2])
     resumed = FoldFolder(spark, models)
-    resumed.fit(labelled, FOLDS, QUICK)
+    resumed.fit(labelled, FOLDS, settings)
     scored = resumed.out_of_fold()
     return scored.select(
         CARD_KEY,
@@ -134,56 +165,70 @@ def resume_cv_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def oof_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def oof_predict(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Every labelled card scored by the one fold model that was not fitted on it."""
-    return cross_validation.cross_validate(_training_set(spark, data_dir), FOLDS, QUICK).out_of_fold
+    labelled = _training_set(spark, data_dir)
+    return cross_validation.cross_validate(labelled, FOLDS, settings).out_of_fold
 
 
-def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """The pooled out-of-fold error, beside that of always predicting the mean."""
-    return oof_predict(spark, data_dir).agg(
+    return oof_predict(spark, data_dir, settings).agg(
         F.count("*").alias("card_count"),
         F.stddev_pop("label").alias("baseline_rmse"),
         reports.rmse().alias("cv_rmse"),
     )
 
 
-def cv_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_error_report(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """The out-of-fold error by fold and outlier class, beside the pooled score."""
-    return reports.error_report(oof_predict(spark, data_dir), FOLD, OUTLIERS, "card_count")
+    scored = oof_predict(spark, data_dir, settings)
+    return reports.error_report(scored, FOLD, OUTLIERS, "card_count")
 
 
-def fold_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_importance(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """How often each fold's model splits on each input."""
-    models = cross_validation.fit_folds(_training_set(spark, data_dir), FOLDS, QUICK)
+    models = cross_validation.fit_folds(_training_set(spark, data_dir), FOLDS, settings)
     return reports.fold_importance(spark, models)
 
 
-def mean_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_importance(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """Each input's splits, averaged over the folds."""
-    return reports.mean_importance(fold_importance(spark, data_dir))
+    return reports.mean_importance(fold_importance(spark, data_dir, settings))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """The per-fold splits of the 1,000 most used inputs, with their mean and position."""
-    return reports.top_importance(fold_importance(spark, data_dir))
+    return reports.top_importance(fold_importance(spark, data_dir, settings))
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_feature_sets(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """Which features pay: card attributes alone, either feature set, or both."""
     inputs = InputFolder(spark, data_dir)
-    return experiments.compare_feature_sets(inputs.train(), inputs.history(), inputs.new(), QUICK)
+    return experiments.compare_feature_sets(inputs.train(), **inputs.logs(), settings=settings)
 
 
-def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_features(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """The error and the inputs in use, as the less used half is dropped twice."""
-    return experiments.prune_features(_folded_table(spark, data_dir), QUICK)
+    return experiments.prune_features(_folded_table(spark, data_dir), settings)
 
 
-def tune_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_parameters(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """The error of shallow and deep trees with small and large leaves."""
     table = _folded_table(spark, data_dir)
-    return experiments.tune_parameters(table, QUICK, TUNED_DEPTHS, TUNED_LEAF_SIZES)
+    return experiments.tune_parameters(table, settings, TUNED_DEPTHS, TUNED_LEAF_SIZES)
 
 
 def _folded_table(spark: SparkSession, data_dir: str) -> DataFrame:

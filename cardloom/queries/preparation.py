@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.concurrency import run_each
 from cardloom.functions import parsing, temporal
-from cardloom.operators import cleaning, encoding, level_means, narrowing
+from cardloom.operators import cleaning, encoding, level_means
 from cardloom.operators.folds import FOLD
-from cardloom.operators.stacking import literal_table, union_labelled
-from cardloom.plans import cards, encodings, purchases
+from cardloom.operators.stacking import union_labelled
+from cardloom.plans import cards, encodings, prepared_logs, purchases
 from cardloom.plans.cards import ACTIVATION, CARD_SET, OUTLIERS
 from cardloom.plans.presets import AS_OF, CARD_ATTRIBUTES, CATEGORY_LEVELS, DEFAULTS, FLAGS
 from cardloom.plans.purchases import LOG_NAME
 from cardloom.queries.shared import stacked_logs
 from cardloom.schemas import CARD_KEY
-from cardloom.sources.tables import InputFolder, write_table
+from cardloom.sources.tables import InputFolder
 from cardloom.workspace import new_work_folder
 
 FITTED_CATEGORIES = ["category_2", "category_3", "state_id", "subsector_id"]
@@ -103,21 +102,16 @@ def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both logs encoded with the levels of history, and count each indicator's ones."""
     logs = InputFolder(spark, data_dir).logs()
-    levels = encoding.fit_levels(logs["history"], FITTED_CATEGORIES)
-    indicators = encoding.indicators_for(levels)
     folder = new_work_folder(spark, "encoded-logs")
+    return prepared_logs.encode_logs(logs, FITTED_CATEGORIES, folder)
 
-    def store_and_count(log: str) -> dict[str, int]:
-        stored = spark.read.parquet(write_table(encoding.one_hot(logs[log], levels), folder, log))
-        return encoding.count_ones(stored, indicators)
 
-    history, new = run_each(spark, store_and_count, logs)
-    return literal_table(
-        spark,
-        [(i.source, i.text, i.position, i.name, history[i.name], new[i.name]) for i in indicators],
-        "column_name string, level_text string, level_position bigint, indicator_name string, "
-        "history_ones bigint, new_ones bigint",
-    )
+def prepare_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare both logs, then the late purchases with the saved levels, and describe all three."""
+    inputs, folder = InputFolder(spark, data_dir), new_work_folder(spark, "prepared-logs")
+    prepared_logs.prepare_logs(inputs.history(), inputs.new(), folder)
+    prepared_logs.prepare_later(inputs.late(), folder, "late")
+    return prepared_logs.describe_prepared(spark, folder, ["history", "new", "late"])
 
 
 def group_mean_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,15 +126,7 @@ def group_mean_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both logs in the narrowest numeric types, and report the saving per column."""
     logs = InputFolder(spark, data_dir).logs()
-    folder = new_work_folder(spark, "narrow-logs")
-
-    def store_narrowed(log: str) -> DataFrame:
-        narrowed, report = narrowing.downcast_numeric(logs[log], narrow_doubles=True)
-        write_table(narrowed, folder, log)
-        return report
-
-    reports = run_each(spark, store_narrowed, logs)
-    return union_labelled(dict(zip(logs, reports, strict=True)), LOG_NAME)
+    return prepared_logs.narrow_logs(logs, new_work_folder(spark, "narrow-logs"))
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.model.boosting import BoostedModel
-from cardloom.model.settings import QUICK
+from cardloom.model.settings import TreeSettings
 from cardloom.plans import cards, purchases, spending, training
 from cardloom.sources.tables import InputFolder
 from cardloom.workspace import new_work_folder
@@ -15,8 +15,8 @@ def stacked_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_tables(inputs: InputFolder) -> training.FeatureTables:
-    """The six spending tables, computed from the logs."""
-    return spending.feature_set_1(inputs.history(), inputs.new())
+    """The spending features, computed from the logs."""
+    return spending.feature_parts(inputs.history(), inputs.new())
 
 
 def all_cards_table(inputs: InputFolder) -> DataFrame:
@@ -25,9 +25,9 @@ def all_cards_table(inputs: InputFolder) -> DataFrame:
     return training.model_table(both, feature_tables(inputs))
 
 
-def saved_model(train: DataFrame) -> BoostedModel:
-    """One quick model of all cards in a labelled model table, as loaded back from storage."""
+def saved_model(train: DataFrame, settings: TreeSettings) -> BoostedModel:
+    """One model of all cards in a labelled model table, as loaded back from storage."""
     spark = train.sparkSession
     path = new_work_folder(spark, "model")
-    training.fit_model(train, QUICK).save(spark, path)
+    training.fit_model(train, settings).save(spark, path)
     return BoostedModel.load(spark, path)

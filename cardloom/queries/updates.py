@@ -6,6 +6,7 @@ Each query fills a new store and returns its final content.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.model.settings import QUICK, TreeSettings
 from cardloom.plans import incremental, ingest
 from cardloom.plans.cards import only_set
 from cardloom.queries.shared import all_cards_table, saved_model
@@ -94,11 +95,13 @@ def stream_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed_months.month_report(store)
 
 
-def stream_score_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_cards(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK
+) -> DataFrame:
     """The test cards' scores from one saved model, before and after the late purchases."""
     inputs, store = InputFolder(spark, data_dir), _new_store(spark)
     table = all_cards_table(inputs)
-    model = saved_model(only_set(table, "train"))
+    model = saved_model(only_set(table, "train"), settings)
     scoring.follow_cards(only_set(table, "test"), inputs.history(), model, store)
     late = _as_delivered(inputs.late())
     replay.replay_table(late, lambda stream: scoring.rescore_cards(stream, model, store), LANDINGS)

@@ -25,7 +25,7 @@ def test_build_train_and_score_from_csv(spark, data_root, tmp_path, caplog):
     for name, table in raw.items():
         write_table(table, str(tmp_path / "data"), name, "csv")
     paths = f"--data {tmp_path}/data --features {tmp_path}/features"
-    run(f"build-features {paths} --out {tmp_path}/summary")
+    run(f"build-features {paths} --habits --out {tmp_path}/summary")
     run(f"train {paths} --models {tmp_path}/models --results {tmp_path}/trained {SMALL_TREES}")
     run(f"score {paths} --models {tmp_path}/models --results {tmp_path}/scored")
 
@@ -35,9 +35,12 @@ def test_build_train_and_score_from_csv(spark, data_root, tmp_path, caplog):
         "auth_mean": 1,
         "authorized": 48,
         "final_group": 26,
+        "habits": 83,
         "history": 48,
         "new": 48,
     }
+    habits = spark.read.parquet(f"{tmp_path}/features/habits")
+    assert not [name for name in habits.columns if "target" in name or "outlier" in name]
     importances, predictions, score = sorted((tmp_path / "trained").glob("*_2*Z"))
     assert csv_headers(importances) == {"feature,fold,importance,fold_splits"}
     assert csv_headers(predictions) == {"card_id,target"}
@@ -62,6 +65,13 @@ def test_raw_files_are_validated_and_ingested(tmp_path, capsys):
     assert "C_1" in capsys.readouterr().out
 
 
+def test_logs_are_prepared_where_the_caller_says(spark, inputs, tmp_path):
+    run(f"prepare-logs --data {inputs.folder} --to {tmp_path}")
+    run(f"prepare-later late --purchases {inputs.path('late_transactions')} --to {tmp_path}")
+    history, late = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("history", "late"))
+    assert (late.columns, late.count()) == (history.columns, inputs.late().count())
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     log(spark, {}, {}).write.parquet(f"{tmp_path}/landing")
     run(f"stream period-stats --landing {tmp_path}/landing --store {tmp_path}/store")

@@ -3,7 +3,8 @@
 import pytest
 
 from cardloom.operators import cleaning, encoding, level_means, narrowing, profiling
-from tests.support import by_key, rows_of, table
+from cardloom.plans import prepared_logs
+from tests.support import by_key, log, rows_of, table
 
 NAN = float("nan")
 
@@ -23,9 +24,36 @@ def test_indicator_names_differ_even_when_case_is_ignored():
     assert names == ["c_A", "c_A_", "c_A__3", "c_A_5", "c_a_5_5", "c__", "c_A_5_1"]
 
 
-def test_too_many_levels_are_an_error_rather_than_dropped(spark):
-    with pytest.raises(ValueError, match="more than 3 levels"):
-        encoding.fit_levels(spark.range(4), ["id"], max_levels=3)
+def test_any_number_of_levels_is_encoded(spark, tmp_path):
+    new = table(spark, "id bigint", [7], [7], [-1], [None])
+    logs = {"history": spark.range(12_000), "new": new}
+    assert encoding.fit_levels(logs["history"], ["id"]) == {"id": list(range(12_000))}
+    report = prepared_logs.encode_logs_sparsely(logs, ["id"], str(tmp_path))
+    assert report.count() == 12_000
+    assert rows_of(report.where("new_ones > 0")) == [("id", "7", 8, 1, 2)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "new"))) == [(0,), (0,), (8,), (8,)]
+
+
+def test_later_purchases_are_prepared_with_the_saved_levels(spark, tmp_path):
+    odd = {"category_3": "B", "category_2": NAN, "city_id": 127}
+    history = log(spark, {"category_3": None}, odd)
+    prepared_logs.prepare_logs(history, log(spark, {}), str(tmp_path))
+    later = log(spark, {"category_3": "B", "authorized_flag": "y"}, {"category_3": "C"})
+    prepared_logs.prepare_later(later, str(tmp_path), "late")
+
+    report = prepared_logs.describe_prepared(spark, str(tmp_path), ["history", "late"])
+    found = {tuple(row[:3]): tuple(row[3:]) for row in report.collect()}
+    assert {key[1:] for key in found if key[2]} == {
+        ("category_2", "1"),
+        ("category_3", "A"),
+        ("category_3", "B"),
+    }
+    assert found["history", "category_3", "A"] == ("tinyint", 2, 2, 0, 1, 0.5)
+    assert found["history", "city_id", None] == ("smallint", 2, 2, 3, 127, 65)
+    assert found["late", "category_3", "A"] == ("tinyint", 2, 2, 0, 0, 0)
+    assert found["late", "authorized_flag", None] == ("tinyint", 2, 1, 1, 1, 1)
+    assert found["late", "purchase_amount", None] == ("float", 2, 2, -0.5, -0.5, -0.5)
+    assert found["late", "purchase_date", None] == ("timestamp_ntz", 2, 2, None, None, None)
 
 
 def test_target_encoding_gives_unseen_levels_no_rate(spark):

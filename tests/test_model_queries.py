@@ -20,7 +20,7 @@ LEARNED = 0.97
 @pytest.fixture(scope="module", autouse=True)
 def features_built_once(spark, medium_dir):
     """Compute the full spending features once, instead of anew for each query under test."""
-    build = spending.feature_set_1
+    build = spending.feature_parts
     tables = build(**InputFolder(spark, medium_dir).logs())
     stored = {name: checkpoint(table) for name, table in tables.items()}
 
@@ -28,7 +28,7 @@ def features_built_once(spark, medium_dir):
         return stored if recipe == spending.FULL else build(history, new, recipe)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(spending, "feature_set_1", reuse)
+        patch.setattr(spending, "feature_parts", reuse)
         yield
 
 
@@ -67,6 +67,7 @@ def assert_even(folds):
     [
         (modelling.cv_train_score, "cv_rmse"),
         (modelling.raw_to_predictions, "cv_rmse"),
+        (modelling.store_train_score, "cv_rmse"),
         (modelling.train_gbt, "train_rmse"),
     ],
 )
@@ -81,6 +82,12 @@ def test_every_card_gets_a_useful_score(spark, medium_dir, labels, spread, test_
     assert reported < LEARNED * spread
     if query is not modelling.train_gbt:
         assert_even(row.fold for row in train)
+    if query in (modelling.cv_train_score, modelling.store_train_score):
+        assert_even(row.fold for row in train if row.target < -30)
+        assert_even(row.fold for row in train if row.target >= -30)
+    if query is modelling.store_train_score:
+        assert {row.input_count for row in rows} == {270}
+        assert all(r.rounds_fitted == min(r.best_round + r.patience, r.max_rounds) for r in train)
 
 
 def test_the_matrix_counts_missing_inputs(spark, medium_dir, all_cards):
@@ -133,6 +140,14 @@ def test_the_error_report_adds_up(spark, medium_dir, labels, spread):
         assert row.class_count == sum(r.card_count for r in rows if r.outliers == row.outliers)
 
 
+def test_the_settings_reach_the_trees(spark, medium_dir, labels, spread):
+    stumps = TreeSettings(max_depth=1, learning_rate=0.5, max_rounds=1)
+    (score,) = modelling.rmse(spark, medium_dir, stumps).collect()
+    assert score[:2] == (len(labels), pytest.approx(spread)) and score.cv_rmse < spread
+    importances = modelling.mean_importance(spark, medium_dir, stumps).collect()
+    assert sum(row.mean_importance for row in importances) == pytest.approx(1)
+
+
 def test_importances_are_ranked_by_their_mean(spark, medium_dir):
     rows = by_key(modelling.feature_importance(spark, medium_dir), "feature", "fold")
     features = {feature for feature, _ in rows}

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.documents import stored
 from cardloom.llm.skew import hot_keys, spread_join
 from cardloom.llm.words import mix
+from cardloom.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from cardloom.llm import documents
 from cardloom.llm.documents import DOCUMENT_KEY
 from cardloom.llm.words import ALPHANUMERIC, Words, consecutive, coverage, mix, runs
 from cardloom.operators.ranking import running_total
+from cardloom.workspace import stored
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 8 << 20
@@ -76,7 +77,7 @@ def drop_contaminated(
     """The rows of `docs`, repeats included, in which `find_contamination` finds nothing."""
     report = find_contamination(docs, benchmark, window)
     key = F.struct(*DOCUMENT_KEY).alias("key")
-    contaminated = documents.stored(report.where("contaminated").select(key), "contaminated")
+    contaminated = stored(report.where("contaminated").select(key), "contaminated")
     rows = documents.packed(docs, F.struct(documents.doc_id(), documents.text_hash()).alias("key"))
     return documents.unpacked(rows.join(contaminated, "key", "left_anti"))
 
@@ -90,7 +91,7 @@ def _compiled_shards(benchmark: DataFrame, window: int, shard_bytes: int) -> Ite
         F.col("text").cast("binary"),
         F.floor(F.col("weight_before") / shard_bytes).alias("shard"),
     )
-    placed = documents.stored(placed, "benchmark-shards")
+    placed = stored(placed, "benchmark-shards")
     for number in sorted(placed.agg(F.collect_set("shard")).first()[0]) or [0]:
         rows = placed.where(F.col("shard") == number).toArrow()
         words = Words(rows["text"].to_pylist(), ALPHANUMERIC)

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardloom.workspace import new_work_folder
-
 # A word is a run of anything but ASCII white space, which is all that Spark's patterns know.
 WORD = r"\S+"
 
@@ -53,19 +51,12 @@ def packed(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def unpacked(table: DataFrame, **results: Column) -> DataFrame:
     """The columns that `packed` set aside, with `results` in place of or after them."""
-    own = {name.lower(): F.col("row")[name].alias(name) for name in table.schema["row"].dataType.names}
+    names = table.schema["row"].dataType.names
+    own = {name.lower(): F.col("row")[name].alias(name) for name in names}
     named = {name: result.alias(name) for name, result in results.items()}
     return table.select(*(own | named).values())
 
 
-def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """Write `table` to the shared folder and read it back: computed once, and of a known size."""
-    spark = table.sparkSession
-    path = new_work_folder(spark, purpose)
-    table.write.parquet(path, compression="zstd")
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into pieces whose sizes exceed `limit` by no more than their last item."""
     piece = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import documents
+from cardloom.workspace import stored
 
 Parameters = dict[str, np.ndarray]
 
@@ -27,7 +28,11 @@ def is_held_out(folds: int = 5) -> Column:
 
 
 def encoded_sample(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds, encode: documents.TextJob, results: str
+    docs: DataFrame,
+    labels: DataFrame,
+    bounds: SampleBounds,
+    encode: documents.TextJob,
+    results: str,
 ) -> pa.Table:
     """Encode a sample of whole labelled texts on the executors, and collect it with its `label`s.
 
@@ -52,7 +57,7 @@ def encoded_sample(
         .withColumns({"place": F.xxhash64("text"), "bytes": F.octet_length("text")})
         .where(F.col("bytes") <= bounds.text_bytes)
     )
-    texts = documents.stored(texts, "training-sample")
+    texts = stored(texts, "training-sample")
     sizes = texts.select("place", "bytes").orderBy("place").limit(bounds.documents).toArrow()
     fitting = np.searchsorted(np.cumsum(sizes["bytes"].to_numpy()), bounds.text_bytes, "right")
     last_place = sizes["place"][int(fitting) - 1].as_py() if fitting else None

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm import documents
 from cardloom.operators.joins import lookup_join
+from cardloom.workspace import stored
 
 MIN_DICE = 0.85
 
@@ -43,7 +44,7 @@ def match_licenses(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_
     size_ratio = min_dice / (2 - min_dice)
     known = _template_bigrams(templates, size_ratio)
     bands = known.withColumn("band", F.explode(F.sequence(_band("fewest"), _band("most"))))
-    segments = documents.stored(_segments(docs, _telling_bigrams(known)), "license-segments")
+    segments = stored(_segments(docs, _telling_bigrams(known)), "license-segments")
 
     size = F.size("bigrams")
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + F.size("template"))
@@ -77,7 +78,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_D
 
 def normal_words(text: Column) -> Column:
     """Lower-case runs of letters or of digits, without fillers, `.0` and the spelling "licence"."""
-    plain = F.replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(".0"), F.lit(" "))
+    plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    plain = F.replace(plain, F.lit(".0"), F.lit(" "))
     words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\p{N}+"), 0)
     return F.filter(words, lambda word: ~word.isin(*_FILLERS))
 
@@ -99,14 +101,17 @@ def _template_bigrams(templates: DataFrame, size_ratio: float) -> DataFrame:
     """Each `template` as bigrams, with the `fewest` and `most` bigrams of a matching segment."""
     size = F.size("template")
     known = (
-        templates.select(F.col("license").cast("string"), normal_words(documents.text()).alias("words"))
+        templates.withColumn("words", normal_words(documents.text()))
         .select("license", _bigrams(F.col("words")).alias("template"))
         .where(F.col("license").isNotNull() & (size > 0))
         .withColumns(
-            {"fewest": F.ceil(size * size_ratio - _SLACK), "most": F.floor(size / size_ratio + _SLACK)}
+            {
+                "fewest": F.ceil(size * size_ratio - _SLACK),
+                "most": F.floor(size / size_ratio + _SLACK),
+            }
         )
     )
-    return documents.stored(known, "license-templates")
+    return stored(known, "license-templates")
 
 
 def _telling_bigrams(known: DataFrame) -> list[str] | None:
@@ -144,5 +149,6 @@ def _segments(docs: DataFrame, telling: list[str] | None) -> DataFrame:
         docs.select(documents.doc_id(), documents.text())
         .where(documents.let(normal_words(text), may_match))
         .select("doc_id", F.explode(candidates).alias("words"))
-        .select("doc_id", F.concat_ws(" ", words).alias("wording"), _bigrams(words).alias("bigrams"))
+        .select("doc_id", F.concat_ws(" ", words), _bigrams(words))
+        .toDF("doc_id", "wording", "bigrams")
     )

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import documents
-from cardloom.llm.documents import stored
 from cardloom.operators.joins import LeftJoin, choose_join
 from cardloom.operators.ranking import running_total, with_position
+from cardloom.workspace import stored
 
 MAX_COPIES = 3
 

@@ -96,7 +96,8 @@ def fit_quality(
         passages = _scaled(np.concatenate([bags[bag] for bag in batch]), scaling)
         sizes = np.array([len(bags[bag]) for bag in batch])
         slopes = gradients(network, passages, sizes, targets[batch])
-        optimizer.step({name: slopes[name] + settings.weight_decay * network[name] for name in slopes})
+        decay = settings.weight_decay
+        optimizer.step({name: slopes[name] + decay * network[name] for name in slopes})
     return network | scaling
 
 
@@ -179,7 +180,8 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
     text_of, total = words.text_of, sizes.sum()
     place = ranges(np.zeros_like(sizes), words.counts)
-    passage_of = (np.cumsum(sizes) - sizes)[text_of] + place * sizes[text_of] // words.counts[text_of]
+    first_passages = np.cumsum(sizes) - sizes
+    passage_of = first_passages[text_of] + place * sizes[text_of] // words.counts[text_of]
     word_counts = np.bincount(passage_of, minlength=total)
 
     def per_word(values: np.ndarray) -> np.ndarray:
@@ -194,7 +196,8 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     is_last = place == words.counts[text_of] - 1
     edges = np.column_stack([words.starts, words.ends]).ravel()
     owners = np.column_stack([passage_of, np.where(is_last, total, passage_of)]).ravel()
-    passage_of_byte = np.repeat(np.append(total, owners), np.diff(np.r_[0, edges, len(words.joined)]))
+    lengths = np.diff(edges, prepend=0, append=len(words.joined))
+    passage_of_byte = np.repeat(np.append(total, owners), lengths)
     kind_of_byte = _KIND_OF_BYTE[np.frombuffer(words.joined, np.uint8)]
 
     hashes = words.hashes()

@@ -116,7 +116,9 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_echo_words": _count(words, lambda word, place: word == F.get(words, place - 1)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": _count(lines, lambda line: F.ltrim(line).substr(1, 2).rlike("[-*•] ")),
+            "n_bullet_lines": _count(
+                lines, lambda line: F.ltrim(line).substr(1, 2).isin("- ", "* ", "• ")
+            ),
             "n_cut_off_lines": _count(
                 lines, lambda line: F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
             ),

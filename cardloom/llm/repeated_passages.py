@@ -14,7 +14,6 @@ through the same steps again, now anchored by the whole window, so nothing is lo
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial, reduce
 from typing import Any
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm import documents
-from cardloom.llm.documents import DOCUMENT_KEY, slices, stored
+from cardloom.llm.documents import DOCUMENT_KEY, slices
 from cardloom.llm.skew import hot_keys, spread_join
 from cardloom.llm.words import (
     VERBATIM,
@@ -36,6 +35,7 @@ from cardloom.llm.words import (
     runs,
     window_hashes,
 )
+from cardloom.workspace import stored
 
 WINDOW_WORDS = 50
 SHARD_BYTES = 1 << 20
@@ -106,7 +106,8 @@ def _routes(pieces: DataFrame, window: int, anchor_words: int) -> DataFrame:
     )
     shared = (
         stretches.groupBy("anchor")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
+        .agg(F.min("doc_id"), F.max("doc_id"), F.count("*"))
+        .toDF("anchor", "owner", "last", "rows")
         .where("owner < last")
     )
     shared = stored(shared.drop("last"), "shared-anchors")
@@ -139,18 +140,17 @@ def _sharded_excerpts(pieces: DataFrame, routes: DataFrame, shard_bytes: int) ->
         routes, owners.select("owner", "parts"), "owner", hot_keys(owners, "owner"), F.col("doc_id")
     )
 
-    parts = F.col("parts")
+    parts, first_shard = F.col("parts"), F.pmod(F.xxhash64("owner"), shards)
     own_parts = F.when(is_owner, F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.hash("doc_id"), parts))
     )
+    own_shards = F.transform(own_parts, lambda part: (first_shard + part) % shards)
     excerpts = pieces.join(sized.hint("shuffle_hash"), _PIECE_KEY).select(
         *DOCUMENT_KEY,
         (F.col("offset") + F.col("start")).alias("offset"),
         F.substring("text", F.col("start") + 1, length).alias("text"),
         ((parts > 1) & ~is_owner).alias("partial_view"),
-        F.explode(
-            F.transform(own_parts, lambda part: (F.pmod(F.xxhash64("owner"), shards) + part) % shards)
-        ).alias("shard"),
+        F.explode(own_shards).alias("shard"),
     )
     return excerpts.repartition("shard").distinct().groupBy("shard")
 
@@ -222,7 +222,7 @@ def _recurring_passages(
     recurs = doc_of[originals] < doc_of[starts]
     repeats, originals = starts[recurs], originals[recurs]
     first, last = runs(
-        consecutive(repeats), consecutive(originals), words.text_of[repeats], words.text_of[originals]
+        *map(consecutive, (repeats, originals)), words.text_of[repeats], words.text_of[originals]
     )
     cuts = np.union1d(originals[first], originals[last] + 1)
     is_repeated = np.isin(cuts[:-1], originals)

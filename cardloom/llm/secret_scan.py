@@ -66,7 +66,8 @@ COMMON_IDENTIFIERS = tuple(
 # Read before any surroundings. Zstandard stores a short input raw, and charges extra for the first
 # use of a character, either of which would make any string look novel. It runs backwards so that
 # it matches nothing.
-_WARM_UP = f"{' ' * 64}{' '.join(COMMON_IDENTIFIERS[::2])}{string.ascii_letters}0123456789+/_-"[::-1]
+_ALPHABET = f"{string.ascii_letters}{string.digits}+/_-"
+_WARM_UP = f"{' ' * 64}{' '.join(COMMON_IDENTIFIERS[::2])}{_ALPHABET}"[::-1]
 
 # What a character can hold: in hexadecimal, in one case with digits, and otherwise.
 _BITS_PER_CHAR = {"[0-9a-fA-F-]+": 4, r"(?=.*\d)([0-9a-z]+|[0-9A-Z]+)": 5, ".*": 6}
@@ -166,7 +167,8 @@ def _scan(texts: list[bytes], identifiers: Sequence[str], min_novelty: float) ->
     found = [[] for _ in texts]
     for kind, (pattern, shortest) in _PATTERNS.items():
         for row, text in matching(pattern):
-            secrets = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
+            matches = re.finditer(pattern, text, re.ASCII)
+            secrets = (match.span(match.lastindex) for match in matches)
             found[row] += [(kind, start, end) for start, end in secrets if end - start >= shortest]
 
     compressor = primed_compressor(identifiers)

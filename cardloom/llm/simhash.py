@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from cardloom.llm import documents
 from cardloom.llm.components import connected_components, local_roots
-from cardloom.llm.documents import DOCUMENT_KEY, slices, stored
+from cardloom.llm.documents import DOCUMENT_KEY, slices
 from cardloom.llm.skew import hot_keys, spread_join
 from cardloom.operators.stacking import literal_table
+from cardloom.workspace import stored
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -76,7 +77,7 @@ def near_duplicate_groups(
     )
 
     leader = F.coalesce("leader", "first")
-    components = distinct.join(leaders.select("fingerprint", "leader"), "fingerprint", "left").select(
+    components = distinct.join(leaders.drop("first"), "fingerprint", "left").select(
         "fingerprint", leader.doc_id.alias("component_id"), leader.text_hash.alias("component_hash")
     )
     hot = hot_keys(distinct, "fingerprint")
@@ -115,7 +116,8 @@ def close_links(prints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT
         members = _bucket_members(crowded, masks, radius)
         sizes = members.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1")
         sizes = stored(sizes, "bucket-sizes")
-        sized = spread_join(members, sizes, "bucket", hot_keys(sizes, "bucket"), F.col("fingerprint"))
+        hot = hot_keys(sizes, "bucket")
+        sized = spread_join(members, sizes, "bucket", hot, F.col("fingerprint"))
         too_large = F.col("rows") > bucket_limit
         masks = sizes.where(too_large).agg(F.collect_set("bucket.mask")).first()[0]
         if masks:
@@ -137,7 +139,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     free = [bit for bit in range(_BITS) if not fixed >> bit & 1]
     masks = set()
     for chosen in vectors:
-        odd = (bit for bit, vector in zip(free, cycle(vectors)) if (vector & chosen).bit_count() % 2)
+        odd = (bit for bit, own in zip(free, cycle(vectors)) if (own & chosen).bit_count() % 2)
         masks.add(fixed | sum(-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in odd))
     return sorted(masks)
 

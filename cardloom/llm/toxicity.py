@@ -181,7 +181,9 @@ class _Bags:
         }
 
 
-def _prior_weights(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _prior_weights(
+    texts: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The features that several toxic texts hold more often than expected, with their priors."""
 
     def texts_per_feature(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

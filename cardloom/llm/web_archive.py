@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cardloom import filesystem
 from cardloom.llm import warc
-from cardloom.llm.documents import stored
 from cardloom.llm.skew import hot_keys, spread_join
+from cardloom.workspace import stored
 
 MIN_REVISIT_BYTES = 1000
 PAGE_ID_FIELD = "Page-ID"
@@ -67,7 +67,7 @@ def archive_pages(
     )
     groups = stored(groups.where("rows > 1"), "equal-payloads")
     linked = spread_join(
-        index, groups.drop("rows"), "address", hot_keys(groups, "address"), F.col("record_id"), "left"
+        index, groups, "address", hot_keys(groups, "address"), F.col("record_id"), "left"
     )
     revisits = (
         (F.col("bytes") >= min_revisit_bytes)
@@ -185,7 +185,9 @@ def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
         F.raise_error("different payloads have the same SHA-256 digest")
     )
     distinct = (
-        payloads.where(F.length("payload") > 0).groupBy(_address()).agg(one_payload.alias("payload"))
+        payloads.where(F.length("payload") > 0)
+        .groupBy(_address())
+        .agg(one_payload.alias("payload"))
     )
     # With a bucket per shuffle partition, the grouping has already sorted the rows into buckets.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

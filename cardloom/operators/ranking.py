@@ -48,8 +48,11 @@ def running_total(
     local = Window.partitionBy(*group_keys, "_range").orderBy(*order_by)
     so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A hash of the range would put several ranges into one task and leave others without work.
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranged.withColumns({"_so_far": F.sum(own).over(so_far), "_whole": F.sum(own).over(whole)})
+        ranged.repartitionById(partitions, "_range")
+        .withColumns({"_so_far": F.sum(own).over(so_far), "_whole": F.sum(own).over(whole)})
         .join(F.broadcast(carried), piece == F.col("_piece"), "left")
         .select(
             *map(quoted, table.columns),
@@ -62,11 +65,28 @@ def running_total(
 def with_position(
     table: DataFrame, order_by: SortKeys, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group from 1, in an order that is unique within the group."""
-    return (
-        running_total(table, order_by, F.lit(1), within)
-        .withColumn(name, F.col("weight_before") + 1)
-        .drop("weight_before", "weight_total")
+    """Number the rows of each group from 1, in an order that is unique within the group.
+
+    The rows of a sorted range get consecutive ids, so one offset per group and range gives their
+    positions. While those offsets fit a broadcast, the rows are shuffled only once.
+    """
+    group_keys = [column(key) for key in within]
+    in_order = [*group_keys, *order_by]
+    piece = F.struct(*group_keys, F.spark_partition_id().alias("_range"))
+    ranged = checkpoint(
+        table.repartitionByRange(*in_order)
+        .sortWithinPartitions(*in_order)
+        .withColumns({"_piece": piece, "_id": F.monotonically_increasing_id()})
+    )
+    so_far = Window.partitionBy(*(F.col("_piece")[key] for key in within)).orderBy("_piece._range")
+    offsets = (
+        ranged.groupBy("_piece")
+        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+        .select("_piece", (F.sum("_rows").over(so_far) - F.col("_last_id")).alias("_offset"))
+    )
+    positioned = lookup_join(ranged, offsets, ["_piece"])
+    return positioned.withColumn(name, F.col("_id") + F.col("_offset")).drop(
+        "_piece", "_id", "_offset"
     )
 
 
@@ -112,7 +132,7 @@ def semi_join_top(
 ) -> DataFrame:
     """Keep the rows of the `k` best keys in `scores`, each with its key's score and position."""
     top = top_k(scores, score, key, k, position).select(key, score, position)
-    return rows.join(F.broadcast(top), key)
+    return lookup_join(rows, top, [key]).where(column(position).isNotNull())
 
 
 def _numbered_head(table: DataFrame, order: SortKeys, count: int, position: str) -> DataFrame:

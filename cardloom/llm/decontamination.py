@@ -212,15 +212,20 @@ def _unskipped_starts(hashes: np.ndarray, table: SearchTable) -> np.ndarray:
 
 
 def _merged_ranges(hits: Column) -> Column:
-    """Sorted ranges, with those that overlap or touch made one."""
-
-    def add(merged: Column, hit: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = last.withField("end", F.greatest(last.end, hit.end))
-        earlier = F.slice(merged, 1, F.size(merged) - 1)
-        return F.when(hit.start <= last.end, F.array_append(earlier, widened)).otherwise(
-            F.array_append(merged, hit)
+    """Sorted ranges, with those that overlap or touch made one.
+
+    With starts and ends sorted apart, there is a gap wherever a start exceeds the end before it.
+    """
+
+    def merge(starts: Column, ends: Column) -> Column:
+        def is_gap(index: Column) -> Column:
+            return F.coalesce(F.get(starts, index) > F.get(ends, index - 1), F.lit(True))
+
+        return F.zip_with(
+            F.filter(starts, lambda _, index: is_gap(index)),
+            F.filter(ends, lambda _, index: is_gap(index + 1)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
         )
 
-    nothing = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    return F.aggregate(F.sort_array(hits), nothing, add)
+    edges = F.array(F.sort_array(hits.start), F.sort_array(hits.end))
+    return documents.let(edges, lambda both: merge(both[0], both[1]))

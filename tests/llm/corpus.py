@@ -59,8 +59,3 @@ def numbered(spark, texts):
 def with_clashing_columns(docs):
     """`docs` with further columns that no operator may trip over."""
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in [*CLASHING, "dotted.name"]))
-
-
-def plan_of(result):
-    """The physical plan as text."""
-    return result._jdf.queryExecution().executedPlan().toString()

@@ -7,8 +7,8 @@ import pytest
 
 from cardloom.llm import licenses
 from cardloom.llm.license_templates import WORDINGS, built_in_templates
-from tests.llm.corpus import ODD_TEXTS, corpus, numbered, plan_of, prose, with_clashing_columns
-from tests.support import by_key, rows_of, table
+from tests.llm.corpus import ODD_TEXTS, corpus, numbered, prose, with_clashing_columns
+from tests.support import by_key, explained, rows_of, table
 
 NOTICES = {
     "Released under the MIT License.": "MIT",
@@ -34,7 +34,7 @@ def test_notices_and_headers_are_found_inside_other_text(spark):
     texts = [f"{prose(n, 200)}\n{case}\n{prose(-n, 50)}" for n, case in enumerate(cases)]
     docs = with_clashing_columns(numbered(spark, [*texts, *ODD_TEXTS]))
     result = licenses.scan_licenses(docs, built_in_templates(spark))
-    assert "Python" not in plan_of(result)
+    assert "Python" not in explained(result)
     found = by_key(result, "doc_id")
     expected = [*cases.values(), *[None] * len(ODD_TEXTS)]
     assert [found[n].license for n in range(len(found))] == expected

@@ -8,8 +8,8 @@ from fractions import Fraction
 import pytest
 
 from cardloom.llm.mixing import cyclic_weights, mix_sources, repeat_copies
-from tests.llm.corpus import ODD_TEXTS, plan_of, with_clashing_columns, words_of
-from tests.support import rows_of, table
+from tests.llm.corpus import ODD_TEXTS, with_clashing_columns, words_of
+from tests.support import explained, rows_of, table
 
 SCHEMA = "doc_id bigint, text string, source string"
 DOCUMENTS_PER_SOURCE = {"Z": 400, "a": 900, "b": 300, "c": 2, "é": 200, "😀": 40, None: 150}
@@ -70,7 +70,7 @@ def test_the_mix_does_not_depend_on_partitions_or_join_strategy(spark, mixed, ro
     again = mix_sources(docs, cyclic_weights(docs, (5, 2, 1)))
     columns = ["doc_id", "size", "copies"]
     assert rows_of(again.select(columns)) == rows_of(mixed.select(columns))
-    assert "Python" not in plan_of(again) and "Arrow" not in plan_of(again)
+    assert "Python" not in explained(again) and "Arrow" not in explained(again)
 
 
 def test_copies_take_effect_and_unlisted_sources_are_left_out(spark):

@@ -2,19 +2,11 @@
 
 import random
 import re
-from collections import Counter
 
 from cardloom.llm.quality_rules import RULES, Rule, apply_rules, drop_low_quality
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    corpus,
-    numbered,
-    plan_of,
-    prose,
-    with_clashing_columns,
-    words_of,
-)
-from tests.support import by_key, rows_of
+from tests.llm.corpus import ODD_TEXTS, corpus, numbered, prose, with_clashing_columns
+from tests.llm.plain import plain_counts
+from tests.support import by_key, explained, rows_of
 
 CLEAN = prose("clean", 120)
 WORDS = CLEAN.split()
@@ -36,17 +28,6 @@ SPOILED = {
 }
 
 
-def plain_counts(text):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    phrases = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-    times = Counter(phrases)
-    repeated = {i + k for i, phrase in enumerate(phrases) if times[phrase] > 1 for k in range(5)}
-    symbols = re.findall("[#*$%&|<>]", text or "")
-    repeated_lines = len(lines) - len(set(lines))
-    return len(words), len("".join(words)), len(symbols), repeated_lines, len(repeated)
-
-
 def test_counts_match_plain_python(spark):
     draw = random.Random(4)
     babble = ["".join(draw.choices(["a ", "b ", "<\n", "\r\n", " "], k=n)) for n in range(120)]
@@ -76,8 +57,8 @@ def test_dropping_keeps_whole_rows_in_one_pass(spark):
     rows = [(1, CLEAN), (1, CLEAN), (None, CLEAN), (2, None), (3, "")]
     docs = with_clashing_columns(corpus(spark, *rows))
     kept = drop_low_quality(docs)
-    plan = plan_of(kept)
-    assert plan.count("regexp_extract_all(coalesce") <= 4
+    plan = explained(kept)
+    assert plan.count("xxhash64") == 1
     assert not re.search("Exchange|Python|Arrow", plan)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text", "kept")) == [(*row, "extra") for row in rows[:3]]

@@ -10,9 +10,7 @@ import pytest
 import corpus_pipeline
 from cardloom.llm import queries
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, words_of
-from tests.llm.test_quality_rules import plain_counts
-from tests.llm.test_secret_scan import pattern_spans
-from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.plain import pattern_spans, plain_counts, plain_fingerprint
 from tests.sql_comparison import assert_matches_sql
 from tests.support import by_key, rows_of, table
 

@@ -4,16 +4,13 @@ Every key and password in this file is made up for the test.
 """
 
 import random
-import re
 import string
 
 from cardloom.llm import secret_scan
 from tests.llm.corpus import ODD_TEXTS, corpus, numbered, prose, with_clashing_columns
+from tests.llm.plain import pattern_spans
 from tests.support import rows_of
 
-ASSIGNMENT = (
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-)
 CODE = "def connect(self):\n    options = load(self.{name})\n    {line}\n    return options\n"
 
 
@@ -21,16 +18,6 @@ def made_up_key(seed, length=32):
     return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
 
 
-def pattern_spans(text):
-    matches = [
-        *((0, "assign", m.span(2), 6) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)),
-        *((1, "access", m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
-        *((2, "hex", m.span(), 24) for m in re.finditer("[0-9a-f]+", text)),
-    ]
-    ordered = sorted(matches, key=lambda match: (match[2][0], match[0]))
-    return [(kind, start, end) for _, kind, (start, end), least in ordered if end - start >= least]
-
-
 def spans_of(spark, texts, *options):
     found = secret_scan.find_secrets(with_clashing_columns(numbered(spark, texts)), *options)
     return [list(map(tuple, spans)) for _, spans in rows_of(found)]

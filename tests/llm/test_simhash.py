@@ -4,23 +4,16 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from cardloom.llm import simhash
 from cardloom.llm.components import connected_components
 from tests.llm.corpus import ODD_TEXTS, corpus, numbered, prose, with_clashing_columns
+from tests.llm.plain import plain_fingerprint
 from tests.support import rows_of, table
 
 ALL_BITS = 2**64 - 1
 
 
-def plain_fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [words[i : i + 3] for i in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64(b" ".join(shingle), 42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
 def smallest_reachable(nodes, links):
     group = {node: {node} for node in nodes}
     for left, right in links:

@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardloom.llm import warc, web_archive
-from tests.llm.corpus import plan_of, with_clashing_columns
-from tests.support import rows_of, table
+from tests.llm.corpus import with_clashing_columns
+from tests.support import explained, rows_of, table
 
 PAGES = "page_id bigint, url string, html string"
 FETCHED = datetime(2020, 2, 3, 4, 5, 6)
@@ -42,7 +42,7 @@ def test_records_come_back_exactly_and_payloads_are_stored_once(spark, tmp_path,
     folder = tmp_path / "it's an archive"
     web_archive.archive_records(table(spark, "record binary", *zip([*RECORDS, None])), str(folder))
     restored = web_archive.read_records(spark, str(folder))
-    assert "Bucketed: true" in plan_of(restored)
+    assert "Bucketed: true" in explained(restored)
     assert rows_of(restored) == sorted(zip(RECORDS))
     assert stored_payloads(folder) == [BODY, b"gone", b"software: test\r\n"]
     assert spark.catalog.listTables() == []

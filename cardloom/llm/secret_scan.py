@@ -40,8 +40,8 @@ _PATTERNS = {
 
 # Words that make the rest of a line sensitive, and the start of a password inside a URL.
 _SENSITIVE = (
-    r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|key|credential|auth|authorization|bearer"
-    r"|signature)s?(?:[^a-z]|(?-i:[A-Z][a-z]))|://[^\s:/@]{1,64}:"
+    r"(?i:(?:passw(?:or)?d|passphrase|pwd|secret|token|key|credential|auth|authorization|bearer"
+    r"|signature)s?)(?:[^A-Za-z]|[A-Z][a-z])|://[^\s:/@]{1,64}:"
 )
 _CANDIDATE = r"(?<![A-Za-z0-9+/_~-])[A-Za-z0-9+/_~-]{16,}(?:\.[A-Za-z0-9+/_~-]{8,})*={0,2}"
 _REACH_CHARS = 40
@@ -121,11 +121,11 @@ def learn_identifiers(docs: DataFrame, count: int = LEARNED_IDENTIFIERS) -> list
     two different lines. That keeps keys out of the dictionary, however often they are copied.
     Ties go to the part that sorts first.
     """
-    line = F.explode(F.regexp_extract_all("text", F.lit(f"(?:{_SENSITIVE})[^\n]{{0,120}}"), 0))
+    line = F.col("line").cast("string")
     part = F.lit(r"(?<![A-Za-z0-9])[A-Za-z][a-z]{3,14}(?=[^A-Za-z0-9])")
-    parts = F.array_distinct(F.transform(F.regexp_extract_all("line", part, 0), F.lower))
+    parts = F.array_distinct(F.transform(F.regexp_extract_all(line, part, 0), F.lower))
     frequent = (
-        docs.select(line.alias("line"))
+        documents.map_texts(docs.select("text"), _sensitive_lines, "line binary")
         .distinct()
         .select(F.explode(parts).alias("part"))
         .groupBy("part")
@@ -156,23 +156,32 @@ def novelty(compressor: zstandard.ZstdCompressor, candidate: str, surroundings:
     return 8 * added / (bits * len(candidate))
 
 
-def _scan(texts: list[bytes], identifiers: Sequence[str], min_novelty: float) -> list[list[Span]]:
-    """Arrow's automaton picks out the texts that match at all; only those are searched here."""
-    column = pa.array(texts, pa.large_binary())
+def _matching(texts: list[bytes], pattern: str) -> Iterator[tuple[int, str]]:
+    """The texts that match at all, which Arrow's automaton tells far faster than `re` could."""
+    matches = pc.match_substring_regex(pa.array(texts, pa.large_binary()), pattern)
+    for row in pc.indices_nonzero(matches).to_pylist():
+        yield row, texts[row].decode(errors="surrogateescape")
+
 
-    def matching(pattern: str) -> Iterator[tuple[int, str]]:
-        for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            yield row, texts[row].decode(errors="surrogateescape")
+def _sensitive_lines(texts: list[bytes]) -> dict[str, Any]:
+    found = [
+        (row, line.encode(errors="surrogateescape"))
+        for row, text in _matching(texts, _SENSITIVE)
+        for line in re.findall(f"(?:{_SENSITIVE}).{{0,120}}", text, re.ASCII)
+    ]
+    return {"row": [row for row, _ in found], "line": [line for _, line in found]}
 
+
+def _scan(texts: list[bytes], identifiers: Sequence[str], min_novelty: float) -> list[list[Span]]:
     found = [[] for _ in texts]
     for kind, (pattern, shortest) in _PATTERNS.items():
-        for row, text in matching(pattern):
+        for row, text in _matching(texts, pattern):
             matches = re.finditer(pattern, text, re.ASCII)
             secrets = (match.span(match.lastindex) for match in matches)
             found[row] += [(kind, start, end) for start, end in secrets if end - start >= shortest]
 
     compressor = primed_compressor(identifiers)
-    for row, text in matching(_SENSITIVE):
+    for row, text in _matching(texts, _SENSITIVE):
         uncovered = bytearray(b"\1" * len(text))
         for _, start, end in found[row]:
             uncovered[start:end] = bytes(end - start)

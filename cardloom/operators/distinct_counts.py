@@ -35,8 +35,8 @@ def count_usual(rows: DataFrame, feature: Feature) -> Column:
     return F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words) or "0")
 
 
-def other_values(rows: DataFrame, keys: Sequence[str], features: Collection[Feature]) -> DataFrame:
-    """Each key's distinct values outside the usual ranges. `_field` is their feature's index."""
+def other_entries(rows: DataFrame, features: Collection[Feature]) -> list[dict[str, str]]:
+    """For `stack_rows`: each feature's value, and if that is unusual its index as `_field`."""
     types = dict(rows.dtypes)
     slots = list(dict.fromkeys(types[feature.field] for feature in features))
     entries = []
@@ -45,7 +45,12 @@ def other_values(rows: DataFrame, keys: Sequence[str], features: Collection[Feat
         counts = f"NOT ({_within(value, usual)})" if usual else f"{value} IS NOT NULL"
         slot = f"_value_{slots.index(types[feature.field])}"
         entries.append({"_field": f"if({counts}, {index}, NULL)", slot: value})
-    stacked = rows.select(*map(quoted, keys), stack_rows(entries))
+    return entries
+
+
+def other_values(rows: DataFrame, keys: Sequence[str], features: Collection[Feature]) -> DataFrame:
+    """Each key's distinct values outside the usual ranges. `_field` is their feature's index."""
+    stacked = rows.select(*map(quoted, keys), stack_rows(other_entries(rows, features)))
     return stacked.where("_field IS NOT NULL").distinct()
 
 

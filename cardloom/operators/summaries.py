@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.functions.names import column, quoted
-from cardloom.operators.aggregation import aggregate_by_spec
-from cardloom.operators.statistics import Statistic
+from cardloom.operators.aggregation import grouped_rows
+from cardloom.operators.statistics import BUILT_IN, Statistic
 
 # The stored parts that each statistic is computed from.
 _PARTS = {
@@ -50,10 +50,15 @@ class Summary:
 
     def of(self, rows: DataFrame) -> DataFrame:
         """Summarize rows: one row per key, with a column `<field>_<part>` per part."""
-        spec = {field: [] for field in self.spec}
-        for field, part in self._parts():
-            spec[field].append(_OWN_PARTS.get(part, part))
-        return aggregate_by_spec(rows, self.keys, spec)
+        grouped = grouped_rows(rows, self.keys, list(self.spec)).groupBy(*map(quoted, self.keys))
+        return grouped.agg(*self.aggregates())
+
+    def aggregates(self) -> list[Column]:
+        """The parts as aggregates, for rows in which NaN has been made null."""
+        return [
+            (_OWN_PARTS | BUILT_IN)[part].aggregate(column(field)).alias(f"{field}_{part}")
+            for field, part in self._parts()
+        ]
 
     def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """The keys of `fresh`, each merged with its stored summary if it has one."""
@@ -61,20 +66,6 @@ class Summary:
         merged = [f"{_merged(*part)} AS {_part(*part)}" for part in self._parts()]
         return fresh.join(old, list(self.keys), "left").selectExpr(*map(quoted, self.keys), *merged)
 
-    def roll_up(self, summaries: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
-        """Merge the few summaries that agree in `keys`, and take further aggregates of them."""
-        group = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
-        recentred, totals = {}, []
-        for field, part in self._parts():
-            name, count, total = (quoted(f"{field}_{own}") for own in (part, "count", "sum"))
-            if part == "m2":
-                overall = f"try_divide(sum({total}) {group}, sum({count}) {group})"
-                shift = f"zeroifnull(try_divide({total}, {count}) - {overall})"
-                recentred[f"{field}_recentred"] = F.expr(f"{name} + {count} * pow({shift}, 2)")
-            combined = _combined(field, "recentred" if part == "m2" else part)
-            totals.append(F.expr(f"{combined} AS {name}"))
-        return summaries.withColumns(recentred).groupBy(*map(quoted, keys)).agg(*totals, *others)
-
     def accumulate(self, summaries: DataFrame, period: str) -> DataFrame:
         """Merge into each row all earlier rows along `period`, a key with few values."""
         others = [key for key in self.keys if key != period]
@@ -90,11 +81,11 @@ class Summary:
 
     def finished(self) -> list[Column]:
         """The statistics of `spec`, as columns over a table of summaries."""
-        return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in self.finished_sql().items()]
+        return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in self.formulas().items()]
 
-    def finished_sql(self) -> dict[str, str]:
+    def formulas(self) -> dict[str, str]:
         """The same by name, as SQL. Hundreds of columns are far quicker to build that way."""
-        return {f"{f}_{name}": _finished(f, name) for f in self.spec for name in self.spec[f]}
+        return {f"{f}_{name}": finished_sql(f, name) for f in self.spec for name in self.spec[f]}
 
     def _parts(self) -> list[tuple[str, str]]:
         return [
@@ -121,7 +112,7 @@ def _merged(field: str, part: str) -> str:
     if part != "m2":
         return total
     fresh_count, old_count = _part(field, "count"), _part(earlier, "count")
-    gap = f"pow({_finished(field, 'mean')} - {_finished(earlier, 'mean')}, 2)"
+    gap = f"pow({finished_sql(field, 'mean')} - {finished_sql(earlier, 'mean')}, 2)"
     between = f"try_divide({gap} * {fresh_count} * {old_count}, {fresh_count} + {old_count})"
     return f"{total} + zeroifnull({between})"
 
@@ -129,7 +120,7 @@ def _merged(field: str, part: str) -> str:
 def _with_running_m2(summaries: DataFrame, field: str, so_far: WindowSpec) -> DataFrame:
     """Squares are summed around the first period's mean, then moved to the running mean."""
     count, offset = column(f"{field}_count"), F.col("_offset")
-    mean = F.expr(_finished(field, "mean"))
+    mean = F.expr(finished_sql(field, "mean"))
     first_mean = F.first(mean, ignorenulls=True).over(so_far)
     squares = F.sum(column(f"{field}_m2") + count * offset**2).over(so_far)
     excess = F.try_divide(F.sum(count * offset).over(so_far) ** 2, F.sum(count).over(so_far))
@@ -140,12 +131,13 @@ def _with_running_m2(summaries: DataFrame, field: str, so_far: WindowSpec) -> Da
     )
 
 
-def _finished(field: str, statistic: str) -> str:
+def finished_sql(field: str, statistic: str) -> str:
+    """SQL for a statistic of a field, from the parts of its summary."""
     count = _part(field, "count")
     if statistic == "mean":
         return f"try_divide({_part(field, 'sum')}, {count})"
     if statistic == "std":
-        return f"sqrt({_finished(field, 'var')})"
+        return f"sqrt({finished_sql(field, 'var')})"
     if statistic == "var":
         return f"if({count} > 1, {_part(field, 'm2')} / ({count} - 1), NULL)"
     return _part(field, statistic)

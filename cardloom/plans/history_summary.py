@@ -1,11 +1,12 @@
 """The spending features of history, from summaries that two scans make and later rows update.
 
-One scan sums up each card's purchases per approval and `month_lag`. Both card profiles, the monthly
-profile and the approval rate follow from these *months*. The other scan lists the *visits*: the
-distinct merchants, and such place codes as are too unusual to be counted as bits of a month.
+- The *totals* sum up each card's approved, declined and other purchases.
+- The *months* sum up its approved purchases per `month_lag`.
+- The *visits* list its distinct merchants, and such place codes as are too unusual to be counted
+  as bits of the totals.
 
-The purchases of a busy card are combined where they are read, and its visits are spread by value.
-Only its few months ever meet in one task.
+The purchases of a busy card are combined where they are read, and its visits are spread by value,
+so no task ever sees them all.
 """
 
 from collections import defaultdict
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.temporal import epoch_seconds
 from cardloom.operators.cleaning import drop_missing
-from cardloom.operators.distinct_counts import other_values, usual_words
+from cardloom.operators.distinct_counts import other_entries, other_values, usual_words
+from cardloom.operators.stacking import stack_rows
 from cardloom.operators.statistics import (
     TIME_SPAN,
     DerivedStatistic,
@@ -24,7 +26,7 @@ from cardloom.operators.statistics import (
     Spec,
     features_of,
 )
-from cardloom.operators.summaries import Summary
+from cardloom.operators.summaries import Summary, finished_sql
 from cardloom.operators.two_level import ACROSS_PERIODS, period_spec
 from cardloom.plans.presets import MONTHLY_MEASURES, ROW_COUNT
 from cardloom.schemas import CARD_KEY
@@ -33,6 +35,9 @@ APPROVAL_RATE = "authorized_flag_mean"
 
 # The prefix of each profile, by its value of `authorized_flag`.
 _PREFIXES = {0: "hist_", 1: "auth_"}
+_VISITOR = [CARD_KEY, "authorized_flag"]
+# Marks a month where months are stacked among visits.
+_MONTH_FIELD = -1
 
 
 class HistorySummary:
@@ -41,48 +46,33 @@ class HistorySummary:
     def __init__(self, spec: Spec) -> None:
         self._features = features_of(spec)
         self._distinct = [f for f in self._features if isinstance(f.statistic, DistinctCount)]
-        self._words = {
-            feature: {f"{feature.field}_{n}": word for n, word in enumerate(words)}
-            for feature in self._distinct
-            for words in [usual_words(feature.field, feature.statistic.usual)]
-        }
-        self._periods = Summary([CARD_KEY], period_spec(MONTHLY_MEASURES))
-        self.months = Summary([CARD_KEY, "flag", "has_lag", "lag"], self._mergeable_spec())
+        self.totals = Summary([CARD_KEY, "flag"], self._mergeable_spec())
+        self.months = Summary([CARD_KEY, "month_lag"], period_spec(MONTHLY_MEASURES))
         self.visit_counts = Summary(
             [CARD_KEY], {p + f.field: ["size"] for p in _PREFIXES.values() for f in self._distinct}
         )
 
+    def totals_of(self, rows: DataFrame) -> DataFrame:
+        """A table of `totals`."""
+        words = [f"{sql} AS {name}" for f in self._distinct for name, sql in _words(f).items()]
+        return self.totals.of(rows.selectExpr("*", "coalesce(authorized_flag, -1) AS flag", *words))
+
     def months_of(self, rows: DataFrame) -> DataFrame:
-        """A table of `months`. Purchases without approval or lag have groups of their own."""
-        words = [f"{word} AS {n}" for own in self._words.values() for n, word in own.items()]
-        return self.months.of(
-            rows.selectExpr(
-                "*",
-                "coalesce(authorized_flag, -1) AS flag",
-                "month_lag IS NOT NULL AS has_lag",
-                "coalesce(month_lag, 0) AS lag",
-                *words,
-            )
-        )
+        """A table of `months`."""
+        return self.months.of(rows.where("authorized_flag = 1"))
 
     def visits_of(self, rows: DataFrame) -> DataFrame:
         """The distinct visits among purchases."""
-        keys = [CARD_KEY, "authorized_flag"]
-        return other_values(drop_missing(rows, keys), keys, self._distinct)
+        return other_values(drop_missing(rows, _VISITOR), _VISITOR, self._distinct)
 
     def count_visits(self, visits: DataFrame) -> DataFrame:
         """A table of `visit_counts`."""
-        counts = [
-            f"count_if(authorized_flag = {flag} AND _field = {index}) AS {prefix}{f.field}_size"
-            for flag, prefix in _PREFIXES.items()
-            for index, f in enumerate(self._distinct)
-        ]
-        return visits.groupBy(CARD_KEY).agg(*map(F.expr, counts))
+        return visits.groupBy(CARD_KEY).agg(*self._counts_of_visits())
 
     def table_columns(self) -> dict[str, list[str]]:
         """The features by the table that they are stored in."""
         profile = [ROW_COUNT, *(feature.name for feature in self._features)]
-        monthly = ["month_lag", *(feature.name for feature in features_of(self._periods.spec))]
+        monthly = ["month_lag", *self.months.formulas()]
         return {
             "auth_mean": [APPROVAL_RATE],
             "authorized": [_PREFIXES[1] + name for name in profile],
@@ -90,57 +80,93 @@ class HistorySummary:
             "history": [_PREFIXES[0] + name for name in profile],
         }
 
-    def features(self, months: DataFrame, visit_counts: DataFrame) -> DataFrame:
-        """One row per card with all `table_columns`. One shuffle by card serves every step."""
-        columns = self.table_columns()
-        in_month = ["lag", *self._periods.finished_sql().values()]
-        across = (f"{name}(if(has_lag, {x}, NULL))" for x in in_month for name in ACROSS_PERIODS)
-        monthly = F.expr(f"array({', '.join(across)}) AS monthly")
-        by_flag = self.months.roll_up(months.repartition(CARD_KEY), [CARD_KEY, "flag"], monthly)
-        size = F.col(f"{CARD_KEY}_size").alias(ROW_COUNT)
-        profile = F.struct(size, *(self._value(f).alias(f.name) for f in self._features))
-        sides = [(flag, profile, prefix) for flag, prefix in _PREFIXES.items()]
-        sides.append((1, F.col("monthly"), "monthly"))
-        cards = by_flag.groupBy(CARD_KEY).agg(
-            *(
-                F.first(F.when(F.col("flag") == flag, value), ignorenulls=True).alias(name)
-                for flag, value, name in sides
-            )
+    def features(self, totals: DataFrame, months: DataFrame, visit_counts: DataFrame) -> DataFrame:
+        """One row per card with all `table_columns`, from stored summaries."""
+        monthly = months.groupBy(CARD_KEY).agg(*self._across_months("month_lag", "true"))
+        return self._finish(totals, monthly, visit_counts)
+
+    def features_of(self, rows: DataFrame) -> DataFrame:
+        """The same from purchases. One scan makes the totals, and one both months and visits."""
+        month = {
+            "_field": f"if(authorized_flag = 1 AND month_lag IS NOT NULL, {_MONTH_FIELD}, NULL)",
+            "_lag": "month_lag",
+            **{measure: measure for measure in MONTHLY_MEASURES},
+        }
+        stacked = drop_missing(rows, _VISITOR).select(
+            *_VISITOR, stack_rows([month, *other_entries(rows, self._distinct)])
         )
+        across = self._across_months("_lag", f"_field = {_MONTH_FIELD}")
+        details = (
+            stacked.where("_field IS NOT NULL")
+            .groupBy(stacked.drop(*MONTHLY_MEASURES).columns)
+            .agg(*self.months.aggregates())
+            .groupBy(CARD_KEY)
+            .agg(*self._counts_of_visits(), *across)
+        )
+        return self._finish(self.totals_of(rows), details)
+
+    def _counts_of_visits(self) -> list[Column]:
+        return [
+            F.expr(f"count_if(authorized_flag = {flag} AND _field = {n}) AS {prefix}{f.field}_size")
+            for flag, prefix in _PREFIXES.items()
+            for n, f in enumerate(self._distinct)
+        ]
+
+    def _across_months(self, lag: str, is_month: str) -> list[Column]:
+        return [
+            F.expr(f"{statistic}(if({is_month}, {value}, NULL)) AS {name}_{statistic}")
+            for name, value in {"month_lag": lag, **self.months.formulas()}.items()
+            for statistic in ACROSS_PERIODS
+        ]
 
-        declined, approved = (f"zeroifnull({prefix}.{ROW_COUNT})" for prefix in _PREFIXES.values())
-        values = {APPROVAL_RATE: f"try_divide({approved}, {approved} + {declined})"}
-        values |= {name: f"monthly[{index}]" for index, name in enumerate(columns["final_group"])}
-        for prefix in _PREFIXES.values():
-            values[prefix + ROW_COUNT] = f"{prefix}.{ROW_COUNT}"
-            for f in self._features:
-                others = f" + zeroifnull({prefix}{f.field}_size)" if f in self._distinct else ""
-                values[prefix + f.name] = f"{prefix}.{f.name}{others}"
-        ordered = (f"{values[name]} AS {name}" for names in columns.values() for name in names)
-        return cards.join(visit_counts, CARD_KEY, "left").selectExpr(CARD_KEY, *ordered)
+    def _finish(self, totals: DataFrame, *details: DataFrame) -> DataFrame:
+        """Put a card's two totals side by side, attach its details, and compute the profiles."""
+        parts = totals.drop(*self.totals.keys).columns
+        sides = [
+            F.expr(f"max(if(flag = {flag}, {part}, NULL)) AS {prefix}{part}")
+            for flag, prefix in _PREFIXES.items()
+            for part in parts
+        ]
+        cards = totals.groupBy(CARD_KEY).agg(*sides)
+        for table in details:
+            cards = cards.join(table, CARD_KEY, "left")
+
+        sizes = {p + ROW_COUNT: F.col(f"{p}{CARD_KEY}_size") for p in _PREFIXES.values()}
+        declined, approved = map(F.zeroifnull, sizes.values())
+        values = {APPROVAL_RATE: F.try_divide(approved, approved + declined), **sizes}
+        values |= {p + f.name: _value(f, p) for p in _PREFIXES.values() for f in self._features}
+        names = [name for columns in self.table_columns().values() for name in columns]
+        return cards.select(CARD_KEY, *(values.get(n, n) for n in names)).toDF(CARD_KEY, *names)
 
     def _mergeable_spec(self) -> dict[str, list[str]]:
         needed = defaultdict(list, {CARD_KEY: ["size"]})
-        for feature in [*self._features, *features_of(self._periods.spec)]:
+        for feature in self._features:
             if feature in self._distinct:
-                needed.update(dict.fromkeys(self._words[feature], ["bits"]))
+                needed.update(dict.fromkeys(_words(feature), ["bits"]))
             elif feature.statistic in TIME_SPAN:
                 needed[feature.field] += ["min", "max"]
             else:
                 needed[feature.field] += [part.statistic.name for part in feature.ingredients()]
         return {field: list(dict.fromkeys(names)) for field, names in needed.items()}
 
-    def _value(self, feature: Feature) -> Column:
-        """A feature of the profile, from its summary. Visits are added later."""
-        field, statistic = feature.field, feature.statistic
-        if feature in self._distinct:
-            bits = (f"bit_count({word}_bits)" for word in self._words[feature])
-            return F.expr(" + ".join(["0L", *bits]))
-        if statistic in TIME_SPAN:
-            first, last = (epoch_seconds(F.col(f"{field}_{end}")) for end in ("min", "max"))
-            return {"ptp": last - first, "min": first, "max": last}[statistic.name]
-        finished = self.months.finished_sql()
-        if isinstance(statistic, DerivedStatistic):
-            parts = {name: finished[f"{field}_{name}"] for name in statistic.placeholders}
-            return F.expr(statistic.formula.format(**parts))
-        return F.expr(finished[feature.name])
+
+def _words(feature: Feature) -> dict[str, str]:
+    """The fields of bit flags in which a distinct count keeps its usual codes, with their SQL."""
+    words = usual_words(feature.field, feature.statistic.usual)
+    return {f"{feature.field}_{number}": word for number, word in enumerate(words)}
+
+
+def _value(feature: Feature, prefix: str) -> Column:
+    """A feature of a profile, from the totals and visit counts that have its prefix."""
+    field, statistic = prefix + feature.field, feature.statistic
+    if isinstance(statistic, DistinctCount):
+        bits = (f"bit_count({prefix}{word}_bits)" for word in _words(feature))
+        count = " + ".join([f"zeroifnull({field}_size)", *bits])
+        return F.expr(f"if({prefix}{CARD_KEY}_size > 0, {count}, NULL)")
+    if statistic in TIME_SPAN:
+        first, last = (epoch_seconds(F.col(f"{field}_{end}")) for end in ("min", "max"))
+        return {"ptp": last - first, "min": first, "max": last}[statistic.name]
+    if isinstance(statistic, DerivedStatistic):
+        parts = {name: finished_sql(field, name) for name in statistic.placeholders}
+        return F.expr(statistic.formula.format(**parts))
+    return F.expr(finished_sql(field, statistic.name))

@@ -91,8 +91,7 @@ def new_purchase_bundle(new: DataFrame) -> DataFrame:
 
 def history_features(history: DataFrame, recipe: Recipe = FULL) -> DataFrame:
     """All features that come from history, in two scans. Here `hist_` means declined purchases."""
-    summary, rows = HistorySummary(recipe.spec), recipe.prepare(history)
-    return summary.features(summary.months_of(rows), summary.count_visits(summary.visits_of(rows)))
+    return HistorySummary(recipe.spec).features_of(recipe.prepare(history))
 
 
 def history_tables(history: DataFrame, recipe: Recipe = FULL) -> dict[str, DataFrame]:

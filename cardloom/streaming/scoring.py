@@ -19,6 +19,7 @@ from cardloom.workspace import checkpoint, stored
 PREDICTIONS_TABLE = "predictions"
 
 _INPUTS_TABLE = "inputs"
+_TOTALS_TABLE = "totals"
 _MONTHS_TABLE = "months"
 _VISITS_TABLE = "visits"
 _VISIT_COUNTS_TABLE = "visit_counts"
@@ -64,11 +65,11 @@ def rescore_cards(
             "touched-cards",
         )
         _take_in(commit, keep_listed(batch, touched, CARD_KEY), recipe)
-        months, visit_counts, inputs = (
+        inputs, *summaries = (
             commit.read(name, only=touched.select(CARD_KEY))
-            for name in (_MONTHS_TABLE, _VISIT_COUNTS_TABLE, _INPUTS_TABLE)
+            for name in (_INPUTS_TABLE, _TOTALS_TABLE, _MONTHS_TABLE, _VISIT_COUNTS_TABLE)
         )
-        updated = summary.features(months, visit_counts)
+        updated = summary.features(*summaries)
         unchanged = inputs.drop(*updated.drop(CARD_KEY).columns)
         table = merge_features(touched, [unchanged, updated], CARD_KEY)
         commit.upsert(PREDICTIONS_TABLE, score_cards(model, table, _KEPT), [CARD_KEY])
@@ -78,6 +79,7 @@ def rescore_cards(
 
 def _take_in(commit: Commit, log: DataFrame, recipe: spending.Recipe) -> None:
     summary, rows = HistorySummary(recipe.spec), recipe.prepare(log)
+    merge_summaries(commit, _TOTALS_TABLE, summary.totals, summary.totals_of(rows))
     merge_summaries(commit, _MONTHS_TABLE, summary.months, summary.months_of(rows))
     first_visits = append_unseen(commit, _VISITS_TABLE, summary.visits_of(rows))
     counts = summary.count_visits(first_visits)

@@ -32,9 +32,10 @@ def test_the_spending_features_scan_history_twice(spark, awkward_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = explained(features.feature_set_1(spark, awkward_dir))
     assert len(re.findall("Location: .*historical_transactions", plan)) == 2
-    # No purchase is shuffled by its card alone: the first shuffles are by month and by value.
-    assert re.search(r"hashpartitioning\(card_id#\d+, flag#\w+, has_lag", plan)
-    assert re.search(r"hashpartitioning\((?=.*authorized_flag#)(?=.*_value_0#)", plan)
+    # Totals are combined before their shuffle, and visits are dealt out by value.
+    assert re.search(r"Keys \[2\]: \[card_id#\d+, flag#\w+\]\nFunctions .*partial_bit_or", plan)
+    assert re.search(r"hashpartitioning\(card_id#.*_lag#.*_value_0#", plan)
+    assert "REPARTITION" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):

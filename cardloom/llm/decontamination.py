@@ -76,9 +76,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, repeats included, in which `find_contamination` finds nothing."""
     report = find_contamination(docs, benchmark, window)
-    key = F.struct(*DOCUMENT_KEY).alias("key")
+    key = documents.join_key(*DOCUMENT_KEY)
     contaminated = stored(report.where("contaminated").select(key), "contaminated")
-    rows = documents.packed(docs, F.struct(documents.doc_id(), documents.text_hash()).alias("key"))
+    rows = documents.packed(docs, documents.join_key(documents.doc_id(), documents.text_hash()))
     return documents.unpacked(rows.join(contaminated, "key", "left_anti"))
 
 

@@ -39,6 +39,11 @@ def text_hash() -> Column:
     return F.hash(text()).alias("text_hash")
 
 
+def join_key(*parts: Column | str) -> Column:
+    """Whole numbers as one `key` that is never null, so that null ids match each other too."""
+    return F.array_join(F.array(*parts).cast("array<string>"), ":", "").alias("key")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, evaluating `value` once however often lambdas inside the body refer to it."""
     return F.transform(F.array(value), body)[0]

@@ -95,8 +95,8 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
     leaders = groups.where("doc_id <=> component_id AND text_hash = component_hash")
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    rows = documents.packed(docs, F.struct(documents.doc_id(), documents.text_hash()).alias("key"))
+    key = documents.join_key(*DOCUMENT_KEY)
+    rows = documents.packed(docs, documents.join_key(documents.doc_id(), documents.text_hash()))
     # Both sides are grouped by the key, so the join needs no further shuffle of the texts.
     kept = rows.dropDuplicates(["key"]).join(leaders.select(key).distinct(), "key", "left_semi")
     return documents.unpacked(kept)

@@ -11,7 +11,7 @@ import corpus_pipeline
 from cardloom.llm import queries
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, words_of
 from tests.llm.plain import pattern_spans, plain_counts, plain_fingerprint
-from tests.sql_comparison import assert_matches_sql
+from tests.sql_comparison import assert_matches_sql, assert_same_rows
 from tests.support import by_key, rows_of, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -47,6 +47,15 @@ def test_job_matches_its_sql(spark, text_dir, query):
     assert_matches_sql(query(spark, text_dir), queries.equivalent_sql(query.__name__), text_dir)
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.passage_deduplication])
+def test_results_are_recomputed_alike_when_shuffle_output_is_lost(spark, text_dir, query):
+    result = query(spark, text_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.toArrow(), before)
+
+
 def test_fingerprints_are_unsigned_hex(spark, text_dir):
     found = by_key(queries.near_duplicate_groups(spark, text_dir), "doc_id")
     assert {doc_id: row.fingerprint for doc_id, row in found.items()} == {

@@ -40,7 +40,7 @@ def import_records(records: DataFrame, folder: str, strict: bool = False) -> Dat
 
     With `strict`, a refused file is an error, and nothing is stored.
     """
-    files = checkpoint(_survey(records))
+    files = checkpoint(_tally(records))
     _report_refusals(files, strict)
 
     loaded = files.where("status = 'loaded'").select(*_FILE, F.lit(True).alias("_loaded"))
@@ -70,7 +70,7 @@ def read_imported(spark: SparkSession, folder: str, source: str, file_name: str)
     return records.where(own).select(*map(quoted, found.header))
 
 
-def _survey(records: DataFrame) -> DataFrame:
+def _tally(records: DataFrame) -> DataFrame:
     """Each file's counts of records and missing fields, and its `status`."""
     is_record = (F.col("line_no") > 1) & (F.col("line_text") != "")
     surplus = F.size("_fields") - F.size("header")

@@ -43,7 +43,7 @@ class BoostedModel:
 
     def predict(self, matrix: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the model's score of each row's `features`."""
-        score = self.base + trees.sum_of_trees(self.trees, F.col("features"))
+        score = self.base + trees.forest_sums([self.trees], F.col("features"))[0]
         return matrix.withColumn(name, score)
 
     def split_counts(self) -> dict[str, int]:

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.concurrency import run_each
@@ -16,6 +16,7 @@ from cardloom.model.boosting import BoostedModel, LearningCurve, early_stopping
 from cardloom.model.inputs import TrainingSet, feature_matrix
 from cardloom.model.reports import rmse
 from cardloom.model.settings import TreeSettings
+from cardloom.model.trees import forest_sums
 from cardloom.operators.folds import FOLD
 from cardloom.workspace import checkpoint
 
@@ -52,7 +53,7 @@ def fit_fold(
 def fit_folds(training: TrainingSet, folds: int, settings: TreeSettings) -> FoldModels:
     """Fit the models of all folds side by side."""
     numbers = range(1, folds + 1)
-    spark = training.matrix.sparkSession
+    spark = training.rows.sparkSession
     models = run_each(spark, lambda fold: fit_fold(training, fold, settings)[0], numbers)
     return dict(zip(numbers, models, strict=True))
 
@@ -64,10 +65,10 @@ def cross_validate(training: TrainingSet, folds: int, settings: TreeSettings) ->
 
 
 def oof_predict(models: FoldModels, matrix: DataFrame) -> DataFrame:
-    """Replace `features` by the `prediction` of the row's own fold model, in one scan."""
-    own = F.coalesce(*(F.when(F.col(FOLD) == fold, F.col(_score_name(fold))) for fold in models))
+    """Replace `features` by the `prediction` of the row's own fold model, the only one it meets."""
+    place = F.coalesce(*(F.when(F.col(FOLD) == fold, index) for index, fold in enumerate(models)))
     kept = matrix.drop("features").columns
-    return _with_fold_scores(models, matrix).select(*kept, own.alias("prediction"))
+    return matrix.select(*kept, _scores(models, only=place)[place].alias("prediction"))
 
 
 def fold_average_predict(models: FoldModels, table: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -75,16 +76,17 @@ def fold_average_predict(models: FoldModels, table: DataFrame, keep: Sequence[st
     layout, *others = (model.layout for model in models.values())
     if any(other != layout for other in others):
         raise ValueError("the fold models were fitted on different inputs")
-    scored = _with_fold_scores(models, feature_matrix(table, layout, keep)).drop("features")
-    total = sum(F.col(_score_name(fold)) for fold in models)
-    return scored.withColumn("prediction", total / len(models))
-
-
-def _with_fold_scores(models: FoldModels, matrix: DataFrame) -> DataFrame:
-    for fold, model in models.items():
-        matrix = model.predict(matrix, _score_name(fold))
-    return matrix
-
-
-def _score_name(fold: int) -> str:
-    return f"prediction_{fold}"
+    scores = {f"prediction_{fold}": F.col("_scores")[place] for place, fold in enumerate(models)}
+    return (
+        feature_matrix(table, layout, keep)
+        .withColumn("_scores", _scores(models))
+        .withColumns({**scores, "prediction": sum(scores.values()) / len(models)})
+        .drop("features", "_scores")
+    )
+
+
+def _scores(models: FoldModels, only: Column | None = None) -> Column:
+    """An array of the models' scores, for which the `features` go to Python once."""
+    sums = forest_sums([model.trees for model in models.values()], F.col("features"), only)
+    bases = F.lit([model.base for model in models.values()])
+    return F.zip_with(bases, sums, lambda base, total: base + total)

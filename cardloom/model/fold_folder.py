@@ -118,5 +118,5 @@ class FoldFolder:
 
 def _fingerprint(training: TrainingSet) -> list[int]:
     """Row count and a checksum of all keys, folds, labels and binned inputs, in any order."""
-    rows = training.rows.drop("values")
-    return [training.row_count, rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]]
+    checksum = F.bit_xor(F.xxhash64(*training.rows.columns))
+    return [training.row_count, training.rows.agg(checksum).first()[0]]

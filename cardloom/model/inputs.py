@@ -117,11 +117,13 @@ def feature_matrix(
 class TrainingSet:
     """Labelled rows, binned once and stored for repeated passes.
 
-    Beside their keys and `label`, the `rows` have their inputs as `values` and as `bins`, and a
-    hash of the key to `draw` them by. A value's bin is the number of its input's `edges` below it.
+    Beside their keys and `label`, the `rows` have their inputs as `bins`, and a hash of the key to
+    `draw` them by. A value's bin is the number of its input's `edges` below it. Every round reads
+    these rows, so the inputs themselves, which take four times the room, are only in the `matrix`.
     """
 
     rows: DataFrame
+    matrix: DataFrame
     layout: InputLayout
     edges: list[list[float]]
     row_count: int
@@ -136,7 +138,7 @@ class TrainingSet:
         keep: Sequence[str] = (),
         bins: int = BINS,
     ) -> "TrainingSet":
-        """Prepare the rows of a wide table, which all have a label."""
+        """Prepare the rows of a wide, stored table, which all have a label."""
         row_count = train.count()
         if not row_count:
             raise ValueError("there are no labelled rows to learn from")
@@ -145,13 +147,10 @@ class TrainingSet:
             min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)),
             math.ceil(row_count * len(layout.names) / _MAX_CELLS_PER_TASK),
         )
-        rows = train.select(
-            key,
-            *keep,
-            column(label).alias("label"),
-            F.xxhash64(key).alias("draw"),
-            layout.values().alias("values"),
+        labelled = train.select(
+            key, *keep, column(label).alias("label"), layout.values().alias("values")
         )
+        rows = labelled.withColumn("draw", F.xxhash64(key))
         # The filter spares each task sending its own best rows to the one that picks the sample.
         lowest_draws = F.col("draw") / 2.0**64 + 0.5 <= 2 * EDGE_SAMPLE_ROWS / row_count
         sample = rows.where(lowest_draws).orderBy("draw").limit(EDGE_SAMPLE_ROWS).select("values")
@@ -162,14 +161,9 @@ class TrainingSet:
             else bin_edges(cells[slot :: len(layout.names)], bins)
             for slot, name in enumerate(layout.names)
         ]
-        binned = rows.repartition(tasks, "draw").withColumn("bins", _bin_numbers(edges))
-        return cls(checkpoint(binned), layout, edges, row_count)
-
-    @property
-    def matrix(self) -> DataFrame:
-        """The keys and the `label` of each row, with its `features` vector."""
-        kept = self.rows.drop("draw", "values", "bins").columns
-        return self.rows.select(*map(quoted, kept), self.layout.vector(F.col("values")))
+        binned = rows.withColumn("bins", _bin_numbers(edges)).drop("values")
+        matrix = labelled.select("*", layout.vector(F.col("values"))).drop("values")
+        return cls(checkpoint(binned.repartition(tasks, "draw")), matrix, layout, edges, row_count)
 
     @cached_property
     def bin_vector(self) -> Column:

@@ -123,29 +123,37 @@ def trees_of(nodes: DataFrame) -> list[Tree]:
     return [trees[index] for index in sorted(trees)]
 
 
-def sum_of_trees(trees: Sequence[Tree], features: Column) -> Column:
-    """The sum of the trees' values for a vector of inputs.
+def forest_sums(
+    forests: Sequence[Sequence[Tree]], features: Column, only: Column | None = None
+) -> Column:
+    """For a vector of inputs, an array with the sum of each forest's values.
+
+    Where `only` gives the place of one forest, the row passes no other, and their sums are 0.
 
     Thousands of trees are too much for one SQL expression, so NumPy sends each batch of rows down
     them. The function refers to nothing of this package, which executors need not have.
     """
-    plain = [{number: astuple(node) for number, node in tree.items()} for tree in trees]
-
-    def total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            inputs = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-            sums = np.zeros(len(inputs))
-            for tree in plain:
-                pending = [(ROOT, np.arange(len(inputs)))]
-                while pending:
-                    number, rows = pending.pop()
-                    value, slot, threshold, codes = tree[number]
-                    if slot is None:
-                        sums[rows] += value
-                        continue
-                    cells = inputs[rows, slot]
-                    left = np.isin(cells, codes) if codes else cells <= threshold
-                    pending += [(2 * number, rows[left]), (2 * number + 1, rows[~left])]
-            yield pa.array(sums)
-
-    return F.arrow_udf(total, "double")(vector_to_array(features))
+    plain = [[{n: astuple(node) for n, node in tree.items()} for tree in own] for own in forests]
+
+    def add_values(tree: dict, inputs: np.ndarray, chosen: np.ndarray, sums: np.ndarray) -> None:
+        pending = [(ROOT, chosen)]
+        while pending:
+            number, rows = pending.pop()
+            value, slot, threshold, codes = tree[number]
+            if slot is None:
+                sums[rows] += value
+                continue
+            cells = inputs[rows, slot]
+            left = np.isin(cells, codes) if codes else cells <= threshold
+            pending += [(2 * number, rows[left]), (2 * number + 1, rows[~left])]
+
+    def totals(vectors: pa.Array, places: pa.Array) -> pa.Array:
+        inputs = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        sums = np.zeros((len(inputs), len(plain)))
+        for place, forest in enumerate(plain):
+            chosen = np.flatnonzero(places.fill_null(place).to_numpy() == place)
+            for tree in forest:
+                add_values(tree, inputs, chosen, sums[:, place])
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(plain), sums.ravel())
+
+    return F.arrow_udf(totals, "array<double>")(vector_to_array(features), F.lit(only).cast("int"))

@@ -13,7 +13,7 @@ from cardloom.model.boosting import BoostedModel, LearningCurve
 from cardloom.model.fold_folder import FoldFolder
 from cardloom.model.inputs import MISSING, InputLayout, TrainingSet, feature_matrix
 from cardloom.model.settings import TreeSettings
-from tests.support import by_key, files_in, rows_of, table
+from tests.support import by_key, files_in, nodes, rows_of, table
 
 FOLDS = 3
 SETTINGS = TreeSettings(max_depth=3, min_leaf_rows=5, learning_rate=0.5, max_rounds=5, patience=2)
@@ -159,6 +159,19 @@ def test_each_row_is_scored_by_the_model_that_held_it_out(training, validation):
     assert validation.rmse < 0.4 * training.matrix.agg(F.stddev_pop("label")).first()[0]
 
 
+def test_all_folds_are_scored_in_one_trip_to_python(rows, training, validation):
+    out_of_fold = cross_validation.oof_predict(validation.models, training.matrix)
+    averaged = cross_validation.fold_average_predict(validation.models, rows, ["id"])
+    assert nodes(out_of_fold, "ArrowEvalPython") == nodes(averaged, "ArrowEvalPython") == 1
+
+
+def test_a_row_passes_only_the_forest_that_it_names(training):
+    forests = [[{trees.ROOT: trees.Node(value)}] for value in (5.0, 7.0)]
+    sums = trees.forest_sums(forests, F.col("features"), only=F.expr("nullif(fold, 3) - 1"))
+    found = rows_of(training.matrix.select("fold", sums).distinct())
+    assert found == [(1, [5, 0]), (2, [0, 7]), (3, [5, 7])]
+
+
 def test_held_out_labels_do_not_reach_a_model(rows, training):
     one_tree = replace(SETTINGS, max_rounds=1)
     tampered = rows.withColumn("y", F.when(F.col("fold") == 1, 1e6).otherwise(F.col("y")))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,8 +17,16 @@ def run_each(
 ) -> list[Result]:
     """Run `job` for several items at a time, so that one job's last tasks leave no cores idle.
 
-    Results keep the order of the items. The jobs inherit the caller's job group and tags.
+    Results keep the order of the items. The jobs inherit the caller's job group, tags and context.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of different jobs that do not depend on each other. See `run_each`."""
+    return run_each(spark, lambda job: job(), jobs)

@@ -14,12 +14,14 @@ from cardloom.plans import purchases
 from cardloom.plans.history_summary import APPROVAL_RATE, HistorySummary
 from cardloom.plans.presets import AS_OF, CATEGORY_LEVELS, FLAGS, MONTHLY_MEASURES, ROW_COUNT
 from cardloom.schemas import CARD_KEY
-from cardloom.sources.feature_folder import FeatureBuild, write_feature_tables
+from cardloom.sources.feature_folder import FeatureBuild, TableGroups, write_table_groups
 from cardloom.workspace import checkpoint
 
 INDICATORS = [indicator.name for indicator in indicators_for(CATEGORY_LEVELS)]
 PLACES = ("merchant_id", "merchant_category_id", "state_id", "city_id", "subsector_id")
 
+_NEW_TABLES = ("new", "additional_fields")
+
 # The fields and statistics of the card profile, in the order of its columns.
 PROFILE_SPEC = {
     "category_1": ["sum", FLAG_MEAN, FLAG_STD],
@@ -107,10 +109,8 @@ def history_tables(history: DataFrame, recipe: Recipe = FULL) -> dict[str, DataF
 def new_tables(new: DataFrame, recipe: Recipe = FULL) -> dict[str, DataFrame]:
     """The two feature tables that come from new purchases."""
     profile = aggregate_by_spec(recipe.prepare(new), [CARD_KEY], recipe.spec, ROW_COUNT)
-    return {
-        "new": prefix_columns(profile, "new_", [CARD_KEY]),
-        "additional_fields": new_purchase_bundle(new),
-    }
+    tables = prefix_columns(profile, "new_", [CARD_KEY]), new_purchase_bundle(new)
+    return dict(zip(_NEW_TABLES, tables, strict=True))
 
 
 def feature_parts(
@@ -128,6 +128,15 @@ def feature_set_1(
     return dict(sorted({**history_tables(history, recipe), **new_tables(new, recipe)}.items()))
 
 
+def table_groups(history: DataFrame, new: DataFrame, recipe: Recipe = FULL) -> TableGroups:
+    """The tables of `feature_set_1` by the log that they come from, not computed yet."""
+    from_history = tuple(HistorySummary(recipe.spec).table_columns())
+    return {
+        from_history: lambda: history_tables(history, recipe),
+        _NEW_TABLES: lambda: new_tables(new, recipe),
+    }
+
+
 def build_feature_folder(
     history: DataFrame,
     new: DataFrame,
@@ -137,5 +146,5 @@ def build_feature_folder(
     resume: bool = False,
 ) -> FeatureBuild:
     """Write the six tables into a feature folder, or with `resume` those still unfinished."""
-    tables = feature_set_1(history, new, replace(FULL, as_of=as_of))
-    return write_feature_tables(tables, folder, file_format, {"as_of": str(as_of)}, resume)
+    spark, groups = history.sparkSession, table_groups(history, new, replace(FULL, as_of=as_of))
+    return write_table_groups(spark, groups, folder, file_format, {"as_of": str(as_of)}, resume)

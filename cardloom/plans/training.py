@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.concurrency import side_by_side
 from cardloom.functions.names import clashing
 from cardloom.model import reports
 from cardloom.model.boosting import BoostedModel, train_gbt
@@ -38,7 +39,7 @@ from cardloom.sources.feature_folder import (
     FeatureBuild,
     repeated_keys,
     scan_feature_dir,
-    write_feature_tables,
+    write_table_groups,
 )
 from cardloom.sources.tables import write_partitioned, write_predictions, write_table
 from cardloom.workspace import checkpoint
@@ -78,9 +79,13 @@ def store_both_sets(
     resume: bool = False,
 ) -> FeatureBuild:
     """Write the six spending tables and the table of feature set 2 into one feature folder."""
-    tables = spending.feature_set_1(history, new, replace(spending.FULL, as_of=as_of))
-    tables[habits.TABLE_NAME] = habits.feature_table(train, test, history, new, as_of)
-    return write_feature_tables(tables, folder, file_format, {"as_of": str(as_of)}, resume)
+
+    def second_set() -> FeatureTables:
+        return {habits.TABLE_NAME: habits.feature_table(train, test, history, new, as_of)}
+
+    first_set = spending.table_groups(history, new, replace(spending.FULL, as_of=as_of))
+    spark, groups = train.sparkSession, {**first_set, (habits.TABLE_NAME,): second_set}
+    return write_table_groups(spark, groups, folder, file_format, {"as_of": str(as_of)}, resume)
 
 
 def model_table(cards: DataFrame, tables: FeatureTables, as_of: date = AS_OF) -> DataFrame:
@@ -156,8 +161,11 @@ def cv_train_score(
 
     With a `model_folder` the folds are stored there, to resume from or to score with later.
     """
-    cards = both_sets(with_folds(labelled(train)), test)
-    table = model_table(cards, stored_features(train.sparkSession, feature_folder), as_of)
+    spark = train.sparkSession
+    folded, tables = side_by_side(
+        spark, lambda: with_folds(labelled(train)), lambda: stored_features(spark, feature_folder)
+    )
+    table = model_table(both_sets(folded, test), tables, as_of)
     stamp = datetime.now(timezone.utc).strftime("_%Y%m%dT%H%M%S.%fZ")
     return _validate_and_publish(table, settings, results_folder, stamp, model_folder)
 

@@ -6,7 +6,7 @@ and is never mistaken for a whole one. Tables that others put into the folder ne
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -25,6 +25,9 @@ _RUNS = "_runs"
 _FINISHED = "_finished.json"
 _TABLE_FILE = re.compile(r"\.(csv|csv\.gz|parquet)$")
 
+# The names of tables that are computed together, with the function that computes them.
+TableGroups = Mapping[tuple[str, ...], Callable[[], Mapping[str, DataFrame]]]
+
 
 @dataclass(frozen=True)
 class FeatureBuild:
@@ -110,8 +113,29 @@ def write_feature_tables(
     `settings` describes how the tables were made; resuming with other settings is refused.
     """
     spark = next(iter(tables.values())).sparkSession
-    build = FeatureBuild.start(spark, folder, list(tables), settings or {}, resume)
-    run_each(spark, lambda name: build.write(name, tables[name], file_format), build.unfinished())
+    groups = {tuple(tables): lambda: tables}
+    return write_table_groups(spark, groups, folder, file_format, settings, resume)
+
+
+def write_table_groups(
+    spark: SparkSession,
+    groups: TableGroups,
+    folder: str,
+    file_format: str = "parquet",
+    settings: Mapping[str, str] | None = None,
+    resume: bool = False,
+) -> FeatureBuild:
+    """Like `write_feature_tables`, but a group whose tables are all finished is not computed."""
+    names = sorted(name for group in groups for name in group)
+    build = FeatureBuild.start(spark, folder, names, settings or {}, resume)
+    unfinished = build.unfinished()
+
+    def write_group(group: tuple[str, ...]) -> None:
+        if wanted := [name for name in group if name in unfinished]:
+            tables = groups[group]()
+            run_each(spark, lambda name: build.write(name, tables[name], file_format), wanted)
+
+    run_each(spark, write_group, groups)
     return build
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cardloom import schemas
 from cardloom.operators.cleaning import nans_to_nulls
-from cardloom.plans import audits, cards, csv_import, ingest
+from cardloom.plans import audits, cards, csv_import, ingest, spending
 from cardloom.sources import csv_files, tables
 from cardloom.sources.feature_folder import FeatureBuild, scan_feature_dir, write_feature_tables
-from tests.support import csv_headers, files_in, rows_of, settings, table
+from tests.support import csv_headers, files_in, log, rows_of, settings, table
 
 CARDS_CSV = """target,feature_3,feature_2,feature_1,note,card_id,first_active_month
 -31.5,0,2,5,x,C_1,2017-12
@@ -286,3 +286,13 @@ def test_a_failed_build_is_not_trusted_and_can_be_resumed(spark, tmp_path):
 def test_tables_of_an_older_build_do_not_count_as_finished(spark, tmp_path):
     write_feature_tables({"a": spark.range(1)}, str(tmp_path))
     assert FeatureBuild.start(spark, str(tmp_path), ["a"], {}).unfinished() == ["a"]
+
+
+def test_a_resumed_build_reads_no_log_whose_tables_are_finished(spark, tmp_path):
+    folder, good = str(tmp_path), log(spark, {})
+    unreadable = good.repartition(1).where("assert_true(card_id IS NULL, 'unreadable') IS NULL")
+    with pytest.raises(Exception, match="unreadable"):
+        spending.build_feature_folder(good, unreadable, folder)
+    runs = spending.build_feature_folder(unreadable, good, folder, resume=True).finished()
+    assert [name for name, run in runs.items() if run == 2] == ["additional_fields", "new"]
+    assert len(runs) == 6

@@ -1,13 +1,15 @@
 """One-hot encoding, with levels that are given or learned once and applied to any table."""
 
 import re
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.concurrency import run_each
 from cardloom.functions.names import column, quoted
 from cardloom.operators.cleaning import nans_to_nulls
 from cardloom.operators.joins import lookup_join
@@ -16,6 +18,8 @@ from cardloom.operators.ranking import with_position
 Level = int | float | str
 Levels = Mapping[str, Sequence[Level]]
 
+_COLUMNS_AT_ONCE = 500
+
 
 @dataclass(frozen=True)
 class Indicator:
@@ -93,19 +97,29 @@ def indicators_for(levels: Levels) -> list[Indicator]:
 
 def one_hot(table: DataFrame, levels: Levels) -> DataFrame:
     """Replace each column, in place, by its indicators. Missing and unlisted values give zeros."""
+    values = {source: column(source) for source in levels}
     replacements = {source: [] for source in levels}
     for indicator in indicators_for(levels):
-        is_level = column(indicator.source).eqNullSafe(indicator.level)
+        is_level = values[indicator.source].eqNullSafe(indicator.level)
         replacements[indicator.source].append(is_level.cast("bigint").alias(indicator.name))
     return table.select(
         *(new for name in table.columns for new in replacements.get(name, [quoted(name)]))
     )
 
 
-def count_ones(encoded: DataFrame, indicators: Sequence[Indicator]) -> dict[str, int]:
-    """How many rows of an encoded table each indicator marks."""
+def count_ones(spark: SparkSession, path: str, indicators: Sequence[Indicator]) -> dict[str, int]:
+    """How many rows of an encoded Parquet table each indicator marks.
+
+    The columns are read in groups, which bounds a task's buffers and its generated code. Each
+    column is still read once.
+    """
+
+    def count(names: Sequence[str]) -> dict[str, int]:
+        own = spark.read.schema(", ".join(f"{quoted(name)} bigint" for name in names)).parquet(path)
+        cells = own.selectExpr("posexplode(array(*))")
+        ones = dict(cells.where("col = 1").groupBy("pos").count().collect())
+        return {name: ones.get(index, 0) for index, name in enumerate(names)}
+
     names = [indicator.name for indicator in indicators]
-    # One array instead of an aggregate per indicator keeps the plan small for thousands of them.
-    cells = f"posexplode(CAST(array({', '.join(map(quoted, names))}) AS array<bigint>))"
-    ones = dict(encoded.selectExpr(cells).where("col = 1").groupBy("pos").count().collect())
-    return {name: ones.get(index, 0) for index, name in enumerate(names)}
+    groups = [names[at : at + _COLUMNS_AT_ONCE] for at in range(0, len(names), _COLUMNS_AT_ONCE)]
+    return dict(ChainMap(*run_each(spark, count, groups)))

@@ -86,8 +86,8 @@ def encode_logs(logs: Logs, columns: Sequence[str], folder: str) -> DataFrame:
     _save_levels(spark, folder, levels)
 
     def store_and_count(log: str) -> dict[str, int]:
-        stored = spark.read.parquet(write_table(encoding.one_hot(logs[log], levels), folder, log))
-        return encoding.count_ones(stored, indicators)
+        path = write_table(encoding.one_hot(logs[log], levels), folder, log)
+        return encoding.count_ones(spark, path, indicators)
 
     ones = run_each(spark, store_and_count, logs)
     return literal_table(

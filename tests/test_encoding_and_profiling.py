@@ -34,6 +34,16 @@ def test_any_number_of_levels_is_encoded(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "new"))) == [(0,), (0,), (8,), (8,)]
 
 
+def test_indicators_are_counted_across_groups_of_columns(spark, tmp_path):
+    new = table(spark, "id bigint", [499], [500], [500], [1000], [-1], [None])
+    logs = {"history": spark.range(1001, numPartitions=1), "new": new.coalesce(1)}
+    report = prepared_logs.encode_logs(logs, ["id"], str(tmp_path))
+    marked = {499: 1, 500: 2, 1000: 1}
+    assert rows_of(report.select("level_position", "history_ones", "new_ones")) == [
+        (level + 1, 1, marked.get(level, 0)) for level in range(1001)
+    ]
+
+
 def test_later_purchases_are_prepared_with_the_saved_levels(spark, tmp_path):
     odd = {"category_3": "B", "category_2": NAN, "city_id": 127}
     history = log(spark, {"category_3": None}, odd)

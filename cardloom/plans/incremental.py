@@ -21,7 +21,7 @@ from cardloom.plans.presets import MONTHLY_MEASURES, ROW_COUNT
 from cardloom.plans.purchases import approved, imputed
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.store import Commit, Store
-from cardloom.workspace import checkpoint
+from cardloom.workspace import stored
 
 # A delivery's distinct rows are looked up in pieces of about this size, each of them broadcast.
 PROBE_BYTES = 64 << 20
@@ -42,15 +42,15 @@ def merge_summaries(commit: Commit, name: str, summary: Summary, fresh: DataFram
 def append_unseen(commit: Commit, name: str, rows: DataFrame) -> DataFrame:
     """Add those of the distinct `rows` that a stored table does not have yet, and return them."""
     if commit.has_table(name):
-        rows = checkpoint(rows)
+        rows = stored(rows, "delivered")
         # Each piece is stored before the next begins, so only one broadcast is alive at a time.
-        seen = union_all(map(checkpoint, stored_matches(commit.read(name), rows)))
-        rows = rows.subtract(seen)
+        seen = [stored(piece, "seen") for piece in stored_matches(commit.read(name), rows)]
+        rows = rows.subtract(union_all(seen))
     return commit.append(name, rows)
 
 
-def stored_matches(stored: DataFrame, rows: DataFrame) -> list[DataFrame]:
-    """The rows of a large `stored` table that are among `rows`, found without shuffling it.
+def stored_matches(known: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    """The rows of a large, `known` table that are among `rows`, found without shuffling it.
 
     `rows` is measured and cut by hash into pieces of `PROBE_BYTES`. Each costs one scan.
     """
@@ -59,7 +59,7 @@ def stored_matches(stored: DataFrame, rows: DataFrame) -> list[DataFrame]:
     # Inside a struct, null is a join key like any other.
     whole = F.struct(*rows.columns).alias("row")
     return [
-        stored.where(piece == number)
+        known.where(piece == number)
         .select(whole)
         .join(F.broadcast(rows.where(piece == number).select(whole)), "row", "left_semi")
         .select("row.*")

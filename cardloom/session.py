@@ -16,10 +16,6 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     # The JVM never compiles longer methods, so such generated code would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Running distinct counts hold a row per card and merchant: too many for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

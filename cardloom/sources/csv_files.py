@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from cardloom.functions import parsing
 from cardloom.functions.names import quoted
-from cardloom.operators.joins import lookup_join
+from cardloom.operators.joins import choose_join, lookup_join
 from cardloom.operators.ranking import with_position
 from cardloom.workspace import checkpoint, stored
 
@@ -77,8 +77,9 @@ def number_lines(blocks: DataFrame) -> DataFrame:
         .withColumn("_offset", lines_before + 1 - F.col("top._id"))
         .select(*block, "_offset", _file_name(), _header(F.col("header_text")))
     )
+    offsets = stored(offsets, "line-offsets")
     line_no = (F.col("_id") + F.col("_offset")).alias("line_no")
-    return lookup_join(rows, offsets, block).select(
+    return choose_join(offsets)(rows, offsets, block).select(
         "file_name", line_no, "line_text", "header", "file_path"
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from cardloom import filesystem
 from cardloom.operators.stacking import union_all
+from cardloom.workspace import scratch
 
 # The newest folders of a table are merged once it has more than this.
 MAX_FOLDERS = 8
@@ -93,12 +94,16 @@ class Store:
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
-        """Collect changes, and publish them together if the block ends without an error."""
+        """Collect changes, and publish them together if the block ends without an error.
+
+        Intermediate tables that are `stored` on the way last only as long as the block.
+        """
         before = self._state()
         after = copy.deepcopy(before)
         after.number += 1
         commit = Commit(self.spark, self.folder, after)
-        yield commit
+        with scratch(self.spark):
+            yield commit
         filesystem.write_json(self.spark, self._commit_path(after.number), asdict(after))
         self._written_here |= commit.written
         self._remove_own_folders(keep=before.folders() | after.folders())

@@ -28,7 +28,7 @@ from cardloom.plans.purchases import with_month
 from cardloom.schemas import CARD_KEY
 from cardloom.sources.store import Commit, Store
 from cardloom.streaming.connect import commit_batches
-from cardloom.workspace import checkpoint
+from cardloom.workspace import stored
 
 OPEN_TABLE = "open"
 PUBLISHED_TABLE = "published"
@@ -96,7 +96,7 @@ def _defect() -> Column:
 
 def _month_reached(commit: Commit, batch: DataFrame, least_rows: int, share: float) -> date | None:
     """Add a batch's purchases per month to those so far, and find the last month with support."""
-    batch, size = checkpoint(batch), F.col("card_id_size")
+    batch, size = stored(batch, "pace"), F.col("card_id_size")
     merge_summaries(commit, _PACE_TABLE, _PACE, batch)
 
     def busy(months: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ PROGRESS_FOLDER = "_progress"
 
 LAST_BATCH = "last_batch"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_deliveries(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
@@ -44,7 +47,13 @@ def commit_batches(
 def keep_current(
     aggregate: DataFrame, store: Store, name: str, keys: Sequence[str]
 ) -> DataStreamWriter:
-    """Keep one current row per key of a streaming aggregate, writing only the rows that change."""
+    """Keep one current row per key of a streaming aggregate, writing only the rows that change.
+
+    The state may have a row per card and merchant, which is too many for the heap. So a session
+    that has not chosen a state store is set to RocksDB.
+    """
+    settings = aggregate.sparkSession.conf
+    settings.set(STATE_STORE_SETTING, settings.get(STATE_STORE_SETTING, ROCKSDB))
     writer = commit_batches(aggregate, store, lambda rows, commit: commit.upsert(name, rows, keys))
     return writer.outputMode("update")
 

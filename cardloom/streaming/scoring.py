@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardloom.concurrency import side_by_side
 from cardloom.model.boosting import BoostedModel
 from cardloom.operators.aggregation import group_size
 from cardloom.operators.joins import keep_listed, merge_features
@@ -14,7 +15,7 @@ from cardloom.plans.training import score_cards
 from cardloom.schemas import CARD_KEY, TRANSACTIONS
 from cardloom.sources.store import Commit, Store
 from cardloom.streaming.connect import commit_batches
-from cardloom.workspace import checkpoint, stored
+from cardloom.workspace import stored
 
 PREDICTIONS_TABLE = "predictions"
 
@@ -56,7 +57,7 @@ def rescore_cards(
     summary = HistorySummary(recipe.spec)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        arrivals = checkpoint(group_size(batch, [CARD_KEY], "arrived"))
+        arrivals = stored(group_size(batch, [CARD_KEY], "arrived"), "arrivals")
         touched = stored(
             commit.read(PREDICTIONS_TABLE, only=arrivals.select(CARD_KEY))
             .join(arrivals, CARD_KEY)
@@ -79,8 +80,15 @@ def rescore_cards(
 
 def _take_in(commit: Commit, log: DataFrame, recipe: spending.Recipe) -> None:
     summary, rows = HistorySummary(recipe.spec), recipe.prepare(log)
-    merge_summaries(commit, _TOTALS_TABLE, summary.totals, summary.totals_of(rows))
-    merge_summaries(commit, _MONTHS_TABLE, summary.months, summary.months_of(rows))
-    first_visits = append_unseen(commit, _VISITS_TABLE, summary.visits_of(rows))
-    counts = summary.count_visits(first_visits)
-    merge_summaries(commit, _VISIT_COUNTS_TABLE, summary.visit_counts, counts)
+
+    def count_first_visits() -> None:
+        first_visits = append_unseen(commit, _VISITS_TABLE, summary.visits_of(rows))
+        counts = summary.count_visits(first_visits)
+        merge_summaries(commit, _VISIT_COUNTS_TABLE, summary.visit_counts, counts)
+
+    side_by_side(
+        log.sparkSession,
+        lambda: merge_summaries(commit, _TOTALS_TABLE, summary.totals, summary.totals_of(rows)),
+        lambda: merge_summaries(commit, _MONTHS_TABLE, summary.months, summary.months_of(rows)),
+        count_first_visits,
+    )

@@ -6,6 +6,9 @@ Whatever is kept there outlives any executor, so a lost machine never loses a re
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,9 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `stored` has made within the innermost `scratch` block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -40,10 +46,27 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as compressed Parquet: for large tables, or those read in parts."""
     spark = table.sparkSession
     path = new_work_folder(spark, purpose)
+    _scratch_folders.get([]).append(path)
     table.write.parquet(path, compression="zstd")
     return spark.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that were `stored` in it.
+
+    A job that runs for ever would otherwise fill the shared folder with the steps of old batches.
+    """
+    folders = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            filesystem.remove_own_folder(spark, folder)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute `table` once, into the shared folder, and cut its lineage."""
     shared_folder(table.sparkSession)

@@ -76,6 +76,11 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def work_folders(spark):
+    """The folders directly inside the session's shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+
 def csv_headers(folder):
     """The distinct first lines of the CSV files in a folder."""
     return {path.read_text().partition("\n")[0] for path in Path(folder).glob("*.csv")}

@@ -14,10 +14,10 @@ from cardloom.plans import cards, ingest, spending, training
 from cardloom.queries import updates
 from cardloom.schemas import TRANSACTIONS
 from cardloom.sources.store import Store
-from cardloom.streaming import closed_months, jobs, replay
+from cardloom.streaming import closed_months, connect, jobs, replay
 from cardloom.streaming.aggregation import running_aggregate
 from cardloom.streaming.connect import LAST_BATCH, catch_up, read_deliveries
-from tests.support import by_key, log, rows_of
+from tests.support import by_key, log, rows_of, settings
 
 
 @pytest.fixture
@@ -68,6 +68,29 @@ def test_raw_files_are_loaded_as_they_land(spark, store, tmp_path):
     assert rows_of(store.read(ingest.QUARANTINE_TABLE)) == [("a.csv", 3, "month_lag", "C_1,x")]
 
 
+def test_batches_leave_nothing_in_the_shared_folder(spark, store, deliver, tmp_path):
+    raw = tmp_path / "raw"
+    log(spark, {}, {}).coalesce(1).write.csv(str(raw), header=True)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(Path(shared).rglob("*"))
+    catch_up(closed_months.publish_closed_months(deliver({}), store))
+    loaded = Store(spark, str(tmp_path / "loaded"))
+    catch_up(jobs.ingest_files(spark.readStream.text(str(raw)), loaded))
+    assert set(Path(shared).rglob("*")) <= before
+    assert ingest.ledger(loaded).count() == closed_months.month_report(store).count() == 1
+
+
+def test_state_is_kept_in_rocksdb_unless_the_session_chose_otherwise(spark, store, deliver):
+    stream = deliver({})
+    on_heap = connect.ROCKSDB.replace("RocksDB", "HDFSBacked")
+    with settings(spark, {connect.STATE_STORE_SETTING: on_heap}):
+        jobs.period_stats(stream, store)
+        assert spark.conf.get(connect.STATE_STORE_SETTING) == on_heap
+        spark.conf.unset(connect.STATE_STORE_SETTING)
+        jobs.period_stats(stream, store)
+        assert spark.conf.get(connect.STATE_STORE_SETTING) == connect.ROCKSDB
+
+
 def test_a_month_is_published_once_and_then_forgotten(store, deliver):
     def run(*days, others=()):
         dated = [{"purchase_date": datetime(2017, *day), "purchase_amount": 1.0} for day in days]

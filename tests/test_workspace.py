@@ -8,7 +8,7 @@ from cardloom import workspace
 from cardloom.concurrency import run_each
 from cardloom.queries import features, preparation
 from tests.sql_comparison import assert_same_rows
-from tests.support import files_in
+from tests.support import files_in, work_folders
 
 
 def test_work_and_checkpoints_go_to_the_folder_of_the_session(spark):
@@ -30,6 +30,17 @@ def test_results_are_recomputed_alike_when_shuffle_output_is_lost(spark, awkward
     assert_same_rows(result.toArrow(), before)
 
 
+def test_scratch_removes_what_was_stored_in_it_and_nothing_else(spark):
+    kept = workspace.stored(spark.range(3), "kept")
+    before = work_folders(spark)
+    with pytest.raises(InterruptedError), workspace.scratch(spark):
+        run_each(spark, lambda purpose: workspace.stored(kept, purpose), ["first", "second"])
+        assert len(work_folders(spark) - before) == 2
+        raise InterruptedError
+    assert work_folders(spark) == before
+    assert workspace.stored(kept, "later").count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
 works on all that the stage before it kept. Results pass between stages as Parquet tables in the
-shared folder, so a lost executor costs at most the tasks of the running stage.
+shared folder, so a lost executor costs at most the tasks of the running stage. What a stage stores
+on the way is freed as soon as its result is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cardloom.llm import decontamination, mixing, quality_rules, secret_scan, simhash
 from cardloom.llm.queries import SOURCE_WEIGHTS
 from cardloom.sources.tables import InputFolder
-from cardloom.workspace import stored
+from cardloom.workspace import new_work_folder, scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +55,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`, and return the training mix."""
     docs = InputFolder(spark, sf_dir).parquet("documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = new_work_folder(spark, name)
+        with scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(result, compression="zstd")
+        docs = spark.read.parquet(result)
     return docs

@@ -1,13 +1,14 @@
-"""What the text classifiers share: a bounded training sample, a hold-out rule and an optimizer."""
+"""What the text classifiers share: a bounded sample, a hold-out rule, an optimizer and storage."""
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom import filesystem
 from cardloom.llm import documents
 from cardloom.workspace import stored
 
@@ -65,6 +66,23 @@ def encoded_sample(
     return documents.map_texts(sample, encode, results).toArrow().sort_by("place")
 
 
+def save_model(spark: SparkSession, model: Parameters, path: str) -> None:
+    """Write a fitted model to a new JSON file, so that later runs can score without labels."""
+    arrays = {
+        name: {"type": array.dtype.name, "shape": array.shape, "values": array.ravel().tolist()}
+        for name, array in model.items()
+    }
+    filesystem.write_json(spark, path, arrays)
+
+
+def load_model(spark: SparkSession, path: str) -> Parameters:
+    """The model that `save_model` wrote, to the last bit."""
+    return {
+        name: np.array(array["values"], array["type"]).reshape(array["shape"])
+        for name, array in filesystem.read_json(spark, path).items()
+    }
+
+
 def shuffled_batches(size: int, batch_size: int, steps: int, seed: int) -> Iterator[np.ndarray]:
     """`steps` batches of the numbers below `size`, going through all before repeating any."""
     random = np.random.default_rng(seed)

@@ -83,7 +83,7 @@ def fit_quality(
 ) -> Parameters:
     """Learn to score documents from `labels` (`doc_id`, `label`), where 1 means good.
 
-    The model is a few small arrays, which `numpy.savez` can store. It is fitted on a sample within
+    The model is a few small arrays, which `save_model` can store. It is fitted on a sample within
     `settings.sample`; see `encoded_sample` for null and repeated labels. Without any labels it
     scores everything 0.5.
     """

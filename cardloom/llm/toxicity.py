@@ -74,7 +74,7 @@ def fit_toxicity(
 ) -> Parameters:
     """Learn sentence scores from `labels` (`doc_id`, `label`) of whole documents.
 
-    The model is a `bias` and the `weights` of some `features`, which `numpy.savez` can store. It is
+    The model is a `bias` and the `weights` of some `features`, which `save_model` can store. It is
     fitted on a sample within `settings.sample`; see `encoded_sample` for null and repeated labels.
     Without toxic examples it finds nothing toxic.
     """

@@ -9,10 +9,11 @@ import pytest
 
 import corpus_pipeline
 from cardloom.llm import queries
+from cardloom.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, words_of
 from tests.llm.plain import pattern_spans, plain_counts, plain_fingerprint
 from tests.sql_comparison import assert_matches_sql, assert_same_rows
-from tests.support import by_key, rows_of, table
+from tests.support import by_key, rows_of, table, work_folders
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -129,6 +130,13 @@ def test_accuracy_on_held_out_labels(spark, data_root, tmp_path, query, label, r
         assert sum(scored[doc_id].predicted == value for doc_id in own) >= recall * len(own)
 
 
+def test_the_command_line_writes_a_result_and_frees_the_rest(spark, text_dir, tmp_path):
+    before, out = work_folders(spark), str(tmp_path / "groups")
+    main(["near-duplicate-groups", "--data", text_dir, "--out", out])
+    assert by_key(spark.read.parquet(out), "doc_id").keys() == texts_in(text_dir).keys()
+    assert work_folders(spark) == before
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, text_dir):
     passage = pq.read_table(f"{text_dir}/benchmark.parquet")["text"][0].as_py()
     clean = {n: prose(n, 200) for n in range(12)} | {12: prose("long", 30_000)}
@@ -155,7 +163,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, text_dir):
 
 
 def test_the_pipeline_repeats_and_leaves_out_documents(spark, text_dir):
+    before = work_folders(spark)
     mix = by_key(corpus_pipeline.run(spark, text_dir), "doc_id", "copy")
+    assert len(work_folders(spark) - before) == len(corpus_pipeline.STAGES)
     assert {copy for _, copy in mix} == {1, 2, 3}
     assert {doc_id for doc_id, _ in mix} < texts_in(text_dir).keys()
 

@@ -4,10 +4,14 @@ A string after a sensitive word may be a key, or just a name such as `default_se
 Zstandard tells them apart. It is primed with a dictionary of identifiers and then reads the text
 around the string. If appending the string still costs as many bytes as random characters would,
 nothing in the dictionary or the surroundings accounts for it, and it is reported.
+
+The strings put to this test are those shortly after a sensitive word, the values assigned to one,
+tokens with an issuer's prefix, and the bodies of private key blocks.
 """
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Any
@@ -39,13 +43,39 @@ _PATTERNS = {
 }
 
 # Words that make the rest of a line sensitive, and the start of a password inside a URL.
-_SENSITIVE = (
+_SENSITIVE_WORD = (
     r"(?i:(?:passw(?:or)?d|passphrase|pwd|secret|token|key|credential|auth|authorization|bearer"
-    r"|signature)s?)(?:[^A-Za-z]|[A-Z][a-z])|://[^\s:/@]{1,64}:"
+    r"|signature)s?)"
 )
-_CANDIDATE = r"(?<![A-Za-z0-9+/_~-])[A-Za-z0-9+/_~-]{16,}(?:\.[A-Za-z0-9+/_~-]{8,})*={0,2}"
+_SENSITIVE = _SENSITIVE_WORD + r"(?:[^A-Za-z]|[A-Z][a-z])|://[^\s:/@]{1,64}:"
+_UNBROKEN = r"[A-Za-z0-9+/_~-]{16,}(?:\.[A-Za-z0-9+/_~-]{8,})*={0,2}"
+_CANDIDATE = rf"(?:\\[nrt]|(?<![A-Za-z0-9+/_~-]))({_UNBROKEN})"
 _REACH_CHARS = 40
 _SURROUNDING_CHARS = 1024
+# Compressed sizes come in whole bytes, which is too coarse to judge a shorter string.
+_SHORTEST_CHARS = 16
+
+# How the tokens of well-known services, and JSON web tokens, begin.
+_ISSUER_PREFIX = "gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|eyJ"
+# A variable, a template or a path says where a secret is kept, and is none itself.
+_POINTER = r"\$[A-Z_]+|\$?\{+[\w.]+\}+|(?:/[a-z_.-]+)+"
+_BASE64 = "[A-Za-z0-9+/=]"
+# White space, or a line end as it is written inside a quoted string.
+_GAP = r"(?:\s|\\[rn])+"
+
+# Candidates that their form marks as sensitive, widest first. Each is its pattern's last group.
+_MARKED_CANDIDATES = (
+    # The body of a private key, after any header lines, whether it is whole or cut off.
+    rf"PRIVATE KEY(?: BLOCK)?-----{_GAP}(?:[\w-]+: .*\n\s*)*"
+    rf"(?:({_BASE64}+(?:{_GAP}{_BASE64}+)*){_GAP}-----END"
+    rf"|({_BASE64}{{16,}}(?:{_GAP}{_BASE64}{{16,}})*))",
+    # A password with symbols: in quotes, or ending its line and without the brackets of code.
+    r"""(?im)(?:passw(?:or)?d|passphrase|pwd|secret|secret_?key)["']? *[:=] *"""
+    r"""(?:"([!#-~]{16,})"|'([!-&(-~]{16,})'|([\w!#$%&*+/?@^~.-]{16,})\r?$)""",
+    # A value on the line after its name.
+    rf"""(?m){_SENSITIVE_WORD}["']? *[:=][ |>(\\-]*\r?\n\s*["']?({_UNBROKEN})["',;\r]*$""",
+    rf"(?:^|[^\w+/-])((?:{_ISSUER_PREFIX}){_UNBROKEN})",
+)
 
 # Common parts of names in code and settings, and of placeholders for secrets.
 COMMON_IDENTIFIERS = tuple(
@@ -69,8 +99,13 @@ COMMON_IDENTIFIERS = tuple(
 _ALPHABET = f"{string.ascii_letters}{string.digits}+/_-"
 _WARM_UP = f"{' ' * 64}{' '.join(COMMON_IDENTIFIERS[::2])}{_ALPHABET}"[::-1]
 
-# What a character can hold: in hexadecimal, in one case with digits, and otherwise.
-_BITS_PER_CHAR = {"[0-9a-fA-F-]+": 4, r"(?=.*\d)([0-9a-z]+|[0-9A-Z]+)": 5, ".*": 6}
+# What a character can hold: in hexadecimal, in one case with digits, in Base64, and otherwise.
+_BITS_PER_CHAR = {
+    "[0-9a-fA-F-]+": 4,
+    r"(?=.*\d)([0-9a-z]+|[0-9A-Z]+)": 5,
+    r"[\w+/~.=-]+": 6,
+    ".*": 6.5,
+}
 
 Span = tuple[str, int, int]
 
@@ -82,7 +117,8 @@ def find_secrets(
 
     Positions count code points from 0, and ends are exclusive. Spans are ordered by start, then
     kind. The span of an assignment is its value. Patterns are matched independently, so their
-    spans may overlap; a novel string is added unless one of them already covers it.
+    spans may overlap; a novel string is added unless other spans already cover it. The body of a
+    private key is one span if any of its lines is novel.
 
     `identifiers`, such as those of `learn_identifiers`, extend the dictionary. Novelty is a
     string's marginal compressed bits over the bits that its alphabet can hold. Rows are scanned
@@ -181,25 +217,49 @@ def _scan(texts: list[bytes], identifiers: Sequence[str], min_novelty: float) ->
             found[row] += [(kind, start, end) for start, end in secrets if end - start >= shortest]
 
     compressor = primed_compressor(identifiers)
-    for row, text in _matching(texts, _SENSITIVE):
+    for row, candidates in _candidates(texts).items():
+        text = texts[row].decode(errors="surrogateescape")
         uncovered = bytearray(b"\1" * len(text))
         for _, start, end in found[row]:
             uncovered[start:end] = bytes(end - start)
-        for start, end in _candidates(text):
-            before = text[max(start - _SURROUNDING_CHARS, 0) : start]
-            surroundings = text[end : end + _SURROUNDING_CHARS] + before
-            is_new = any(uncovered[start:end])
-            if is_new and novelty(compressor, text[start:end], surroundings) >= min_novelty:
+        for start, end in candidates:
+            novelties = _line_novelties(compressor, text, start, end)
+            if any(uncovered[start:end]) and any(value >= min_novelty for value in novelties):
                 found[row].append(("novel", start, end))
+                uncovered[start:end] = bytes(end - start)
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
+def _line_novelties(
+    compressor: zstandard.ZstdCompressor, text: str, start: int, end: int
+) -> Iterator[float]:
+    """The novelty of each line of a candidate, against the text around the whole of it."""
+    before = text[max(start - _SURROUNDING_CHARS, 0) : start]
+    surroundings = text[end : end + _SURROUNDING_CHARS] + before
+    for line in re.split(_GAP, text[start:end]):
+        if len(line) >= _SHORTEST_CHARS:
+            yield novelty(compressor, line, surroundings)
+
+
+def _candidates(texts: list[bytes]) -> dict[int, list[tuple[int, int]]]:
+    """The spans of the strings in a sensitive context, by the number of their text."""
+    spans = defaultdict(list)
+    for pattern in _MARKED_CANDIDATES:
+        for row, text in _matching(texts, pattern):
+            for match in re.finditer(pattern, text, re.ASCII):
+                if not re.fullmatch(_POINTER, match[match.lastindex]):
+                    spans[row].append(match.span(match.lastindex))
+    for row, text in _matching(texts, _SENSITIVE):
+        spans[row] += _after_sensitive_words(text)
+    return spans
+
+
+def _after_sensitive_words(text: str) -> Iterator[tuple[int, int]]:
     """The long, unbroken strings that begin shortly after a sensitive word on the same line."""
     for match in re.finditer(_CANDIDATE, text):
         lead = text[max(match.start() - _REACH_CHARS, 0) : match.start()].rpartition("\n")[2]
         if re.search(_SENSITIVE, lead, re.ASCII):
-            yield match.span()
+            yield match.span(1)
 
 
 def _redact(

@@ -45,6 +45,41 @@ def test_random_strings_are_reported_only_in_a_sensitive_context(spark):
     assert spans_of(spark, texts + harmless) == [*expected, [], [], []]
 
 
+def test_keys_that_their_form_marks_are_reported_whole(spark):
+    lines = [made_up_key(n, 64) for n in range(5)] + ["A" * 64, "Qx7="]
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    cases = {
+        f"é\n{begin}\n@\n{end}": "\n".join(lines),
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\n\r\n  @\r\n{end}": "\r\n  ".join(lines),
+        rf'"pem": "{begin}\n@\n{end}\n"': r"\n".join(lines),
+        f"{begin}\n@\nand here it was cut off": "\n".join(lines[:2]),
+        'connect(password = "@")': "x8#Kq!2z$Lm9(Wp4^rT7",
+        "DB_PASSWORD=@\r\nDB_PORT=1": "u%3Vb&Zr8!pQ*5mJx#2c",
+        "service:\n  api_key: >-\n    @\n  port: 1": made_up_key(6),
+        "push with @ today": f"ghp_{made_up_key(7, 36)}",
+    }
+    texts = [frame.replace("@", secret) for frame, secret in cases.items()]
+    assert spans_of(spark, texts) == [
+        [("novel", frame.index("@"), frame.index("@") + len(secret))]
+        for frame, secret in cases.items()
+    ]
+
+
+def test_the_form_alone_makes_no_secret(spark):
+    body = "\n".join(made_up_key(n, 64) for n in range(3))
+    texts = [
+        f"-----BEGIN CERTIFICATE-----\n{body}\n-----END CERTIFICATE-----",
+        f"-----BEGIN PRIVATE KEY-----\n{'x' * 64}\n-----END PRIVATE KEY-----",
+        "-----BEGIN PRIVATE KEY-----\n" + "a: b: " * 20_000,
+        'pwd = "$POSTGRES_PASSWORD"',
+        'pwd = "<your-password-here>"',
+        "pwd: /run/secrets/db.password",
+        "api_key:\n  default_session_timeout",
+        "ghp_" + "x" * 36,
+    ]
+    assert spans_of(spark, texts) == [[]] * len(texts)
+
+
 def test_names_are_explained_by_the_dictionary_or_the_surroundings(spark):
     names = [
         "default_session_timeout",

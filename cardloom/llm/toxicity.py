@@ -30,7 +30,7 @@ from cardloom.llm.learning import (
     shuffled_batches,
     sigmoid,
 )
-from cardloom.llm.words import ALPHANUMERIC, Words, mix, ranges, window_hashes
+from cardloom.llm.words import ALPHANUMERIC, Words, fold_beyond_ascii, mix, ranges, window_hashes
 
 STEM_BYTES = (4, 6)
 SENTENCE_ENDS = b".!?\n"
@@ -106,12 +106,14 @@ def noisy_or_gradient(logits: np.ndarray, bag_of: np.ndarray, labels: np.ndarray
     return sigmoid(logits) * (1 - labels / chances)[bag_of]
 
 
-def _sentence_starts(words: Words) -> np.ndarray:
-    """The number of each sentence's first word."""
+def _sentences(texts: list[bytes]) -> tuple[Words, np.ndarray]:
+    """The words, without case or punctuation, and the number of each sentence's first word."""
+    words = Words(fold_beyond_ascii(texts), ALPHANUMERIC)
     marks = np.flatnonzero(_ENDS_SENTENCE[np.frombuffer(words.joined, np.uint8)])
     edges = np.union1d(np.searchsorted(words.starts, marks), words.bounds)
     pieces = -(-np.diff(edges) // LONGEST_SENTENCE)
-    return np.repeat(edges[:-1], pieces) + LONGEST_SENTENCE * ranges(np.zeros_like(pieces), pieces)
+    offsets = LONGEST_SENTENCE * ranges(np.zeros_like(pieces), pieces)
+    return words, np.repeat(edges[:-1], pieces) + offsets
 
 
 def _features(words: Words) -> np.ndarray:
@@ -133,8 +135,7 @@ def _present(columns: np.ndarray, sentence_sizes: np.ndarray) -> np.ndarray:
 
 
 def _encode(texts: list[bytes]) -> dict[str, pa.Array]:
-    words = Words(texts, ALPHANUMERIC)
-    starts = _sentence_starts(words)
+    words, starts = _sentences(texts)
     sizes = (_FEATURES_PER_WORD * np.diff(starts, append=len(words))).astype(np.int32)
     features = _features(words).ravel()
     return {
@@ -224,8 +225,7 @@ def _fit(bags: _Bags, settings: ToxicitySettings) -> Parameters:
 
 
 def _score(model: Broadcast, threshold: float, texts: list[bytes]) -> dict[str, Any]:
-    words = Words(texts, ALPHANUMERIC)
-    starts = _sentence_starts(words)
+    words, starts = _sentences(texts)
     columns = _positions(_features(words).ravel(), model.value["features"])
     sentences, columns = _present(columns, _FEATURES_PER_WORD * np.diff(starts, append=len(words)))
     evidence = np.bincount(sentences, model.value["weights"][columns], len(starts))

@@ -1,7 +1,10 @@
 """The words of a few texts as arrays, for the steps that run inside tasks."""
 
+import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import numpy as np
 
@@ -16,6 +19,9 @@ ALPHANUMERIC = bytes(
     byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)
 ).lower()
 
+# Full stops, question marks and exclamation marks beyond ASCII.
+_FULL_STOPS = "。！？؟।"
+
 
 class Words:
     """All words of some UTF-8 texts, numbered through from the first text to the last.
@@ -71,6 +77,24 @@ class Words:
         return everywhere[positions] & _LOW_BYTES[np.minimum(available, 8)]
 
 
+def fold_beyond_ascii(texts: Sequence[bytes]) -> list[bytes]:
+    """Beyond ASCII, lower-case the letters, write full stops as `.`, and blank all other signs.
+
+    Every character keeps its number of bytes, so positions hold for the given texts too.
+    """
+    fold = cache(_folded_character)
+    character = re.compile(rb"[\xc0-\xff][\x80-\xbf]{1,3}")
+    return [text if text.isascii() else character.sub(lambda m: fold(m[0]), text) for text in texts]
+
+
+def _folded_character(encoded: bytes) -> bytes:
+    character = encoded.decode(errors="replace")[0]
+    if not unicodedata.category(character).startswith(("L", "M", "N")):
+        return (b"." if character in _FULL_STOPS else b"").ljust(len(encoded))
+    lowered = character.lower().encode()
+    return lowered if len(lowered) == len(encoded) else encoded
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

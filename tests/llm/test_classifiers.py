@@ -79,6 +79,18 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert scored[601].score == scored[602].score == 0
 
 
+def test_case_and_punctuation_beyond_ascii_hide_no_insult(spark):
+    texts = [f"{prose(n, 30)} {'ärgling' * (n % 5 == 0)} {prose(-n, 9)}" for n in range(200)]
+    known = labels(spark, *((n, int(n % 5 == 0)) for n in range(200)))
+    model = toxicity.fit_toxicity(numbered(spark, texts), known)
+    forms = ["“{}”", "¡{}!", "«\xa0{}\xa0»", "😀{}…", "İ 好。{}！好", "—{}—"]
+    cases = [(form.format(word), word) for form in forms for word in ("ärgling", "ÄRGLING")]
+    docs = numbered(spark, [text for text, _ in cases])
+    scored = by_key(toxicity.score_toxicity(docs, model), "doc_id")
+    for n, (text, word) in enumerate(cases):
+        assert [text[found.start : found.end] for found in scored[n].offending] == [word]
+
+
 def test_attention_finds_the_one_spoiled_passage(spark):
     def text(n):
         passages = [prose(f"{n}/{place}", quality.PASSAGE_WORDS) for place in range(6)]

@@ -1,7 +1,7 @@
 """Recognizing licences by the Dice coefficient over word bigrams, in DataFrame operations only.
 
 A licence may be a whole file, a header or one sentence, so a text is compared whole and by its
-paragraphs, lines and sentences. Two exact bounds spare nearly all comparisons:
+comments, paragraphs, lines and sentences. Two exact bounds spare nearly all comparisons:
 
 - Sets of `a` and `b` bigrams reach a coefficient `t` only if `a / b` lies between `t / (2 - t)`
   and its inverse. Segments are joined to templates by bands of size, and then held to that bound.
@@ -26,6 +26,10 @@ _SLACK = 1e-9
 
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<!\bv)[.!?](?=\s)|" + _PARAGRAPH_BREAK
+# A licence at the top of a source file has several paragraphs, but is one comment.
+_COMMENT_BRACKET = r"/\*|\*/|<!--|-->|\"{3}"
+_UNCOMMENTED_LINE = r"(?m)^(?![ \t]*+(?:#|//|--|;|%)).*+"
+_BREAKS = (_COMMENT_BRACKET, _UNCOMMENTED_LINE, _PARAGRAPH_BREAK, "\n", _SENTENCE_BREAK)
 
 # Words that notices use or omit at will.
 _FILLERS = ("", "a", "an", "the", "v", "version")
@@ -141,7 +145,7 @@ def _segments(docs: DataFrame, telling: list[str] | None) -> DataFrame:
         return F.size(F.filter(words, tells)) > 0
 
     text = F.col("text")
-    cuts = (F.split(text, pattern) for pattern in (_PARAGRAPH_BREAK, "\n", _SENTENCE_BREAK))
+    cuts = (F.split(text, pattern) for pattern in _BREAKS)
     segments = F.transform(F.array_distinct(F.concat(F.array(text), *cuts)), normal_words)
     candidates = F.filter(segments, may_match)
     words = F.col("words")

@@ -1,6 +1,7 @@
 """Licence recognition, and its pruning against comparing every template."""
 
 import random
+import re
 import textwrap
 
 import pytest
@@ -41,6 +42,20 @@ def test_notices_and_headers_are_found_inside_other_text(spark):
     assert [found[n].licenses for n in range(len(found))] == [[x] if x else [] for x in expected]
 
 
+def test_a_license_of_several_paragraphs_is_found_in_a_comment(spark):
+    wording = dict(WORDINGS)["BSD-2-Clause"]
+    header = re.sub(r"\s+(?=\d\. |This software)", "\n\n", wording)
+    comments = [
+        *(textwrap.indent(header, mark, lambda _: True) for mark in ("# ", "  // ", "-- ")),
+        *(frame.format(header) for frame in ("/*{}*/", "<!--{}-->", '"""{}"""')),
+    ]
+    texts = [f"{prose(1, 100)}\n{comment}\n{prose(2, 300)}" for comment in comments]
+    found = licenses.match_licenses(numbered(spark, texts), built_in_templates(spark))
+    assert rows_of(found.select("doc_id", "license", "dice")) == [
+        (n, "BSD-2-Clause", 1.0) for n in range(len(texts))
+    ]
+
+
 @pytest.mark.parametrize("min_dice, most_telling", [(0.5, 0), (0.8, 1000)])
 def test_pruning_loses_no_match(spark, as_if_large, monkeypatch, min_dice, most_telling):
     monkeypatch.setattr(licenses, "_MAX_TELLING_BIGRAMS", most_telling)

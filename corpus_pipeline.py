@@ -2,13 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
 works on all that the stage before it kept. Results pass between stages as Parquet tables in the
-shared folder, so a lost executor costs at most the tasks of the running stage. What a stage stores
-on the way is freed as soon as its result is written.
+shared folder, so a lost executor costs at most the tasks of the running stage. As soon as a stage's
+result is written, the result before it and all that the stage stored on the way are freed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom import filesystem
 from cardloom.llm import decontamination, mixing, quality_rules, secret_scan, simhash
 from cardloom.llm.queries import SOURCE_WEIGHTS
 from cardloom.sources.tables import InputFolder
@@ -53,10 +54,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`, and return the training mix."""
-    docs = InputFolder(spark, sf_dir).parquet("documents")
+    docs, superseded = InputFolder(spark, sf_dir).parquet("documents"), None
     for name, stage in STAGES:
         result = new_work_folder(spark, name)
         with scratch(spark):
             stage(spark, docs, sf_dir).write.parquet(result, compression="zstd")
-        docs = spark.read.parquet(result)
+        if superseded:
+            filesystem.remove_own_folder(spark, superseded)
+        docs, superseded = spark.read.parquet(result), result
     return docs

@@ -165,7 +165,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, text_dir):
 def test_the_pipeline_repeats_and_leaves_out_documents(spark, text_dir):
     before = work_folders(spark)
     mix = by_key(corpus_pipeline.run(spark, text_dir), "doc_id", "copy")
-    assert len(work_folders(spark) - before) == len(corpus_pipeline.STAGES)
+    (left,) = work_folders(spark) - before
+    assert left.name.startswith("source_mix")
     assert {copy for _, copy in mix} == {1, 2, 3}
     assert {doc_id for doc_id, _ in mix} < texts_in(text_dir).keys()
 

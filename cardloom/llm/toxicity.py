@@ -1,6 +1,6 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A logistic model scores each sentence from the hashes of its words and of their stems. Noisy-or
+A logistic model scores each sentence from hashes of its words, stems and word pairs. Noisy-or
 combines the scores, `1 - product(1 - score)`, and only that is compared with the document's label.
 The fitted model nevertheless scores single sentences, and so points at the offending ones.
 
@@ -47,7 +47,7 @@ _TOXIC_IF_OFFENDING = 0.98
 _OFFENDING_WEIGHT = 20.0
 _FIRST_BIAS = -14.0
 
-_FEATURES_PER_WORD = 1 + len(STEM_BYTES)
+_FEATURES_PER_WORD = 2 + len(STEM_BYTES)
 _NO_FEATURES = np.zeros(0, np.int32)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(SENTENCE_ENDS))
 
@@ -116,9 +116,14 @@ def _sentences(texts: list[bytes]) -> tuple[Words, np.ndarray]:
     return words, np.repeat(edges[:-1], pieces) + offsets
 
 
-def _features(words: Words) -> np.ndarray:
-    """For each word, 32-bit hashes of the word itself and of its stems."""
-    hashes = [words.hashes(), *(mix(words.hashes(size) + np.uint64(size)) for size in STEM_BYTES)]
+def _features(words: Words, sentence_starts: np.ndarray) -> np.ndarray:
+    """For each word, 32-bit hashes of itself, of its stems, and of it with the word before it."""
+    whole = words.hashes()
+    before = np.roll(whole, 1)
+    before[sentence_starts] = 0
+    stems = (mix(words.hashes(size) + np.uint64(size)) for size in STEM_BYTES)
+    # As zero mixes to zero, the pair of a sentence's first word is that word alone.
+    hashes = [whole, *stems, mix(before) + whole]
     return np.column_stack([column.astype(np.int32) for column in hashes])
 
 
@@ -137,7 +142,7 @@ def _present(columns: np.ndarray, sentence_sizes: np.ndarray) -> np.ndarray:
 def _encode(texts: list[bytes]) -> dict[str, pa.Array]:
     words, starts = _sentences(texts)
     sizes = (_FEATURES_PER_WORD * np.diff(starts, append=len(words))).astype(np.int32)
-    features = _features(words).ravel()
+    features = _features(words, starts).ravel()
     return {
         "features": pa.ListArray.from_arrays(_FEATURES_PER_WORD * words.bounds, features),
         "sentence_sizes": pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), sizes),
@@ -226,7 +231,7 @@ def _fit(bags: _Bags, settings: ToxicitySettings) -> Parameters:
 
 def _score(model: Broadcast, threshold: float, texts: list[bytes]) -> dict[str, Any]:
     words, starts = _sentences(texts)
-    columns = _positions(_features(words).ravel(), model.value["features"])
+    columns = _positions(_features(words, starts).ravel(), model.value["features"])
     sentences, columns = _present(columns, _FEATURES_PER_WORD * np.diff(starts, append=len(words)))
     evidence = np.bincount(sentences, model.value["weights"][columns], len(starts))
     logits = model.value["bias"] + evidence

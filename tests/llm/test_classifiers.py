@@ -91,6 +91,15 @@ def test_case_and_punctuation_beyond_ascii_hide_no_insult(spark):
         assert [text[found.start : found.end] for found in scored[n].offending] == [word]
 
 
+def test_a_phrase_offends_though_each_of_its_words_is_harmless(spark):
+    phrases = ["go rot", "rot go", "go. Rot", "go", "rot"]
+    texts = [f"{prose(n, 20)} {phrases[n % 5]} {prose(-n, 9)}" for n in range(400)]
+    docs = numbered(spark, texts)
+    model = toxicity.fit_toxicity(docs, labels(spark, *((n, int(n % 5 == 0)) for n in range(300))))
+    scored = by_key(toxicity.score_toxicity(docs, model), "doc_id")
+    assert [n for n in range(300, 400) if scored[n].score >= 0.5] == list(range(300, 400, 5))
+
+
 def test_attention_finds_the_one_spoiled_passage(spark):
     def text(n):
         passages = [prose(f"{n}/{place}", quality.PASSAGE_WORDS) for place in range(6)]

@@ -48,6 +48,7 @@ _OFFENDING_WEIGHT = 20.0
 _FIRST_BIAS = -14.0
 
 _FEATURES_PER_WORD = 2 + len(STEM_BYTES)
+_FEATURES_AT_ONCE = 1 << 20
 _NO_FEATURES = np.zeros(0, np.int32)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(SENTENCE_ENDS))
 
@@ -166,9 +167,11 @@ class _Bags:
         self.sizes = np.array([len(sizes) for sizes in sentence_sizes])
         self.features, self.prior = _prior_weights(texts, self.labels)
 
-        everywhere = _positions(np.concatenate([_NO_FEATURES, *texts]), self.features)
-        by_text = np.split(everywhere, np.cumsum([len(text) for text in texts], dtype=int))
-        self.present = list(map(_present, by_text, sentence_sizes))
+        lengths, self.present = np.array([len(text) for text in texts], int), []
+        for piece in documents.slices(lengths, _FEATURES_AT_ONCE):
+            columns = _positions(np.concatenate(texts[piece]), self.features)
+            by_text = np.split(columns, np.cumsum(lengths[piece]))
+            self.present += map(_present, by_text, sentence_sizes[piece])
 
     def gradients(self, model: Parameters, batch: np.ndarray) -> Parameters:
         """The gradient of the loss summed over all bags, as estimated from those in `batch`."""
@@ -192,14 +195,15 @@ def _prior_weights(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that several toxic texts hold more often than expected, with their priors."""
 
-    def texts_per_feature(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def once_per_text(chosen: np.ndarray) -> np.ndarray:
         distinct = (pc.unique(texts[number]).to_numpy() for number in np.flatnonzero(chosen))
-        return np.unique(np.concatenate([_NO_FEATURES, *distinct]), return_counts=True)
+        return np.concatenate([_NO_FEATURES, *distinct])
 
     is_toxic = labels >= 0.5
-    features, seen = texts_per_feature(is_toxic)
-    harmless, harmless_counts = texts_per_feature(~is_toxic)
-    innocent = np.append(harmless_counts, 0)[_positions(features, harmless)]
+    features, seen = np.unique(once_per_text(is_toxic), return_counts=True)
+    harmless = once_per_text(~is_toxic)
+    harmless.sort()
+    innocent = np.searchsorted(harmless, features, "right") - np.searchsorted(harmless, features)
     base_rate = (is_toxic.sum() + 1) / (len(labels) + 2)
     log_odds = (
         np.log(_OFFENDING_SHARE)

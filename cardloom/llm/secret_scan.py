@@ -111,14 +111,17 @@ Span = tuple[str, int, int]
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY
+    docs: DataFrame,
+    identifiers: Sequence[str] = (),
+    min_novelty: float = MIN_NOVELTY,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Each row's `doc_id` and its `spans`, each a `kind` of `KINDS`, a `start` and an `end`.
 
     Positions count code points from 0, and ends are exclusive. Spans are ordered by start, then
-    kind. The span of an assignment is its value. Patterns are matched independently, so their
-    spans may overlap; a novel string is added unless other spans already cover it. The body of a
-    private key is one span if any of its lines is novel.
+    kind. The span of an assignment is its value, or with `whole_matches` begins at its name.
+    Patterns are matched independently, so their spans may overlap; a novel string is added unless
+    other spans already cover it. The body of a private key is one span if any line of it is novel.
 
     `identifiers`, such as those of `learn_identifiers`, extend the dictionary. Novelty is a
     string's marginal compressed bits over the bits that its alphabet can hold. Rows are scanned
@@ -126,7 +129,7 @@ def find_secrets(
     """
     return documents.map_texts(
         docs.select(documents.doc_id(), "text"),
-        lambda texts: {"spans": _scan(texts, identifiers, min_novelty)},
+        lambda texts: {"spans": _scan(texts, identifiers, min_novelty, whole_matches)},
         "spans array<struct<kind: string, start: int, end: int>>",
     )
 
@@ -208,13 +211,17 @@ def _sensitive_lines(texts: list[bytes]) -> dict[str, Any]:
     return {"row": [row for row, _ in found], "line": [line for _, line in found]}
 
 
-def _scan(texts: list[bytes], identifiers: Sequence[str], min_novelty: float) -> list[list[Span]]:
+def _scan(
+    texts: list[bytes], identifiers: Sequence[str], min_novelty: float, whole_matches: bool = False
+) -> list[list[Span]]:
     found = [[] for _ in texts]
     for kind, (pattern, shortest) in _PATTERNS.items():
         for row, text in _matching(texts, pattern):
-            matches = re.finditer(pattern, text, re.ASCII)
-            secrets = (match.span(match.lastindex) for match in matches)
-            found[row] += [(kind, start, end) for start, end in secrets if end - start >= shortest]
+            found[row] += [
+                (kind, *match.span(0 if whole_matches else match.lastindex))
+                for match in re.finditer(pattern, text, re.ASCII)
+                if len(match[match.lastindex]) >= shortest
+            ]
 
     compressor = primed_compressor(identifiers)
     for row, candidates in _candidates(texts).items():

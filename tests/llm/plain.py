@@ -12,9 +12,10 @@ ASSIGNMENT = (
 )
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
+    group = 0 if whole_matches else 2
     matches = [
-        *((0, "assign", m.span(2), 6) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)),
+        *((0, "assign", m.span(group), 6) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)),
         *((1, "access", m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((2, "hex", m.span(), 24) for m in re.finditer("[0-9a-f]+", text)),
     ]

@@ -83,13 +83,29 @@ def test_base_failures_are_never_kept(spark, text_dir):
 def test_secret_digests(spark, medium_dir):
     found = by_key(queries.secret_findings(spark, medium_dir), "doc_id")
     for doc_id, text in texts_in(medium_dir).items():
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(text)]
+        matches = pattern_spans(text, whole_matches=True)
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         row = found[doc_id]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert row.spans == ",".join(spans)
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        f'é😀 Token = "{"ab" * 12}"': (1, 0, 1, "assign:3:36,hex:12:36"),
+        f"pwd secret=short API_KEY:AKIA{'A' * 16}": (1, 1, 0, "assign:17:45,access:25:45"),
+        None: (0, 0, 0, ""),
+    }
+    docs = table(spark, "doc_id bigint, text string", *enumerate(cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_every_stated_license_is_recognized(spark, medium_dir):
     marks = {
         "Apache License": "Apache-2.0",

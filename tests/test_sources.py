@@ -296,3 +296,15 @@ def test_a_resumed_build_reads_no_log_whose_tables_are_finished(spark, tmp_path)
     runs = spending.build_feature_folder(unreadable, good, folder, resume=True).finished()
     assert [name for name, run in runs.items() if run == 2] == ["additional_fields", "new"]
     assert len(runs) == 6
+
+
+def test_a_resumed_build_does_not_compute_finished_profiles_again(spark, tmp_path):
+    folder, good = str(tmp_path), log(spark, {}, {"authorized_flag": "N"})
+    spending.build_feature_folder(good, good, folder)
+    for name in ("auth_mean", "final_group"):
+        tables.write_table(spark.range(0), folder, name, replace=True)
+    merchant = F.expr("if(card_id IS NULL, merchant_id, raise_error('unreadable'))")
+    without_merchants = good.repartition(1).withColumn("merchant_id", merchant)
+    build = spending.build_feature_folder(without_merchants, good, folder, resume=True)
+    rebuilt = build.summary().where("built_in_run = 2")
+    assert rows_of(rebuilt) == [("auth_mean", 2, 1, 1), ("final_group", 2, 26, 1)]

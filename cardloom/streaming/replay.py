@@ -15,6 +15,7 @@ from cardloom import filesystem
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.ranking import running_total
 from cardloom.sources.csv_files import lay_out_files
+from cardloom.sources.tables import write_by_value
 from cardloom.streaming.connect import catch_up, read_deliveries
 from cardloom.workspace import new_work_folder
 
@@ -27,7 +28,7 @@ def replay_table(rows: DataFrame, job: Job, landings: int) -> None:
     """Stream rows through `job` by the name of their `delivery`, in at most `landings` steps."""
     spark, content = rows.sparkSession, rows.drop(DELIVERY)
     waiting = new_work_folder(spark, "deliveries")
-    rows.write.partitionBy(DELIVERY).parquet(waiting)
+    write_by_value(rows, waiting, DELIVERY)
     # Even without rows there is one delivery, so that the job makes its tables.
     if not filesystem.list_names(spark, waiting):
         content.write.parquet(filesystem.join(waiting, f"{DELIVERY}=0"))

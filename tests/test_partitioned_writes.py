@@ -3,6 +3,7 @@
 import pytest
 
 from cardloom.plans import purchases
+from cardloom.streaming import jobs, replay
 from tests.support import log, rows_of
 
 
@@ -31,3 +32,11 @@ def test_segments_are_stored_without_a_sort(spark, tmp_path, write_plans):
     sizes = rows_of(stored.groupBy("segment").count())
     assert sizes == [("authorized", 2), ("declined", 1), ("new", 1)]
     assert spark.conf.getAll == before
+
+
+def test_deliveries_are_laid_out_without_a_sort(spark, tmp_path, write_plans):
+    rows, path = log(spark, *({"city_id": city} for city in range(20))), str(tmp_path / "cleaned")
+    deliveries = replay.scattered(rows.coalesce(1), 3)
+    replay.replay_table(deliveries, lambda stream: jobs.clean_transactions(stream, path), 2)
+    assert "Sort" not in write_plans()[0]
+    assert rows_of(spark.read.parquet(path).select("city_id")) == rows_of(rows.select("city_id"))

@@ -3,7 +3,9 @@
 import pytest
 
 from cardloom.operators import joins
-from cardloom.plans import habits
+from cardloom.plans import habits, training
+from cardloom.queries import modelling
+from cardloom.schemas import TRAIN_CARDS
 from tests.support import explained, log, rows_of, table
 
 
@@ -29,3 +31,13 @@ def test_price_levels_still_count_the_cards_that_are_sifted_out(spark):
     sift = joins.sieve_for(table(spark, "card_id string", ("a",)), "card_id")
     profile = habits.calendar_profile(history, history.limit(0), sift=sift)
     assert rows_of(profile.select("card_id", "category_2_mean_mean")) == [("a", 2.0)]
+
+
+def test_training_computes_no_features_for_an_unlisted_card(spark, tmp_path, monkeypatch):
+    for name in ("historical_transactions", "new_merchant_transactions"):
+        log(spark, {"card_id": "a"}, {"card_id": "b"}).write.parquet(str(tmp_path / name))
+    train = spark.createDataFrame([{"card_id": "a", "target": 1.0}], TRAIN_CARDS)
+    train.write.parquet(str(tmp_path / "train_cards"))
+    monkeypatch.setattr(training, "model_table", lambda _, tables: tables)
+    tables = modelling._folded_table(spark, str(tmp_path))
+    assert [rows_of(part.select("card_id")) for part in tables.values()] == [[("a",)]] * 3

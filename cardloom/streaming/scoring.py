@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardloom.concurrency import side_by_side
 from cardloom.model.boosting import BoostedModel
 from cardloom.operators.aggregation import group_size
-from cardloom.operators.joins import keep_listed, merge_features
+from cardloom.operators.joins import keep_listed, merge_features, sieve_for
 from cardloom.plans import spending
 from cardloom.plans.history_summary import HistorySummary
 from cardloom.plans.incremental import append_unseen, merge_summaries
@@ -39,7 +39,9 @@ def follow_cards(
         return
     with store.commit() as commit:
         followed = commit.append(_INPUTS_TABLE, table)
-        _take_in(commit, keep_listed(history, followed, CARD_KEY), recipe)
+        own = keep_listed(sieve_for(followed, CARD_KEY)(history), followed, CARD_KEY)
+        # Each of the three summaries would otherwise join history with the cards again.
+        _take_in(commit, stored(own, "followed-history"), recipe)
         scores = score_cards(model, followed, [CARD_KEY]).withColumns(
             {"late_rows": F.lit(0).cast("bigint"), "initial_prediction": F.col("prediction")}
         )

@@ -1,7 +1,10 @@
 """Trees fitted on condensed rows, against those fitted on the rows themselves."""
 
+import tracemalloc
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
@@ -62,3 +65,24 @@ def test_a_tie_between_mirrored_inputs_is_decided_on_all_rows(spark, condensed_f
     model, sizes = condensed_fit(training, stump)
     assert model == boosting.train_gbt(training, stump)
     assert sizes[-1] == ROWS
+
+
+def test_bins_are_totalled_without_a_copy_of_each_row(spark, condensed_fit, monkeypatch):
+    def note_and_map(table, function, schema):
+        functions.append(function)
+        return map_in_arrow(table, function, schema)
+
+    training = training_set(spark, ["flag", *NOISE])
+    map_in_arrow, functions = type(training.packed).mapInArrow, []
+    monkeypatch.setattr(type(training.packed), "mapInArrow", note_and_map)
+    condensed_fit(training, replace(SETTINGS, max_depth=1, max_rounds=1))
+    for kind in (pa.binary(), pa.large_binary()):
+        bins = pa.array([bytes(7)] + [bytes([1] * 7)] * ROWS, kind)
+        columns = {"bins": bins, "label": [2.0] * len(bins), "place": [0] * len(bins)}
+        batch = pa.record_batch(columns).slice(1)
+        tracemalloc.start()
+        (found,) = functions[0]([batch])
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert np.frombuffer(found["totals"][0].as_py())[:4].tolist() == [0, 0, ROWS, 2 * ROWS]
+        assert peak < 40 * ROWS

@@ -5,7 +5,8 @@ stopped after each landing and started again from its recorded progress.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ Job = Callable[[DataFrame], DataStreamWriter]
 
 DELIVERY = "delivery"
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# A replay has a shuffle partition for at most this much of its stored deliveries.
+_BYTES_PER_PARTITION = 24 * 2**20
+
 
 def replay_table(rows: DataFrame, job: Job, landings: int) -> None:
     """Stream rows through `job` by the name of their `delivery`, in at most `landings` steps."""
@@ -73,7 +78,26 @@ def _land(
     landed = new_work_folder(spark, "landing")
     deliveries = filesystem.list_names(spark, waiting)
     step = max(math.ceil(len(deliveries) / landings), 1)
-    for start in range(0, len(deliveries), step):
-        for name in deliveries[start : start + step]:
-            filesystem.move(spark, filesystem.join(waiting, name), filesystem.join(landed, name))
-        catch_up(job_on(landed))
+    with _partitions_for(spark, filesystem.size_in_bytes(spark, waiting)):
+        for start in range(0, len(deliveries), step):
+            for name in deliveries[start : start + step]:
+                source, target = filesystem.join(waiting, name), filesystem.join(landed, name)
+                filesystem.move(spark, source, target)
+            catch_up(job_on(landed))
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within the block, raise the shuffle partitions if they are too few for `size` bytes.
+
+    A stream keeps the number that it started with, so each task's state would grow with the input.
+    """
+    own, needed = spark.conf.get(_PARTITIONS_SETTING), math.ceil(size / _BYTES_PER_PARTITION)
+    too_few = int(own) < needed
+    if too_few:
+        spark.conf.set(_PARTITIONS_SETTING, needed)
+    try:
+        yield
+    finally:
+        if too_few:
+            spark.conf.set(_PARTITIONS_SETTING, own)

@@ -1,5 +1,7 @@
 """The features of a model table are aggregated by as many tasks as their history needs."""
 
+from threading import Barrier
+
 import pytest
 
 from cardloom.queries import modelling, shared
@@ -29,3 +31,18 @@ def test_a_large_history_gets_more_partitions(spark, folder, monkeypatch):
         assert spark.conf.get(PARTITIONS) == "1"
     assert len(table.inputFiles()) > 1
     assert rows_of(table.select("card_id", "auth_transactions_count")) == [(c, 1) for c in CARDS]
+
+
+def test_folds_are_dealt_while_the_features_are_prepared(spark, folder, monkeypatch):
+    def once_both_began(step):
+        def wait_and_run(*arguments):
+            both_began.wait(timeout=10)
+            return step(*arguments)
+
+        return wait_and_run
+
+    both_began = Barrier(2)
+    monkeypatch.setattr(modelling, "sieve_for", once_both_began(modelling.sieve_for))
+    monkeypatch.setattr(modelling.cards, "with_folds", once_both_began(modelling.cards.with_folds))
+    sizes = modelling._folded_table(spark, folder).groupBy("fold").sum("new_transactions_count")
+    assert rows_of(sizes) == [(fold, 2) for fold in range(1, 6)]

@@ -5,14 +5,13 @@ stopped after each landing and started again from its recorded progress.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardloom import filesystem
+from cardloom import filesystem, sizing
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.ranking import running_total
 from cardloom.sources.csv_files import lay_out_files
@@ -24,8 +23,7 @@ Job = Callable[[DataFrame], DataStreamWriter]
 
 DELIVERY = "delivery"
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-# A replay has a shuffle partition for at most this much of its stored deliveries.
+# A replay has a shuffle partition, and a scanning task, for at most this much of its deliveries.
 _BYTES_PER_PARTITION = 24 * 2**20
 
 
@@ -33,11 +31,15 @@ def replay_table(rows: DataFrame, job: Job, landings: int) -> None:
     """Stream rows through `job` by the name of their `delivery`, in at most `landings` steps."""
     spark, content = rows.sparkSession, rows.drop(DELIVERY)
     waiting = new_work_folder(spark, "deliveries")
-    write_by_value(rows, waiting, DELIVERY)
+    # A row group cannot be shared out among tasks.
+    small_groups = {"parquet.block.size": str(_BYTES_PER_PARTITION // 3)}
+    write_by_value(rows, waiting, DELIVERY, **small_groups)
     # Even without rows there is one delivery, so that the job makes its tables.
     if not filesystem.list_names(spark, waiting):
         content.write.parquet(filesystem.join(waiting, f"{DELIVERY}=0"))
-    _land(spark, waiting, landings, lambda path: job(read_deliveries(spark, path, content.schema)))
+    # A scanning task combines its rows by key in memory, so it must not get more as they grow.
+    with sizing.splits_at_most(spark, _BYTES_PER_PARTITION):
+        _land(spark, waiting, landings, lambda at: job(read_deliveries(spark, at, content.schema)))
 
 
 def replay_files(lines: DataFrame, job: Job, landings: int) -> None:
@@ -78,26 +80,11 @@ def _land(
     landed = new_work_folder(spark, "landing")
     deliveries = filesystem.list_names(spark, waiting)
     step = max(math.ceil(len(deliveries) / landings), 1)
-    with _partitions_for(spark, filesystem.size_in_bytes(spark, waiting)):
+    # A stream keeps the partitions it started with, so a task's state would grow with the input.
+    needed = math.ceil(filesystem.size_in_bytes(spark, waiting) / _BYTES_PER_PARTITION)
+    with sizing.partitions_at_least(spark, needed):
         for start in range(0, len(deliveries), step):
             for name in deliveries[start : start + step]:
                 source, target = filesystem.join(waiting, name), filesystem.join(landed, name)
                 filesystem.move(spark, source, target)
             catch_up(job_on(landed))
-
-
-@contextmanager
-def _partitions_for(spark: SparkSession, size: int) -> Iterator[None]:
-    """Within the block, raise the shuffle partitions if they are too few for `size` bytes.
-
-    A stream keeps the number that it started with, so each task's state would grow with the input.
-    """
-    own, needed = spark.conf.get(_PARTITIONS_SETTING), math.ceil(size / _BYTES_PER_PARTITION)
-    too_few = int(own) < needed
-    if too_few:
-        spark.conf.set(_PARTITIONS_SETTING, needed)
-    try:
-        yield
-    finally:
-        if too_few:
-            spark.conf.set(_PARTITIONS_SETTING, own)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardloom.operators import two_level
 from cardloom.operators.aggregation import group_size
 from cardloom.operators.cleaning import drop_missing
-from cardloom.operators.joins import size_in_bytes
+from cardloom.operators.joins import fits_broadcast, size_in_bytes
 from cardloom.operators.stacking import literal_table, union_all
 from cardloom.operators.summaries import Summary
 from cardloom.plans.presets import MONTHLY_MEASURES, ROW_COUNT
@@ -33,9 +33,16 @@ MONTHS_TABLE = "months"
 
 
 def merge_summaries(commit: Commit, name: str, summary: Summary, fresh: DataFrame) -> None:
-    """Merge fresh summaries into a stored table, writing only the keys that they touch."""
+    """Merge fresh summaries into a stored table, writing only the keys that they touch.
+
+    A few keys are picked at the scan. Picking many would take a sorted join per stored version,
+    all held by the same task, so there the merge itself drops the untouched rows.
+    """
     if commit.has_table(name):
-        fresh = summary.merge(commit.read(name, only=fresh.select(*summary.keys)), fresh)
+        fresh = stored(fresh, "fresh")
+        keys = fresh.select(*summary.keys)
+        only = F.broadcast(keys) if fits_broadcast(keys) else None
+        fresh = summary.merge(commit.read(name, only), fresh)
     commit.upsert(name, fresh, summary.keys)
 
 
